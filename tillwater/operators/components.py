@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.runtime import materialize, reusable
 
 

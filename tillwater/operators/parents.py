@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup, narrow_to
 
 MISSING = "_missing_parents"
 IS_ORPHAN = f"size({MISSING}) > 0"
@@ -14,18 +14,20 @@ ORPHAN_COLUMNS = {"error_type": "string", "error_reason": "string"}
 
 
 def with_missing_parents(
-    rows: DataFrame, parents: Mapping[str, DataFrame], like: DataFrame | None = None
+    rows: DataFrame, parents: Mapping[str, DataFrame], drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """Add ``_missing_parents``, an array with the reason for each parent that doesn't exist.
 
     ``parents`` maps a reason to the parent's distinct keys: one column, named as in ``rows``.
-    Flagging instead of filtering gives accepted rows and orphans from a single pass.
+    Flagging instead of filtering gives accepted rows and orphans from a single pass. If ``rows``
+    were picked from a plain scan, name it as ``drawn_from``: the joins are planned by looking there.
     """
+    origin = rows if drawn_from is None else drawn_from
     flagged, reasons = rows, ["CAST(array() AS array<string>)"]
     for reason, keys in parents.items():
         (key,) = keys.columns
-        known = keys.selectExpr(key, f"true AS _has_{key}")
-        flagged = lookup(flagged, known, key, like=rows if like is None else like)
+        known = narrow_to(keys, origin, [key]).selectExpr(key, f"true AS _has_{key}")
+        flagged = lookup(flagged, known, key, like=origin)
         reasons.append(f"if(_has_{key}, array(), array({reason!r}))")
     return flagged.selectExpr(*rows.columns, f"concat({', '.join(reasons)}) AS {MISSING}")
 

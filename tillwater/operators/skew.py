@@ -1,9 +1,8 @@
-"""Finding the keys that are too heavy for one task, and joining in spite of them."""
+"""Finding the keys that are too heavy for one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwater.runtime import is_small, shuffle_partitions
 
@@ -25,39 +24,10 @@ def load_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that fill a slice or more; there are at most as many as slices."""
+def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
+    """The ``xxhash64`` of the values of ``key`` that fill a slice: at most one for each slice."""
     if is_small(rows):
         return []
-    counts = load_sample(rows.select(key)).groupBy(key).count()
-    heavy = counts.where(f"count >= {SAMPLED_ROWS_PER_SLICE}")
-    return [row[key] for row in heavy.collect()]
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "left",
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Join many ``rows`` to a ``table`` with one row per ``key``, whatever the skew of ``rows``.
-
-    A table that is known to be small is broadcast. Otherwise both sides are shuffled, and the
-    rows of hot keys are salted over many tasks, each of which gets a copy of the matching row.
-
-    ``how`` is inner, left, left_semi or left_anti. Finding hot keys reads the key column twice;
-    if ``rows`` is costly to compute, name as ``like`` a plain scan with much the same keys.
-    """
-    if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows if like is None else like, key)
-    if not hot:
-        return rows.join(table, key, how)
-
-    salts = F.when(F.col(key).isin(hot) | F.col(key).isNull(), slice_count(rows)).otherwise(1)
-    # Unlike a random salt, the partition number is the same when a lost task runs again; unlike a
-    # hash of the row, it also separates identical copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    sample = load_sample(rows.select(key)).selectExpr(f"xxhash64({key}) AS hash")
+    heavy = sample.groupBy("hash").count().where(f"count >= {SAMPLED_ROWS_PER_SLICE}")
+    return [row.hash for row in heavy.collect()]

@@ -8,38 +8,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.compare import packed
+from tillwater.operators.joins import HASH, hashed, narrow_to
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by the ``order`` columns; the other columns break ties.
 
     This is an aggregate, not a window: every task sends on one row per key, so a key with a
-    billion versions costs the shuffle no more than any other. Grouping by a hash of the key as
-    well changes no group, but lets Spark sort by a number instead of by ids that all start alike.
+    billion versions costs the shuffle no more than any other.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    grouped = rows.groupBy(F.expr(f"xxhash64({', '.join(keys)}) AS _hash"), *keys)
-    winners = grouped.agg(F.expr(f"max({packed(ranked)}) AS _latest"))
-    return winners.selectExpr(
-        *(name if name in keys else f"_latest.{name}" for name in rows.columns)
-    )
+    return _latest(rows, keys, order).drop(HASH)
 
 
-def compare_with_stored(
-    incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
+def latest_with_stored(
+    incoming: DataFrame, order: Sequence[str], stored: DataFrame, key: str, compared: Sequence[str]
 ) -> DataFrame:
-    """Add ``_stored``: the ``order`` columns of the stored row with the same key, if any."""
-    return incoming.join(stored.selectExpr(key, f"{packed(order)} AS _stored"), key, "left")
+    """Each key's latest incoming row, with the stored row's ``compared`` columns as ``_stored``.
+
+    The incoming rows are shuffled once for both the deduplication and the join.
+    """
+    known = narrow_to(stored, incoming, [key]).selectExpr(key, f"{packed(compared)} AS _stored")
+    latest = _latest(incoming, [key], order)
+    return latest.join(hashed(known, [key]), [HASH, key], "left").drop(HASH)
 
 
 def newer_than_stored(
     incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
     """What a newer-wins merge has to write: each key's latest row, if it beats the stored one."""
-    compared = compare_with_stored(latest_per_key(incoming, [key], order), stored, key, order)
+    compared = latest_with_stored(incoming, order, stored, key, order)
     return compared.where(f"_stored IS NULL OR {packed(order)} > _stored").drop("_stored")
 
 
 def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an insert-only merge has to write: one row for each key that isn't stored yet."""
-    return incoming.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
+    distinct = incoming.dropDuplicates(list(keys))
+    return distinct.join(narrow_to(stored, incoming, keys), list(keys), "left_anti")
+
+
+def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    groups = hashed(rows, keys).groupBy(HASH, *keys)
+    winners = groups.agg(F.expr(f"max({packed(ranked)}) AS _latest"))
+    return winners.selectExpr(
+        HASH, *(name if name in keys else f"_latest.{name}" for name in rows.columns)
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.times import month_of
 from tillwater.model import ORDERS, with_ancestors
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.operators.versions import latest_per_key
 from tillwater.plans.lake import Lake
 from tillwater.plans.view import SilverView

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tillwater.functions.parsing import header_names, lists_columns
 from tillwater.functions.times import timestamp
 from tillwater.model import Entity, Run
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.plans.lake import Lake
 from tillwater.sources.landing import INCREMENTAL, INITIAL, LandingFolder, typed
 from tillwater.sources.streams import drain

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.times import timestamp
 from tillwater.model import SALES_COLUMNS
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import HASH, hashed, lookup
 
 GROSS_REVENUE = "CAST(unit_price * quantity AS decimal(24,2))"
 
+# Per source, the column of ``order_details`` that says when it last changed the order.
+CHANGE_TIMES = {
+    "customers": "customer_ts",
+    "products": "product_ts",
+    "orders": "updated_at",
+    "payments": "latest_payment_ts",
+    "shipments": "latest_shipment_ts",
+}
+
+_BY_ORDER = [HASH, "order_id"]
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -44,62 +55,63 @@ class Shop:
         products = self.products.selectExpr("product_id", *columns)
         return lookup(orders, products, "product_id", how, self.profile)
 
-    def only(self, order_ids: DataFrame) -> Shop:
-        """The shop narrowed to the distinct ``order_ids`` and their payments and events."""
-        return replace(
-            self,
-            orders=self.orders.join(order_ids, "order_id", "left_semi"),
-            payments=lookup(self.payments, order_ids, "order_id", "left_semi"),
-            shipments=lookup(self.shipments, order_ids, "order_id", "left_semi"),
-            order_profile=self.profile,
-        )
-
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Each order's payments counted and summed, over all statuses and over successful ones."""
-    return payments.groupBy("order_id").agg(
-        F.expr("count(*) AS payment_count"),
-        F.expr("sum(amount) AS total_paid"),
-        F.expr("sum(if(payment_status = 'SUCCESS', amount, 0)) AS success_paid"),
-        F.expr("max(payment_ts) AS latest_payment_ts"),
-    )
+    return _payment_totals(payments).drop(HASH)
 
 
 def tracking_state(events: DataFrame) -> DataFrame:
     """Each order's number of shipment events, and its newest one."""
-    per_order = events.groupBy("order_id").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("max(struct(event_ts, _ingested_at, shipment_event_id, status, carrier)) AS newest"),
-    )
-    return per_order.selectExpr(
-        "order_id",
-        "event_count",
-        "newest.shipment_event_id",
-        "newest.status AS shipment_status",
-        "newest.carrier AS shipment_carrier",
-        "newest.event_ts AS latest_shipment_ts",
-    )
+    return _tracking_state(events).drop(HASH)
 
 
-def sales_fact(shop: Shop, built_at: datetime) -> DataFrame:
-    """One row per order, with its customer, product, payment total and tracking state.
+def order_details(shop: Shop) -> DataFrame:
+    """One row per order, with its customer, product, payment totals and tracking state.
 
     Payments and events are reduced to one row per order before they are joined, so no order is
-    multiplied and an order with very many of them weighs on no single task.
+    multiplied, an order with very many of them weighs on no single task, and the joins reuse the
+    shuffles of the reductions. Spark leaves out a reduction whose columns nobody asks for.
     """
     orders = shop.with_products(
-        shop.orders, "product_name", "category", "price AS unit_price", "updated_at _product_time"
+        shop.orders, "product_name", "category", "price AS unit_price", "updated_at AS product_ts"
     )
     orders = shop.with_customers(
-        orders, "customer_name", "city", "state", "country", "updated_at _customer_time"
+        orders, "customer_name", "city", "state", "country", "updated_at AS customer_ts"
     )
-    joined = orders.join(payment_totals(shop.payments), "order_id", "left")
-    joined = joined.join(tracking_state(shop.shipments), "order_id", "left")
+    paid = hashed(orders, ["order_id"]).join(_payment_totals(shop.payments), _BY_ORDER, "left")
+    return paid.join(_tracking_state(shop.shipments), _BY_ORDER, "left").drop(HASH)
+
+
+def sales_fact(shop: Shop, built_at: datetime, where: str = "true") -> DataFrame:
+    """The fact rows of the orders whose ``order_details`` meet ``where``."""
     derived = {
         "gross_revenue": GROSS_REVENUE,
         "total_paid": "coalesce(total_paid, 0)",
-        "updated_at": """greatest(
-            updated_at, _customer_time, _product_time, latest_payment_ts, latest_shipment_ts)""",
+        "updated_at": f"greatest({', '.join(CHANGE_TIMES.values())})",
         "_ingested_at": timestamp(built_at),
     }
-    return joined.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in SALES_COLUMNS))
+    details = order_details(shop).where(where)
+    return details.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in SALES_COLUMNS))
+
+
+def _payment_totals(payments: DataFrame) -> DataFrame:
+    per_order = hashed(payments, ["order_id"]).groupBy(_BY_ORDER)
+    return per_order.agg(
+        F.expr("count(*) AS payment_count"),
+        F.expr("sum(amount) AS total_paid"),
+        F.expr("sum(if(payment_status = 'SUCCESS', amount, 0)) AS success_paid"),
+        F.expr("max(payment_ts) AS latest_payment_ts"),
+    )
+
+
+def _tracking_state(events: DataFrame) -> DataFrame:
+    newest = "max(struct(event_ts, _ingested_at, shipment_event_id, status, carrier))"
+    per_order = hashed(events, ["order_id"]).groupBy(_BY_ORDER)
+    return per_order.agg(
+        F.expr("count(*) AS event_count"),
+        F.expr(f"{newest}.shipment_event_id AS shipment_event_id"),
+        F.expr(f"{newest}.status AS shipment_status"),
+        F.expr(f"{newest}.carrier AS shipment_carrier"),
+        F.expr(f"{newest}.event_ts AS latest_shipment_ts"),
+    )

@@ -6,7 +6,7 @@ starts from the Bronze rows that are new, and a run without anything new writes
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,23 +17,34 @@ from tillwater.model import ENTITIES, TIERS, Entity, Run, with_ancestors
 from tillwater.operators.history import History
 from tillwater.operators.parents import IS_ORPHAN, MISSING, orphan_entries, with_missing_parents
 from tillwater.operators.quality import rejected_rows, valid_rows, with_verdict
-from tillwater.operators.versions import compare_with_stored, latest_per_key
+from tillwater.operators.versions import latest_with_stored
 from tillwater.plans.lake import Lake
 from tillwater.runtime import in_parallel
 from tillwater.sources.table import UPSERT, Snapshot, Table
 
 
-def refresh_silver(lake: Lake, run: Run, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Bring the Silver and error tables of some sources up to date, after their parents' tables."""
+def refresh_silver(
+    lake: Lake,
+    run: Run,
+    entities: Sequence[Entity] = ENTITIES,
+    then: Sequence[Callable[[], object]] = (),
+) -> None:
+    """Bring the Silver and error tables of some sources up to date, after their parents' tables.
+
+    Nothing waits for an error table, so these are written alongside the merges, and alongside the
+    steps in ``then``, which start once Silver is complete.
+    """
     needed = with_ancestors(*entities)
-    orphan_steps = []
-    for tier in TIERS:
-        asked = [entity for entity in tier if entity in entities]
-        merges = [partial(merge_source, lake, entity, run) for entity in tier if entity in needed]
-        reject_steps = [partial(quarantine_rejects, lake, entity, run) for entity in asked]
-        in_parallel(lake.spark, merges + reject_steps + orphan_steps)
-        orphan_steps = [partial(quarantine_orphans, lake, e) for e in asked if e.parents]
-    in_parallel(lake.spark, orphan_steps)
+
+    def merge_tiers() -> None:
+        for tier in TIERS:
+            merges = [partial(merge_source, lake, e, run) for e in tier if e in needed]
+            in_parallel(lake.spark, merges)
+        orphan_steps = [partial(quarantine_orphans, lake, e) for e in entities if e.parents]
+        in_parallel(lake.spark, [*then, *orphan_steps])
+
+    reject_steps = [partial(quarantine_rejects, lake, entity, run) for entity in entities]
+    in_parallel(lake.spark, [merge_tiers, *reject_steps])
 
 
 def merge_source(lake: Lake, entity: Entity, run: Run) -> None:
@@ -114,11 +125,11 @@ def flag_orphans(
     rows: DataFrame,
     entity: Entity,
     parents: Mapping[Entity, DataFrame],
-    like: DataFrame | None = None,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Flag the ``rows`` of a source that name a key missing from its parents' current rows."""
     keys = {p.reason: parents[p.entity].select(p.entity.key) for p in entity.parents}
-    return with_missing_parents(rows, keys, like)
+    return with_missing_parents(rows, keys, drawn_from)
 
 
 def stored_parents(lake: Lake, entity: Entity) -> dict[Entity, DataFrame]:
@@ -145,13 +156,13 @@ def _merge_latest(lake: Lake, entity: Entity, run: Run) -> None:
         return
 
     arrivals = bronze.written_since(stored.marks.get("bronze", 0))
-    candidates = valid_rows(arrivals, entity.rules, run.today)
-    candidates = candidates.unionByName(waiting_orphans(stored).drop(MISSING))
-    latest = latest_per_key(candidates, [entity.key], entity.recency)
-    flagged = flag_orphans(latest, entity, stored_parents(lake, entity), like=candidates)
+    candidates = arrivals.unionByName(waiting_orphans(stored).drop(MISSING))
+    valid = valid_rows(candidates, entity.rules, run.today)
     age = [entity.version, "_ingested_at"]
-    judged = compare_with_stored(flagged, stored.read(), entity.key, age).selectExpr(
-        *flagged.columns,
+    latest = latest_with_stored(valid, entity.recency, stored.read(), entity.key, age)
+    judged = flag_orphans(latest, entity, stored_parents(lake, entity), candidates).selectExpr(
+        *table.columns,
+        MISSING,
         f"""CASE WHEN {packed(age)} < _stored THEN 'outdated'
                  WHEN {IS_ORPHAN} THEN 'orphan'
                  WHEN {entity.version} = _stored.{entity.version} THEN 'outdated'

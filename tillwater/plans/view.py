@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillwater.model import ENTITIES, ORDERS, PAYMENTS, SHIPMENTS, Entity
 from tillwater.operators.parents import IS_ORPHAN, MISSING
 from tillwater.operators.quality import valid_rows
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.operators.versions import latest_per_key
 from tillwater.plans.sales import Shop
 from tillwater.plans.silver import flag_orphans
@@ -35,7 +35,7 @@ class SilverView:
     def flagged(self, entity: Entity) -> DataFrame:
         """The latest rows with the parents that they lack."""
         parents = {parent.entity: self.keys(parent.entity) for parent in entity.parents}
-        return flag_orphans(self.latest(entity), entity, parents, like=self.feeds[entity])
+        return flag_orphans(self.latest(entity), entity, parents, drawn_from=self.feeds[entity])
 
     def accepted(self, entity: Entity) -> DataFrame:
         """The latest rows whose parents exist."""
@@ -63,9 +63,9 @@ class SilverView:
         of the distinct ``order_ids`` are kept.
         """
         feeds = dict(self.feeds)
-        feeds[ORDERS] = lookup(feeds[ORDERS], order_ids, "order_id", "left_semi")
+        feeds[ORDERS] = reusable(lookup(feeds[ORDERS], order_ids, "order_id", "left_semi"))
         for entity in (PAYMENTS, SHIPMENTS):
             naming = lookup(feeds[entity], order_ids, "order_id", "left_semi")
             keys = reusable(naming.select(entity.key).distinct())
-            feeds[entity] = lookup(feeds[entity], keys, entity.key, "left_semi")
+            feeds[entity] = reusable(lookup(feeds[entity], keys, entity.key, "left_semi"))
         return SilverView(feeds, self.today)

@@ -13,7 +13,7 @@ from tillwater.model import Entity
 from tillwater.operators.ordered import in_order
 from tillwater.operators.parents import IS_ORPHAN
 from tillwater.operators.quality import passes
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.plans.view import SilverView
 from tillwater.runtime import reusable, union_all
 from tillwater.sources.dataset import Feeds

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.parsing import field_at, header_names, lists_columns, parse, split_fields
 from tillwater.model import ENTITIES, ENTITY_BY_NAME, Entity
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.runtime import reusable, union_all
 from tillwater.sources.landing import INCREMENTAL, INITIAL, typed
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.times import timestamp
 from tillwater.operators.ordered import in_order
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.runtime import materialize
 
 # What the failure model knows of a payment besides its mode.

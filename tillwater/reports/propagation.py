@@ -12,7 +12,7 @@ from tillwater.functions.compare import packed
 from tillwater.functions.times import timestamp
 from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS, SALES_CONTENT, Entity
 from tillwater.operators.conform import conform
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.plans.sales import sales_fact
 from tillwater.plans.view import SilverView
 from tillwater.runtime import materialize, union_all

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillwater.functions.compare import changed_columns, packed
 from tillwater.functions.times import month_of
 from tillwater.model import SALES_CONTENT
-from tillwater.operators.skew import lookup
-from tillwater.plans.sales import GROSS_REVENUE, Shop, payment_totals
+from tillwater.operators.joins import join_by_key
+from tillwater.plans.sales import GROSS_REVENUE, Shop, order_details
 from tillwater.reports.feeds import SKETCH_BITS
 from tillwater.runtime import reusable, union_all
 
@@ -34,7 +34,7 @@ def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The orders that were added, removed or changed between two builds of the fact."""
     before = old.selectExpr("order_id", f"{packed(SALES_CONTENT)} AS old")
     after = new.selectExpr("order_id", f"{packed(SALES_CONTENT)} AS new")
-    compared = before.join(after, "order_id", "full").selectExpr(
+    compared = join_by_key(before, after, ["order_id"], "full").selectExpr(
         "order_id",
         """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END
            AS change_type""",
@@ -141,8 +141,7 @@ def customer_value(customers: DataFrame, fact: DataFrame, today: date) -> DataFr
 
 def settlement(shop: Shop) -> DataFrame:
     """Each order's revenue against its successful payments."""
-    orders = shop.with_customers(shop.with_products(shop.orders, "price AS unit_price"))
-    amounts = orders.join(payment_totals(shop.payments), "order_id", "left").selectExpr(
+    amounts = order_details(shop).selectExpr(
         "order_id",
         "order_status",
         f"{GROSS_REVENUE} AS gross_revenue",

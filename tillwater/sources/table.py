@@ -11,7 +11,7 @@ at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from tillwater.model import Columns, ddl
 from tillwater.operators.conform import conform
+from tillwater.operators.joins import join_by_key, lookup
 from tillwater.operators.versions import absent_from
 from tillwater.runtime import union_all
 from tillwater.sources.files import Journal, Location
@@ -55,6 +56,15 @@ class Snapshot:
     def read(self) -> DataFrame:
         return self._visible(self.segments)
 
+    def matching(self, values: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct ``values`` in the column of that name."""
+        (column,) = values.columns
+        return self._visible(self.segments, lambda rows: lookup(rows, values, column, "left_semi"))
+
+    def raw(self) -> DataFrame:
+        """All stored rows, even replaced ones: a plain scan to take samples from."""
+        return self._scan(self.segments)
+
     def written_since(self, version: int) -> DataFrame:
         """The rows that were added or replaced after ``version``, as they are now."""
         return self._visible(self._segments_since(version))
@@ -69,7 +79,7 @@ class Snapshot:
     def before_and_after(self, version: int) -> DataFrame:
         """The old and the new row of every key that was written or deleted after ``version``."""
         old = self.table.snapshot(version).read()
-        replaced = old.join(self.keys_since(version), list(self.table.key), "left_semi")
+        replaced = join_by_key(old, self.keys_since(version), self.table.key, "left_semi")
         return replaced.unionByName(self.written_since(version))
 
     def _segments_since(self, version: int) -> tuple[Segment, ...]:
@@ -78,18 +88,19 @@ class Snapshot:
             return self.table.snapshot(newer[0].version - 1)._segments_since(version) + newer[1:]
         return newer
 
-    def _visible(self, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of the segments, without those that a later upsert replaced or deleted."""
+    def _visible(
+        self, segments: Sequence[Segment], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The segments' rows that ``keep`` lets through and that no later upsert has hidden."""
         upserts = [index for index, segment in enumerate(segments) if segment.mode == UPSERT]
         if not upserts:
-            return self._scan(segments).drop("_deleted")
+            return keep(self._scan(segments)).selectExpr(*self.table.quoted_names)
 
-        key = list(self.table.key)
         start = max(upserts[0], 1)
-        rows, later = self._scan(segments[:start]), segments[start:]
+        rows, later = keep(self._scan(segments[:start])), segments[start:]
         if later:
-            untouched = rows.join(self._scan(later), key, "left_anti")
-            rows = untouched.unionByName(self._last_writes(later))
+            untouched = join_by_key(rows, self._scan(later), self.table.key, "left_anti")
+            rows = untouched.unionByName(keep(self._last_writes(later)))
         return rows.where("_deleted IS NULL").selectExpr(*self.table.quoted_names)
 
     def _last_writes(self, segments: Sequence[Segment]) -> DataFrame:

@@ -21,7 +21,6 @@ from tillwater.plans.lake import Lake
 from tillwater.runtime import in_parallel
 from tillwater.sources.streams import drain
 from tillwater.sources.table import Table
-from tillwater.streaming.order_state import combined, rows_of
 
 LOG_COLUMNS = {"op": "string", "log_position": "bigint"}
 
@@ -32,25 +31,9 @@ def apply_change_log(lake: Lake, logs: Mapping[Entity, DataFrame], run: Run) ->
     Changes may arrive repeatedly and in any order. An order is in the fact while it, its customer
     and its product all exist: it leaves with any of them, and comes back when they do.
     """
+    in_parallel(lake.spark, [partial(_replicate, lake, e, log, run) for e, log in logs.items()])
     replicas = {entity: replica(lake, entity) for entity in ENTITIES}
-    progress = lake.table("silver/replicas/progress", {})
-
-    def absorb(entity: Entity, changes: DataFrame) -> None:
-        valid, table = valid_rows(changes, _log_rules(entity), run.today), replicas[entity]
-        order = ["log_position", *entity.recency, "op"]
-        table.upsert(newer_than_stored(valid, table.read(), entity.key, order))
-
-    def quarantine(entity: Entity, changes: DataFrame) -> None:
-        entries = rejected_rows(changes, _log_rules(entity), run.today)
-        rejected_changes(lake, entity).insert_missing(entries)
-
-    def apply(batch: DataFrame, marks: dict) -> None:
-        steps = [partial(step, e, rows_of(batch, e)) for e in logs for step in (absorb, quarantine)]
-        in_parallel(lake.spark, steps)
-        refresh_sales(lake.gold, replicas, run.time, live_rows, orders_can_leave=True)
-        progress.mark(marks)
-
-    drain(combined(logs), progress, lake.checkpoint("change_log"), apply)
+    refresh_sales(lake.gold, replicas, run.time, live_rows, orders_can_leave=True)
 
 
 def replica(lake: Lake, entity: Entity) -> Table:
@@ -70,6 +53,18 @@ def live_rows(entity: Entity, changes: DataFrame) -> DataFrame:
     return changes.where("op != 'DELETE'").select(*entity.bronze_columns)
 
 
+def _replicate(lake: Lake, entity: Entity, log: DataFrame, run: Run) -> None:
+    table, rules = replica(lake, entity), _log_rules(entity)
+    order = ["log_position", *entity.recency, "op"]
+
+    def apply(changes: DataFrame, marks: dict) -> None:
+        rejected_changes(lake, entity).insert_missing(rejected_rows(changes, rules, run.today))
+        valid = valid_rows(changes, rules, run.today)
+        table.upsert(newer_than_stored(valid, table.read(), entity.key, order), marks)
+
+    drain(log, table, lake.checkpoint(f"change_log_{entity.name}"), apply)
+
+
 def _log_rules(entity: Entity) -> tuple[Rule, ...]:
     """Every change needs a key, a position and a known operation; deletes need nothing else."""
     always = required(entity.key, "log_position")

@@ -21,7 +21,7 @@ from tillwater.functions.parsing import field_at, header_names, parse, split_fie
 from tillwater.functions.times import timestamp
 from tillwater.model import AUDIT_COLUMNS, Columns, Entity, Run
 from tillwater.operators.conform import conform
-from tillwater.operators.skew import lookup
+from tillwater.operators.joins import lookup
 from tillwater.plans.lake import Lake
 from tillwater.runtime import materialize, small_frame
 from tillwater.sources.landing import INCREMENTAL, first_lines, with_line_order

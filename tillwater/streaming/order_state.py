@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from tillwater.model import ENTITIES, PAYMENTS, SHIPMENTS, Entity, Run
 from tillwater.operators.parents import orphan_entries
 from tillwater.operators.quality import valid_rows
-from tillwater.operators.skew import lookup
 from tillwater.plans.gold import refresh_sales
 from tillwater.plans.lake import Lake
 from tillwater.plans.sales import payment_totals, tracking_state
 from tillwater.plans.silver import flag_orphans, stored_parents
-from tillwater.runtime import in_parallel, reusable, union_all
+from tillwater.runtime import in_parallel, materialize, union_all
 from tillwater.sources.streams import drain
 from tillwater.sources.table import Table
 from tillwater.streaming.silver import quarantine_batch, upsert_latest
@@ -51,7 +50,7 @@ def maintain_sales(lake: Lake, streams: Mapping[Entity, DataFrame], run: Run) ->
         upsert_latest(live[entity], entity, valid_rows(rows, entity.rules, run.today))
 
     def apply(batch: DataFrame, marks: dict) -> None:
-        parts = {entity: rows_of(batch, entity) for entity in streams}
+        parts = {entity: _rows_of(batch, entity) for entity in streams}
         in_parallel(
             lake.spark,
             [partial(absorb, entity, rows) for entity, rows in parts.items()]
@@ -65,16 +64,16 @@ def maintain_sales(lake: Lake, streams: Mapping[Entity, DataFrame], run: Run) ->
         progress.mark(marks)
 
     refresh_sales(lake.gold, sources, run.time)
-    drain(combined(streams), progress, lake.checkpoint("live_sales"), apply)
+    drain(_combined(streams), progress, lake.checkpoint("live_sales"), apply)
 
 
-def combined(streams: Mapping[Entity, DataFrame]) -> DataFrame:
+def _combined(streams: Mapping[Entity, DataFrame]) -> DataFrame:
     """Several sources' streams as one, each row in a struct column named after its source."""
     return union_all(rows.selectExpr(f"struct(*) AS {e.name}") for e, rows in streams.items())
 
 
-def rows_of(batch: DataFrame, entity: Entity) -> DataFrame:
-    """One source's rows in a batch of a ``combined`` stream."""
+def _rows_of(batch: DataFrame, entity: Entity) -> DataFrame:
+    """One source's rows in a batch of a combined stream."""
     return batch.where(f"{entity.name} IS NOT NULL").select(f"{entity.name}.*")
 
 
@@ -92,9 +91,8 @@ def _maintain_summary(
         if seen is None:
             summary.replace(summarise(now.read()), marks)
             return
-        touched = reusable(now.before_and_after(seen).select("order_id").distinct())
-        rows = lookup(now.read(), touched, "order_id", "left_semi")
-        summary.upsert(summarise(rows), marks, delete=touched)
+        touched = materialize(now.before_and_after(seen).select("order_id").distinct())
+        summary.upsert(summarise(now.matching(touched)), marks, delete=touched)
 
     drain(stream, summary, lake.checkpoint(name), apply)
     return summary
