@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from tillwater.functions.literals import quoted
+
 INTEGER_FORM = r"[+-]?\d+"
 DECIMAL_FORM = r"[+-]?\d+(?:\.\d+)?"
 TIME_FORM = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?)?"
@@ -55,7 +57,7 @@ def header_names(line: str) -> str:
 
 def lists_columns(names: str, columns: Iterable[str]) -> str:
     """Whether an array of header names is exactly ``columns``; false without a header."""
-    return f"{names} <=> array({', '.join(repr(name) for name in columns)})"
+    return f"{names} <=> array({', '.join(map(quoted, columns))})"
 
 
 def field_at(fields: str, position: int | str) -> str:

@@ -1,4 +1,4 @@
-"""Time literals and arithmetic that don't depend on the session's time zone."""
+"""Time arithmetic that doesn't depend on the session's time zone."""
 
 from __future__ import annotations
 
@@ -9,13 +9,6 @@ NEVER_LOADED = datetime(1900, 1, 1)
 OPEN_END = datetime(9999, 12, 31)
 
 
-def timestamp(value: datetime | None) -> str:
-    """A zone-less timestamp literal."""
-    if value is None:
-        return "CAST(NULL AS timestamp_ntz)"
-    return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
-
-
 def seconds_between(start: str, end: str) -> str:
     """Elapsed seconds, exact to the microsecond."""
     return f"CAST({end} - {start} AS decimal(18,6))"

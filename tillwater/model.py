@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from tillwater.operators.quality import Rule, matches, not_future, not_negative, positive, required
+from tillwater.operators.versions import former
 
 Columns = dict[str, str]
 
 AUDIT_COLUMNS: Columns = {"_ingested_at": "timestamp_ntz", "_source_file": "string"}
+FORMER_ORDER = former("order_id")
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,10 @@ class Parent:
 
 @dataclass(frozen=True, eq=False)
 class Entity:
-    """One source table. Its first column is the business key, ``version`` its change time."""
+    """One source table. Its first column is the business key, ``version`` its change time.
+
+    An *order detail*, such as a payment, belongs to an order and can be moved to another one.
+    """
 
     name: str
     feed: str
@@ -50,7 +55,7 @@ class Entity:
     rules: tuple[Rule, ...]
     parents: tuple[Parent, ...] = ()
     keeps_history: bool = False
-    logs_orphan_rows: bool = False
+    is_order_detail: bool = False
 
     def __repr__(self) -> str:
         return f"Entity({self.name})"
@@ -67,6 +72,13 @@ class Entity:
     def bronze_columns(self) -> Columns:
         return self.columns | AUDIT_COLUMNS
 
+    @property
+    def merged_columns(self) -> Columns:
+        """The columns of a table with one row per key. An order detail remembers the order of the
+        row that it replaced, so that both orders can be rebuilt without searching older data.
+        """
+        return self.bronze_columns | ({FORMER_ORDER: "string"} if self.is_order_detail else {})
+
     @property
     def recency(self) -> list[str]:
         """The order of a key's rows from oldest to newest. Only identical rows tie."""
@@ -173,7 +185,7 @@ PAYMENTS = Entity(
         positive("amount"),
     ),
     parents=(_OF_AN_ORDER,),
-    logs_orphan_rows=True,
+    is_order_detail=True,
 )
 
 SHIPMENTS = Entity(
@@ -190,7 +202,7 @@ SHIPMENTS = Entity(
     version="event_ts",
     rules=required("shipment_event_id", "order_id", "event_ts", "status"),
     parents=(_OF_AN_ORDER,),
-    logs_orphan_rows=True,
+    is_order_detail=True,
 )
 
 # Sources of one tier depend only on earlier tiers, so they can be processed side by side.

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillwater.functions.compare import changed_columns, differs, packed
-from tillwater.functions.times import OPEN_END, timestamp
-from tillwater.operators.ordered import OrderedGroups, in_order
+from tillwater.functions.literals import timestamp
+from tillwater.functions.times import OPEN_END
 from tillwater.operators.joins import lookup
+from tillwater.operators.ordered import OrderedGroups, in_order
 from tillwater.operators.versions import latest_per_key
 from tillwater.runtime import reusable, union_all
 

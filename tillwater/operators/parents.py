@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tillwater.functions.literals import quoted
 from tillwater.operators.joins import lookup, narrow_to
 
 MISSING = "_missing_parents"
@@ -20,7 +21,7 @@ def with_missing_parents(
 
     ``parents`` maps a reason to the parent's distinct keys: one column, named as in ``rows``.
     Flagging instead of filtering gives accepted rows and orphans from a single pass. If ``rows``
-    were picked from a plain scan, name it as ``drawn_from``: the joins are planned by looking there.
+    were picked from a plain scan, name it as ``drawn_from``: hot keys are looked for there.
     """
     origin = rows if drawn_from is None else drawn_from
     flagged, reasons = rows, ["CAST(array() AS array<string>)"]
@@ -28,7 +29,7 @@ def with_missing_parents(
         (key,) = keys.columns
         known = narrow_to(keys, origin, [key]).selectExpr(key, f"true AS _has_{key}")
         flagged = lookup(flagged, known, key, like=origin)
-        reasons.append(f"if(_has_{key}, array(), array({reason!r}))")
+        reasons.append(f"if(_has_{key}, array(), array({quoted(reason)}))")
     return flagged.selectExpr(*rows.columns, f"concat({', '.join(reasons)}) AS {MISSING}")
 
 

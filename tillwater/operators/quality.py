@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillwater.functions.compare import fingerprint
+from tillwater.functions.literals import quoted
 
 REJECT_COLUMNS = {
     "dq_reason": "string",
@@ -68,7 +69,7 @@ def valid_rows(rows: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame
 
 def with_verdict(rows: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame:
     """Add ``dq_reason``, the broken rules in order, and ``dq_pass``."""
-    reasons = ", ".join(f"if({rule.holds(today)}, NULL, {rule.reason!r})" for rule in rules)
+    reasons = ", ".join(f"if({rule.holds(today)}, NULL, {quoted(rule.reason)})" for rule in rules)
     return rows.selectExpr(
         "*", f"concat_ws('; ', {reasons}) AS dq_reason", f"{passes(rules, today)} AS dq_pass"
     )

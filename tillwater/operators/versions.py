@@ -20,24 +20,33 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return _latest(rows, keys, order).drop(HASH)
 
 
+def former(column: str) -> str:
+    """The name under which a merge shows the stored row's value of a column."""
+    return f"_former_{column}"
+
+
 def latest_with_stored(
-    incoming: DataFrame, order: Sequence[str], stored: DataFrame, key: str, compared: Sequence[str]
+    incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
-    """Each key's latest incoming row, with the stored row's ``compared`` columns as ``_stored``.
+    """Each key's latest incoming row, with the stored row's columns under their ``former`` names.
 
-    The incoming rows are shuffled once for both the deduplication and the join.
+    The incoming rows are shuffled once for both the deduplication and the join, and of the stored
+    rows only those columns are read that the caller goes on to use.
     """
-    known = narrow_to(stored, incoming, [key]).selectExpr(key, f"{packed(compared)} AS _stored")
+    known = narrow_to(stored, incoming, [key]).selectExpr(
+        key, *(f"{name} AS {former(name)}" for name in incoming.columns)
+    )
     latest = _latest(incoming, [key], order)
     return latest.join(hashed(known, [key]), [HASH, key], "left").drop(HASH)
 
 
 def newer_than_stored(
-    incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
+    incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str], or_equal: bool = False
 ) -> DataFrame:
     """What a newer-wins merge has to write: each key's latest row, if it beats the stored one."""
-    compared = latest_with_stored(incoming, order, stored, key, order)
-    return compared.where(f"_stored IS NULL OR {packed(order)} > _stored").drop("_stored")
+    beats = f"{packed(order)} {'>=' if or_equal else '>'} {packed(map(former, order))}"
+    compared = latest_with_stored(incoming, stored, key, order)
+    return compared.where(f"{former(key)} IS NULL OR {beats}")
 
 
 def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

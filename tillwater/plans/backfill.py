@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.literals import quoted
 from tillwater.functions.times import month_of
 from tillwater.model import ORDERS, with_ancestors
 from tillwater.operators.joins import lookup
@@ -92,7 +93,7 @@ def _errors(versions: DataFrame) -> DataFrame:
     """Each error entry with the month of the first run that would have found it."""
     found = union_all(
         versions.where(f"({parent.entity.key}_since <= arrived) IS NOT TRUE").selectExpr(
-            "order_id", "arrived", f"{parent.reason!r} AS error_reason"
+            "order_id", "arrived", f"{quoted(parent.reason)} AS error_reason"
         )
         for parent in ORDERS.parents
     )
@@ -111,7 +112,8 @@ def _commit_months(table: Table, mode: str, rows: DataFrame, months: list[date])
     staged = table.stage(due.select(*table.columns, "run_month"), "run_month")
     for month in unfinished:
         folder = staged / f"run_month={month}"
-        table.commit(mode, folder if folder.exists() else None, {"backfilled": str(month)})
+        marks = {"backfilled": str(month)}
+        table.snapshot().commit(mode, folder if folder.exists() else None, marks)
 
 
 def _figures(months: DataFrame, writes: DataFrame, errors: DataFrame) -> DataFrame:

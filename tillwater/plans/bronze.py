@@ -6,39 +6,56 @@ Such a file is refused as a whole and recorded in the source's file log; the oth
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 
+from tillwater.functions.literals import quoted, timestamp
 from tillwater.functions.parsing import header_names, lists_columns
-from tillwater.functions.times import timestamp
 from tillwater.model import Entity, Run
 from tillwater.operators.joins import lookup
 from tillwater.plans.lake import Lake
+from tillwater.runtime import reusable
 from tillwater.sources.landing import INCREMENTAL, INITIAL, LandingFolder, typed
 from tillwater.sources.streams import drain
+from tillwater.sources.table import Table
 
 
 def load_initial(lake: Lake, entity: Entity, run: Run) -> None:
-    """Replace a source's Bronze table with the content of its initial files."""
-    folder = lake.landing(entity, INITIAL)
-    accepted = _check_headers(lake, entity, folder)
-    records = lookup(folder.read(entity.columns), accepted, "_file", "left_semi")
-    lake.bronze(entity).replace(_as_bronze(records, entity, run, f"'{entity.name}_initial.csv'"))
+    """Replace a source's Bronze table with the content of its initial files.
 
+    Raises ValueError once incremental files were loaded: their rows would be lost for good.
+    """
+    folder, table, log = lake.landing(entity, INITIAL), lake.bronze(entity), lake.file_log(entity)
+    if table.snapshot().marks:
+        raise ValueError(f"{table.location} already holds incremental files")
+    _record_verdicts(log, entity, folder.headers())
+    records = lookup(folder.read(entity.columns), _refused(log), "_file", "left_anti")
+    table.replace(_as_bronze(records, entity, run, quoted(initial_file_name(entity))))
 
-def ingest_new_files(lake: Lake, entity: Entity, run: Run) -> None:
+
+def ingest_new_files(
+    lake: Lake, entity: Entity, run: Run, folder: LandingFolder | None = None
+) -> None:
     """Append the files that have landed since the last call, each exactly once, then stop."""
-    folder, table = lake.landing(entity, INCREMENTAL), lake.bronze(entity)
+    folder = folder or lake.landing(entity, INCREMENTAL)
+    table, log = lake.bronze(entity), lake.file_log(entity)
+
+    @cache
+    def refused() -> DataFrame:
+        # The stream has chosen all its files before the first batch, so one check covers them.
+        _check_new_files(log, entity, folder)
+        return _refused(log)
 
     def append(batch: DataFrame, marks: dict) -> None:
-        # The stream limits the number of files in a batch, and with it this list.
-        files = [row["_file"] for row in batch.select("_file").distinct().collect()]
-        if files:
-            records = lookup(batch, _check_headers(lake, entity, folder, files), "_file", "inner")
-            table.append(_as_bronze(records, entity, run, "delivery"), marks)
+        records = lookup(batch, refused(), "_file", "left_anti")
+        table.append(_as_bronze(records, entity, run, folder.delivery_name("_file")), marks)
+
+    drain(folder.stream(entity.columns), table, lake.checkpoint(folder.path), append)
+
 
-    drain(folder.stream(entity.columns), table, lake.checkpoint(f"bronze_{entity.name}"), append)
+def initial_file_name(entity: Entity) -> str:
+    return f"{entity.name}_initial.csv"
 
 
 def refused_files(lake: Lake, entity: Entity) -> DataFrame:
@@ -47,13 +64,25 @@ def refused_files(lake: Lake, entity: Entity) -> DataFrame:
     return refused.select("delivery", "header").distinct()
 
 
-def _check_headers(
-    lake: Lake, entity: Entity, folder: LandingFolder, files: Sequence[str] | None = None
-) -> DataFrame:
-    """Record a verdict for every file in the log, and return the accepted ones."""
-    matches = lists_columns(header_names("header"), entity.columns)
-    log = lake.file_log(entity).upsert(folder.headers(files).selectExpr("*", f"{matches} accepted"))
-    return log.written_since(log.version - 1).where("accepted").select("_file", "delivery")
+def _check_new_files(log: Table, entity: Entity, folder: LandingFolder) -> None:
+    """Give the files that the log lacks a verdict. Those older than all of them stay unopened."""
+    known = log.snapshot()
+    if not known.version:
+        _record_verdicts(log, entity, folder.headers())
+        return
+    unknown = folder.files().join(known.writes_since(0), "_file", "left_anti")
+    (oldest,) = unknown.selectExpr("min(modified)").first()
+    if oldest is not None:
+        _record_verdicts(log, entity, folder.headers(modified_from=oldest))
+
+
+def _record_verdicts(log: Table, entity: Entity, headers: DataFrame) -> None:
+    accepted = lists_columns(header_names("header"), entity.columns)
+    log.upsert(headers.selectExpr("*", f"{accepted} AS accepted"))
+
+
+def _refused(log: Table) -> DataFrame:
+    return reusable(log.read().where("NOT accepted").select("_file"))
 
 
 def _as_bronze(records: DataFrame, entity: Entity, run: Run, source_file: str) -> DataFrame:

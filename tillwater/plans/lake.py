@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillwater.model import AUDIT_COLUMNS, RUN_CONTROL_COLUMNS, SALES_COLUMNS, Columns, Entity
+from tillwater.model import (
+    AUDIT_COLUMNS,
+    ENTITIES,
+    RUN_CONTROL_COLUMNS,
+    SALES_COLUMNS,
+    Columns,
+    Entity,
+)
 from tillwater.operators.history import INTERVAL_COLUMNS
 from tillwater.operators.parents import ORPHAN_COLUMNS
 from tillwater.operators.quality import REJECT_COLUMNS
@@ -26,16 +33,11 @@ FILE_LOG_COLUMNS: Columns = {
 
 
 class Lake:
-    """The lakehouse under ``root``. It holds no state of its own: all of that is in the folder.
+    """The lakehouse under ``root``. It holds no state of its own: all of that is in the folder."""
 
-    Set ``multiline_csv`` if the landing zone is filled by this package's extract job, whose files
-    keep line breaks inside quoted values. Leave it off for files with one record per line.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, multiline_csv: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self.multiline_csv = multiline_csv
         self.gold = self.table("gold/fact_sales", SALES_COLUMNS, "order_id")
         self.exports = ExportFolder(self.root, "exports/fact_sales", SALES_COLUMNS)
         self.staging = self.table("serving/staged_sales", SALES_COLUMNS)
@@ -43,13 +45,35 @@ class Lake:
         self.control = self.table("control/run_control", RUN_CONTROL_COLUMNS)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, multiline_csv: bool = False) -> Lake:
+    def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lakehouse in the cluster's shared scratch storage."""
-        return cls(spark, scratch_folder(spark, "lake"), multiline_csv)
+        return cls(spark, scratch_folder(spark, "lake"))
 
     def table(self, path: str, columns: Columns, *key: str) -> Table:
         return Table(self.root / path, columns, key)
 
+    def tables(self) -> dict[str, Table]:
+        """The tables of the batch jobs, by names that can be used in SQL."""
+        named = {}
+        for entity in ENTITIES:
+            named[f"files_{entity.name}"] = self.file_log(entity)
+            named[f"bronze_{entity.name}"] = self.bronze(entity)
+            named[entity.silver_table] = self.silver(entity)
+            named[f"rejected_{entity.name}"] = self.rejects(entity)
+            if entity.parents:
+                named[f"orphan_{entity.name}"] = self.orphans(entity)
+        return named | {
+            "fact_sales": self.gold,
+            "staged_sales": self.staging,
+            "served_sales": self.serving,
+            "run_control": self.control,
+        }
+
+    def register_views(self) -> None:
+        """Make the ``tables``, as they are now, available to ``spark.sql`` in this session."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def checkpoint(self, stream: str) -> Location:
         return self.root / f"checkpoints/{stream}"
 
@@ -58,7 +82,7 @@ class Lake:
         return Journal(self.root / f"control/watermark/{entity.name}")
 
     def landing(self, entity: Entity, kind: str) -> LandingFolder:
-        return LandingFolder(self.root, f"landing/{entity.name}/{kind}", self.multiline_csv)
+        return LandingFolder(self.root, f"landing/{entity.name}/{kind}")
 
     def file_log(self, entity: Entity) -> Table:
         """Every landed file that a Bronze load has seen, and whether its header was accepted."""
@@ -76,7 +100,7 @@ class Lake:
         """The latest accepted row of each key, or for customers their whole history."""
         path = f"silver/{entity.silver_table}"
         if not entity.keeps_history:
-            return self.table(path, entity.bronze_columns, entity.key)
+            return self.table(path, entity.merged_columns, entity.key)
         tracked = {name: entity.columns[name] for name in (entity.key, *entity.attributes)}
         columns = tracked | INTERVAL_COLUMNS | AUDIT_COLUMNS | VERSION_ID_COLUMNS
         return self.table(path, columns, *VERSION_ID_COLUMNS)
@@ -89,5 +113,5 @@ class Lake:
     def orphans(self, entity: Entity) -> Table:
         """Insert-only: the keys whose latest row named a missing parent in some run."""
         key = {entity.key: entity.columns[entity.key]}
-        columns = (entity.bronze_columns if entity.logs_orphan_rows else key) | ORPHAN_COLUMNS
+        columns = (entity.bronze_columns if entity.is_order_detail else key) | ORPHAN_COLUMNS
         return self.table(f"errors/orphan_{entity.name}", columns, entity.key, "error_reason")

@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.times import timestamp
-from tillwater.model import SALES_COLUMNS
+from tillwater.functions.literals import timestamp
+from tillwater.model import FORMER_ORDER, SALES_COLUMNS
 from tillwater.operators.joins import HASH, hashed, lookup
 
 GROSS_REVENUE = "CAST(unit_price * quantity AS decimal(24,2))"
@@ -95,6 +95,13 @@ def sales_fact(shop: Shop, built_at: datetime, where: str = "true") -> DataFrame
     return details.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in SALES_COLUMNS))
 
 
+def orders_touched_by(written: DataFrame) -> DataFrame:
+    """The orders that merged rows name, and those from which a correction has moved them away."""
+    named = [name for name in ("order_id", FORMER_ORDER) if name in written.columns]
+    ids = written.selectExpr(f"explode(array({', '.join(named)})) AS order_id")
+    return ids.where("order_id IS NOT NULL")
+
+
 def _payment_totals(payments: DataFrame) -> DataFrame:
     per_order = hashed(payments, ["order_id"]).groupBy(_BY_ORDER)
     return per_order.agg(

@@ -7,19 +7,21 @@ starts from the Bronze rows that are new, and a run without anything new writes
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.compare import packed
-from tillwater.model import ENTITIES, TIERS, Entity, Run, with_ancestors
+from tillwater.model import ENTITIES, FORMER_ORDER, TIERS, Entity, Run, with_ancestors
 from tillwater.operators.history import History
+from tillwater.operators.joins import narrow_to
 from tillwater.operators.parents import IS_ORPHAN, MISSING, orphan_entries, with_missing_parents
-from tillwater.operators.quality import rejected_rows, valid_rows, with_verdict
-from tillwater.operators.versions import latest_with_stored
+from tillwater.operators.quality import passes, rejected_rows, valid_rows, with_verdict
+from tillwater.operators.versions import former, latest_with_stored
 from tillwater.plans.lake import Lake
-from tillwater.runtime import in_parallel
+from tillwater.runtime import in_parallel, reusable
 from tillwater.sources.table import UPSERT, Snapshot, Table
 
 
@@ -34,17 +36,21 @@ def refresh_silver(
     Nothing waits for an error table, so these are written alongside the merges, and alongside the
     steps in ``then``, which start once Silver is complete.
     """
-    needed = with_ancestors(*entities)
 
-    def merge_tiers() -> None:
-        for tier in TIERS:
-            merges = [partial(merge_source, lake, e, run) for e in tier if e in needed]
-            in_parallel(lake.spark, merges)
+    def merge_and_go_on() -> None:
+        merge_silver(lake, run, entities)
         orphan_steps = [partial(quarantine_orphans, lake, e) for e in entities if e.parents]
         in_parallel(lake.spark, [*then, *orphan_steps])
 
     reject_steps = [partial(quarantine_rejects, lake, entity, run) for entity in entities]
-    in_parallel(lake.spark, [merge_tiers, *reject_steps])
+    in_parallel(lake.spark, [merge_and_go_on, *reject_steps])
+
+
+def merge_silver(lake: Lake, run: Run, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Merge some sources and their ancestors: dimensions, then orders, then order details."""
+    needed = with_ancestors(*entities)
+    for tier in TIERS:
+        in_parallel(lake.spark, [partial(merge_source, lake, e, run) for e in tier if e in needed])
 
 
 def merge_source(lake: Lake, entity: Entity, run: Run) -> None:
@@ -66,7 +72,7 @@ def quarantine_rejects(lake: Lake, entity: Entity, run: Run) -> None:
     errors, bronze = lake.rejects(entity), lake.bronze(entity).snapshot()
     seen = errors.snapshot().marks.get("bronze")
     if seen != bronze.version:
-        entries = rejected_rows(bronze.written_since(seen or 0), entity.rules, run.today)
+        entries = rejected_rows(bronze.changed_since(seen or 0), entity.rules, run.today)
         errors.insert_missing(entries, {"bronze": bronze.version})
 
 
@@ -87,12 +93,12 @@ def repair_history(lake: Lake, entity: Entity, run: Run) -> DataFrame:
     before = table.snapshot()
     seen = before.marks.get("bronze", 0)
     if seen != bronze.version:
-        versions = valid_rows(bronze.written_since(seen), entity.rules, run.today)
+        versions = valid_rows(bronze.changed_since(seen), entity.rules, run.today)
         splice_versions(table, entity, versions, {"bronze": bronze.version})
 
     after = table.snapshot()
     change = f"if(_load > {before.version}, 'inserted', 'updated') AS _change"
-    written = after.written_since(before.version).selectExpr(*table.key, change)
+    written = after.changed_since(before.version).selectExpr(*table.key, change)
     rows = after.read().join(written, list(table.key), "left")
     return rows.selectExpr(*history_of(entity).columns, "coalesce(_change, 'kept') AS row_change")
 
@@ -110,8 +116,8 @@ def history_of(entity: Entity) -> History:
 
 def read_silver(lake: Lake, entity: Entity) -> DataFrame:
     """A Silver table without the columns that only its maintenance needs."""
-    rows = lake.silver(entity).read()
-    return rows.select(history_of(entity).columns) if entity.keeps_history else rows
+    columns = history_of(entity).columns if entity.keeps_history else entity.bronze_columns
+    return lake.silver(entity).read().select(*columns)
 
 
 def current_rows(entity: Entity, silver: DataFrame) -> DataFrame:
@@ -155,40 +161,53 @@ def _merge_latest(lake: Lake, entity: Entity, run: Run) -> None:
     if stored.has_marks(marks):
         return
 
-    arrivals = bronze.written_since(stored.marks.get("bronze", 0))
-    candidates = arrivals.unionByName(waiting_orphans(stored).drop(MISSING))
+    arrivals = bronze.changed_since(stored.marks.get("bronze", 0))
+    candidates = arrivals.unionByName(waiting_orphans(stored).drop(MISSING, FORMER_ORDER))
     valid = valid_rows(candidates, entity.rules, run.today)
+    latest = latest_with_stored(valid, stored.read(), entity.key, entity.recency)
     age = [entity.version, "_ingested_at"]
-    latest = latest_with_stored(valid, entity.recency, stored.read(), entity.key, age)
     judged = flag_orphans(latest, entity, stored_parents(lake, entity), candidates).selectExpr(
         *table.columns,
         MISSING,
-        f"""CASE WHEN {packed(age)} < _stored THEN 'outdated'
+        f"""CASE WHEN {packed(age)} < {packed(map(former, age))} THEN 'outdated'
                  WHEN {IS_ORPHAN} THEN 'orphan'
-                 WHEN {entity.version} = _stored.{entity.version} THEN 'outdated'
+                 WHEN {entity.version} = {former(entity.version)} THEN 'outdated'
                  ELSE 'accepted' END AS outcome""",
     )
     staged = table.stage(judged.where("outcome != 'outdated'"), "outcome")
     accepted, orphans = staged / "outcome=accepted", staged / "outcome=orphan"
     marks["orphans"] = table.path_of(orphans) if orphans.exists() else None
-    table.commit(UPSERT, accepted if accepted.exists() else None, marks)
+    stored.commit(UPSERT, accepted if accepted.exists() else None, marks)
 
 
 def _merge_history(lake: Lake, entity: Entity, run: Run) -> None:
     """Build the whole history on the first run; afterwards record each key's last version.
 
-    The last version is taken from all of Bronze. A version that changed no attribute isn't stored
-    but still outranks late ones, and a row with a future date becomes valid when its day comes.
+    The last version is taken from all of the key's Bronze rows, because a version that changed no
+    attribute isn't stored but still outranks late ones.
     """
     stored, bronze = lake.silver(entity).snapshot(), lake.bronze(entity).snapshot()
     marks = {"bronze": bronze.version, "today": str(run.today)}
     if stored.has_marks(marks):
         return
     history, versions = history_of(entity), valid_rows(bronze.read(), entity.rules, run.today)
-    rows = history.advance(stored.read(), versions) if stored.version else history.build(versions)
+    if stored.version:
+        keys = reusable(_keys_with_news(entity, bronze, stored.marks, run))
+        known = narrow_to(stored.read(), keys, [entity.key])
+        rows = history.advance(known, narrow_to(versions, keys, [entity.key]))
+    else:
+        rows = history.build(versions)
     _store_history_rows(stored, rows, marks)
 
 
+def _keys_with_news(entity: Entity, bronze: Snapshot, last: dict, run: Run) -> DataFrame:
+    """The keys of the rows that arrived after the ``last`` run, or whose future date has come."""
+    was_valid = passes(entity.rules, date.fromisoformat(last.get("today", str(date.min))))
+    arrived = bronze.changed_since(last.get("bronze", 0))
+    news = arrived.unionByName(bronze.read().where(f"NOT {was_valid}"))
+    return valid_rows(news, entity.rules, run.today).select(entity.key).distinct()
+
+
 def _store_history_rows(stored: Snapshot, rows: DataFrame, marks: dict) -> None:
     """Upsert closed and opened rows together, giving the new ones their surrogate key."""
     fresh = {"_load": F.lit(stored.version + 1), "_row": F.monotonically_increasing_id()}

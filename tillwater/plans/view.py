@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillwater.model import ENTITIES, ORDERS, PAYMENTS, SHIPMENTS, Entity
+from tillwater.operators.joins import lookup
 from tillwater.operators.parents import IS_ORPHAN, MISSING
 from tillwater.operators.quality import valid_rows
-from tillwater.operators.joins import lookup
 from tillwater.operators.versions import latest_per_key
 from tillwater.plans.sales import Shop
 from tillwater.plans.silver import flag_orphans
@@ -30,7 +30,11 @@ class SilverView:
 
     def latest(self, entity: Entity) -> DataFrame:
         """Each key's latest valid row, orphan or not."""
-        return latest_per_key(self.valid(entity), [entity.key], entity.recency)
+        return self._latest(entity, [entity.key])
+
+    def versions(self, entity: Entity) -> DataFrame:
+        """One valid row per key and version time: the last correction of each."""
+        return self._latest(entity, [entity.key, entity.version])
 
     def flagged(self, entity: Entity) -> DataFrame:
         """The latest rows with the parents that they lack."""
@@ -69,3 +73,8 @@ class SilverView:
             keys = reusable(naming.select(entity.key).distinct())
             feeds[entity] = reusable(lookup(feeds[entity], keys, entity.key, "left_semi"))
         return SilverView(feeds, self.today)
+
+    def _latest(self, entity: Entity, per: list[str]) -> DataFrame:
+        # The file name breaks only the very last ties, and would be a third of the shuffled bytes.
+        order = [name for name in entity.recency if name not in (*per, "_source_file")]
+        return latest_per_key(self.valid(entity).drop("_source_file"), per, order)

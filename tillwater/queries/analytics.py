@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS
+from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, SHIPMENTS
 from tillwater.plans.sales import sales_fact
 from tillwater.queries.replay import BACKTEST_SPLIT, LAST_RUN, TODAY, last_fact, shop_of, view_of
 from tillwater.reports import deliveries, payments, sales, timeline
@@ -50,19 +50,17 @@ def orders_enriched_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Where each order's customer lived on the order date."""
-    view = view_of(spark, folder)
-    return timeline.customer_at_order(view.shop(), view.valid(CUSTOMERS))
+    return timeline.customer_at_order(view_of(spark, folder))
 
 
 def orders_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each order at the price of its order date, against the current price."""
-    view = view_of(spark, folder)
-    return timeline.price_at_order(view.shop(), view.valid(PRODUCTS))
+    return timeline.price_at_order(view_of(spark, folder))
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The moves between order statuses, with the mean time before each."""
-    return timeline.status_transitions(view_of(spark, folder).valid(ORDERS))
+    return timeline.status_transitions(view_of(spark, folder))
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

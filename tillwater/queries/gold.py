@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.model import PAYMENTS, SHIPMENTS
+from tillwater.model import PAYMENTS, SHIPMENTS, Run
 from tillwater.plans.control import serving_watermarks
-from tillwater.plans.gold import affected_since, export_newer_than, rebuild_gold
+from tillwater.plans.gold import affected_since, export_newer_than, rebuild_gold, refresh_gold
 from tillwater.plans.lake import Lake
-from tillwater.plans.runs import transform
 from tillwater.plans.sales import payment_totals, sales_fact, tracking_state
 from tillwater.plans.serving import serve, stage_exports, validate_serving
+from tillwater.plans.silver import merge_silver
 from tillwater.queries.replay import LAST_RUN, first_fact, last_fact, run_twice, shop_of, view_of
 from tillwater.reports.sales import fact_differences, look_up_orders
 from tillwater.runtime import in_parallel, small_frame
@@ -40,7 +40,12 @@ def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after a second run that rebuilt only the affected orders."""
-    return run_twice(spark, folder, transform).gold.read()
+
+    def refresh(lake: Lake, run: Run) -> None:
+        merge_silver(lake, run)
+        refresh_gold(lake, run)
+
+    return run_twice(spark, folder, refresh).gold.read()
 
 
 def affected_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,7 +75,9 @@ AFFECTED_ORDERS = over(
 
 AFFECTED_FACT_ROWS = f"FROM ({SALES_FACT}) SEMI JOIN ({AFFECTED_ORDERS}) USING (order_id)"
 
-_CHANGED = ", ".join(f"CASE WHEN a.{n} IS DISTINCT FROM b.{n} THEN '{n}' END" for n in SALES_CONTENT)
+_CHANGED = ", ".join(
+    f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in SALES_CONTENT
+)
 
 
 def _differences(old: str, new: str) -> str:

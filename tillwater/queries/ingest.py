@@ -16,20 +16,20 @@ from tillwater.sources.landing import INCREMENTAL, INITIAL, typed
 
 def extract_initial(spark: SparkSession, folder: str) -> DataFrame:
     """Land every active source in full and store its first watermark; one row per source."""
-    data, lake = Dataset(spark, folder), Lake.scratch(spark, multiline_csv=True)
+    data, lake = Dataset(spark, folder), Lake.scratch(spark)
     return extract_in_full(lake, plan_extracts(data.etl_control()), data.source)
 
 
 def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Land each active source's rows since its watermark and move it; one row per source."""
-    data, lake = Dataset(spark, folder), Lake.scratch(spark, multiline_csv=True)
+    data, lake = Dataset(spark, folder), Lake.scratch(spark)
     extracts = plan_extracts(data.etl_control(), data.watermark_files())
     return extract_changes(lake, extracts, data.source, LAST_RUN)
 
 
 def extract_land_reload(spark: SparkSession, folder: str) -> DataFrame:
     """All customer rows after a trip through CSV, which alters nothing but empty text to null."""
-    landing = Lake.scratch(spark, multiline_csv=True).landing(CUSTOMERS, INCREMENTAL)
+    landing = Lake.scratch(spark).landing(CUSTOMERS, INCREMENTAL)
     landing.write(Dataset(spark, folder).source(CUSTOMERS), delivery_name(CUSTOMERS, LAST_RUN))
     return typed(landing.read(CUSTOMERS.columns), CUSTOMERS.columns)
 

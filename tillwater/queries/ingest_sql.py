@@ -103,7 +103,8 @@ ORDERS_BY_HEADER_NAME = f"""
 
 EXTRACT_STATE = f"""
     SELECT source_name,
-           EXISTS (FROM etl_control c WHERE source_table = source_name AND c.is_active) AS is_active,
+           EXISTS (FROM etl_control c WHERE source_table = source_name AND c.is_active)
+               AS is_active,
            {typed("recorded", "timestamp_ntz")} AS file_watermark,
            coalesce(file_watermark,
                     (SELECT min(last_watermark) FROM etl_control c

@@ -12,10 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.functions.times import timestamp
+from tillwater.functions.literals import timestamp
 from tillwater.model import ENTITIES, Entity, Run, with_ancestors
 from tillwater.plans.lake import Lake
 from tillwater.plans.sales import Shop, sales_fact
+from tillwater.plans.silver import merge_silver
 from tillwater.plans.view import SilverView
 from tillwater.runtime import in_parallel
 from tillwater.sources.dataset import Dataset
@@ -62,6 +63,14 @@ def restore_landing(lake: Lake, folder: str, kind: str, entities: Sequence[Entit
     in_parallel(lake.spark, [partial(lake.landing(e, kind).restore, lines) for e in entities])
 
 
+def lake_with_silver(spark: SparkSession, folder: str, *entities: Entity) -> Lake:
+    """A new lakehouse with the Silver tables of some sources and of their ancestors."""
+    lake = Lake.scratch(spark)
+    attach_feeds(lake, folder, entities)
+    merge_silver(lake, LAST_RUN, entities)
+    return lake
+
+
 def run_twice(
     spark: SparkSession,
     folder: str,

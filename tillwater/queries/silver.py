@@ -6,13 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity
+from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity, Run
 from tillwater.plans.backfill import backfill_orders
 from tillwater.plans.lake import Lake
 from tillwater.plans.silver import (
     check_quality,
     history_of,
+    merge_silver,
     merge_source,
+    quarantine_orphans,
     quarantine_rejects,
     read_silver,
     refresh_silver,
@@ -24,6 +26,7 @@ from tillwater.queries.replay import (
     FROM_CUTOFF,
     LAST_RUN,
     attach_feeds,
+    lake_with_silver,
     run_twice,
     view_of,
 )
@@ -32,7 +35,7 @@ from tillwater.runtime import in_parallel
 
 
 def silver_customers_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer row with the rules that it breaks; valid rows are staged, others kept apart."""
+    """Every customer row with the rules that it breaks; valid and failing rows are stored."""
     lake = Lake.scratch(spark)
     attach_feeds(lake, folder, [CUSTOMERS])
     return check_quality(lake, CUSTOMERS, LAST_RUN)
@@ -40,7 +43,7 @@ def silver_customers_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_customers_history(spark: SparkSession, folder: str) -> DataFrame:
     """The type 2 customer dimension with every valid version."""
-    return read_silver(_after_one_run(spark, folder, CUSTOMERS), CUSTOMERS)
+    return read_silver(lake_with_silver(spark, folder, CUSTOMERS), CUSTOMERS)
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +68,8 @@ def silver_shipments(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_customers_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after a second run has closed and opened the changed versions."""
-    return read_silver(_after_two_runs(spark, folder, CUSTOMERS), CUSTOMERS)
+    lake = run_twice(spark, folder, partial(merge_silver, entities=[CUSTOMERS]), [CUSTOMERS])
+    return read_silver(lake, CUSTOMERS)
 
 
 def silver_products_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,17 +102,17 @@ def quarantine_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that lacked a customer or a product in either of two runs."""
-    return _after_two_runs(spark, folder, ORDERS).orphans(ORDERS).read()
+    return _with_orphans(spark, folder, ORDERS).orphans(ORDERS).read()
 
 
 def quarantine_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The payments that lacked their order in either of two runs."""
-    return _after_two_runs(spark, folder, PAYMENTS).orphans(PAYMENTS).read()
+    return _with_orphans(spark, folder, PAYMENTS).orphans(PAYMENTS).read()
 
 
 def quarantine_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """The shipment events that lacked their order in either of two runs."""
-    return _after_two_runs(spark, folder, SHIPMENTS).orphans(SHIPMENTS).read()
+    return _with_orphans(spark, folder, SHIPMENTS).orphans(SHIPMENTS).read()
 
 
 def quarantine_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +125,7 @@ def quarantine_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Which orphans of two runs have since been accepted, and which still lack their parent."""
-    return orphan_resolution(_after_two_runs(spark, folder, ORDERS, PAYMENTS, SHIPMENTS))
+    return orphan_resolution(_with_orphans(spark, folder, ORDERS, PAYMENTS, SHIPMENTS))
 
 
 def customer_change_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,5 +163,13 @@ def _after_one_run(spark: SparkSession, folder: str, entity: Entity) -> Lake:
     return lake
 
 
-def _after_two_runs(spark: SparkSession, folder: str, *entities: Entity) -> Lake:
-    return run_twice(spark, folder, partial(refresh_silver, entities=entities), entities)
+def _after_two_runs(spark: SparkSession, folder: str, entity: Entity) -> Lake:
+    return run_twice(spark, folder, partial(refresh_silver, entities=[entity]), [entity])
+
+
+def _with_orphans(spark: SparkSession, folder: str, *entities: Entity) -> Lake:
+    def merge_and_log(lake: Lake, run: Run) -> None:
+        merge_silver(lake, run, entities)
+        in_parallel(spark, [partial(quarantine_orphans, lake, entity) for entity in entities])
+
+    return run_twice(spark, folder, merge_and_log, entities)

@@ -106,8 +106,8 @@ def _merged(source: str, stored: str, incoming: str) -> str:
     return f"""
         SELECT * EXCLUDE (run)
         FROM (SELECT *, 1 AS run FROM ({stored}) UNION ALL SELECT *, 2 FROM ({incoming}))
-        QUALIFY row_number() OVER (PARTITION BY {KEYS[source]} ORDER BY {TIMES[source]} DESC, run) = 1
-    """
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY {KEYS[source]} ORDER BY {TIMES[source]} DESC, run)"""
 
 
 VALID = {

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity
+from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS
 from tillwater.plans.lake import Lake
-from tillwater.plans.silver import read_silver, refresh_silver
+from tillwater.plans.silver import read_silver
 from tillwater.queries.replay import (
     BEFORE_CUTOFF,
     FROM_CUTOFF,
     LAST_RUN,
-    attach_feeds,
+    lake_with_silver,
     restore_landing,
 )
 from tillwater.runtime import in_parallel, union_all
@@ -39,7 +39,7 @@ def stream_checkpoint_restart(spark: SparkSession, folder: str) -> DataFrame:
     def run(phase: str, checkpoint: str) -> DataFrame:
         before = table.snapshot()
         drain(inbox.stream(), table, lake.checkpoint(checkpoint), table.append)
-        added = table.snapshot().written_since(before.version).selectExpr("amount", "1 AS added")
+        added = table.snapshot().changed_since(before.version).selectExpr("amount", "1 AS added")
         return union_all([before.read().select("amount"), added]).selectExpr(
             f"'{phase}' AS phase",
             "count(added) AS rows_added",
@@ -55,7 +55,7 @@ def stream_checkpoint_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders as maintained from the order stream, against complete dimensions."""
-    lake = _with_silver(spark, folder, CUSTOMERS, PRODUCTS)
+    lake = lake_with_silver(spark, folder, CUSTOMERS, PRODUCTS)
     maintain_accepted(lake, ORDERS, Dataset(spark, folder).feed_stream(ORDERS), LAST_RUN)
     return read_silver(lake, ORDERS)
 
@@ -87,7 +87,7 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact as kept current from the payment and shipment streams."""
-    data, lake = Dataset(spark, folder), _with_silver(spark, folder, ORDERS)
+    data, lake = Dataset(spark, folder), lake_with_silver(spark, folder, ORDERS)
     maintain_sales(lake, {e: data.feed_stream(e) for e in (PAYMENTS, SHIPMENTS)}, LAST_RUN)
     return lake.gold.read()
 
@@ -98,10 +98,3 @@ def stream_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     restore_landing(lake, folder, INCREMENTAL, ENTITIES)
     in_parallel(spark, [partial(ingest_evolving, lake, entity, LAST_RUN) for entity in ENTITIES])
     return union_all(schema_report(lake, entity) for entity in ENTITIES)
-
-
-def _with_silver(spark: SparkSession, folder: str, *entities: Entity) -> Lake:
-    lake = Lake.scratch(spark)
-    attach_feeds(lake, folder, entities)
-    refresh_silver(lake, LAST_RUN, entities)
-    return lake

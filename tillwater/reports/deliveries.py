@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.times import as_hours, seconds_between, timestamp
-from tillwater.operators.ordered import in_order
+from tillwater.functions.literals import timestamp
+from tillwater.functions.times import as_hours, seconds_between
 from tillwater.operators.joins import lookup
+from tillwater.operators.ordered import in_order
 from tillwater.runtime import materialize, reusable
 
 # A carrier's weekday or weekend median counts as much as its overall one at this many parcels.

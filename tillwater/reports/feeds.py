@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.literals import quoted
 from tillwater.functions.times import month_of, seconds_between
 from tillwater.model import Entity
+from tillwater.operators.joins import lookup
 from tillwater.operators.ordered import in_order
 from tillwater.operators.parents import IS_ORPHAN
 from tillwater.operators.quality import passes
-from tillwater.operators.joins import lookup
 from tillwater.plans.view import SilverView
 from tillwater.runtime import reusable, union_all
 from tillwater.sources.dataset import Feeds
@@ -31,7 +32,7 @@ def rule_scorecard(feeds: Feeds, today: date) -> DataFrame:
         bits = {1 << index: rule for index, rule in enumerate(entity.rules)}
         broken = " + ".join(f"if({rule.holds(today)}, 0, {bit})" for bit, rule in bits.items())
         counts = ", ".join(
-            f"""struct({rule.reason!r} AS rule_name, count(*) AS total_rows,
+            f"""struct({quoted(rule.reason)} AS rule_name, count(*) AS total_rows,
                        count_if(broken & {bit} != 0) AS failed_rows,
                        count_if(broken = {bit}) AS sole_failures)"""
             for bit, rule in bits.items()

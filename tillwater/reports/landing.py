@@ -36,7 +36,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
     named = files.selectExpr(
         "*", f"{_SOURCE_NAME} AS source_name", f"{header_names('header')} AS names"
     )
-    expected = " ".join(f"WHEN '{e.name}' THEN {lists_columns('names', e.columns)}" for e in ENTITIES)
+    expected = " ".join(
+        f"WHEN '{entity.name}' THEN {lists_columns('names', entity.columns)}" for entity in ENTITIES
+    )
     uneven = "aggregate(shapes, 0L, (n, s) -> n + if(s.width {} array_size(names), s.count, 0))"
     return named.selectExpr(
         "file_path",

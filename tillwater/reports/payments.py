@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.times import timestamp
-from tillwater.operators.ordered import in_order
+from tillwater.functions.literals import timestamp
 from tillwater.operators.joins import lookup
+from tillwater.operators.ordered import in_order
 from tillwater.runtime import materialize
 
 # What the failure model knows of a payment besides its mode.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.compare import packed
-from tillwater.functions.times import timestamp
+from tillwater.functions.literals import timestamp
 from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS, SALES_CONTENT, Entity
 from tillwater.operators.conform import conform
 from tillwater.operators.joins import lookup
@@ -27,7 +27,8 @@ def as_new_versions(
     With a source's current rows this is a keyed update; with a new key among ``values``, an insert.
     """
     times = dict.fromkeys((entity.version, "_ingested_at"), F.expr(timestamp(at)))
-    literals = {name: F.lit(value) for name, value in {**values, "_source_file": source_file}.items()}
+    literals = {name: F.lit(value) for name, value in values.items()}
+    literals["_source_file"] = F.lit(source_file)
     return conform(rows.withColumns(literals | times), entity.bronze_columns)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.times import NEVER_LOADED, timestamp
+from tillwater.functions.literals import timestamp
+from tillwater.functions.times import NEVER_LOADED
 from tillwater.model import ENTITIES, ENTITY_BY_NAME
 from tillwater.plans.lake import Lake
 from tillwater.runtime import union_all

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.compare import differs, packed
-from tillwater.functions.times import OPEN_END, as_hours, seconds_between, timestamp
+from tillwater.functions.literals import timestamp
+from tillwater.functions.times import OPEN_END, as_hours, seconds_between
 from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from tillwater.operators.ordered import as_of_join, in_order
-from tillwater.operators.versions import latest_per_key
-from tillwater.plans.sales import Shop
+from tillwater.plans.view import SilverView
 
 _PLACE = ("city", "state", "country")
 
 
-def customer_at_order(shop: Shop, customer_versions: DataFrame) -> DataFrame:
+def customer_at_order(view: SilverView) -> DataFrame:
     """Where each order's customer lived when it was placed, and whether they have moved since."""
+    shop = view.shop()
     orders = shop.with_products(shop.orders).select("order_id", "customer_id", "order_date")
-    dated = _with_version_at_order(shop, orders, CUSTOMERS, customer_versions, *_PLACE)
+    dated = _with_version_at_order(view, orders, CUSTOMERS, *_PLACE)
     rows = shop.with_customers(dated, f"{packed(['updated_at', *_PLACE])} AS now")
     # The current version is in force until the open end, and not beyond it.
     expired = f"past.updated_at = now.updated_at AND order_date >= {timestamp(OPEN_END)}"
@@ -30,11 +31,12 @@ def customer_at_order(shop: Shop, customer_versions: DataFrame) -> DataFrame:
     )
 
 
-def price_at_order(shop: Shop, product_versions: DataFrame) -> DataFrame:
+def price_at_order(view: SilverView) -> DataFrame:
     """Each order valued at the price of its day, and the drift of valuing it at today's."""
+    shop = view.shop()
     orders = shop.with_customers(shop.orders)
     orders = orders.select("order_id", "product_id", "quantity", "order_date")
-    dated = _with_version_at_order(shop, orders, PRODUCTS, product_versions, "price")
+    dated = _with_version_at_order(view, orders, PRODUCTS, "price")
     return shop.with_products(dated, "price AS current_price").selectExpr(
         "order_id",
         "product_id",
@@ -46,12 +48,11 @@ def price_at_order(shop: Shop, product_versions: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(order_versions: DataFrame) -> DataFrame:
+def status_transitions(view: SilverView) -> DataFrame:
     """How often orders move from one status to another, and how long they stay before they do."""
-    steps = latest_per_key(order_versions, ["order_id", "updated_at"], ORDERS.recency[1:])
-    steps = steps.select("order_id", "updated_at", "order_status")
+    steps = view.versions(ORDERS).select("order_id", "updated_at", "order_status")
     stays = (
-        in_order(steps, ["order_id"], ["updated_at"], like=order_versions)
+        in_order(steps, ["order_id"], ["updated_at"], like=view.valid(ORDERS))
         .previous("order_status", "from_status")
         .where("NOT order_status <=> from_status")
         .previous("updated_at", "entered")
@@ -66,10 +67,10 @@ def status_transitions(order_versions: DataFrame) -> DataFrame:
 
 
 def _with_version_at_order(
-    shop: Shop, orders: DataFrame, entity: Entity, versions: DataFrame, *columns: str
+    view: SilverView, orders: DataFrame, entity: Entity, *columns: str
 ) -> DataFrame:
     """Add the parent's version at the order date as struct ``past``."""
-    moment = [entity.key, entity.version]
-    settled = latest_per_key(versions, moment, entity.recency[1:]).select(*moment, *columns)
-    like = (shop.profile.select(entity.key, "order_date"), versions.select(*moment))
-    return as_of_join(orders, settled, entity.key, "order_date", entity.version, "past", like)
+    key, since = entity.key, entity.version
+    versions = view.versions(entity).select(key, since, *columns)
+    like = (view.feeds[ORDERS].select(key, "order_date"), view.feeds[entity].select(key, since))
+    return as_of_join(orders, versions, key, "order_date", since, "past", like)

@@ -15,11 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A run has hundreds of short stages. With the default of 100, they evict each other's code.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+}
+
 
 def build_session(name: str = "tillwater", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and partition counts are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS | (settings or {}))
+    return builder.getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

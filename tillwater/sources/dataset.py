@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.functions.times import timestamp
+from tillwater.functions.literals import timestamp
 from tillwater.model import (
     ENTITIES,
     EXTRACT_CONTROL_COLUMNS,

@@ -5,14 +5,13 @@ A *delivery* is a CSV file, or a folder of part files that each begin with the h
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tillwater.functions.literals import quoted
 from tillwater.functions.parsing import parse
 from tillwater.model import Columns, ddl
 from tillwater.runtime import union_all
@@ -21,8 +20,8 @@ from tillwater.sources.streams import file_stream
 
 INITIAL, INCREMENTAL = "initial", "incremental"
 
-# A restored file is cut into parts of this many lines, so that no task has to write all of it.
-LINES_PER_PART = 500_000
+# A delivery is cut into parts of this many records, so that no task has to handle all of it.
+RECORDS_PER_PART = 500_000
 
 _CSV_FORMAT = {
     "header": True,
@@ -31,63 +30,72 @@ _CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MULTILINE_MARKER = "_multiline"
+_MODIFIED = "unix_millis(_metadata.file_modification_time)"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
     """The folder ``path`` under ``root`` in which one source's deliveries arrive.
 
-    By default a line is a record: large files are read by many tasks, and a stray quote spoils
-    only its own line. ``multiline`` is for folders filled by ``write``, whose quoted values may
-    hold line breaks.
+    In files from elsewhere a line is a record: large files are read by many tasks, and a stray
+    quote spoils only its own line. ``write`` keeps line breaks inside quoted values, and leaves
+    an empty file ``_multiline`` in the folder so that readers expect them.
     """
 
     root: Location
     path: str
-    multiline: bool = False
 
     @property
     def location(self) -> Location:
         return self.root / self.path
 
-    def delivery(self, name: str) -> LandingFolder:
-        return LandingFolder(self.root, f"{self.path.rstrip('/')}/{name}", self.multiline)
-
     def write(self, rows: DataFrame, name: str) -> None:
         """Land ``rows`` as the delivery ``name``, which appears only once it is complete."""
         draft = (self.root / "drafts").new_child()
         texts = rows.selectExpr(*(f"CAST({column} AS string)" for column in rows.columns))
-        texts.write.options(**_CSV_FORMAT, quoteAll=True, lineSep="\n").csv(str(draft))
+        writer = texts.write.options(**_CSV_FORMAT, maxRecordsPerFile=RECORDS_PER_PART)
+        writer.csv(str(draft), quoteAll=True, lineSep="\n")
+        if not self._is_multiline():
+            (self.location / _MULTILINE_MARKER).write_text("")
         draft.publish_as(self.location / name)
 
-    def read(self, columns: Columns) -> DataFrame:
-        """All records as text, fields by position, with the ``_file`` that each came from."""
-        reader = self.root.spark.read.schema(ddl(_as_text(columns)))
-        return self._records(reader.option("recursiveFileLookup", True))
+    def read(self, columns: Columns, delivery: str | None = None) -> DataFrame:
+        """One or all deliveries' records as text, fields by position, with their ``_file``."""
+        location = self.location / delivery if delivery else self.location.make_folder()
+        return self._records(self._reader().schema(_as_text(columns)), location)
 
     def stream(self, columns: Columns) -> DataFrame:
         """Like ``read``, as a stream in which every file appears once."""
-        return self._records(file_stream(self.root.spark, _as_text(columns)))
+        reader = file_stream(self.root.spark, _as_text(columns))
+        return self._records(reader, self.location.make_folder())
 
     def line_stream(self) -> DataFrame:
         """The raw lines of every new file, with its ``_file`` and the ``_block`` they lie in."""
-        reader = file_stream(self.root.spark, {"value": "string"})
+        reader = file_stream(self.root.spark, "value string")
         return _with_origin(reader.text(str(self.location.make_folder())))
 
-    def headers(self, files: Sequence[str] | None = None) -> DataFrame:
-        """``_file``, ``delivery`` and the first line, ``header``, of all or the given files."""
-        paths = [_literal_path(uri) for uri in files] if files else str(self.location.make_folder())
-        lines = self.root.spark.read.option("recursiveFileLookup", True).text(paths)
+    def files(self) -> DataFrame:
+        """Every ``_file`` and when it was ``modified``, in milliseconds. No file is opened."""
+        listing = self._reader().format("binaryFile").load(str(self.location.make_folder()))
+        return listing.selectExpr("_metadata.file_path AS _file", f"{_MODIFIED} AS modified")
+
+    def headers(self, modified_from: int | None = None) -> DataFrame:
+        """``_file``, ``delivery`` and the first line, ``header``, of all or only recent files."""
+        lines = self._reader().text(str(self.location.make_folder()))
+        if modified_from is not None:
+            lines = lines.where(f"{_MODIFIED} >= {modified_from}")
         first = first_lines(with_line_order(_with_origin(lines)))
         return first.selectExpr("_file", f"{self.delivery_name('_file')} AS delivery", "header")
 
     def delivery_name(self, file: str) -> str:
         """SQL for the path, below the root, of the delivery that a file's URI belongs to."""
-        path = _percent_decoded(file)
-        below_root = f"substr({path}, {len(self.root.absolute()) + 2})"
-        restored = f"nullif(regexp_extract({below_root}, '/file_path=([^/]+)/_part='), '')"
-        written = f"regexp_replace({below_root}, '(?<=[.]csv)/part-[^/]*$', '')"
-        return f"coalesce({_percent_decoded(restored)}, {written})"
+        archived = f"substring_index(substring_index({file}, '/file_path=', -1), '/', 1)"
+        whole = f"""if(contains({file}, '.csv/part-'),
+                       concat(substring_index({file}, '.csv/part-', 1), '.csv'), {file})"""
+        return f"""if(contains({file}, '/file_path='),
+                      {_percent_decoded(_percent_decoded(archived))},
+                      substr({_percent_decoded(whole)}, {len(self.root.absolute()) + 2}))"""
 
     def restore(self, lines: DataFrame) -> None:
         """Turn this folder's files in an archive of numbered lines back into deliveries.
@@ -95,8 +103,8 @@ class LandingFolder:
         ``lines`` has ``file_path``, ``line_no`` and ``line_text``. A file whose line 1 is missing
         gets an empty one, so that no other line is taken for its header.
         """
-        own = lines.where(F.col("file_path").startswith(f"{self.path.rstrip('/')}/"))
-        own = own.where("line_no >= 1").selectExpr("*", f"line_no DIV {LINES_PER_PART} AS _part")
+        own = lines.where(f"startswith(file_path, {quoted(f'{self.path}/')}) AND line_no >= 1")
+        own = own.selectExpr("*", f"line_no DIV {RECORDS_PER_PART} AS _part")
         parts = own.groupBy("file_path").agg(
             F.expr("coalesce(max(line_text) FILTER (WHERE line_no = 1), '') AS line_text"),
             F.expr("collect_set(_part) AS _parts"),
@@ -110,9 +118,15 @@ class LandingFolder:
         ordered.write.partitionBy("file_path", "_part").text(str(draft))
         draft.publish_as(self.location.new_child("restored-"))
 
-    def _records(self, reader) -> DataFrame:
-        options = {"multiLine": True, "lineSep": "\n"} if self.multiline else {}
-        records = reader.options(**_CSV_FORMAT, **options).csv(str(self.location.make_folder()))
+    def _is_multiline(self) -> bool:
+        return (self.location / _MULTILINE_MARKER).exists()
+
+    def _reader(self) -> DataFrameReader:
+        return self.root.spark.read.option("recursiveFileLookup", True)
+
+    def _records(self, reader: DataFrameReader | DataStreamReader, location: Location) -> DataFrame:
+        options = {"multiLine": True, "lineSep": "\n"} if self._is_multiline() else {}
+        records = reader.options(**_CSV_FORMAT, **options).csv(str(location))
         return records.selectExpr("*", "_metadata.file_path AS _file")
 
 
@@ -130,7 +144,9 @@ def with_line_order(lines: DataFrame) -> DataFrame:
 def first_lines(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header``, from lines that went through ``with_line_order``."""
     starts = lines.where("_block = 0").groupBy("_file")
-    return starts.agg(F.expr("min_by(line_text, _line) header"), F.expr("min(_line) _header_line"))
+    return starts.agg(
+        F.expr("min_by(line_text, _line) AS header"), F.expr("min(_line) AS _header_line")
+    )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -139,14 +155,9 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(columns: Columns) -> Columns:
-    return dict.fromkeys(columns, "string")
+def _as_text(columns: Columns) -> str:
+    return ddl(dict.fromkeys(columns, "string"))
 
 
 def _percent_decoded(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
-
-
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path in which no character is taken for a wildcard."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

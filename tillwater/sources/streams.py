@@ -16,9 +16,9 @@ from tillwater.sources.table import Table
 FILES_PER_BATCH = 10_000
 
 
-def file_stream(spark: SparkSession, columns: Columns) -> DataStreamReader:
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader of all files that appear under a folder, however old their timestamps."""
-    return spark.readStream.schema(ddl(columns)).options(
+    return spark.readStream.schema(schema).options(
         recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d"
     )
 
@@ -29,7 +29,7 @@ def parquet_stream(spark: SparkSession, path: str, columns: Columns) -> DataFram
     Each file's own footer is matched with ``columns`` by name, ignoring case: a column that the
     file lacks is null, and those that aren't asked for are not read.
     """
-    return file_stream(spark, columns).option("pathGlobFilter", "*.parquet").parquet(path)
+    return file_stream(spark, ddl(columns)).option("pathGlobFilter", "*.parquet").parquet(path)
 
 
 def drain(

@@ -6,12 +6,12 @@ the rows that change, and readers let later segments hide the keys of earlier on
 
 A record also carries *marks*: how far the writer has got in its own input. Rows and marks become
 visible together, which is what makes every job safe to stop and to repeat. A table has one writer
-at a time.
+at a time; of two that overlap, the second fails and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
@@ -29,6 +29,8 @@ REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 # With more upserts than this on top of its base, a table is rewritten to keep reads cheap.
 MAX_UPSERTS = 12
 
+_DELETE_FLAG: Columns = {"_deleted": "boolean"}
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -40,87 +42,6 @@ class Segment:
     where: str | None = None
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """A table as of one version. Version 0 is the table that doesn't exist yet."""
-
-    table: Table
-    version: int
-    segments: tuple[Segment, ...]
-    marks: dict
-
-    def has_marks(self, marks: dict) -> bool:
-        """Whether the writer had already got exactly this far."""
-        return marks.items() <= self.marks.items()
-
-    def read(self) -> DataFrame:
-        return self._visible(self.segments)
-
-    def matching(self, values: DataFrame) -> DataFrame:
-        """The rows that have one of the distinct ``values`` in the column of that name."""
-        (column,) = values.columns
-        return self._visible(self.segments, lambda rows: lookup(rows, values, column, "left_semi"))
-
-    def raw(self) -> DataFrame:
-        """All stored rows, even replaced ones: a plain scan to take samples from."""
-        return self._scan(self.segments)
-
-    def written_since(self, version: int) -> DataFrame:
-        """The rows that were added or replaced after ``version``, as they are now."""
-        return self._visible(self._segments_since(version))
-
-    def replaced_since(self, version: int) -> bool:
-        return any(segment.mode == REPLACE for segment in self._segments_since(version))
-
-    def keys_since(self, version: int) -> DataFrame:
-        """The keys that were written or deleted after ``version``, once for each time."""
-        return self._scan(self._segments_since(version)).select(*self.table.key)
-
-    def before_and_after(self, version: int) -> DataFrame:
-        """The old and the new row of every key that was written or deleted after ``version``."""
-        old = self.table.snapshot(version).read()
-        replaced = join_by_key(old, self.keys_since(version), self.table.key, "left_semi")
-        return replaced.unionByName(self.written_since(version))
-
-    def _segments_since(self, version: int) -> tuple[Segment, ...]:
-        newer = tuple(segment for segment in self.segments if segment.version > version)
-        if version and newer and newer[0].mode == COMPACT:
-            return self.table.snapshot(newer[0].version - 1)._segments_since(version) + newer[1:]
-        return newer
-
-    def _visible(
-        self, segments: Sequence[Segment], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The segments' rows that ``keep`` lets through and that no later upsert has hidden."""
-        upserts = [index for index, segment in enumerate(segments) if segment.mode == UPSERT]
-        if not upserts:
-            return keep(self._scan(segments)).selectExpr(*self.table.quoted_names)
-
-        start = max(upserts[0], 1)
-        rows, later = keep(self._scan(segments[:start])), segments[start:]
-        if later:
-            untouched = join_by_key(rows, self._scan(later), self.table.key, "left_anti")
-            rows = untouched.unionByName(keep(self._last_writes(later)))
-        return rows.where("_deleted IS NULL").selectExpr(*self.table.quoted_names)
-
-    def _last_writes(self, segments: Sequence[Segment]) -> DataFrame:
-        if len(segments) == 1:
-            return self._scan(segments)
-        rows = union_all(
-            self._scan([segment]).selectExpr("*", f"{segment.version} AS _version")
-            for segment in segments
-        )
-        age = f"rank() OVER (PARTITION BY {', '.join(self.table.key)} ORDER BY _version DESC)"
-        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_version", "_age")
-
-    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        scans = []
-        for where, group in groupby(segments, lambda segment: segment.where):
-            rows = self.table.read_folders([s.path for s in group], {"_deleted": "boolean"})
-            scans.append(rows.where(where) if where else rows)
-        return union_all(scans or [self.table.read_folders([], {"_deleted": "boolean"})])
-
-
 class Table:
     """A table of ``columns`` at ``location``. Merges need a ``key`` that is unique and not null."""
 
@@ -129,18 +50,14 @@ class Table:
         self.location = location
         self.columns = columns
         self.key = tuple(key)
-        self._journal = Journal(location / "versions")
-
-    @property
-    def quoted_names(self) -> list[str]:
-        return [f"`{name}`" for name in self.columns]
+        self.journal = Journal(location / "versions")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The table as it is now, or as it was at an earlier version."""
-        version = self._journal.last_number() if version is None else version
+        version = self.journal.last_number() if version is None else version
         if version == 0:
             return Snapshot(self, 0, (), {})
-        record = self._journal.read(version)
+        record = self.journal.read(version)
         segments = tuple(Segment(**fields) for fields in record["segments"])
         return Snapshot(self, version, segments, record["marks"])
 
@@ -150,18 +67,20 @@ class Table:
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        if self._journal.last_number() == 0:
+        if self.journal.last_number() == 0:
             self.mark({})
 
     def mark(self, marks: dict) -> Snapshot:
         """Record progress without changing a row."""
-        return self.commit(APPEND, None, marks)
+        return self.snapshot().commit(APPEND, None, marks)
 
     def replace(self, rows: DataFrame, marks: dict | None = None) -> Snapshot:
-        return self.commit(REPLACE, self.stage(conform(rows, self.columns)), marks)
+        """Make ``rows`` the whole content of the table."""
+        return self._write(REPLACE, conform(rows, self.columns), marks)
 
     def append(self, rows: DataFrame, marks: dict | None = None) -> Snapshot:
-        return self.commit(APPEND, self.stage(conform(rows, self.columns)), marks)
+        """Add ``rows`` without looking at the stored ones."""
+        return self._write(APPEND, conform(rows, self.columns), marks)
 
     def insert_missing(self, rows: DataFrame, marks: dict | None = None) -> Snapshot:
         """Add one row for each key that the table doesn't hold. Stored rows never change."""
@@ -171,18 +90,21 @@ class Table:
         self, rows: DataFrame, marks: dict | None = None, delete: DataFrame | None = None
     ) -> Snapshot:
         """Insert or replace ``rows``, one per key. Keys in ``delete`` leave, unless in ``rows``."""
+        if not self.key:
+            raise ValueError(f"{self.location} has no key to upsert by")
         rows = conform(rows, self.columns)
         if delete is not None:
             rows = union_all([rows, delete.selectExpr(*self.key, "true AS _deleted")])
-        return self.commit(UPSERT, self.stage(rows), marks)
+        return self._write(UPSERT, rows, marks)
 
     def attach(self, path: str, where: str | None = None) -> Snapshot:
         """Append existing Parquet data, or its rows that meet ``where``, without copying it."""
-        return self.commit(APPEND, Location(self.spark, path), where=where)
+        return self.snapshot().commit(APPEND, Location(self.spark, path), where=where)
 
     def compact(self) -> Snapshot:
         """Rewrite the current rows as one segment. To readers of changes, nothing has changed."""
-        return self.commit(COMPACT, self.stage(self.read()))
+        now = self.snapshot()
+        return now.commit(COMPACT, self.stage(now.read())) if len(now.segments) > 1 else now
 
     def stage(self, rows: DataFrame, *split_by: str) -> Location:
         """Write rows to a new folder that no reader sees until it is committed.
@@ -193,6 +115,56 @@ class Table:
         rows.write.partitionBy(*split_by).parquet(str(folder))
         return folder
 
+    def path_of(self, folder: Location) -> str:
+        """How a record names a folder: relative to the table if inside, so tables can be moved."""
+        return folder.absolute().removeprefix(f"{self.location.absolute()}/")
+
+    def read_folders(self, paths: Sequence[str], extra: Columns) -> DataFrame:
+        """Folders named as by ``path_of``, read with the table's columns and ``extra`` ones."""
+        columns = self.columns | extra
+        if paths:
+            full = (f"{self.location}/{p}" if p.startswith("data/") else p for p in paths)
+            return self.spark.read.schema(ddl(columns)).parquet(*full)
+        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def _write(self, mode: str, rows: DataFrame, marks: dict | None) -> Snapshot:
+        before = self.snapshot()
+        return before.commit(mode, self.stage(rows), marks)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table as of one version. Version 0 is the table that doesn't exist yet."""
+
+    table: Table
+    version: int
+    segments: tuple[Segment, ...]
+    marks: dict
+
+    def has_marks(self, marks: dict) -> bool:
+        """Whether the writer had already got exactly this far."""
+        return marks.items() <= self.marks.items()
+
+    def read(self) -> DataFrame:
+        return self._visible(self.segments)
+
+    def matching(self, values: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct ``values`` in the column of that name."""
+        return self._visible(self.segments, values)
+
+    def changed_since(self, version: int) -> DataFrame:
+        """The rows that were added or replaced after ``version``, as they are now."""
+        return self._visible(self._segments_since(version))
+
+    def writes_since(self, version: int) -> DataFrame:
+        """A plain scan of all that was written after ``version``, even if replaced or deleted."""
+        return self._scan(self._segments_since(version))
+
+    def replaced_since(self, version: int) -> bool:
+        """Whether the whole content was replaced after ``version``."""
+        return any(segment.mode == REPLACE for segment in self._segments_since(version))
+
     def commit(
         self,
         mode: str,
@@ -200,34 +172,60 @@ class Table:
         marks: dict | None = None,
         where: str | None = None,
     ) -> Snapshot:
-        """Make the rows in ``folder``, if any, and the updated marks visible in one step."""
-        if mode == UPSERT and not self.key:
-            raise ValueError(f"{self.location} has no key to upsert by")
-        before = self.snapshot()
-        version = before.version + 1
-        segments = () if mode in (REPLACE, COMPACT) else before.segments
+        """Make the rows in ``folder``, if any, and the updated marks the table's next version.
+
+        Raises FileExistsError if someone else has committed since this snapshot was taken.
+        """
+        table, version = self.table, self.version + 1
+        segments = () if mode in (REPLACE, COMPACT) else self.segments
         if folder:
-            segments += (Segment(version, mode, self.path_of(folder), where),)
-        after = Snapshot(self, version, segments, before.marks | (marks or {}))
+            segments += (Segment(version, mode, table.path_of(folder), where),)
+        after = Snapshot(table, version, segments, self.marks | (marks or {}))
         record = {
-            "columns": self.columns,
+            "columns": table.columns,
             "segments": [asdict(segment) for segment in segments],
             "marks": after.marks,
         }
-        self._journal.write(after.version, record)
+        table.journal.write(version, record)
         if sum(segment.mode == UPSERT for segment in segments) > MAX_UPSERTS:
-            self.compact()
+            table.compact()
         return after
 
-    def path_of(self, folder: Location) -> str:
-        """How a record names a folder: relative to the table if inside, so tables can be moved."""
-        return folder.absolute().removeprefix(f"{self.location.absolute()}/")
+    def _segments_since(self, version: int) -> tuple[Segment, ...]:
+        """The segments added after ``version``, looking behind a compaction if there was one."""
+        newer = tuple(segment for segment in self.segments if segment.version > version)
+        if version and newer and newer[0].mode == COMPACT:
+            return self.table.snapshot(newer[0].version - 1)._segments_since(version) + newer[1:]
+        return newer
 
-    def read_folders(self, paths: Sequence[str], extra: Columns) -> DataFrame:
-        """Folders named as by ``path_of``, read with the table's columns and ``extra`` ones."""
-        columns = self.columns | extra
-        if paths:
-            full = (f"{self.location}/{p}" if p.startswith("data/") else p for p in paths)
-            return self.spark.read.schema(ddl(columns)).parquet(*full)
-        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    def _visible(self, segments: Sequence[Segment], among: DataFrame | None = None) -> DataFrame:
+        """The segments' rows that no later upsert hides: all, or those ``among`` some values."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else lookup(rows, among, among.columns[0], "left_semi")
+
+        upserts = (index for index, segment in enumerate(segments) if segment.mode == UPSERT)
+        split = max(next(upserts, len(segments)), 1)
+        rows, later = wanted(self._scan(segments[:split])), segments[split:]
+        if later:
+            untouched = join_by_key(rows, self._scan(later), self.table.key, "left_anti")
+            rows = untouched.unionByName(wanted(self._last_writes(later)))
+        return rows.where("_deleted IS NULL").drop("_deleted")
+
+    def _last_writes(self, segments: Sequence[Segment]) -> DataFrame:
+        """Each key's rows in the last of the segments that has any."""
+        if len(segments) == 1:
+            return self._scan(segments)
+        rows = union_all(
+            self._scan([segment]).selectExpr("*", f"{segment.version} AS _version")
+            for segment in segments
+        )
+        age = f"rank() OVER (PARTITION BY {', '.join(self.table.key)} ORDER BY _version DESC)"
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_version", "_age")
+
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        scans = []
+        for where, group in groupby(segments, lambda segment: segment.where):
+            rows = self.table.read_folders([segment.path for segment in group], _DELETE_FLAG)
+            scans.append(rows.where(where) if where else rows)
+        return union_all(scans or [self.table.read_folders([], _DELETE_FLAG)])

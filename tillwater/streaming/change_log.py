@@ -38,7 +38,7 @@ def apply_change_log(lake: Lake, logs: Mapping[Entity, DataFrame], run: Run) ->
 
 def replica(lake: Lake, entity: Entity) -> Table:
     """Each key's last change. Deletes are kept, so that a delayed update can't undo one."""
-    columns = entity.bronze_columns | LOG_COLUMNS
+    columns = entity.merged_columns | LOG_COLUMNS
     return lake.table(f"silver/replicas/{entity.name}", columns, entity.key)
 
 

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.literals import timestamp
 from tillwater.functions.parsing import field_at, header_names, parse, split_fields
-from tillwater.functions.times import timestamp
 from tillwater.model import AUDIT_COLUMNS, Columns, Entity, Run
 from tillwater.operators.conform import conform
 from tillwater.operators.joins import lookup
@@ -53,8 +53,7 @@ def ingest_evolving(lake: Lake, entity: Entity, run: Run) -> None:
 
         before, after = _table(lake, entity, known), _table(lake, entity, versions)
         rows = _typed_by_name(records, _widest(entity, versions), run)
-        retyped = {after.columns[n] for n, kind in before.columns.items() if after.columns[n] != kind}
-        if "string" in retyped:
+        if any(after.columns[name] == "string" != was for name, was in before.columns.items()):
             # Parquet readers widen numbers by themselves, but can't read them as text.
             stored = conform(before.read(), after.columns, fill_missing=True)
             after.replace(stored.unionByName(rows), marks | {"schemas": versions})
@@ -133,7 +132,10 @@ def _records(lines: DataFrame, entity: Entity) -> DataFrame:
     named = lookup(lines, layouts, "_file")
     data = named.where("NOT _line <=> _header_line AND trim(line_text) != ''")
     return data.selectExpr(
-        "_file", "line_text", "coalesce(names, array()) names", f"{split_fields('line_text')} fields"
+        "_file",
+        "line_text",
+        "coalesce(names, array()) AS names",
+        f"{split_fields('line_text')} AS fields",
     )
 
 
@@ -168,7 +170,7 @@ def _register(known: list[Columns], files: DataFrame) -> tuple[list[Columns], Da
     spellings = list(dict.fromkeys([*map(_spelled, known), *arrived]))
     numbered = [(text, number) for number, text in enumerate(spellings, start=1)]
     numbers = small_frame(files.sparkSession, numbered, {"schema": "string", "_version": "int"})
-    return [dict(part.split(" ") for part in text.split("; ") if part) for text in spellings], numbers
+    return [_parsed(text) for text in spellings], numbers
 
 
 def _typed_by_name(records: DataFrame, columns: Columns, run: Run) -> DataFrame:
@@ -192,3 +194,7 @@ def _field_named(name: str) -> str:
 
 def _spelled(schema: Columns) -> str:
     return "; ".join(f"{name} {kind}" for name, kind in schema.items())
+
+
+def _parsed(spelling: str) -> Columns:
+    return dict(part.split(" ") for part in spelling.split("; ") if part)

@@ -17,7 +17,7 @@ from tillwater.operators.parents import orphan_entries
 from tillwater.operators.quality import valid_rows
 from tillwater.plans.gold import refresh_sales
 from tillwater.plans.lake import Lake
-from tillwater.plans.sales import payment_totals, tracking_state
+from tillwater.plans.sales import orders_touched_by, payment_totals, tracking_state
 from tillwater.plans.silver import flag_orphans, stored_parents
 from tillwater.runtime import in_parallel, materialize, union_all
 from tillwater.sources.streams import drain
@@ -91,7 +91,7 @@ def _maintain_summary(
         if seen is None:
             summary.replace(summarise(now.read()), marks)
             return
-        touched = materialize(now.before_and_after(seen).select("order_id").distinct())
+        touched = materialize(orders_touched_by(now.writes_since(seen)).distinct())
         summary.upsert(summarise(now.matching(touched)), marks, delete=touched)
 
     drain(stream, summary, lake.checkpoint(name), apply)
@@ -100,11 +100,11 @@ def _maintain_summary(
 
 def _latest_table(lake: Lake, job: str, entity: Entity) -> Table:
     """Each key's latest valid row. Orphans stay in it, since they outrank older versions."""
-    return lake.table(f"live/{job}/{entity.name}", entity.bronze_columns, entity.key)
+    return lake.table(f"live/{job}/{entity.name}", entity.merged_columns, entity.key)
 
 
 def _log_orphans(lake: Lake, entity: Entity, latest: Table) -> None:
     errors, now = lake.orphans(entity), latest.snapshot()
-    written = now.written_since(errors.snapshot().marks.get("live", 0))
+    written = now.changed_since(errors.snapshot().marks.get("live", 0))
     flagged = flag_orphans(written, entity, stored_parents(lake, entity))
     errors.insert_missing(orphan_entries(flagged), {"live": now.version})
