@@ -1,28 +1,36 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tests.helpers import AS_IF_LARGE, settings
+from tests.helpers import AS_IF_LARGE, session_with
 from tillwater.plans.lake import Lake
+from tillwater.runtime import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tests", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which no input counts as small, so jobs take the paths they take at scale."""
+    return session_with(spark, AS_IF_LARGE)
+
+
+@pytest.fixture(params=["spark", "large_spark"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -31,15 +39,3 @@ def sample_folder():
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
-
-
-@pytest.fixture
-def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
-
-
-@pytest.fixture(params=["small", "large"])
-def at_both_sizes(request, spark):
-    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
-        yield

@@ -1,29 +1,26 @@
-"""Comparing frames with each other and with DuckDB."""
+"""Comparing frames with each other and with DuckDB, and looking at how Spark runs them."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-# Nothing counts as small, so jobs take the paths that they take on a cluster.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    # Times have no zone, so no result may depend on this one or on its daylight saving gaps.
+    "spark.sql.session.timeZone": "America/New_York",
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def session_with(spark, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
 
 
 def duck(folder):
@@ -40,11 +37,30 @@ def bag(frame, *columns):
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def listed(frame, *columns):
+    """Some columns as a sorted list: of tuples, or of values if it is one column."""
+    rows = frame.select(*columns).orderBy(*columns).collect()
+    return [tuple(row) if len(columns) > 1 else row[0] for row in rows]
+
+
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def busiest_task_share(frame):
+    """The largest share of the rows that one task of the last stage produces."""
+    rows = frame.withColumn("_task", F.spark_partition_id()).toArrow()
+    sizes = Counter(rows["_task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def assert_matches_sql(frame, sql, folder):
-    connection = duck(folder)
-    expected = connection.sql(sql)
-    assert frame.columns == expected.columns
-    ours, theirs = list(map(tuple, frame.collect())), expected.fetchall()
+    with duck(folder) as connection:
+        expected = connection.sql(sql)
+        assert frame.columns == expected.columns
+        ours, theirs = list(map(tuple, frame.collect())), expected.fetchall()
     if "double" not in dict(frame.dtypes).values():
         surplus, lacking = Counter(ours) - Counter(theirs), Counter(theirs) - Counter(ours)
         assert (surplus.most_common(3), lacking.most_common(3)) == ([], [])

@@ -1,8 +1,9 @@
-"""Exact, null-safe comparison and fingerprinting of rows."""
+"""Comparing and fingerprinting rows and values."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 # How a row is spelled before hashing. Stored record ids depend on both values.
 FINGERPRINT_SEPARATOR = "||"
@@ -29,3 +30,13 @@ def changed_columns(old: str, new: str, columns: Iterable[str]) -> str:
     """The names of the columns that differ, joined by commas; empty text if none does."""
     names = ", ".join(f"if({old}.{name} <=> {new}.{name}, NULL, '{name}')" for name in columns)
     return f"concat_ws(',', {names})"
+
+
+def ascii_lower(text: str) -> str:
+    """The text with A to Z in lower case. Unlike ``lower``, this follows no language's rules."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def plain_spelling(value: str) -> str:
+    """A form in which values that differ only in case or in surrounding spaces are equal."""
+    return ascii_lower(f"trim(CAST({value} AS string))")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from tillwater.functions.compare import ascii_lower
 from tillwater.functions.literals import quoted
 
 INTEGER_FORM = r"[+-]?\d+"
@@ -52,7 +53,7 @@ def split_fields(line: str) -> str:
 
 def header_names(line: str) -> str:
     """The column names in a header line, in lower case."""
-    return split_fields(f"lower({line})")
+    return split_fields(ascii_lower(line))
 
 
 def lists_columns(names: str, columns: Iterable[str]) -> str:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwater.functions.compare import changed_columns, differs, packed
 from tillwater.functions.literals import timestamp
@@ -99,6 +100,26 @@ class History:
         moved = rows.where("NOT (effective_to <=> _was_to AND is_current <=> _was_last)")
         return moved.select(history.columns)
 
+    def audit(self, history: DataFrame) -> DataFrame:
+        """One row that counts a history's keys and versions, and each way in which it is broken."""
+        intervals = history.select(self.key, *INTERVAL_COLUMNS)
+        ordered = in_order(intervals, [self.key], list(INTERVAL_COLUMNS))
+        rows = ordered.previous("effective_to", "_last_end").rows()
+        per_key = rows.groupBy(self.key).agg(
+            F.expr("count(*) AS versions"),
+            F.expr("count_if(is_current) AS current_rows"),
+            F.expr("count_if(effective_from > _last_end) AS gaps"),
+            F.expr("count_if(effective_from < _last_end) AS overlapping"),
+        )
+        return per_key.selectExpr(
+            "count(*) AS key_count",
+            "coalesce(sum(versions), 0) AS version_count",
+            "count_if(current_rows = 0) AS keys_without_current",
+            "count_if(current_rows > 1) AS keys_with_several_current",
+            "count_if(gaps > 0) AS keys_with_gaps",
+            "count_if(overlapping > 0) AS keys_with_overlaps",
+        )
+
     def _dated(self, versions: DataFrame) -> DataFrame:
         return versions.withColumnRenamed(self.time, "effective_from")
 

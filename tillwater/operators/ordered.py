@@ -24,12 +24,15 @@ _SLICE = ("_heavy", "_slice")
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups and in order, made by ``in_order``. Chained steps share one shuffle."""
+    """Rows in groups and in order, made by ``in_order``. Chained steps share one shuffle.
+
+    ``slices`` lists the slices of the heavy groups, if there are any.
+    """
 
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool = False
+    slices: DataFrame | None = None
 
     def previous(self, value: str, name: str) -> OrderedGroups:
         """Add the nearest non-null ``value`` among the earlier rows of the group."""
@@ -49,7 +52,7 @@ class OrderedGroups:
             name,
             inside=f"lead({value})",
             summary=f"min_by({value}, {packed(self.order)})",
-            outside="lead(_summary)",
+            outside="lead(_summary) IGNORE NULLS",
             combine="coalesce(_inside, _outside)",
         )
 
@@ -93,18 +96,19 @@ class OrderedGroups:
         summarised: str = "true",
     ) -> OrderedGroups:
         """Combine a window function ``inside`` the slice with one over the slices' summaries."""
-        slices = [*self.keys, *_SLICE] if self.sliced else list(self.keys)
-        rows = self.frame.selectExpr("*", f"{inside} {_over(slices, self.order, frame)} AS _inside")
-        if self.sliced:
+        unit = list(self.keys) if self.slices is None else [*self.keys, *_SLICE]
+        rows = self.frame.selectExpr("*", f"{inside} {_over(unit, self.order, frame)} AS _inside")
+        if self.slices is None:
+            rows = rows.selectExpr("*", "NULL AS _outside")
+        else:
             heavy = self.frame.where(f"_heavy AND {summarised}")
-            summaries = heavy.groupBy(slices).agg(F.expr(f"{summary} AS _summary"))
-            borders = summaries.selectExpr(
-                *slices, f"{outside} {_over(self.keys, ['_slice'], frame)} AS _outside"
+            summaries = heavy.groupBy(unit).agg(F.expr(f"{summary} AS _summary"))
+            # A slice without a summary of its own still needs those of its neighbours.
+            borders = self.slices.join(summaries, unit, "left").selectExpr(
+                *unit, f"{outside} {_over(self.keys, ['_slice'], frame)} AS _outside"
             )
             # One row per slice: the size of the sample bounds this, not the size of the data.
-            rows = rows.join(F.broadcast(borders), slices, "left")
-        else:
-            rows = rows.selectExpr("*", "NULL AS _outside")
+            rows = rows.join(F.broadcast(borders), unit, "left")
         return replace(self, frame=rows.selectExpr(*self.frame.columns, f"{combine} AS {name}"))
 
 
@@ -138,7 +142,8 @@ def in_order(
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         passed = f"get(_cuts, _slice + {step - 1}) <= {packed(order)}"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-    return OrderedGroups(sliced.select(*rows.columns, *_SLICE), keys, order, sliced=True)
+    slices = cuts.selectExpr(*keys, "true AS _heavy", "explode(sequence(0, size(_cuts))) AS _slice")
+    return OrderedGroups(sliced.select(*rows.columns, *_SLICE), keys, order, slices)
 
 
 def as_of_join(

@@ -70,9 +70,10 @@ class Lake:
         }
 
     def register_views(self) -> None:
-        """Make the ``tables``, as they are now, available to ``spark.sql`` in this session."""
+        """Offer the ``tables`` as they are now, and ``export_files``, to this session's SQL."""
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
+        self.exports.files().createOrReplaceTempView("export_files")
 
     def checkpoint(self, stream: str) -> Location:
         return self.root / f"checkpoints/{stream}"

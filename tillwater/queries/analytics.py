@@ -74,6 +74,11 @@ def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
     return payments.repeated_charges(view.latest(PAYMENTS), like=view.valid(PAYMENTS))
 
 
+def orders_net_of_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """The refunded orders, with the refunds that the fact's payment totals leave out."""
+    return payments.net_of_refunds(view_of(spark, folder))
+
+
 def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     """Later payment attempts with the failure probability learnt from earlier ones."""
     return payments.backtest_failures(view_of(spark, folder).latest(PAYMENTS), BACKTEST_SPLIT)

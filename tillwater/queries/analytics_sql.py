@@ -115,6 +115,15 @@ REPEATED_CHARGES = f"""
     WINDOW series AS (PARTITION BY order_id, amount, payment_mode ORDER BY payment_ts, payment_id)
     QUALIFY payment_ts <= previous_payment_ts + INTERVAL 600 SECOND"""
 
+_REFUNDS = """
+    FROM payment_feed WHERE payment_status = 'REFUNDED' AND amount < 0 AND COLUMNS(*) IS NOT NULL"""
+
+NET_PAYMENTS = f"""
+    SELECT order_id, order_status, success_paid, (-sum(amount))::DECIMAL(22,2) AS refunded,
+           (success_paid - refunded)::DECIMAL(23,2) AS net_paid
+    FROM ({SETTLEMENT}) JOIN ({latest("payments", _REFUNDS)}) USING (order_id)
+    GROUP BY order_id, order_status, success_paid"""
+
 PARCELS = f"""
     WITH tracked AS ({LATEST["shipments"]}),
     pickups AS (

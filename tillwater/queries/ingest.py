@@ -9,7 +9,7 @@ from tillwater.plans.bronze import ingest_new_files, load_initial
 from tillwater.plans.extract import delivery_name, extract_changes, extract_in_full, plan_extracts
 from tillwater.plans.lake import Lake
 from tillwater.queries.replay import LAST_RUN, restore_landing
-from tillwater.reports.landing import audit_files, cast_failures, load_by_name
+from tillwater.reports.landing import audit_files, cast_failures, load_by_name, repeated_files
 from tillwater.sources.dataset import Dataset
 from tillwater.sources.landing import INCREMENTAL, INITIAL, typed
 
@@ -89,6 +89,11 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_files(Dataset(spark, folder).landing_lines())
 
 
+def landing_repeated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that were delivered again under another name, even with a few damaged lines."""
+    return repeated_files(Dataset(spark, folder).landing_lines())
+
+
 def landing_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Per source column, the landed values that typing turns into null."""
     return cast_failures(Dataset(spark, folder).landing_lines())

@@ -79,6 +79,14 @@ FILE_AUDIT = f"""
       ON starts_with(file_path, 'landing/' || source_name || '/')
     GROUP BY ALL"""
 
+REPEATED_FILES = f"""
+    SELECT file_path, repeats_file, count(*) AS repeated_lines, distinct_lines
+    FROM (SELECT file_path, min(file_path) OVER (PARTITION BY line_text) AS repeats_file,
+                 count(*) OVER (PARTITION BY file_path) AS distinct_lines
+          FROM (SELECT DISTINCT file_path, line_text FROM ({_LINES}) WHERE is_data))
+    WHERE file_path != repeats_file
+    GROUP BY ALL HAVING repeated_lines >= 0.9 * distinct_lines"""
+
 CAST_FAILURES = " UNION ALL ".join(
     f"""SELECT '{entity.name}' AS source_name, '{name}' AS column_name,
                count(*) FILTER (raw IS NULL) AS empty_fields, count(value) AS typed_fields,

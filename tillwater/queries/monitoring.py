@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwater.queries.replay import TODAY, view_of
-from tillwater.reports import feeds
+from tillwater.reports import arrivals, errors, feeds
 from tillwater.sources.dataset import Dataset
 
 
@@ -31,12 +31,12 @@ def join_key_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The late rows that an extract by watermark would have skipped."""
-    return feeds.rows_behind_watermark(Dataset(spark, folder).feeds())
+    return arrivals.rows_behind_watermark(Dataset(spark, folder).feeds())
 
 
 def source_freshness_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's load volume and data age for every calendar day."""
-    return feeds.daily_freshness(Dataset(spark, folder).feeds())
+    return arrivals.daily_freshness(Dataset(spark, folder).feeds())
 
 
 def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,4 +46,24 @@ def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the delay with which changes arrive, per source and month."""
-    return feeds.ingest_lag(Dataset(spark, folder).feeds())
+    return arrivals.ingest_lag(Dataset(spark, folder).feeds())
+
+
+def extract_lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many late rows an extract would catch by starting some hours before its watermark."""
+    return arrivals.lookback_coverage(Dataset(spark, folder).feeds())
+
+
+def source_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a source delivered nothing, or far more or less than usual."""
+    return arrivals.volume_alerts(Dataset(spark, folder).feeds())
+
+
+def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stray spellings of statuses, places, categories and carriers, each with the usual one."""
+    return feeds.spelling_variants(Dataset(spark, folder).feeds())
+
+
+def orphan_root_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each orphan's parent is an orphan too, was rejected, is misspelled or never came."""
+    return errors.orphan_causes(view_of(spark, folder))

@@ -1,6 +1,17 @@
 """The exact feed reports in DuckDB's SQL."""
 
-from tillwater.queries.silver_sql import BROKEN_WHEN, FEEDS, LATEST, SILVER, VALID, for_sources
+from string import ascii_lowercase, ascii_uppercase
+
+from tillwater.queries.silver_sql import (
+    BROKEN_WHEN,
+    FEEDS,
+    KEYS,
+    LATEST,
+    SILVER,
+    VALID,
+    for_sources,
+)
+from tillwater.reports.feeds import LABEL_COLUMNS
 
 
 def _rule_counts(source: str, reason: str) -> str:
@@ -74,3 +85,55 @@ DAILY_FRESHNESS = for_sources("""
            (epoch_us((ingest_date + 1)::TIMESTAMP) - epoch_us(newest_version_ts)) // 1000000
                AS age_seconds
     FROM daily""")
+
+LATE_ROWS_CAUGHT = f"""
+    SELECT source_name, lookback_hours, count(version_ts) AS late_rows,
+           count(*) FILTER (version_ts > watermark_before - to_hours(lookback_hours)) AS caught_rows
+    FROM (SELECT source_name, unnest([0, 1, 24, 72, 168, 720]) AS lookback_hours
+          FROM unnest({list(FEEDS)}) sources(source_name))
+    LEFT JOIN ({ROWS_BEHIND_WATERMARK}) USING (source_name)
+    GROUP BY ALL"""
+
+UNUSUAL_DAYS = f"""
+    WITH loads AS MATERIALIZED ({DAILY_FRESHNESS})
+    SELECT d.source_name, d.ingest_date, d.rows_ingested, median(e.rows_ingested) AS usual_rows,
+           CASE WHEN d.rows_ingested = 0 THEN 'no load'
+                WHEN d.rows_ingested < usual_rows THEN 'low volume' ELSE 'high volume' END AS alert
+    FROM loads d JOIN loads e
+      ON e.source_name = d.source_name AND d.ingest_date - e.ingest_date BETWEEN 1 AND 28
+    GROUP BY d.source_name, d.ingest_date, d.rows_ingested
+    HAVING count(*) >= 7 AND usual_rows > 0
+           AND d.rows_ingested NOT BETWEEN usual_rows / 2 AND usual_rows * 2"""
+
+
+def _plain(value: str) -> str:
+    return f"translate(trim({value}::VARCHAR, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+STRAY_SPELLINGS = " UNION ALL ".join(
+    f"""(SELECT '{source}' AS source_name, '{column}' AS column_name, {column} AS variant,
+                count(*) AS variant_rows,
+                first({column}) OVER (PARTITION BY {_plain(column)}
+                                      ORDER BY count(*) DESC, {column}) AS usual_spelling
+         FROM {FEEDS[source]} GROUP BY {column} QUALIFY {column} != usual_spelling)"""
+    for source, columns in LABEL_COLUMNS.items()
+    for column in columns
+)
+
+ORPHAN_CAUSES = " UNION ALL ".join(
+    f"""SELECT '{source}' AS source_name, {KEYS[source]} AS business_key,
+               '{parent}' AS parent_source, {key}::VARCHAR AS parent_key,
+               CASE WHEN {key} IN (SELECT {key} FROM ({VALID[parent]})) THEN 'parent is an orphan'
+                    WHEN {key} IN (SELECT {key} FROM {FEEDS[parent]}) THEN 'parent was rejected'
+                    WHEN suggested_key IS NOT NULL THEN 'key is misspelled'
+                    ELSE 'parent never arrived' END AS cause, suggested_key
+        FROM (SELECT *, (SELECT min(p.{key})::VARCHAR FROM ({SILVER[parent]}) p
+                         WHERE {_plain(f"p.{key}")} = {_plain(f"c.{key}")}) AS suggested_key
+              FROM ({LATEST[source]}) c ANTI JOIN ({SILVER[parent]}) USING ({key}))"""
+    for source, parent, key in (
+        ("orders", "customers", "customer_id"),
+        ("orders", "products", "product_id"),
+        ("payments", "orders", "order_id"),
+        ("shipments", "orders", "order_id"),
+    )
+)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity, Run
+from tillwater.operators.versions import latest_per_key
 from tillwater.plans.backfill import backfill_orders
 from tillwater.plans.lake import Lake
 from tillwater.plans.silver import (
@@ -32,6 +33,7 @@ from tillwater.queries.replay import (
 )
 from tillwater.reports.errors import orphan_resolution, rule_failures
 from tillwater.runtime import in_parallel
+from tillwater.sources.dataset import Dataset
 
 
 def silver_customers_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,10 +68,14 @@ def silver_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return read_silver(_after_one_run(spark, folder, SHIPMENTS), SHIPMENTS)
 
 
+def dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest valid version of each order, before its customer and product are looked for."""
+    return latest_per_key(view_of(spark, folder).valid(ORDERS), [ORDERS.key], ORDERS.recency)
+
+
 def silver_customers_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after a second run has closed and opened the changed versions."""
-    lake = run_twice(spark, folder, partial(merge_silver, entities=[CUSTOMERS]), [CUSTOMERS])
-    return read_silver(lake, CUSTOMERS)
+    return read_silver(_merged_twice(spark, folder, CUSTOMERS), CUSTOMERS)
 
 
 def silver_products_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +98,15 @@ def silver_shipments_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return read_silver(_after_two_runs(spark, folder, SHIPMENTS), SHIPMENTS)
 
 
+def upsert_late_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders after the recent rows were merged first and the older ones only afterwards."""
+    data, lake = Dataset(spark, folder), lake_with_silver(spark, folder, CUSTOMERS, PRODUCTS)
+    for arrivals in (FROM_CUTOFF, BEFORE_CUTOFF):
+        lake.bronze(ORDERS).attach(data.path(ORDERS.feed), arrivals)
+        merge_source(lake, ORDERS, LAST_RUN)
+    return read_silver(lake, ORDERS)
+
+
 def quarantine_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected customer rows after two runs, one per fingerprint."""
     lake = run_twice(
@@ -151,6 +166,12 @@ def customer_history_late_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repair_history(lake, CUSTOMERS, LAST_RUN)
 
 
+def customer_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers in the dimension of two runs lack a current row or unbroken intervals."""
+    stored = read_silver(_merged_twice(spark, folder, CUSTOMERS), CUSTOMERS)
+    return history_of(CUSTOMERS).audit(stored)
+
+
 def backfill_monthly_runs(spark: SparkSession, folder: str) -> DataFrame:
     """What each month's run did when Silver orders are backfilled month by month."""
     return backfill_orders(Lake.scratch(spark), view_of(spark, folder))
@@ -167,6 +188,10 @@ def _after_two_runs(spark: SparkSession, folder: str, entity: Entity) -> Lake:
     return run_twice(spark, folder, partial(refresh_silver, entities=[entity]), [entity])
 
 
+def _merged_twice(spark: SparkSession, folder: str, entity: Entity) -> Lake:
+    return run_twice(spark, folder, partial(merge_silver, entities=[entity]), [entity])
+
+
 def _with_orphans(spark: SparkSession, folder: str, *entities: Entity) -> Lake:
     def merge_and_log(lake: Lake, run: Run) -> None:
         merge_silver(lake, run, entities)

@@ -183,6 +183,24 @@ ORDERS_AFTER_TWO_RUNS = split_at_cutoff(MERGED["orders"])
 PAYMENTS_AFTER_TWO_RUNS = split_at_cutoff(MERGED["payments"])
 SHIPMENTS_AFTER_TWO_RUNS = split_at_cutoff(MERGED["shipments"])
 
+LATEST_ORDERS = LATEST["orders"]
+
+_RECENT_ORDERS = over(ORDERS, {"order_feed": "FROM order_feed WHERE _ingested_at >= '2025-11-01'"})
+ORDERS_MERGED_NEWEST_FIRST = _merged("orders", _RECENT_ORDERS, ORDERS)
+
+HISTORY_FAULTS = f"""
+    WITH versions AS (
+        SELECT *, count(*) FILTER (is_current) OVER (PARTITION BY customer_id) AS current_rows,
+               lead(effective_from) OVER (
+                   PARTITION BY customer_id ORDER BY effective_from, effective_to) AS next_start
+        FROM ({CUSTOMERS_AFTER_TWO_RUNS}))
+    SELECT count(DISTINCT customer_id) AS key_count, count(*) AS version_count,
+           count(DISTINCT customer_id) FILTER (current_rows = 0) AS keys_without_current,
+           count(DISTINCT customer_id) FILTER (current_rows > 1) AS keys_with_several_current,
+           count(DISTINCT customer_id) FILTER (next_start > effective_to) AS keys_with_gaps,
+           count(DISTINCT customer_id) FILTER (next_start < effective_to) AS keys_with_overlaps
+    FROM versions"""
+
 REJECTED_CUSTOMERS = _rejected("customers")
 
 RULE_FAILURES = for_sources(

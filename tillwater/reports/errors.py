@@ -1,16 +1,21 @@
-"""Views of the error tables for those who work them off."""
+"""Rejected and orphaned rows, for those who work them off."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwater.functions.compare import plain_spelling
 from tillwater.model import ENTITIES, Entity
+from tillwater.operators.joins import lookup
 from tillwater.operators.parents import orphan_entries
+from tillwater.operators.quality import passes
 from tillwater.plans.lake import Lake
 from tillwater.plans.silver import waiting_orphans
-from tillwater.runtime import union_all
+from tillwater.plans.view import SilverView
+from tillwater.runtime import reusable, union_all
 
 
 def rule_failures(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -49,3 +54,31 @@ def orphan_resolution(lake: Lake) -> DataFrame:
         )
 
     return union_all(resolve(entity) for entity in ENTITIES if entity.parents)
+
+
+def orphan_causes(view: SilverView) -> DataFrame:
+    """Why each orphan's parent is missing, and the key that was probably meant if there is one."""
+
+    def explain(entity: Entity, parent: Entity) -> DataFrame:
+        key, known = parent.key, view.keys(parent)
+        spelling = f"{plain_spelling(key)} AS spelling"
+        lacking = lookup(view.latest(entity), known, key, "left_anti", like=view.feeds[entity])
+        orphans = reusable(lacking.selectExpr(entity.key, key, spelling))
+
+        has_valid_row = F.expr(f"any({passes(parent.rules, view.today)}) AS has_valid_row")
+        delivered = view.feeds[parent].groupBy(key).agg(has_valid_row)
+        spellings = known.groupBy(F.expr(spelling)).agg(F.expr(f"min({key}) AS similar"))
+        rows = lookup(lookup(orphans, delivered, key), spellings, "spelling", like=orphans)
+        return rows.selectExpr(
+            f"'{entity.name}' AS source_name",
+            f"{entity.key} AS business_key",
+            f"'{parent.name}' AS parent_source",
+            f"CAST({key} AS string) AS parent_key",
+            """CASE WHEN has_valid_row THEN 'parent is an orphan'
+                    WHEN NOT has_valid_row THEN 'parent was rejected'
+                    WHEN similar IS NOT NULL THEN 'key is misspelled'
+                    ELSE 'parent never arrived' END AS cause""",
+            "CAST(similar AS string) AS suggested_key",
+        )
+
+    return union_all(explain(e, parent.entity) for e in ENTITIES for parent in e.parents)

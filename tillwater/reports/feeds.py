@@ -1,4 +1,4 @@
-"""Observability of the raw feeds: quality, duplicates, skew, lateness and freshness."""
+"""What the raw feeds hold: broken rules, duplicates, skew and spellings."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.compare import packed, plain_spelling
 from tillwater.functions.literals import quoted
-from tillwater.functions.times import month_of, seconds_between
 from tillwater.model import Entity
 from tillwater.operators.joins import lookup
-from tillwater.operators.ordered import in_order
 from tillwater.operators.parents import IS_ORPHAN
 from tillwater.operators.quality import passes
 from tillwater.plans.view import SilverView
@@ -21,8 +20,14 @@ from tillwater.sources.dataset import Feeds
 
 # Sketches with 2^14 buckets have a standard error of 0.8%.
 SKETCH_BITS = 14
-# An approximate percentile is off by at most one part in this many of the rows.
-PERCENTILE_ACCURACY = 1000
+# The columns that reports group by, and in which a stray spelling therefore splits a group.
+LABEL_COLUMNS = {
+    "customers": ("city", "state", "country"),
+    "products": ("category", "currency"),
+    "orders": ("order_status",),
+    "payments": ("payment_mode", "payment_status"),
+    "shipments": ("status", "carrier"),
+}
 
 
 def rule_scorecard(feeds: Feeds, today: date) -> DataFrame:
@@ -39,7 +44,7 @@ def rule_scorecard(feeds: Feeds, today: date) -> DataFrame:
         )
         return feed.selectExpr(f"{broken} AS broken").selectExpr(f"inline(array({counts}))")
 
-    return _per_source(feeds, score)
+    return per_source(feeds, score)
 
 
 def reconcile_layers(view: SilverView) -> DataFrame:
@@ -54,7 +59,7 @@ def reconcile_layers(view: SilverView) -> DataFrame:
         )
         return union_all([feed.selectExpr("count(*) AS bronze", f"{valid} AS valid"), latest])
 
-    totals = _per_source(view.feeds, tally).groupBy("source_name")
+    totals = per_source(view.feeds, tally).groupBy("source_name")
     return totals.agg(
         F.expr("sum(bronze) AS bronze_rows"),
         F.expr("sum(bronze) - sum(valid) AS rejected_rows"),
@@ -86,7 +91,7 @@ def duplicate_keys(feeds: Feeds) -> DataFrame:
             f"sum(conflicts) FILTER (WHERE {key} IS NOT NULL) AS conflicting_versions",
         )
 
-    return _per_source(feeds, count).fillna(0)
+    return per_source(feeds, count).fillna(0)
 
 
 def heaviest_join_keys(feeds: Feeds, top: int = 10) -> DataFrame:
@@ -106,48 +111,6 @@ def heaviest_join_keys(feeds: Feeds, top: int = 10) -> DataFrame:
     return union_all(rank(entity, p.entity.key) for entity in feeds for p in entity.parents)
 
 
-def rows_behind_watermark(feeds: Feeds) -> DataFrame:
-    """The late rows that a strict "newer than the watermark" filter would have skipped."""
-
-    def find(entity: Entity, feed: DataFrame) -> DataFrame:
-        batches = feed.groupBy("_ingested_at").agg(F.expr(f"{_newest_time(entity)} AS newest"))
-        loads = in_order(reusable(batches).selectExpr("*", "0 AS feed"), ["feed"], ["_ingested_at"])
-        watermarks = loads.greatest_before("newest", "watermark_before").rows()
-        rows = lookup(feed, watermarks, "_ingested_at", "inner")
-        return rows.where(f"{entity.version} <= watermark_before").selectExpr(
-            f"CAST({entity.key} AS string) AS business_key",
-            f"{entity.version} AS version_ts",
-            "_ingested_at",
-            "watermark_before",
-        )
-
-    return _per_source(feeds, find)
-
-
-def daily_freshness(feeds: Feeds) -> DataFrame:
-    """Each day's load volume and the age of the newest data, including days without a load."""
-
-    def loaded_days(entity: Entity, feed: DataFrame) -> DataFrame:
-        return feed.groupBy(F.expr("CAST(_ingested_at AS date) AS day")).agg(
-            F.expr("count(*) AS loaded"), F.expr(f"{_newest_time(entity)} AS newest")
-        )
-
-    by_day = "OVER (PARTITION BY source_name ORDER BY day)"
-    spans = _per_source(feeds, loaded_days).selectExpr(
-        "*",
-        f"max(newest) {by_day} AS newest_version_ts",
-        f"coalesce(date_sub(lead(day) {by_day}, 1), day) AS last_day",
-    )
-    age = seconds_between("newest_version_ts", "CAST(date_add(ingest_date, 1) AS timestamp_ntz)")
-    return spans.selectExpr("*", "explode(sequence(day, last_day)) AS ingest_date").selectExpr(
-        "source_name",
-        "ingest_date",
-        "if(ingest_date = day, loaded, 0) AS rows_ingested",
-        "newest_version_ts",
-        f"CAST(floor({age}) AS bigint) AS age_seconds",
-    )
-
-
 def column_profile(feeds: Feeds) -> DataFrame:
     """Exact null counts and estimated distinct counts of all columns. One scan per feed."""
 
@@ -163,36 +126,26 @@ def column_profile(feeds: Feeds) -> DataFrame:
         hashes = (f"if({name} IS NULL, NULL, xxhash64({name})) {name}" for name in entity.columns)
         return feed.selectExpr(*hashes).selectExpr(f"inline(array({figures}))")
 
-    return _per_source(feeds, profile)
+    return per_source(feeds, profile)
 
 
-def ingest_lag(feeds: Feeds) -> DataFrame:
-    """Estimated percentiles of the whole seconds between a change and its arrival, per month."""
+def spelling_variants(feeds: Feeds) -> DataFrame:
+    """The labels that differ from a more frequent one only in case or in surrounding spaces."""
 
-    def lags(entity: Entity, feed: DataFrame) -> DataFrame:
-        return feed.where(f"{entity.version} IS NOT NULL").selectExpr(
-            f"{month_of('_ingested_at')} AS ingest_month",
-            f"CAST(floor({seconds_between(entity.version, '_ingested_at')}) AS bigint) AS lag",
-        )
+    def count(entity: Entity, feed: DataFrame) -> DataFrame:
+        labels = feed.unpivot([], list(LABEL_COLUMNS[entity.name]), "column_name", "variant")
+        return labels.dropna().groupBy(labels.columns).agg(F.expr("count(*) AS variant_rows"))
 
-    months = _per_source(feeds, lags).groupBy("source_name", "ingest_month")
-    percentiles = f"percentile_approx(lag, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
-    return months.agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"{percentiles}[0] AS p50_seconds"),
-        F.expr(f"{percentiles}[1] AS p90_seconds"),
-        F.expr(f"{percentiles}[2] AS p99_seconds"),
-        F.expr("max(lag) AS max_seconds"),
-    )
+    label = packed(["source_name", "column_name", plain_spelling("variant")])
+    counts = reusable(per_source(feeds, count)).selectExpr("*", f"{label} AS label")
+    commonest = "min(struct(-variant_rows, variant)).variant"
+    usual = counts.groupBy("label").agg(F.expr(f"{commonest} AS usual_spelling"))
+    return lookup(counts, usual, "label", "inner").where("variant != usual_spelling").drop("label")
 
 
-def _per_source(feeds: Feeds, report: Callable[[Entity, DataFrame], DataFrame]) -> DataFrame:
+def per_source(feeds: Feeds, report: Callable[[Entity, DataFrame], DataFrame]) -> DataFrame:
+    """The same report on each feed, stacked under a first column ``source_name``."""
     return union_all(
         report(entity, feed).selectExpr(f"'{entity.name}' AS source_name", "*")
         for entity, feed in feeds.items()
     )
-
-
-def _newest_time(entity: Entity) -> str:
-    """The greatest version time that is credible: not after its own row's arrival."""
-    return f"max({entity.version}) FILTER (WHERE {entity.version} <= _ingested_at)"

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.compare import ascii_lower
 from tillwater.operators.components import connected_components
 from tillwater.operators.joins import lookup
 from tillwater.runtime import materialize, reusable
@@ -19,7 +18,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     phone number that a million accounts use costs a million links.
     """
     accounts = reusable(customers.select("customer_id", "email", "phone"))
-    email = f"concat('email ', translate(email, '{ascii_uppercase}', '{ascii_lowercase}'))"
+    email = f"concat('email ', {ascii_lower('email')})"
     phone = "concat('phone ', nullif(regexp_replace(phone, '[^0-9]', ''), ''))"
     contacts = accounts.selectExpr("customer_id AS a", f"explode(array({email}, {phone})) contact")
     contacts = contacts.where("contact IS NOT NULL")

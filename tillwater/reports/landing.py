@@ -51,6 +51,24 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_files(lines: DataFrame, percent: int = 90) -> DataFrame:
+    """The files of whose distinct data lines at least ``percent`` came first in one other file.
+
+    Files count as arriving in the order of their paths, which hold the delivery time. Each line is
+    traced to the first file that has it, so files are never compared pair by pair.
+    """
+    digests = lines.where(_IS_DATA).selectExpr("file_path", "unhex(md5(line_text)) AS line")
+    distinct = reusable(digests.distinct())
+    origins = distinct.groupBy("line").agg(F.expr("min(file_path) AS repeats_file"))
+    shared = lookup(distinct, origins, "line", "inner").groupBy("file_path", "repeats_file")
+    counts = shared.agg(F.expr("count(*) AS repeated_lines")).selectExpr(
+        "*", "sum(repeated_lines) OVER (PARTITION BY file_path) AS distinct_lines"
+    )
+    return counts.where(
+        f"file_path != repeats_file AND 100 * repeated_lines >= {percent} * distinct_lines"
+    )
+
+
 def cast_failures(lines: DataFrame) -> DataFrame:
     """Per typed column, how many of the loadable values are empty, readable or lost in typing."""
     headers = _headers(lines)

@@ -1,4 +1,4 @@
-"""Double charges and the risk of failed payments. ``payments`` has one row per payment."""
+"""Double charges, refunds and the risk of failure. ``payments`` has one row per payment."""
 
 from __future__ import annotations
 
@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.literals import timestamp
+from tillwater.model import PAYMENTS
 from tillwater.operators.joins import lookup
 from tillwater.operators.ordered import in_order
-from tillwater.runtime import materialize
+from tillwater.operators.versions import latest_per_key
+from tillwater.plans.sales import order_details
+from tillwater.plans.view import SilverView
+from tillwater.runtime import materialize, reusable
 
 # What the failure model knows of a payment besides its mode.
 _RISK_FEATURES = {
@@ -42,6 +46,22 @@ def repeated_charges(
     )
 
 
+def net_of_refunds(view: SilverView) -> DataFrame:
+    """The orders with refunds, and what is left of their successful payments.
+
+    A refund has a negative amount, so the quality rules keep it out of Silver and of the fact.
+    """
+    is_refund = "payment_status = 'REFUNDED' AND amount < 0"
+    refunds = view.feeds[PAYMENTS].where(is_refund).dropna(subset=list(PAYMENTS.columns))
+    latest = latest_per_key(refunds, [PAYMENTS.key], PAYMENTS.recency)
+    refunded = reusable(latest.groupBy("order_id").agg(F.expr("sum(-amount) AS refunded")))
+    orders = order_details(view.around_orders(refunded.select("order_id")).shop())
+    amounts = orders.join(refunded, "order_id").selectExpr(
+        "order_id", "order_status", "coalesce(success_paid, 0) AS success_paid", "refunded"
+    )
+    return amounts.selectExpr("*", "success_paid - refunded AS net_paid")
+
+
 @dataclass(frozen=True)
 class FailureModel:
     """The odds of failure as a base for the payment mode times one factor for each feature.

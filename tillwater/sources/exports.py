@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
 from tillwater.model import Columns, ddl
 from tillwater.sources.files import Location
@@ -35,13 +35,21 @@ class ExportFolder:
         return draft
 
     def publish(self, name: str, draft: Location) -> None:
+        """Hand a draft to the consumers as the export ``name``."""
         draft.publish_as(self.location / name)
 
     def read(self) -> DataFrame:
         """The rows of all exports so far."""
-        reader = self.root.spark.read.schema(ddl(self.columns))
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return reader.parquet(str(self.location.make_folder()))
+        return self._reader().schema(ddl(self.columns)).parquet(str(self.location.make_folder()))
+
+    def files(self) -> DataFrame:
+        """One row per exported file, with its size and the time it was written."""
+        listing = self._reader().format("binaryFile").load(str(self.location.make_folder()))
+        return listing.selectExpr("path", "length AS bytes", "modificationTime AS written_at")
 
     def stream(self) -> DataFrame:
+        """The rows of the exports as a stream in which every file appears once."""
         return parquet_stream(self.root.spark, str(self.location.make_folder()), self.columns)
+
+    def _reader(self) -> DataFrameReader:
+        return self.root.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
