@@ -9,6 +9,7 @@ from tests.helpers import AS_IF_LARGE, bag, busiest_task_share, plan_of, session
 from tillwater.operators.components import connected_components
 from tillwater.operators.joins import join_by_key, lookup, narrow_to
 from tillwater.operators.ordered import as_of_join, in_order
+from tillwater.operators.skew import slice_count, slices_per_key
 from tillwater.runtime import small_frame
 
 # A third of the rows share one key, so without splitting one task would get more than this.
@@ -44,6 +45,14 @@ def test_a_lookup_spreads_even_identical_rows_of_a_hot_key(cluster, hot):
     assert busiest_task_share(lookup(rows, table, "key")) < FAIR_SHARE
 
 
+def test_a_key_gets_slices_in_proportion_to_its_rows(cluster):
+    rows = cluster.range(60_000).selectExpr("if(id < 20000, 0, if(id < 22000, 1, id)) AS key")
+    sliced = rows.selectExpr("key", f"{slices_per_key(rows, 'key')} AS slices").distinct()
+    slices = dict(sliced.where("slices > 1").collect())
+    assert slices.keys() == {0, 1}
+    assert 4 * slices[1] <= slices[0] <= slice_count(rows)
+
+
 def test_a_table_is_broadcast_only_below_the_size_limit(spark):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"})
     small, large = (session.range(0, size).toDF("key") for size in (100, 200))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.operators.skew import hot_key_hashes, slice_count
+from tillwater.operators.skew import slices_per_key
 from tillwater.runtime import is_small
 
 HASH = "_hash"
@@ -54,20 +54,20 @@ def lookup(
     """Join many ``rows`` to a ``table`` with one row per ``key``, whatever the skew of ``rows``.
 
     A table that is known to be small is broadcast. Otherwise both sides are shuffled, and the
-    rows of hot keys are salted over many tasks, each of which gets a copy of the matching row.
+    rows of a hot key are salted over as many tasks as its weight calls for, each of which gets a
+    copy of the matching row.
 
     ``how`` is inner, left, left_semi or left_anti. Finding hot keys reads the key column twice;
     if ``rows`` is costly to compute, name as ``like`` a plain scan with much the same keys.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_key_hashes(rows if like is None else like, key)
-    if not hot:
+    slices = slices_per_key(rows if like is None else like, key)
+    if slices is None:
         return join_by_key(rows, table, [key], how)
 
-    salts = F.expr(f"if(xxhash64({key}) IN ({', '.join(map(str, hot))}), {slice_count(rows)}, 1)")
     # Unlike a random salt, the partition number is the same when a lost task runs again; unlike a
     # hash of the row, it also separates identical copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.selectExpr("*", f"spark_partition_id() % {slices} AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _salt")
     return join_by_key(salted, copies, [key, "_salt"], how).drop("_salt")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from math import ceil, log2
+
 from pyspark.sql import DataFrame
 
 from tillwater.runtime import is_small, shuffle_partitions
 
-# A slice is half of an average shuffle partition, and shows as this many rows in a sample.
-SLICES_PER_PARTITION = 2
-SAMPLED_ROWS_PER_SLICE = 50
+# Slices are hashed to tasks, so they are small enough for a task to get several without harm.
+SLICES_PER_PARTITION = 8
+SAMPLED_ROWS_PER_SLICE = 20
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -24,10 +27,18 @@ def load_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
 
 
-def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """The ``xxhash64`` of the values of ``key`` that fill a slice: at most one for each slice."""
+def slices_per_key(rows: DataFrame, key: str) -> str | None:
+    """SQL for the number of slices that a value of ``key`` fills; None if every value fits in one.
+
+    Numbers are rounded up to powers of two, which keeps the expression short. Over all hot values
+    they add up to about twice ``slice_count`` at most, however large the data.
+    """
     if is_small(rows):
-        return []
+        return None
     sample = load_sample(rows.select(key)).selectExpr(f"xxhash64({key}) AS hash")
-    heavy = sample.groupBy("hash").count().where(f"count >= {SAMPLED_ROWS_PER_SLICE}")
-    return [row.hash for row in heavy.collect()]
+    heavy = sample.groupBy("hash").count().where(f"count > {SAMPLED_ROWS_PER_SLICE}")
+    hashes = defaultdict(list)
+    for value, count in sorted(heavy.collect()):
+        hashes[2 ** ceil(log2(count / SAMPLED_ROWS_PER_SLICE))].append(f"{value}L")
+    cases = (f"WHEN xxhash64({key}) IN ({', '.join(own)}) THEN {n}" for n, own in hashes.items())
+    return f"CASE {' '.join(cases)} ELSE 1 END" if hashes else None
