@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests.helpers import AS_IF_LARGE, session_with
+from tests.stops import Stops
 from tillwater.plans.lake import Lake
 from tillwater.runtime import build_session
 
@@ -39,3 +40,9 @@ def sample_folder():
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="module")
+def stops():
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        yield Stops(monkeypatch)

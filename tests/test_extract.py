@@ -100,3 +100,9 @@ def test_a_database_is_read_in_ranges_of_the_windows_own_times(spark, monkeypatc
     split = {"partitionColumn": "updated_at", "numPartitions": "4"}
     assert requests[-1] == ("orders", bounds | split)
     assert "made-up" not in repr(database)
+
+
+def test_a_misdated_row_is_copied_in_full_but_does_not_block_later_changes(spark, lake):
+    full = extract_in_full(lake, [BY_UPDATE], orders_of(spark, 2, 900), now=day(5)).first()
+    assert (full.rows_landed, full.new_watermark) == (2, day(2))
+    assert copied(lake, orders_of(spark, 2, 900, 6), 9) == (1, day(6))

@@ -98,3 +98,11 @@ def test_the_second_of_two_overlapping_writers_fails(table, rows):
 def test_an_upsert_needs_a_key(lake, rows):
     with pytest.raises(ValueError, match="no key"):
         lake.table("keyless", COLUMNS).upsert(rows([]))
+
+
+def test_a_write_without_rows_moves_only_the_marks_unless_it_replaces(table, rows):
+    table.append(rows([(1, "a")]))
+    table.append(rows([]))
+    now = table.upsert(rows([]), {"position": 2})
+    assert (now.version, now.data_version, now.marks) == (3, 1, {"position": 2})
+    assert table.replace(rows([])).replaced_since(3)

@@ -19,13 +19,14 @@ from tillwater.model import CUSTOMERS, ENTITIES, Run
 from tillwater.plans import runs, serving
 from tillwater.plans.bronze import refused_files
 from tillwater.plans.extract import (
+    ALL_SOURCES,
     Extract,
     SourceReader,
     extract_changes,
     extract_in_full,
     plan_extracts,
 )
-from tillwater.plans.gold import rebuild_gold, stored_shop
+from tillwater.plans.gold import refresh_gold, stored_shop
 from tillwater.plans.lake import Lake
 from tillwater.plans.sales import sales_fact
 from tillwater.plans.silver import history_of, read_silver
@@ -61,7 +62,7 @@ def _extract(lake: Lake, run: Run, args: Namespace) -> None:
     """Copy the active sources to the landing zone."""
     extracts, read = _open_source(lake, args)
     if args.full:
-        _show(extract_in_full(lake, extracts, read))
+        _show(extract_in_full(lake, extracts, read, run.time))
     else:
         _show(extract_changes(lake, extracts, read, run))
 
@@ -72,8 +73,9 @@ def _setup(lake: Lake, run: Run, args: Namespace) -> None:
 
 
 def _load(lake: Lake, run: Run, args: Namespace) -> None:
-    """Take newly landed files through Bronze and Silver to Gold and its export."""
-    runs.incremental_load(lake, run)
+    """Take newly landed files to Gold. Name the source if it has its own landing folders."""
+    extracts = _open_source(lake, args)[0] if args.dataset or args.jdbc_url else ALL_SOURCES
+    runs.incremental_load(lake, run, extracts)
 
 
 def _serve(lake: Lake, run: Run, args: Namespace) -> None:
@@ -105,7 +107,7 @@ def _validate(lake: Lake, run: Run, args: Namespace) -> int:
 
 def _rebuild(lake: Lake, run: Run, args: Namespace) -> None:
     """Build all of Gold again from Silver and export it."""
-    rebuild_gold(lake, stored_shop(lake), run)
+    refresh_gold(lake, run, in_full=True)
 
 
 def _compact(lake: Lake, run: Run, args: Namespace) -> None:
@@ -155,9 +157,9 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    extract, run = add("extract", _extract), add("run", _run)
-    for reading in (extract, run):
-        source = reading.add_mutually_exclusive_group(required=True)
+    extract, load, run = add("extract", _extract), add("load", _load), add("run", _run)
+    for reading in (extract, load, run):
+        source = reading.add_mutually_exclusive_group(required=reading is not load)
         source.add_argument("--jdbc-url", help="the shop's database")
         source.add_argument("--dataset", help="a folder of Parquet feeds to use in its place")
         reading.add_argument("--jdbc-options", type=Path, help="a JSON file, e.g. with credentials")
@@ -165,7 +167,6 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--full", action="store_true", help="copy all rows, for setup")
     run.add_argument("--retry-delay", type=float, default=runs.RETRY_DELAY_SECONDS, help="seconds")
     add("setup", _setup)
-    add("load", _load)
     add("serve", _serve)
     add("status", _status)
     add("validate", _validate)

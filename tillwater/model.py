@@ -205,8 +205,9 @@ SHIPMENTS = Entity(
     is_order_detail=True,
 )
 
+DIMENSIONS = (CUSTOMERS, PRODUCTS)
 # Sources of one tier depend only on earlier tiers, so they can be processed side by side.
-TIERS = ((CUSTOMERS, PRODUCTS), (ORDERS,), (PAYMENTS, SHIPMENTS))
+TIERS = (DIMENSIONS, (ORDERS,), (PAYMENTS, SHIPMENTS))
 ENTITIES = tuple(entity for tier in TIERS for entity in tier)
 ENTITY_BY_NAME = {entity.name: entity for entity in ENTITIES}
 

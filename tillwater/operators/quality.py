@@ -29,6 +29,10 @@ class Rule:
     reason: str
     condition: str
 
+    @property
+    def depends_on_date(self) -> bool:
+        return ":today" in self.condition
+
     def holds(self, today: date) -> str:
         return "(" + self.condition.replace(":today", f"DATE '{today}'") + ")"
 

@@ -71,9 +71,9 @@ def quarantine_rejects(lake: Lake, entity: Entity, run: Run) -> None:
     """Add the new Bronze rows that break a rule to the source's error table."""
     errors, bronze = lake.rejects(entity), lake.bronze(entity).snapshot()
     seen = errors.snapshot().marks.get("bronze")
-    if seen != bronze.version:
+    if seen != bronze.data_version:
         entries = rejected_rows(bronze.changed_since(seen or 0), entity.rules, run.today)
-        errors.insert_missing(entries, {"bronze": bronze.version})
+        errors.insert_missing(entries, {"bronze": bronze.data_version})
 
 
 def quarantine_orphans(lake: Lake, entity: Entity) -> None:
@@ -92,9 +92,9 @@ def repair_history(lake: Lake, entity: Entity, run: Run) -> DataFrame:
     table, bronze = lake.silver(entity), lake.bronze(entity).snapshot()
     before = table.snapshot()
     seen = before.marks.get("bronze", 0)
-    if seen != bronze.version:
+    if seen != bronze.data_version:
         versions = valid_rows(bronze.changed_since(seen), entity.rules, run.today)
-        splice_versions(table, entity, versions, {"bronze": bronze.version})
+        splice_versions(table, entity, versions, {"bronze": bronze.data_version})
 
     after = table.snapshot()
     change = f"if(_load > {before.version}, 'inserted', 'updated') AS _change"
@@ -156,8 +156,9 @@ def _merge_latest(lake: Lake, entity: Entity, run: Run) -> None:
     """
     table, bronze = lake.silver(entity), lake.bronze(entity).snapshot()
     stored = table.snapshot()
-    marks = {p.entity.name: lake.silver(p.entity).snapshot().version for p in entity.parents}
-    marks["bronze"] = bronze.version
+    parents = [parent.entity for parent in entity.parents]
+    marks = {parent.name: lake.silver(parent).snapshot().data_version for parent in parents}
+    marks["bronze"] = bronze.data_version
     if stored.has_marks(marks):
         return
 
@@ -187,7 +188,7 @@ def _merge_history(lake: Lake, entity: Entity, run: Run) -> None:
     attribute isn't stored but still outranks late ones.
     """
     stored, bronze = lake.silver(entity).snapshot(), lake.bronze(entity).snapshot()
-    marks = {"bronze": bronze.version, "today": str(run.today)}
+    marks = {"bronze": bronze.data_version, "today": str(run.today)}
     if stored.has_marks(marks):
         return
     history, versions = history_of(entity), valid_rows(bronze.read(), entity.rules, run.today)
@@ -202,9 +203,11 @@ def _merge_history(lake: Lake, entity: Entity, run: Run) -> None:
 
 def _keys_with_news(entity: Entity, bronze: Snapshot, last: dict, run: Run) -> DataFrame:
     """The keys of the rows that arrived after the ``last`` run, or whose future date has come."""
-    was_valid = passes(entity.rules, date.fromisoformat(last.get("today", str(date.min))))
-    arrived = bronze.changed_since(last.get("bronze", 0))
-    news = arrived.unionByName(bronze.read().where(f"NOT {was_valid}"))
+    news = bronze.changed_since(last.get("bronze", 0))
+    dated = [rule for rule in entity.rules if rule.depends_on_date]
+    last_day = date.fromisoformat(last.get("today", str(date.min)))
+    if dated and last_day < run.today:
+        news = news.unionByName(bronze.read().where(f"NOT {passes(dated, last_day)}"))
     return valid_rows(news, entity.rules, run.today).select(entity.key).distinct()
 
 

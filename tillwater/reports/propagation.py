@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.compare import packed
 from tillwater.functions.literals import timestamp
-from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS, SALES_CONTENT, Entity
+from tillwater.model import DIMENSIONS, ORDERS, SALES_CONTENT, Entity
 from tillwater.operators.conform import conform
 from tillwater.operators.joins import lookup
 from tillwater.plans.sales import sales_fact
@@ -71,7 +71,7 @@ def _reachable_orders(feeds: Feeds, changes: Feeds) -> DataFrame:
     """The orders that any version of a changed row names, or that ever named a changed parent."""
     ids = []
     for entity, rows in changes.items():
-        is_dimension = entity in (CUSTOMERS, PRODUCTS)
+        is_dimension = entity in DIMENSIONS
         naming = feeds[ORDERS if is_dimension else entity]
         keys = rows.select(entity.key).distinct()
         ids.append(lookup(naming, keys, entity.key, "left_semi").select("order_id"))

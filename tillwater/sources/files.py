@@ -19,7 +19,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = path.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self._text)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path.getFileSystem(settings)
 
@@ -29,12 +30,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         child = copy.copy(self)
         child._text = f"{self._text}/{name.strip('/')}"
+        child._path = self._path_class(child._text)
         return child
 
-    @property
-    def _path(self):
-        return self._path_class(self._text)
-
     def new_child(self, prefix: str = "") -> Location:
         """A path in this folder that nobody else will use."""
         return self / f"{prefix}{uuid.uuid4().hex}"
@@ -46,6 +44,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> Location:
         self._system.mkdirs(self._path)
         return self

@@ -29,6 +29,9 @@ REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 # With more upserts than this on top of its base, a table is rewritten to keep reads cheap.
 MAX_UPSERTS = 12
 
+# A write that leaves more bytes than this holds more than a Parquet footer.
+_FOOTER_BYTES = 4096
+
 _DELETE_FLAG: Columns = {"_deleted": "boolean"}
 
 
@@ -129,8 +132,12 @@ class Table:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _write(self, mode: str, rows: DataFrame, marks: dict | None) -> Snapshot:
-        before = self.snapshot()
-        return before.commit(mode, self.stage(rows), marks)
+        """Commit ``rows``. If there are none to add, later jobs see no change to react to."""
+        before, folder = self.snapshot(), self.stage(rows)
+        may_be_empty = mode != REPLACE and folder.size() <= _FOOTER_BYTES
+        if may_be_empty and self.read_folders([self.path_of(folder)], {}).isEmpty():
+            return before.commit(mode, None, marks)
+        return before.commit(mode, folder, marks)
 
 
 @dataclass(frozen=True)
@@ -142,6 +149,11 @@ class Snapshot:
     segments: tuple[Segment, ...]
     marks: dict
 
+    @property
+    def data_version(self) -> int:
+        """The last version that wrote rows, rather than only marks."""
+        return self.segments[-1].version if self.segments else 0
+
     def has_marks(self, marks: dict) -> bool:
         """Whether the writer had already got exactly this far."""
         return marks.items() <= self.marks.items()
