@@ -3,9 +3,13 @@
 from decimal import Decimal
 from pathlib import Path
 
-from tests.helpers import listed
+from pyspark.sql import functions as F
+
+from tests.datasets import awkward_tables, write_dataset
+from tests.helpers import assert_matches_sql, listed
 from tests.rows import run_on
 from tillwater.model import ORDERS
+from tillwater.queries.streams import stream_schema_evolution
 from tillwater.streaming.evolution import evolving_table, ingest_evolving, schema_report
 
 HEADER = ",".join(ORDERS.columns)
@@ -57,3 +61,16 @@ def test_a_dirty_value_changes_no_type_and_its_line_is_rescued(lake):
     assert (dict(rows.dtypes)["quantity"], rows.count()) == ("int", 7)
     rescued = listed(rows.dropna(subset="_rescued_line"), "_rescued_line")
     assert rescued == [dirty, long, *orders("D")]
+
+
+def test_every_data_line_of_every_file_is_loaded_once(large_spark, tmp_path):
+    folder = write_dataset(tmp_path, **awkward_tables())
+    report = stream_schema_evolution(large_spark, folder).groupBy("source_name")
+    totals = report.agg(F.sum("files").alias("files"), F.sum("rows_loaded").alias("rows_loaded"))
+    counted = """
+        SELECT split_part(file_path, '/', 2) AS source_name, count(DISTINCT file_path) AS files,
+               count(*) AS rows_loaded
+        FROM landing_lines
+        WHERE file_path LIKE 'landing/%/incremental/%' AND line_no > 1 AND trim(line_text) != ''
+        GROUP BY ALL"""
+    assert_matches_sql(totals, counted, folder)

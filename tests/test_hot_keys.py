@@ -68,6 +68,11 @@ def test_a_full_join_keeps_the_keys_of_both_sides(cluster):
     assert bag(join_by_key(left, right, ["key"], "full")) == bag(left.join(right, "key", "full"))
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(cluster):
+    with pytest.raises(TypeError, match="same type"):
+        lookup(skewed(cluster), cluster.range(5).selectExpr("int(id) AS key"), "key")
+
+
 def test_sliced_windows_equal_plain_ones(cluster):
     rows = skewed(cluster, "id * 37 % 6000 AS time", "if(id % 1500 < 2, id, NULL) AS rare")
     sliced = (

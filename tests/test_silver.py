@@ -9,7 +9,7 @@ from tests.datasets import awkward_tables, write_dataset
 from tests.helpers import bag, listed, session_with
 from tests.rows import day, deliver, feed, run_on
 from tillwater.functions.times import OPEN_END
-from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
+from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, with_ancestors
 from tillwater.plans.backfill import backfill_orders
 from tillwater.plans.lake import Lake
 from tillwater.plans.silver import (
@@ -142,7 +142,7 @@ def test_an_interrupted_backfill_ends_like_real_monthly_runs(spark, lake, tmp_pa
 
     monthly, sizes = Lake(spark, str(tmp_path / "monthly")), []
     for month in (9, 10, 11):
-        attach_feeds(monthly, folder, [ORDERS], f"month(_ingested_at) = {month}")
+        attach_feeds(monthly, folder, with_ancestors(ORDERS), f"month(_ingested_at) = {month}")
         refresh_silver(monthly, LAST_RUN, [ORDERS])
         sizes.append(monthly.silver(ORDERS).read().count())
     assert bag(lake.silver(ORDERS).read()) == bag(monthly.silver(ORDERS).read())
@@ -151,3 +151,15 @@ def test_an_interrupted_backfill_ends_like_real_monthly_runs(spark, lake, tmp_pa
     assert lake.silver(ORDERS).snapshot().version == 3
     with pytest.raises(ValueError, match="no backfill wrote"):
         backfill_orders(monthly, view_of(spark, folder))
+
+
+def test_parents_that_are_kept_elsewhere_are_checked_by_their_keys(spark, lake):
+    def merge_with(*customers):
+        known = {CUSTOMERS: feed(spark, CUSTOMERS, *customers), PRODUCTS: feed(spark, PRODUCTS, {})}
+        refresh_silver(lake, run_on(20), [ORDERS], external=known)
+        return listed(lake.silver(ORDERS).read(), "order_id")
+
+    deliver(lake, ORDERS, {}, {"order_id": "O2", "customer_id": 2})
+    assert merge_with({}) == ["O1"]
+    assert merge_with({}, {"customer_id": 2}) == ["O1", "O2"]
+    assert lake.silver(CUSTOMERS).snapshot().version == 0

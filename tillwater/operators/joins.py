@@ -24,6 +24,9 @@ def hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """``left.join(right, keys, how)`` with the keys led by their hash, as ``hashed`` explains."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"{unlike} must have the same type on both sides, or their hashes differ")
     theirs = {key: f"_right_{key}" for key in keys}
     tests = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})"]
     tests += [f"{key} = {other}" for key, other in theirs.items()]

@@ -9,13 +9,14 @@ from __future__ import annotations
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwater.functions.literals import quoted, timestamp
 from tillwater.functions.parsing import header_names, lists_columns
 from tillwater.model import Entity, Run
 from tillwater.operators.joins import lookup
 from tillwater.plans.lake import Lake
-from tillwater.runtime import reusable
+from tillwater.runtime import is_small, reusable
 from tillwater.sources.landing import INCREMENTAL, INITIAL, LandingFolder, typed
 from tillwater.sources.streams import drain
 from tillwater.sources.table import Table
@@ -42,14 +43,14 @@ def ingest_new_files(
     table, log = lake.bronze(entity), lake.file_log(entity)
 
     @cache
-    def refused() -> DataFrame:
+    def verdicts() -> tuple[DataFrame, DataFrame]:
         # The stream has chosen all its files before the first batch, so one check covers them.
-        _check_new_files(log, entity, folder)
-        return _refused(log)
+        return _check_new_files(log, entity, folder), _refused(log)
 
     def append(batch: DataFrame, marks: dict) -> None:
-        records = lookup(batch, refused(), "_file", "left_anti")
-        table.append(_as_bronze(records, entity, run, folder.delivery_name("_file")), marks)
+        new_files, refused = verdicts()
+        records = _with_delivery(lookup(batch, refused, "_file", "left_anti"), new_files, folder)
+        table.append(_as_bronze(records, entity, run, "delivery"), marks)
 
     drain(folder.stream(entity.columns), table, lake.checkpoint(folder.path), append)
 
@@ -64,16 +65,26 @@ def refused_files(lake: Lake, entity: Entity) -> DataFrame:
     return refused.select("delivery", "header").distinct()
 
 
-def _check_new_files(log: Table, entity: Entity, folder: LandingFolder) -> None:
-    """Give the files that the log lacks a verdict. Those older than all of them stay unopened."""
+def _check_new_files(log: Table, entity: Entity, folder: LandingFolder) -> DataFrame:
+    """Log and return a verdict on the files that have none. Older files stay unopened."""
     known = log.snapshot()
-    if not known.version:
+    if known.version:
+        unknown = folder.files().join(known.writes_since(0), "_file", "left_anti")
+        (oldest,) = unknown.selectExpr("min(modified)").first()
+        if oldest is not None:
+            _record_verdicts(log, entity, folder.headers(modified_from=oldest))
+    else:
         _record_verdicts(log, entity, folder.headers())
-        return
-    unknown = folder.files().join(known.writes_since(0), "_file", "left_anti")
-    (oldest,) = unknown.selectExpr("min(modified)").first()
-    if oldest is not None:
-        _record_verdicts(log, entity, folder.headers(modified_from=oldest))
+    return log.snapshot().writes_since(known.version)
+
+
+def _with_delivery(records: DataFrame, logged: DataFrame, folder: LandingFolder) -> DataFrame:
+    """Add ``delivery``. Looking it up is much cheaper than decoding a path for every record."""
+    decoded = folder.delivery_name("_file")
+    if not is_small(logged):
+        return records.withColumn("delivery", F.expr(decoded))
+    named = lookup(records, logged.select("_file", "delivery"), "_file")
+    return named.withColumn("delivery", F.expr(f"coalesce(delivery, {decoded})"))
 
 
 def _record_verdicts(log: Table, entity: Entity, headers: DataFrame) -> None:

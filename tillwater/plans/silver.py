@@ -24,11 +24,15 @@ from tillwater.plans.lake import Lake
 from tillwater.runtime import in_parallel, reusable
 from tillwater.sources.table import UPSERT, Snapshot, Table
 
+# Per parent source, one row for each key that exists.
+Parents = Mapping[Entity, DataFrame]
+
 
 def refresh_silver(
     lake: Lake,
     run: Run,
     entities: Sequence[Entity] = ENTITIES,
+    external: Parents | None = None,
     then: Sequence[Callable[[], object]] = (),
 ) -> None:
     """Bring the Silver and error tables of some sources up to date, after their parents' tables.
@@ -38,7 +42,7 @@ def refresh_silver(
     """
 
     def merge_and_go_on() -> None:
-        merge_silver(lake, run, entities)
+        merge_silver(lake, run, entities, external)
         orphan_steps = [partial(quarantine_orphans, lake, e) for e in entities if e.parents]
         in_parallel(lake.spark, [*then, *orphan_steps])
 
@@ -46,17 +50,25 @@ def refresh_silver(
     in_parallel(lake.spark, [merge_and_go_on, *reject_steps])
 
 
-def merge_silver(lake: Lake, run: Run, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Merge some sources and their ancestors: dimensions, then orders, then order details."""
-    needed = with_ancestors(*entities)
+def merge_silver(
+    lake: Lake, run: Run, entities: Sequence[Entity] = ENTITIES, external: Parents | None = None
+) -> None:
+    """Merge some sources and their ancestors: dimensions, then orders, then order details.
+
+    Ancestors whose keys are given in ``external`` are kept outside this lakehouse and not merged.
+    """
+    due = set(with_ancestors(*entities)).difference(external or ())
     for tier in TIERS:
-        in_parallel(lake.spark, [partial(merge_source, lake, e, run) for e in tier if e in needed])
+        merges = [partial(merge_source, lake, e, run, external) for e in tier if e in due]
+        in_parallel(lake.spark, merges)
 
 
-def merge_source(lake: Lake, entity: Entity, run: Run) -> None:
+def merge_source(lake: Lake, entity: Entity, run: Run, external: Parents | None = None) -> None:
     """Merge a source's Bronze rows into its Silver table."""
-    merge = _merge_history if entity.keeps_history else _merge_latest
-    merge(lake, entity, run)
+    if entity.keeps_history:
+        _merge_history(lake, entity, run)
+    else:
+        _merge_latest(lake, entity, run, external or {})
 
 
 def check_quality(lake: Lake, entity: Entity, run: Run) -> DataFrame:
@@ -128,17 +140,14 @@ def current_rows(entity: Entity, silver: DataFrame) -> DataFrame:
 
 
 def flag_orphans(
-    rows: DataFrame,
-    entity: Entity,
-    parents: Mapping[Entity, DataFrame],
-    drawn_from: DataFrame | None = None,
+    rows: DataFrame, entity: Entity, parents: Parents, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """Flag the ``rows`` of a source that name a key missing from its parents' current rows."""
     keys = {p.reason: parents[p.entity].select(p.entity.key) for p in entity.parents}
     return with_missing_parents(rows, keys, drawn_from)
 
 
-def stored_parents(lake: Lake, entity: Entity) -> dict[Entity, DataFrame]:
+def stored_parents(lake: Lake, entity: Entity) -> Parents:
     return {p.entity: current_rows(p.entity, lake.silver(p.entity).read()) for p in entity.parents}
 
 
@@ -148,7 +157,7 @@ def waiting_orphans(silver: Snapshot) -> DataFrame:
     return silver.table.read_folders([folder] if folder else [], {MISSING: "array<string>"})
 
 
-def _merge_latest(lake: Lake, entity: Entity, run: Run) -> None:
+def _merge_latest(lake: Lake, entity: Entity, run: Run, external: Parents) -> None:
     """Insert new keys and replace stored rows by strictly newer ones; orphans wait.
 
     Waiting orphans are tried again with every batch. That gives the table that rereading all of
@@ -156,18 +165,19 @@ def _merge_latest(lake: Lake, entity: Entity, run: Run) -> None:
     """
     table, bronze = lake.silver(entity), lake.bronze(entity).snapshot()
     stored = table.snapshot()
-    parents = [parent.entity for parent in entity.parents]
-    marks = {parent.name: lake.silver(parent).snapshot().data_version for parent in parents}
+    inputs = {parent.entity: lake.silver(parent.entity).snapshot() for parent in entity.parents}
+    marks = {parent.name: snapshot.data_version for parent, snapshot in inputs.items()}
     marks["bronze"] = bronze.data_version
-    if stored.has_marks(marks):
+    if stored.has_marks(marks) and not external:
         return
 
+    parents = {parent: current_rows(parent, now.read()) for parent, now in inputs.items()}
     arrivals = bronze.changed_since(stored.marks.get("bronze", 0))
     candidates = arrivals.unionByName(waiting_orphans(stored).drop(MISSING, FORMER_ORDER))
     valid = valid_rows(candidates, entity.rules, run.today)
     latest = latest_with_stored(valid, stored.read(), entity.key, entity.recency)
     age = [entity.version, "_ingested_at"]
-    judged = flag_orphans(latest, entity, stored_parents(lake, entity), candidates).selectExpr(
+    judged = flag_orphans(latest, entity, {**parents, **external}, candidates).selectExpr(
         *table.columns,
         MISSING,
         f"""CASE WHEN {packed(age)} < {packed(map(former, age))} THEN 'outdated'

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from tillwater.functions.literals import timestamp
 from tillwater.model import ENTITIES, ORDERS, PAYMENTS, SHIPMENTS, Entity
 from tillwater.operators.joins import lookup
 from tillwater.operators.parents import IS_ORPHAN, MISSING
@@ -38,8 +39,7 @@ class SilverView:
 
     def flagged(self, entity: Entity) -> DataFrame:
         """The latest rows with the parents that they lack."""
-        parents = {parent.entity: self.keys(parent.entity) for parent in entity.parents}
-        return flag_orphans(self.latest(entity), entity, parents, drawn_from=self.feeds[entity])
+        return self._flag(self.latest(entity), entity, self.feeds[entity])
 
     def accepted(self, entity: Entity) -> DataFrame:
         """The latest rows whose parents exist."""
@@ -51,9 +51,20 @@ class SilverView:
             self._keys[entity] = reusable(self.accepted(entity).select(entity.key))
         return self._keys[entity]
 
-    def times(self, entity: Entity) -> DataFrame:
-        """The time of every Silver row, under its Silver name."""
-        rows = self.valid(entity) if entity.keeps_history else self.accepted(entity)
+    def recent(self, entity: Entity, after: datetime) -> DataFrame:
+        """The latest rows with a version time ``after`` the given one, orphan or not.
+
+        No older row can outrank one of these, so older rows are left out in the scan already.
+        """
+        return SilverView({entity: self._since(entity, after)}, self.today).latest(entity)
+
+    def times(self, entity: Entity, after: datetime) -> DataFrame:
+        """The time of every Silver row ``after`` the given one, under its Silver name."""
+        feed = self._since(entity, after)
+        if entity.keeps_history:
+            rows = valid_rows(feed, entity.rules, self.today)
+        else:
+            rows = self._flag(self.recent(entity, after), entity, feed).where(f"NOT {IS_ORPHAN}")
         return rows.selectExpr(f"{entity.version} AS {entity.silver_time}")
 
     def shop(self) -> Shop:
@@ -74,6 +85,13 @@ class SilverView:
             feeds[entity] = reusable(lookup(feeds[entity], keys, entity.key, "left_semi"))
         return SilverView(feeds, self.today)
 
+    def _since(self, entity: Entity, after: datetime) -> DataFrame:
+        return self.feeds[entity].where(f"{entity.version} > {timestamp(after)}")
+
+    def _flag(self, rows: DataFrame, entity: Entity, drawn_from: DataFrame) -> DataFrame:
+        parents = {parent.entity: self.keys(parent.entity) for parent in entity.parents}
+        return flag_orphans(rows, entity, parents, drawn_from)
+
     def _latest(self, entity: Entity, per: list[str]) -> DataFrame:
         # The file name breaks only the very last ties, and would be a third of the shuffled bytes.
         order = [name for name in entity.recency if name not in (*per, "_source_file")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.model import ENTITIES, RUN_CONTROL_COLUMNS, Entity
+from tillwater.model import ENTITIES, RUN_CONTROL_COLUMNS
 from tillwater.plans.control import (
     advance_control,
     backlog,
@@ -37,11 +37,11 @@ def control_advance(spark: SparkSession, folder: str) -> DataFrame:
     table = Lake.scratch(spark).table("control", RUN_CONTROL_COLUMNS | {"_row": "bigint"})
     rows = Dataset(spark, folder).run_control()
     table.replace(rows.withColumn("_row", F.monotonically_increasing_id()))
-    advance_control(table, _silver_times(view_of(spark, folder, FIRST_RUN.time)))
+    advance_control(table, _unserved(view_of(spark, folder, FIRST_RUN.time), rows))
     first = table.read().withColumnsRenamed(
         {"last_watermark": "first_watermark", "status": "first_status"}
     )
-    advance_control(table, _silver_times(view_of(spark, folder)))
+    advance_control(table, _unserved(view_of(spark, folder), rows))
     return first.join(table.read().select("_row", "last_watermark", "status"), "_row").drop("_row")
 
 
@@ -53,9 +53,9 @@ def control_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_since_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's Silver rows that are not served yet, and the watermark they would set."""
-    watermarks = serving_watermarks(Dataset(spark, folder).run_control())
-    return backlog(_silver_times(view_of(spark, folder)), watermarks)
+    return _unserved(view_of(spark, folder), Dataset(spark, folder).run_control())
 
 
-def _silver_times(view: SilverView) -> dict[Entity, DataFrame]:
-    return {entity: view.times(entity) for entity in ENTITIES}
+def _unserved(view: SilverView, run_control: DataFrame) -> DataFrame:
+    watermarks = serving_watermarks(run_control)
+    return backlog({e: view.times(e, after=watermarks[e.name]) for e in ENTITIES}, watermarks)

@@ -20,6 +20,8 @@ from tillwater.sources.dataset import Dataset
 
 WATCHED_ORDERS = ("ORD-1000000000", "ORD-1000000002", "ORD-0")
 
+_FULL_EXPORTS = ("full-at-cutoff", "full-at-end")
+
 
 def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's number of payments and their totals."""
@@ -51,7 +53,7 @@ def gold_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def affected_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that changed since the control watermarks, and through which sources."""
     watermarks = serving_watermarks(Dataset(spark, folder).run_control())
-    return affected_since(shop_of(spark, folder), watermarks)
+    return affected_since(view_of(spark, folder), watermarks)
 
 
 def gold_export_affected(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +92,8 @@ def serving_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes of the serving tables after two loads, and their differences from a full build."""
-    return validate_serving(_after_two_exports(spark, folder, serve), last_fact(spark, folder))
+    lake = _after_two_exports(spark, folder, serve)
+    return validate_serving(lake, lake.exports.read(_FULL_EXPORTS[-1]))
 
 
 def _after_two_exports(spark: SparkSession, folder: str, load: Callable[[Lake], None]) -> Lake:
@@ -103,7 +106,7 @@ def _after_two_exports(spark: SparkSession, folder: str, load: Callable[[Lake],
             lambda: lake.exports.draft(last_fact(spark, folder)),
         ],
     )
-    for number, draft in enumerate(drafts, start=1):
-        lake.exports.publish(f"full-{number}", draft)
+    for name, draft in zip(_FULL_EXPORTS, drafts, strict=True):
+        lake.exports.publish(name, draft)
         load(lake)
     return lake

@@ -52,8 +52,8 @@ def last_fact(spark: SparkSession, folder: str) -> DataFrame:
 def attach_feeds(
     lake: Lake, folder: str, entities: Sequence[Entity] = ENTITIES, where: str | None = None
 ) -> None:
-    """Add the feeds of some sources and of their ancestors to Bronze, without copying them."""
-    for entity in with_ancestors(*entities):
+    """Add the feeds of some sources to Bronze, without copying them."""
+    for entity in entities:
         lake.bronze(entity).attach(Dataset(lake.spark, folder).path(entity.feed), where)
 
 
@@ -66,7 +66,7 @@ def restore_landing(lake: Lake, folder: str, kind: str, entities: Sequence[Entit
 def lake_with_silver(spark: SparkSession, folder: str, *entities: Entity) -> Lake:
     """A new lakehouse with the Silver tables of some sources and of their ancestors."""
     lake = Lake.scratch(spark)
-    attach_feeds(lake, folder, entities)
+    attach_feeds(lake, folder, with_ancestors(*entities))
     merge_silver(lake, LAST_RUN, entities)
     return lake
 

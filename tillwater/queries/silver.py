@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity, Run
+from tillwater.model import (
+    CUSTOMERS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    SHIPMENTS,
+    Entity,
+    Run,
+    with_ancestors,
+)
 from tillwater.operators.versions import latest_per_key
 from tillwater.plans.backfill import backfill_orders
 from tillwater.plans.lake import Lake
 from tillwater.plans.silver import (
+    Parents,
     check_quality,
     history_of,
     merge_silver,
@@ -32,8 +43,7 @@ from tillwater.queries.replay import (
     view_of,
 )
 from tillwater.reports.errors import orphan_resolution, rule_failures
-from tillwater.runtime import in_parallel
-from tillwater.sources.dataset import Dataset
+from tillwater.runtime import in_parallel, materialize
 
 
 def silver_customers_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,9 +110,9 @@ def silver_shipments_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_late_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """The orders after the recent rows were merged first and the older ones only afterwards."""
-    data, lake = Dataset(spark, folder), lake_with_silver(spark, folder, CUSTOMERS, PRODUCTS)
+    lake = lake_with_silver(spark, folder, CUSTOMERS, PRODUCTS)
     for arrivals in (FROM_CUTOFF, BEFORE_CUTOFF):
-        lake.bronze(ORDERS).attach(data.path(ORDERS.feed), arrivals)
+        attach_feeds(lake, folder, [ORDERS], arrivals)
         merge_source(lake, ORDERS, LAST_RUN)
     return read_silver(lake, ORDERS)
 
@@ -179,13 +189,18 @@ def backfill_monthly_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _after_one_run(spark: SparkSession, folder: str, entity: Entity) -> Lake:
     lake = Lake.scratch(spark)
-    attach_feeds(lake, folder, [entity])
+    attach_feeds(lake, folder, with_ancestors(entity))
     refresh_silver(lake, LAST_RUN, [entity])
     return lake
 
 
 def _after_two_runs(spark: SparkSession, folder: str, entity: Entity) -> Lake:
-    return run_twice(spark, folder, partial(refresh_silver, entities=[entity]), [entity])
+    keys = _ancestor_keys(spark, folder, entity)
+
+    def refresh(lake: Lake, run: Run) -> None:
+        refresh_silver(lake, run, [entity], keys[run])
+
+    return run_twice(spark, folder, refresh, [entity])
 
 
 def _merged_twice(spark: SparkSession, folder: str, entity: Entity) -> Lake:
@@ -193,8 +208,27 @@ def _merged_twice(spark: SparkSession, folder: str, entity: Entity) -> Lake:
 
 
 def _with_orphans(spark: SparkSession, folder: str, *entities: Entity) -> Lake:
+    keys = _ancestor_keys(spark, folder, *entities)
+
     def merge_and_log(lake: Lake, run: Run) -> None:
-        merge_silver(lake, run, entities)
+        merge_silver(lake, run, entities, keys[run])
         in_parallel(spark, [partial(quarantine_orphans, lake, entity) for entity in entities])
 
     return run_twice(spark, folder, merge_and_log, entities)
+
+
+def _ancestor_keys(spark: SparkSession, folder: str, *entities: Entity) -> dict[Run, Parents]:
+    """The keys of the sources' ancestors after each of the two runs, which is all a merge needs."""
+    ancestors = [entity for entity in with_ancestors(*entities) if entity not in entities]
+
+    def accepted(before: datetime | None) -> Parents:
+        view = view_of(spark, folder, before)
+        return {
+            e: materialize(view.accepted(e).select(e.key)) if e.parents else view.keys(e)
+            for e in ancestors
+        }
+
+    first, last = in_parallel(spark, [partial(accepted, FIRST_RUN.time), partial(accepted, None)])
+    # A key stays in Silver even when a later version of it lacks a parent.
+    ever = {e: last[e].union(first[e]).distinct() if e.parents else last[e] for e in ancestors}
+    return {FIRST_RUN: first, LAST_RUN: ever}

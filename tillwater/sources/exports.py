@@ -38,9 +38,10 @@ class ExportFolder:
         """Hand a draft to the consumers as the export ``name``."""
         draft.publish_as(self.location / name)
 
-    def read(self) -> DataFrame:
-        """The rows of all exports so far."""
-        return self._reader().schema(ddl(self.columns)).parquet(str(self.location.make_folder()))
+    def read(self, name: str | None = None) -> DataFrame:
+        """The rows of one export, or of all so far."""
+        location = self.location / name if name else self.location.make_folder()
+        return self._reader().schema(ddl(self.columns)).parquet(str(location))
 
     def files(self) -> DataFrame:
         """One row per exported file, with its size and the time it was written."""
