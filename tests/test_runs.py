@@ -80,6 +80,8 @@ def test_the_command_line_sets_up_runs_and_validates_a_lakehouse(lake, tmp_path,
     command(23, "serve")
     command(23, "compact", "served_sales")
     assert command(23, "validate")[0] == 0
+    assert "Kitchen" in command(23, "report", "revenue")[1]
+    assert "gold/fact_sales/data/" in command(23, "unused", "--keep-versions", "1")[1]
     assert "shipments" in command(23, "status")[1]
     assert "SHIPPED" in command(23, "sql", "SELECT * FROM served_sales WHERE order_id = 'O1'")[1]
 

@@ -106,3 +106,12 @@ def test_a_write_without_rows_moves_only_the_marks_unless_it_replaces(table, row
     now = table.upsert(rows([]), {"position": 2})
     assert (now.version, now.data_version, now.marks) == (3, 1, {"position": 2})
     assert table.replace(rows([])).replaced_since(3)
+
+
+def test_only_folders_that_no_kept_version_or_mark_names_are_unused(table, rows):
+    (replaced,) = table.append(rows([(1, "a")])).segments
+    waiting = table.stage(rows([(2, "b")]), "text") / "text=b"
+    table.replace(rows([(3, "c")]), {"waiting": table.path_of(waiting)})
+    assert table.unused_folders(keep_versions=2) == []
+    for kept in (1, 0):
+        assert list(map(table.path_of, table.unused_folders(kept))) == [replaced.path]

@@ -30,6 +30,7 @@ from tillwater.plans.gold import refresh_gold, stored_shop
 from tillwater.plans.lake import Lake
 from tillwater.plans.sales import sales_fact
 from tillwater.plans.silver import history_of, read_silver
+from tillwater.reports.catalog import REPORT_NAMES, run_report
 from tillwater.reports.status import lake_status
 from tillwater.runtime import build_session, union_all
 from tillwater.sources.database import Database
@@ -119,6 +120,22 @@ def _compact(lake: Lake, run: Run, args: Namespace) -> None:
         tables[name].compact()
 
 
+def _unused(lake: Lake, run: Run, args: Namespace) -> None:
+    """List the data folders that no recent version needs. Ask after a complete run."""
+    for table in lake.tables().values():
+        for folder in table.unused_folders(args.keep_versions):
+            print(folder)
+
+
+def _report(lake: Lake, run: Run, args: Namespace) -> None:
+    """Show the start of a report on the lakehouse, or write all of it as Parquet."""
+    rows = run_report(lake, args.name, run.today)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
 def _sql(lake: Lake, run: Run, args: Namespace) -> None:
     """Show the result of a Spark SQL query over the lakehouse's tables."""
     lake.register_views()
@@ -172,5 +189,9 @@ def _parser() -> ArgumentParser:
     add("validate", _validate)
     add("rebuild", _rebuild)
     add("compact", _compact).add_argument("tables", nargs="+")
+    add("unused", _unused).add_argument("--keep-versions", type=int, default=30)
+    report = add("report", _report)
+    report.add_argument("name", choices=REPORT_NAMES)
+    report.add_argument("--output", help="a folder that doesn't exist yet")
     add("sql", _sql).add_argument("query")
     return parser

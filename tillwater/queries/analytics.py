@@ -58,6 +58,16 @@ def orders_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.price_at_order(view_of(spark, folder))
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price that each product has had, with the interval in which it was in force."""
+    return timeline.price_history(view_of(spark, folder))
+
+
+def order_status_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders whose status contradicts their newest shipment event, and in what way."""
+    return sales.status_conflicts(last_fact(spark, folder))
+
+
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The moves between order statuses, with the mean time before each."""
     return timeline.status_transitions(view_of(spark, folder))
@@ -70,8 +80,7 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Charges that were repeated under another payment id within ten minutes."""
-    view = view_of(spark, folder)
-    return payments.repeated_charges(view.latest(PAYMENTS), like=view.valid(PAYMENTS))
+    return payments.repeated_charges(view_of(spark, folder))
 
 
 def orders_net_of_refunds(spark: SparkSession, folder: str) -> DataFrame:

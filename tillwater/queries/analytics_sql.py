@@ -141,3 +141,24 @@ CARRIER_PERFORMANCE = f"""
            list(hours ORDER BY hours NULLS LAST)[(count(hours) + 1) // 2] AS median_hours,
            list(hours ORDER BY hours NULLS LAST)[(9 * count(hours) + 9) // 10] AS p90_hours
     FROM ({PARCELS}) GROUP BY carrier"""
+
+PRICE_HISTORY = f"""
+    SELECT product_id, (row_number() OVER in_time)::INT AS version_no, price,
+           updated_at AS effective_from,
+           lead(updated_at, 1, TIMESTAMP '9999-12-31') OVER in_time AS effective_to,
+           lead(updated_at) OVER in_time IS NULL AS is_current
+    FROM (FROM ({latest("products", VALID["products"], "product_id, updated_at")})
+          QUALIFY price IS DISTINCT FROM
+                  lag(price) OVER (PARTITION BY product_id ORDER BY updated_at))
+    WINDOW in_time AS (PARTITION BY product_id ORDER BY updated_at)"""
+
+STATUS_CONFLICTS = f"WITH fact AS MATERIALIZED ({SALES_FACT}) " + " UNION ALL ".join(
+    f"""SELECT order_id, order_status, shipment_status, latest_shipment_ts, '{name}' AS conflict
+        FROM fact WHERE order_status IN ({statuses}) AND shipment_status {tracking}"""
+    for name, statuses, tracking in (
+        ("cancelled but delivered", "'CANCELLED'", "= 'DELIVERED'"),
+        ("delivered but still open", "'PLACED', 'CONFIRMED', 'SHIPPED'", "= 'DELIVERED'"),
+        ("shipped without tracking", "'SHIPPED', 'DELIVERED'", "IS NULL"),
+        ("delivery not confirmed", "'DELIVERED'", "!= 'DELIVERED'"),
+    )
+)

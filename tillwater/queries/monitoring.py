@@ -67,3 +67,13 @@ def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_root_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each orphan's parent is an orphan too, was rejected, is misspelled or never came."""
     return errors.orphan_causes(view_of(spark, folder))
+
+
+def orphan_wait_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and parent, how many rows waited a day, a week or longer for that parent."""
+    return errors.parent_waits(view_of(spark, folder))
+
+
+def source_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered file's invalid and repeated rows, to trace bad data back to its delivery."""
+    return feeds.file_quality(Dataset(spark, folder).feeds(), TODAY)

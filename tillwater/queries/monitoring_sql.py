@@ -120,6 +120,13 @@ STRAY_SPELLINGS = " UNION ALL ".join(
     for column in columns
 )
 
+_REFERENCES = (
+    ("orders", "customers", "customer_id"),
+    ("orders", "products", "product_id"),
+    ("payments", "orders", "order_id"),
+    ("shipments", "orders", "order_id"),
+)
+
 ORPHAN_CAUSES = " UNION ALL ".join(
     f"""SELECT '{source}' AS source_name, {KEYS[source]} AS business_key,
                '{parent}' AS parent_source, {key}::VARCHAR AS parent_key,
@@ -130,10 +137,29 @@ ORPHAN_CAUSES = " UNION ALL ".join(
         FROM (SELECT *, (SELECT min(p.{key})::VARCHAR FROM ({SILVER[parent]}) p
                          WHERE {_plain(f"p.{key}")} = {_plain(f"c.{key}")}) AS suggested_key
               FROM ({LATEST[source]}) c ANTI JOIN ({SILVER[parent]}) USING ({key}))"""
-    for source, parent, key in (
-        ("orders", "customers", "customer_id"),
-        ("orders", "products", "product_id"),
-        ("payments", "orders", "order_id"),
-        ("shipments", "orders", "order_id"),
-    )
+    for source, parent, key in _REFERENCES
+)
+
+PARENT_WAITS = " UNION ALL ".join(
+    f"""(SELECT '{source}' AS source_name, '{parent}' AS parent_source,
+                CASE WHEN days IS NULL THEN 'still waiting' WHEN days > 30 THEN 'longer'
+                     WHEN days > 7 THEN 'up to thirty days' WHEN days > 1 THEN 'up to a week'
+                     WHEN days > 0 THEN 'up to a day' ELSE 'not at all' END AS waited,
+                count(*) AS row_count
+         FROM (SELECT (SELECT epoch_us(min(p._ingested_at)) - epoch_us(c._ingested_at)
+                       FROM ({VALID[parent]}) p WHERE p.{key} = c.{key}) / 86400e6 AS days
+               FROM ({VALID[source]}) c)
+         GROUP BY ALL)"""
+    for source, parent, key in _REFERENCES
+)
+
+FILE_QUALITY = for_sources(
+    """SELECT '{source}' AS source_name, _source_file, min(_ingested_at) AS first_ingested_at,
+              count(*) AS total_rows, count(*) FILTER ({broken}) AS invalid_rows,
+              count(*) FILTER (copy_no > 1) AS repeated_rows
+       FROM (SELECT *, row_number() OVER (PARTITION BY {key}, {time}, {attributes}
+                                          ORDER BY _ingested_at, _source_file) AS copy_no
+             FROM {feed})
+       GROUP BY _source_file""",
+    broken={source: " OR ".join(tests.values()) for source, tests in BROKEN_WHEN.items()},
 )

@@ -82,3 +82,27 @@ def orphan_causes(view: SilverView) -> DataFrame:
         )
 
     return union_all(explain(e, parent.entity) for e in ENTITIES for parent in e.parents)
+
+
+def parent_waits(view: SilverView) -> DataFrame:
+    """How long valid rows had to wait for the first valid row of the parent that they name.
+
+    This shows how old an orphan may get before someone should look into it.
+    """
+
+    def waits(entity: Entity, parent: Entity) -> DataFrame:
+        known = view.valid(parent).groupBy(parent.key).agg(F.expr("min(_ingested_at) AS known_at"))
+        rows = lookup(view.valid(entity), known, parent.key)
+        return rows.selectExpr(
+            f"'{entity.name}' AS source_name",
+            f"'{parent.name}' AS parent_source",
+            """CASE WHEN known_at IS NULL THEN 'still waiting'
+                    WHEN known_at <= _ingested_at THEN 'not at all'
+                    WHEN known_at - _ingested_at <= INTERVAL 1 DAY THEN 'up to a day'
+                    WHEN known_at - _ingested_at <= INTERVAL 7 DAYS THEN 'up to a week'
+                    WHEN known_at - _ingested_at <= INTERVAL 30 DAYS THEN 'up to thirty days'
+                    ELSE 'longer' END AS waited""",
+        )
+
+    rows = union_all(waits(e, parent.entity) for e in ENTITIES for parent in e.parents)
+    return rows.groupBy(rows.columns).agg(F.expr("count(*) AS row_count"))

@@ -94,6 +94,24 @@ def duplicate_keys(feeds: Feeds) -> DataFrame:
     return per_source(feeds, count).fillna(0)
 
 
+def file_quality(feeds: Feeds, today: date) -> DataFrame:
+    """Per delivered file, its rows, the invalid ones, and those that only repeat an earlier row."""
+
+    def tally(entity: Entity, feed: DataFrame) -> DataFrame:
+        origin = F.expr("min(struct(_ingested_at, _source_file))._source_file AS _source_file")
+        firsts = feed.groupBy(*entity.columns).agg(origin).selectExpr("_source_file", "1 AS is_new")
+        verdict = f"{passes(entity.rules, today)} AS is_valid"
+        return union_all([feed.selectExpr("_source_file", "_ingested_at", verdict), firsts])
+
+    files = per_source(feeds, tally).groupBy("source_name", "_source_file")
+    return files.agg(
+        F.expr("min(_ingested_at) AS first_ingested_at"),
+        F.expr("count(is_valid) AS total_rows"),
+        F.expr("count_if(NOT is_valid) AS invalid_rows"),
+        F.expr("count(is_valid) - count(is_new) AS repeated_rows"),
+    )
+
+
 def heaviest_join_keys(feeds: Feeds, top: int = 10) -> DataFrame:
     """The most frequent values of every column that names a parent."""
 

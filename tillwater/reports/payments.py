@@ -27,13 +27,11 @@ _MODE_PRIOR = 2
 _FEATURE_PRIOR = 25
 
 
-def repeated_charges(
-    payments: DataFrame, within_seconds: int = 600, like: DataFrame | None = None
-) -> DataFrame:
+def repeated_charges(view: SilverView, within_seconds: int = 600) -> DataFrame:
     """Successful payments that closely follow one with the same order, amount and mode."""
-    charges = payments.where("payment_status = 'SUCCESS'")
+    charges = view.latest(PAYMENTS).where("payment_status = 'SUCCESS'")
     series = ["order_id", "amount", "payment_mode"]
-    ordered = in_order(charges, series, ["payment_ts", "payment_id"], like)
+    ordered = in_order(charges, series, ["payment_ts", "payment_id"], like=view.valid(PAYMENTS))
     paired = ordered.previous("struct(payment_id, payment_ts)", "earlier").rows()
     close = paired.where(f"payment_ts - earlier.payment_ts <= INTERVAL {within_seconds} SECONDS")
     return close.selectExpr(

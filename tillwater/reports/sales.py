@@ -46,6 +46,26 @@ def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return compared.where("NOT changed_columns <=> ''")
 
 
+def status_conflicts(fact: DataFrame) -> DataFrame:
+    """The orders about which the shop and the carrier's newest event tell different stories."""
+    judged = fact.selectExpr(
+        "order_id",
+        "order_status",
+        "shipment_status",
+        "latest_shipment_ts",
+        """CASE WHEN shipment_status = 'DELIVERED' AND order_status = 'CANCELLED'
+                     THEN 'cancelled but delivered'
+                WHEN shipment_status = 'DELIVERED'
+                     AND order_status IN ('PLACED', 'CONFIRMED', 'SHIPPED')
+                     THEN 'delivered but still open'
+                WHEN shipment_status IS NULL AND order_status IN ('SHIPPED', 'DELIVERED')
+                     THEN 'shipped without tracking'
+                WHEN shipment_status != 'DELIVERED' AND order_status = 'DELIVERED'
+                     THEN 'delivery not confirmed' END AS conflict""",
+    )
+    return judged.where("conflict IS NOT NULL")
+
+
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Orders, units, revenue and payments per month and category, with the monthly change."""
     months = fact.groupBy(F.expr(f"{month_of('order_date')} AS order_month"), "category").agg(

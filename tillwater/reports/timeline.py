@@ -9,8 +9,10 @@ from tillwater.functions.compare import differs, packed
 from tillwater.functions.literals import timestamp
 from tillwater.functions.times import OPEN_END, as_hours, seconds_between
 from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS, Entity
+from tillwater.operators.history import History
 from tillwater.operators.ordered import as_of_join, in_order
 from tillwater.plans.view import SilverView
+from tillwater.runtime import reusable
 
 _PLACE = ("city", "state", "country")
 
@@ -48,6 +50,14 @@ def price_at_order(view: SilverView) -> DataFrame:
     )
 
 
+def price_history(view: SilverView) -> DataFrame:
+    """Each product's successive prices and when they were in force. Silver keeps only the last."""
+    history = History(PRODUCTS.key, PRODUCTS.version, attributes=["price"], ties=[])
+    prices = reusable(view.versions(PRODUCTS).select(history.key, history.time, "price"))
+    rows = history.build_collapsed(prices)
+    return rows.selectExpr(history.key, "CAST(version_no AS int)", *history.columns[1:])
+
+
 def status_transitions(view: SilverView) -> DataFrame:
     """How often orders move from one status to another, and how long they stay before they do."""
     steps = view.versions(ORDERS).select("order_id", "updated_at", "order_status")

@@ -109,6 +109,19 @@ class Table:
         now = self.snapshot()
         return now.commit(COMPACT, self.stage(now.read())) if len(now.segments) > 1 else now
 
+    def unused_folders(self, keep_versions: int) -> list[Location]:
+        """The data folders that none of the last ``keep_versions`` versions needs.
+
+        The folder of a write in progress is among them, so ask while no job is writing.
+        """
+        last, named = self.journal.last_number(), []
+        for version in range(max(last - max(keep_versions, 1), 0) + 1, last + 1):
+            kept = self.snapshot(version)
+            named += [*(segment.path for segment in kept.segments), *map(str, kept.marks.values())]
+        used = {path.split("/")[1] for path in named if path.startswith("data/")}
+        data = self.location / "data"
+        return [data / name for name in data.names() if name not in used]
+
     def stage(self, rows: DataFrame, *split_by: str) -> Location:
         """Write rows to a new folder that no reader sees until it is committed.
 
