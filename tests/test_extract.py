@@ -6,11 +6,17 @@ import pytest
 
 from tests.datasets import AWKWARD_TEXTS
 from tests.helpers import bag, listed
-from tests.rows import day, feed, run_on
-from tillwater.model import CUSTOMERS, ORDERS
+from tests.rows import day, feed, frame, run_on
+from tillwater.model import CUSTOMERS, EXTRACT_CONTROL_COLUMNS, ORDERS
 from tillwater.plans import extract as extract_module
 from tillwater.plans.bronze import ingest_new_files
-from tillwater.plans.extract import Extract, extract_changes, extract_in_full, extract_watermark
+from tillwater.plans.extract import (
+    Extract,
+    extract_changes,
+    extract_in_full,
+    extract_watermark,
+    plan_extracts,
+)
 from tillwater.sources import landing
 from tillwater.sources.database import Database
 
@@ -106,3 +112,21 @@ def test_a_misdated_row_is_copied_in_full_but_does_not_block_later_changes(spark
     full = extract_in_full(lake, [BY_UPDATE], orders_of(spark, 2, 900), now=day(5)).first()
     assert (full.rows_landed, full.new_watermark) == (2, day(2))
     assert copied(lake, orders_of(spark, 2, 900, 6), 9) == (1, day(6))
+
+
+def test_sources_that_share_a_folder_each_load_their_own_files(spark, lake):
+    extracts = [Extract(entity, "updated_at", "landing/shared") for entity in (CUSTOMERS, ORDERS)]
+    extract_changes(lake, extracts, lambda entity, _: feed(spark, entity, {}), run_on(9))
+    for extract in extracts:
+        ingest_new_files(lake, extract.entity, run_on(9), extract.folder(lake))
+    assert listed(lake.bronze(CUSTOMERS).read(), "customer_id") == [1]
+    assert listed(lake.bronze(ORDERS).read(), "order_id") == ["O1"]
+
+
+def test_an_inherited_watermark_file_counts_until_the_lakehouse_has_its_own(spark, lake):
+    (lake.root / "control/watermark/orders.json").write_text(f'{{\n"watermark": "{day(4)}"\n}}')
+    active = {"source_table": "orders", "watermark_column": "updated_at", "is_active": True}
+    control = frame(spark, EXTRACT_CONTROL_COLUMNS, [active | {"last_watermark": day(1)}])
+    for today, newest in ((6, 5), (9, 8)):
+        (extract,) = plan_extracts(control, lake.watermark_files())
+        assert copied(lake, orders_of(spark, 3, 5, 8), today, extract) == (1, day(newest))

@@ -78,8 +78,10 @@ def test_the_command_line_sets_up_runs_and_validates_a_lakehouse(lake, tmp_path,
     assert listed(lake.serving.read(), "order_status") == ["PLACED", "SHIPPED"]
     command(23, "rebuild")
     command(23, "serve")
-    command(23, "compact", "served_sales")
+    command(23, "compact", "served_sales", "--order-by", "order_date")
     assert command(23, "validate")[0] == 0
+    traced = command(23, "trace", "order_id", "O1")[1].replace(" ", "")
+    assert all(line in traced for line in ("bronze_orders|2", "orphan_orders|0", "served_sales|1"))
     assert "Kitchen" in command(23, "report", "revenue")[1]
     assert "gold/fact_sales/data/" in command(23, "unused", "--keep-versions", "1")[1]
     assert "shipments" in command(23, "status")[1]

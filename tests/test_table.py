@@ -5,7 +5,8 @@ from random import Random
 
 import pytest
 
-from tests.helpers import bag, listed
+from tests.helpers import bag, listed, session_with
+from tillwater.plans.lake import Lake
 from tillwater.runtime import small_frame
 from tillwater.sources.table import APPEND, MAX_UPSERTS
 
@@ -115,3 +116,20 @@ def test_only_folders_that_no_kept_version_or_mark_names_are_unused(table, rows)
     assert table.unused_folders(keep_versions=2) == []
     for kept in (1, 0):
         assert list(map(table.path_of, table.unused_folders(kept))) == [replaced.path]
+
+
+def test_a_checked_upsert_refuses_null_and_repeated_keys(table, rows):
+    for ambiguous in ([(1, "a"), (1, "b")], [(None, "a")]):
+        with pytest.raises(ValueError, match="one row per key"):
+            table.upsert_checked(rows(ambiguous))
+    assert bag(table.upsert_checked(rows([(1, "c")])).read()) == {(1, "c"): 1}
+
+
+def test_an_ordered_compaction_gives_each_file_its_own_range(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Lake(session, str(tmp_path)).table("things", COLUMNS, "id")
+    table.append(session.range(800).selectExpr("id", "string(id * 37 % 800) AS text"))
+    located = table.compact("text").read().selectExpr("input_file_name() AS file", "text")
+    files, texts = zip(*listed(located, "file", "text"), strict=True)
+    assert len(set(files)) > 1
+    assert list(texts) == sorted(map(str, range(800)))

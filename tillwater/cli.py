@@ -31,7 +31,7 @@ from tillwater.plans.lake import Lake
 from tillwater.plans.sales import sales_fact
 from tillwater.plans.silver import history_of, read_silver
 from tillwater.reports.catalog import REPORT_NAMES, run_report
-from tillwater.reports.status import lake_status
+from tillwater.reports.status import lake_status, trace_key
 from tillwater.runtime import build_session, union_all
 from tillwater.sources.database import Database
 from tillwater.sources.dataset import Dataset
@@ -97,6 +97,11 @@ def _status(lake: Lake, run: Run, args: Namespace) -> None:
     _show(union_all(refused_files(lake, entity) for entity in ENTITIES).orderBy("delivery"))
 
 
+def _trace(lake: Lake, run: Run, args: Namespace) -> None:
+    """Count the rows of one customer, product, order, payment or event in every table."""
+    _show(trace_key(lake, args.key, args.value))
+
+
 def _validate(lake: Lake, run: Run, args: Namespace) -> int:
     """Check the serving fact and the customer history; exit with 1 if either is wrong."""
     served = serving.validate_serving(lake, sales_fact(stored_shop(lake), run.time))
@@ -117,7 +122,7 @@ def _compact(lake: Lake, run: Run, args: Namespace) -> None:
     if unknown := set(args.tables) - set(tables):
         raise SystemExit(f"unknown tables {sorted(unknown)}; choose from {sorted(tables)}")
     for name in args.tables:
-        tables[name].compact()
+        tables[name].compact(*args.order_by)
 
 
 def _unused(lake: Lake, run: Run, args: Namespace) -> None:
@@ -150,7 +155,7 @@ def _open_source(lake: Lake, args: Namespace) -> tuple[list[Extract], SourceRead
         options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
         source = Database(lake.spark, args.jdbc_url, options)
     lookback = timedelta(hours=args.lookback_hours)
-    planned = plan_extracts(source.etl_control())
+    planned = plan_extracts(source.etl_control(), lake.watermark_files())
     return [replace(extract, lookback=lookback) for extract in planned], source.source
 
 
@@ -186,9 +191,14 @@ def _parser() -> ArgumentParser:
     add("setup", _setup)
     add("serve", _serve)
     add("status", _status)
+    trace = add("trace", _trace)
+    trace.add_argument("key", choices=[entity.key for entity in ENTITIES])
+    trace.add_argument("value")
     add("validate", _validate)
     add("rebuild", _rebuild)
-    add("compact", _compact).add_argument("tables", nargs="+")
+    compact = add("compact", _compact)
+    compact.add_argument("tables", nargs="+")
+    compact.add_argument("--order-by", nargs="+", default=(), help="columns that users filter by")
     add("unused", _unused).add_argument("--keep-versions", type=int, default=30)
     report = add("report", _report)
     report.add_argument("name", choices=REPORT_NAMES)

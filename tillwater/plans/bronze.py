@@ -52,7 +52,8 @@ def ingest_new_files(
         records = _with_delivery(lookup(batch, refused, "_file", "left_anti"), new_files, folder)
         table.append(_as_bronze(records, entity, run, "delivery"), marks)
 
-    drain(folder.stream(entity.columns), table, lake.checkpoint(folder.path), append)
+    checkpoint = lake.checkpoint(f"bronze_{entity.name}/{folder.path}")
+    drain(folder.stream(entity.columns), table, checkpoint, append)
 
 
 def initial_file_name(entity: Entity) -> str:

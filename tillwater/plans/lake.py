@@ -31,6 +31,8 @@ FILE_LOG_COLUMNS: Columns = {
     "accepted": "boolean",
 }
 
+_WATERMARKS = "control/watermark"
+
 
 class Lake:
     """The lakehouse under ``root``. It holds no state of its own: all of that is in the folder."""
@@ -80,7 +82,16 @@ class Lake:
 
     def extract_log(self, entity: Entity) -> Journal:
         """The JSON records of how far a source has been extracted."""
-        return Journal(self.root / f"control/watermark/{entity.name}")
+        return Journal(self.root / f"{_WATERMARKS}/{entity.name}")
+
+    def watermark_files(self) -> DataFrame:
+        """The files ``control/watermark/<source>.json``, if an earlier extractor has left any."""
+        folder = (self.root / _WATERMARKS).make_folder()
+        files = self.spark.read.text(
+            str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="[a-z]*.json"
+        )
+        path = f"concat('{_WATERMARKS}/', _metadata.file_name) AS file_path"
+        return files.selectExpr(path, "value AS json_text")
 
     def landing(self, entity: Entity, kind: str) -> LandingFolder:
         return LandingFolder(self.root, f"landing/{entity.name}/{kind}")

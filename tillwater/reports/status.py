@@ -10,6 +10,7 @@ from tillwater.functions.times import NEVER_LOADED
 from tillwater.model import ENTITIES, ENTITY_BY_NAME
 from tillwater.plans.lake import Lake
 from tillwater.runtime import union_all
+from tillwater.sources.table import Table
 
 
 def lake_status(lake: Lake) -> DataFrame:
@@ -30,3 +31,14 @@ def lake_status(lake: Lake) -> DataFrame:
         F.expr("max(served) AS served_rows"),
         F.expr("coalesce(max(paid), 0) AS served_paid"),
     )
+
+
+def trace_key(lake: Lake, column: str, value: object) -> DataFrame:
+    """For each table with that column, how many rows hold the value: how far has a record got?"""
+
+    def count(name: str, table: Table) -> DataFrame:
+        rows = table.read().where(F.col(column) == F.lit(value).cast(table.columns[column]))
+        return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS matching_rows")
+
+    tables = lake.tables().items()
+    return union_all(count(name, table) for name, table in tables if column in table.columns)

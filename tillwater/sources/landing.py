@@ -40,7 +40,7 @@ class LandingFolder:
 
     In files from elsewhere a line is a record: large files are read by many tasks, and a stray
     quote spoils only its own line. ``write`` keeps line breaks inside quoted values, and leaves
-    an empty file ``_multiline`` in the folder so that readers expect them.
+    an empty subfolder ``_multiline`` so that readers expect them.
     """
 
     root: Location
@@ -56,8 +56,7 @@ class LandingFolder:
         texts = rows.selectExpr(*(f"CAST({column} AS string)" for column in rows.columns))
         writer = texts.write.options(**_CSV_FORMAT, maxRecordsPerFile=RECORDS_PER_PART)
         writer.csv(str(draft), quoteAll=True, lineSep="\n")
-        if not self._is_multiline():
-            (self.location / _MULTILINE_MARKER).write_text("")
+        (self.location / _MULTILINE_MARKER).make_folder()
         draft.publish_as(self.location / name)
 
     def read(self, columns: Columns, delivery: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from tillwater.model import Columns, ddl
 from tillwater.operators.conform import conform
 from tillwater.operators.joins import join_by_key, lookup
 from tillwater.operators.versions import absent_from
-from tillwater.runtime import union_all
+from tillwater.runtime import materialize, union_all
 from tillwater.sources.files import Journal, Location
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
@@ -100,14 +100,28 @@ class Table:
             rows = union_all([rows, delete.selectExpr(*self.key, "true AS _deleted")])
         return self._write(UPSERT, rows, marks)
 
+    def upsert_checked(self, rows: DataFrame) -> Snapshot:
+        """``upsert`` for rows of unknown origin. Raises ValueError on a null or repeated key."""
+        rows = materialize(conform(rows, self.columns))
+        faults = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in self.key)])
+        if example := rows.groupBy(*self.key).count().where(faults).first():
+            raise ValueError(f"{self.location} takes one row per key, but got {example.asDict()}")
+        return self.upsert(rows)
+
     def attach(self, path: str, where: str | None = None) -> Snapshot:
         """Append existing Parquet data, or its rows that meet ``where``, without copying it."""
         return self.snapshot().commit(APPEND, Location(self.spark, path), where=where)
 
-    def compact(self) -> Snapshot:
-        """Rewrite the current rows as one segment. To readers of changes, nothing has changed."""
+    def compact(self, *order: str) -> Snapshot:
+        """Rewrite the current rows as one segment. To readers of changes, nothing has changed.
+
+        With ``order``, each file holds a narrow range of those columns, so filters skip the rest.
+        """
         now = self.snapshot()
-        return now.commit(COMPACT, self.stage(now.read())) if len(now.segments) > 1 else now
+        rows, ranks = now.read(), [*order, *self.key]
+        if order:
+            rows = rows.repartitionByRange(*ranks).sortWithinPartitions(*ranks)
+        return now.commit(COMPACT, self.stage(rows)) if order or len(now.segments) > 1 else now
 
     def unused_folders(self, keep_versions: int) -> list[Location]:
         """The data folders that none of the last ``keep_versions`` versions needs.
