@@ -10,6 +10,7 @@ from tests.helpers import bag, listed, session_with
 from tests.rows import day, deliver, feed, run_on
 from tillwater.functions.times import OPEN_END
 from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, with_ancestors
+from tillwater.operators.parents import orphan_entries
 from tillwater.plans.backfill import backfill_orders
 from tillwater.plans.lake import Lake
 from tillwater.plans.silver import (
@@ -19,6 +20,7 @@ from tillwater.plans.silver import (
     read_silver,
     refresh_silver,
     repair_history,
+    waiting_orphans,
 )
 from tillwater.queries.replay import LAST_RUN, attach_feeds, view_of
 from tillwater.runtime import is_small
@@ -163,3 +165,30 @@ def test_parents_that_are_kept_elsewhere_are_checked_by_their_keys(spark, lake):
     assert merge_with({}) == ["O1"]
     assert merge_with({}, {"customer_id": 2}) == ["O1", "O2"]
     assert lake.silver(CUSTOMERS).snapshot().version == 0
+
+
+def test_a_small_batch_rewrites_only_the_orphans_that_it_concerns(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"})
+    lake = Lake(session, str(tmp_path))
+    lost = feed(session, ORDERS, {"customer_id": 404}).selectExpr("*", "explode(sequence(1, 2000))")
+    lake.bronze(ORDERS).append(lost.selectExpr("md5(string(col)) order_id", "* EXCEPT (order_id)"))
+    deliver(lake, CUSTOMERS, {})
+    deliver(lake, PRODUCTS, {})
+    half = {"order_id": "half", "customer_id": 2, "product_id": "P404"}
+    deliver(lake, ORDERS, {"customer_id": 2}, {"order_id": "O2", "customer_id": 404}, half)
+    refresh_silver(lake, run_on(20), [ORDERS])
+
+    deliver(lake, CUSTOMERS, {"customer_id": 2})
+    fresh = {"order_id": "fresh", "customer_id": 404}
+    deliver(lake, ORDERS, {"order_id": "O2", "updated_at": day(9)}, fresh)
+    refresh_silver(lake, run_on(21), [ORDERS])
+
+    silver = lake.silver(ORDERS).snapshot()
+    assert listed(silver.read(), "order_id") == ["O1", "O2"]
+    assert bag(orphan_entries(waiting_orphans(silver)), "error_reason") == {
+        ("customer_id does not exist",): 2001,
+        ("product_id does not exist",): 1,
+    }
+    assert lake.orphans(ORDERS).read().count() == 2005
+    rewritten = silver.table.read_folders(silver.marks["orphans"][-1:], {})
+    assert set(listed(rewritten, "order_id")) == {"O1", "O2", "fresh", "half"}

@@ -101,6 +101,13 @@ def test_an_upsert_needs_a_key(lake, rows):
         lake.table("keyless", COLUMNS).upsert(rows([]))
 
 
+def test_attached_data_is_read_in_place_but_only_into_a_table_without_key(lake, table, rows):
+    existing = str(table.stage(rows([(1, "a"), (2, "b")])))
+    assert listed(lake.table("keyless", COLUMNS).attach(existing, "id > 1").read(), "id") == [2]
+    with pytest.raises(ValueError, match="has a key"):
+        table.attach(existing)
+
+
 def test_a_write_without_rows_moves_only_the_marks_unless_it_replaces(table, rows):
     table.append(rows([(1, "a")]))
     table.append(rows([]))

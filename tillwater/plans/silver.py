@@ -21,8 +21,8 @@ from tillwater.operators.parents import IS_ORPHAN, MISSING, orphan_entries, with
 from tillwater.operators.quality import passes, rejected_rows, valid_rows, with_verdict
 from tillwater.operators.versions import former, latest_with_stored
 from tillwater.plans.lake import Lake
-from tillwater.runtime import in_parallel, reusable
-from tillwater.sources.table import UPSERT, Snapshot, Table
+from tillwater.runtime import in_parallel, is_small, materialize, reusable, union_all
+from tillwater.sources.table import DELETED, MAX_UPSERTS, UPSERT, Snapshot, Table
 
 # Per parent source, one row for each key that exists.
 Parents = Mapping[Entity, DataFrame]
@@ -89,10 +89,13 @@ def quarantine_rejects(lake: Lake, entity: Entity, run: Run) -> None:
 
 
 def quarantine_orphans(lake: Lake, entity: Entity) -> None:
-    """Add the rows that the last merge held back for a missing parent to the error table."""
-    errors, silver = lake.orphans(entity), lake.silver(entity).snapshot()
-    if errors.snapshot().marks.get("silver") != silver.version:
-        errors.insert_missing(orphan_entries(waiting_orphans(silver)), {"silver": silver.version})
+    """Add the rows that were newly held back for a missing parent to the error table."""
+    errors, silver = lake.orphans(entity), lake.silver(entity)
+    folders = silver.snapshot().marks.get("orphans", [])
+    logged = errors.snapshot().marks.get("orphans")
+    if logged != folders:
+        unlogged = _flagged_rows(silver, [path for path in folders if path not in (logged or ())])
+        errors.insert_missing(orphan_entries(unlogged), {"orphans": folders})
 
 
 def repair_history(lake: Lake, entity: Entity, run: Run) -> DataFrame:
@@ -153,15 +156,20 @@ def stored_parents(lake: Lake, entity: Entity) -> Parents:
 
 def waiting_orphans(silver: Snapshot) -> DataFrame:
     """The flagged rows that are their key's latest version but still lack a parent."""
-    folder = silver.marks.get("orphans")
-    return silver.table.read_folders([folder] if folder else [], {MISSING: "array<string>"})
+    return _flagged_rows(silver.table, silver.marks.get("orphans", []))
+
+
+def _flagged_rows(silver: Table, folders: Sequence[str]) -> DataFrame:
+    """Orphans are upserted like rows, but listed in Silver's marks so that both change together."""
+    flagged = Table(silver.location, silver.columns | {MISSING: "array<string>"}, silver.key)
+    return flagged.read_upserts(folders)
 
 
 def _merge_latest(lake: Lake, entity: Entity, run: Run, external: Parents) -> None:
     """Insert new keys and replace stored rows by strictly newer ones; orphans wait.
 
-    Waiting orphans are tried again with every batch. That gives the table that rereading all of
-    Bronze would give, for the cost of the new rows.
+    Waiting orphans are judged again with the new rows. That gives the table that rereading all of
+    Bronze would give, for the cost of what has changed.
     """
     table, bronze = lake.silver(entity), lake.bronze(entity).snapshot()
     stored = table.snapshot()
@@ -171,24 +179,56 @@ def _merge_latest(lake: Lake, entity: Entity, run: Run, external: Parents) -> No
     if stored.has_marks(marks) and not external:
         return
 
-    parents = {parent: current_rows(parent, now.read()) for parent, now in inputs.items()}
     arrivals = bronze.changed_since(stored.marks.get("bronze", 0))
-    candidates = arrivals.unionByName(waiting_orphans(stored).drop(MISSING, FORMER_ORDER))
-    valid = valid_rows(candidates, entity.rules, run.today)
+    retried, kept = _orphans_to_retry(stored, arrivals, inputs, retry_all=bool(external))
+    parents = {parent: current_rows(parent, now.read()) for parent, now in inputs.items()}
+    judged = _judge(arrivals.unionByName(retried), entity, stored, {**parents, **external}, run)
+    if kept:
+        released = retried.selectExpr(entity.key, f"true AS {DELETED}", "'orphan' AS outcome")
+        judged = union_all([judged, released])
+
+    staged = table.stage(judged, "outcome")
+    accepted, orphans = staged / "outcome=accepted", staged / "outcome=orphan"
+    marks["orphans"] = [*kept, table.path_of(orphans)] if orphans.exists() else kept
+    stored.commit(UPSERT, accepted if accepted.exists() else None, marks)
+
+
+def _orphans_to_retry(
+    stored: Snapshot, arrivals: DataFrame, parents: Mapping[Entity, Snapshot], retry_all: bool
+) -> tuple[DataFrame, list[str]]:
+    """The waiting orphans to judge again, and the folders in which the others go on waiting.
+
+    Some parents never come, so orphans pile up. A small batch therefore takes up only those whose
+    own key or parent it names.
+    """
+    folders = stored.marks.get("orphans", [])
+    waiting = waiting_orphans(stored).drop(MISSING, FORMER_ORDER)
+    if retry_all or not 0 < len(folders) <= MAX_UPSERTS or is_small(waiting):
+        return waiting, []
+    news = [arrivals.select(*stored.table.key)]
+    for parent, now in parents.items():
+        news.append(now.writes_since(stored.marks[parent.name]).select(parent.key))
+    if not all(map(is_small, news)):
+        return waiting, []
+    return materialize(union_all(narrow_to(waiting, keys, keys.columns) for keys in news)), folders
+
+
+def _judge(
+    rows: DataFrame, entity: Entity, stored: Snapshot, parents: Parents, run: Run
+) -> DataFrame:
+    """Each key's latest valid row, unless outdated, with its ``outcome``: accepted or orphan."""
+    valid = valid_rows(rows, entity.rules, run.today)
     latest = latest_with_stored(valid, stored.read(), entity.key, entity.recency)
     age = [entity.version, "_ingested_at"]
-    judged = flag_orphans(latest, entity, {**parents, **external}, candidates).selectExpr(
-        *table.columns,
+    judged = flag_orphans(latest, entity, parents, drawn_from=rows).selectExpr(
+        *stored.table.columns,
         MISSING,
         f"""CASE WHEN {packed(age)} < {packed(map(former, age))} THEN 'outdated'
                  WHEN {IS_ORPHAN} THEN 'orphan'
                  WHEN {entity.version} = {former(entity.version)} THEN 'outdated'
                  ELSE 'accepted' END AS outcome""",
     )
-    staged = table.stage(judged.where("outcome != 'outdated'"), "outcome")
-    accepted, orphans = staged / "outcome=accepted", staged / "outcome=orphan"
-    marks["orphans"] = table.path_of(orphans) if orphans.exists() else None
-    stored.commit(UPSERT, accepted if accepted.exists() else None, marks)
+    return judged.where("outcome != 'outdated'")
 
 
 def _merge_history(lake: Lake, entity: Entity, run: Run) -> None:

@@ -11,6 +11,7 @@ at a time; of two that overlap, the second fails and changes nothing.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
@@ -32,7 +33,9 @@ MAX_UPSERTS = 12
 # A write that leaves more bytes than this holds more than a Parquet footer.
 _FOOTER_BYTES = 4096
 
-_DELETE_FLAG: Columns = {"_deleted": "boolean"}
+# In an upsert, a row with this flag only takes its key out of the earlier segments.
+DELETED = "_deleted"
+_DELETE_FLAG: Columns = {DELETED: "boolean"}
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,7 @@ class Table:
             raise ValueError(f"{self.location} has no key to upsert by")
         rows = conform(rows, self.columns)
         if delete is not None:
-            rows = union_all([rows, delete.selectExpr(*self.key, "true AS _deleted")])
+            rows = union_all([rows, delete.selectExpr(*self.key, f"true AS {DELETED}")])
         return self._write(UPSERT, rows, marks)
 
     def upsert_checked(self, rows: DataFrame) -> Snapshot:
@@ -110,6 +113,8 @@ class Table:
 
     def attach(self, path: str, where: str | None = None) -> Snapshot:
         """Append existing Parquet data, or its rows that meet ``where``, without copying it."""
+        if self.key:
+            raise ValueError(f"{self.location} has a key, which attached rows might repeat")
         return self.snapshot().commit(APPEND, Location(self.spark, path), where=where)
 
     def compact(self, *order: str) -> Snapshot:
@@ -124,17 +129,14 @@ class Table:
         return now.commit(COMPACT, self.stage(rows)) if order or len(now.segments) > 1 else now
 
     def unused_folders(self, keep_versions: int) -> list[Location]:
-        """The data folders that none of the last ``keep_versions`` versions needs.
+        """The data folders that neither segments nor marks of the last versions name.
 
         The folder of a write in progress is among them, so ask while no job is writing.
         """
-        last, named = self.journal.last_number(), []
-        for version in range(max(last - max(keep_versions, 1), 0) + 1, last + 1):
-            kept = self.snapshot(version)
-            named += [*(segment.path for segment in kept.segments), *map(str, kept.marks.values())]
-        used = {path.split("/")[1] for path in named if path.startswith("data/")}
+        kept = range(self.journal.last_number(), 0, -1)[: max(keep_versions, 1)]
+        records = json.dumps([self.journal.read(version) for version in kept])
         data = self.location / "data"
-        return [data / name for name in data.names() if name not in used]
+        return [data / name for name in data.names() if f"data/{name}" not in records]
 
     def stage(self, rows: DataFrame, *split_by: str) -> Location:
         """Write rows to a new folder that no reader sees until it is committed.
@@ -158,6 +160,11 @@ class Table:
         nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
+    def read_upserts(self, paths: Sequence[str]) -> DataFrame:
+        """The rows that upserting the folders, in this order, into an empty table would give."""
+        segments = tuple(Segment(number, UPSERT, path) for number, path in enumerate(paths))
+        return Snapshot(self, len(segments), segments, {}).read()
+
     def _write(self, mode: str, rows: DataFrame, marks: dict | None) -> Snapshot:
         """Commit ``rows``. If there are none to add, later jobs see no change to react to."""
         before, folder = self.snapshot(), self.stage(rows)
@@ -249,16 +256,18 @@ class Snapshot:
         if later:
             untouched = join_by_key(rows, self._scan(later), self.table.key, "left_anti")
             rows = untouched.unionByName(wanted(self._last_writes(later)))
-        return rows.where("_deleted IS NULL").drop("_deleted")
+        return rows.where(f"{DELETED} IS NULL").drop(DELETED)
 
     def _last_writes(self, segments: Sequence[Segment]) -> DataFrame:
         """Each key's rows in the last of the segments that has any."""
         if len(segments) == 1:
             return self._scan(segments)
-        rows = union_all(
-            self._scan([segment]).selectExpr("*", f"{segment.version} AS _version")
+        # One scan for all of them, or every join above it would be planned once per segment.
+        cases = " ".join(
+            f"WHEN contains(_metadata.file_path, '{segment.path}/') THEN {segment.version}"
             for segment in segments
         )
+        rows = self._scan(segments).selectExpr("*", f"CASE {cases} END AS _version")
         age = f"rank() OVER (PARTITION BY {', '.join(self.table.key)} ORDER BY _version DESC)"
         return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_version", "_age")
 
