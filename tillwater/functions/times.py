@@ -15,6 +15,7 @@ def seconds_between(start: str, end: str) -> str:
 
 
 def as_hours(seconds: str) -> str:
+    """Seconds as fractional hours."""
     return f"CAST({seconds} AS double) / 3600"
 
 

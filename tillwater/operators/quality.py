@@ -38,22 +38,27 @@ class Rule:
 
 
 def required(*columns: str) -> tuple[Rule, ...]:
+    """One rule per column: it must not be null. Empty text is not null."""
     return tuple(Rule(f"{column} is null", f"{column} IS NOT NULL") for column in columns)
 
 
 def matches(column: str, pattern: str) -> Rule:
+    """The whole value must match a regular expression."""
     return _value_rule(f"invalid {column}", column, rf"RLIKE r'\A(?:{pattern})\z'")
 
 
 def positive(column: str) -> Rule:
+    """The value must be above zero."""
     return _value_rule(f"{column} is not positive", column, "> 0")
 
 
 def not_negative(column: str) -> Rule:
+    """The value must be zero or more."""
     return _value_rule(f"{column} is negative", column, ">= 0")
 
 
 def not_future(column: str) -> Rule:
+    """The date must not lie after the run's business date."""
     return _value_rule(f"{column} is future", column, "<= :today")
 
 
@@ -68,6 +73,7 @@ def passes(rules: Sequence[Rule], today: date) -> str:
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule], today: date) -> DataFrame:
+    """The rows that break no rule."""
     return rows.where(passes(rules, today))
 
 

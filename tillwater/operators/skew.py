@@ -15,6 +15,7 @@ SAMPLED_ROWS_PER_SLICE = 20
 
 
 def slice_count(rows: DataFrame) -> int:
+    """How many slices all of the rows would fill."""
     return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 

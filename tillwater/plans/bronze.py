@@ -57,6 +57,7 @@ def ingest_new_files(
 
 
 def initial_file_name(entity: Entity) -> str:
+    """The name of a source's full copy, and the lineage of the rows loaded from it."""
     return f"{entity.name}_initial.csv"
 
 

@@ -126,6 +126,7 @@ def splice_versions(table: Table, entity: Entity, versions: DataFrame, marks: di
 
 
 def history_of(entity: Entity) -> History:
+    """The type 2 operations for a source, tracking all of its attributes."""
     return History(entity.key, entity.version, entity.attributes, ties=entity.recency[1:])
 
 
@@ -151,6 +152,7 @@ def flag_orphans(
 
 
 def stored_parents(lake: Lake, entity: Entity) -> Parents:
+    """The current Silver rows of a source's parents."""
     return {p.entity: current_rows(p.entity, lake.silver(p.entity).read()) for p in entity.parents}
 
 

@@ -120,7 +120,7 @@ STRAY_SPELLINGS = " UNION ALL ".join(
     for column in columns
 )
 
-_REFERENCES = (
+_PARENT_LINKS = (
     ("orders", "customers", "customer_id"),
     ("orders", "products", "product_id"),
     ("payments", "orders", "order_id"),
@@ -137,7 +137,7 @@ ORPHAN_CAUSES = " UNION ALL ".join(
         FROM (SELECT *, (SELECT min(p.{key})::VARCHAR FROM ({SILVER[parent]}) p
                          WHERE {_plain(f"p.{key}")} = {_plain(f"c.{key}")}) AS suggested_key
               FROM ({LATEST[source]}) c ANTI JOIN ({SILVER[parent]}) USING ({key}))"""
-    for source, parent, key in _REFERENCES
+    for source, parent, key in _PARENT_LINKS
 )
 
 PARENT_WAITS = " UNION ALL ".join(
@@ -150,7 +150,7 @@ PARENT_WAITS = " UNION ALL ".join(
                        FROM ({VALID[parent]}) p WHERE p.{key} = c.{key}) / 86400e6 AS days
                FROM ({VALID[source]}) c)
          GROUP BY ALL)"""
-    for source, parent, key in _REFERENCES
+    for source, parent, key in _PARENT_LINKS
 )
 
 FILE_QUALITY = for_sources(

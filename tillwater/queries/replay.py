@@ -32,10 +32,12 @@ FROM_CUTOFF = f"_ingested_at >= {timestamp(FIRST_RUN.time)}"
 
 
 def view_of(spark: SparkSession, folder: str, before: datetime | None = None) -> SilverView:
+    """Silver as derived from all of a dataset's rows, or those ingested ``before`` some time."""
     return SilverView(Dataset(spark, folder).feeds(before), TODAY)
 
 
 def shop_of(spark: SparkSession, folder: str) -> Shop:
+    """The latest valid rows of a dataset's five sources."""
     return view_of(spark, folder).shop()
 
 

@@ -56,4 +56,5 @@ def upsert_latest(table: Table, entity: Entity, rows: DataFrame, marks: dict | N
 
 
 def quarantine_batch(lake: Lake, entity: Entity, batch: DataFrame, run: Run) -> None:
+    """Add a batch's rows that break a rule to the source's error table, unless it has them."""
     lake.rejects(entity).insert_missing(rejected_rows(batch, entity.rules, run.today))
