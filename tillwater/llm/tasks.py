@@ -76,7 +76,8 @@ def joined_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of non-null texts or binary values in a row, and the offsets between them."""
-    _, offsets, content = texts.cast(pa.large_binary()).buffers()
+    texts = texts.cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
