@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ASCII white space, as the inside of a character class, and the runs of characters between it.
-SPACE = r"\x20\x09-\x0D"
-WORD = f"[^{SPACE}]+"
+# In Spark's patterns, white space is just the ASCII space and the controls from tab to return.
+WORD = r"\S+"
 
 
 def text_or_empty(name: str) -> Column:
@@ -15,17 +16,25 @@ def text_or_empty(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if a lambda in the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def set_aside(rows: DataFrame, *derived: Column) -> DataFrame:
     """The ``derived`` columns, beside those of ``rows`` under names that nothing else uses."""
     wide, own = rows.select("*", *derived), len(rows.columns)
     return wide.toDF(*map(_aside, range(own)), *wide.columns[own:])
 
 
-def restore(work: DataFrame, rows: DataFrame, *results: str) -> DataFrame:
-    """Undo ``set_aside(rows)`` and add ``results``, which replace any columns of their names."""
+def restore(work: DataFrame, rows: DataFrame, *results: str, **updates: Column) -> DataFrame:
+    """Undo ``set_aside(rows)`` and add ``results``, which replace any columns of their names.
+
+    ``updates`` are new values for columns of ``rows``, if it has them.
+    """
     replaced = {name.lower() for name in results}
     kept = (
-        F.col(_aside(place)).alias(name)
+        updates.get(name, F.col(_aside(place))).alias(name)
         for place, name in enumerate(rows.columns)
         if name.lower() not in replaced
     )

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.llm.columns import SPACE, WORD, restore, set_aside
+from tillwater.llm.columns import WORD, restore, set_aside
 from tillwater.llm.prefix import with_prefix_sums
 from tillwater.operators.joins import lookup
 from tillwater.runtime import materialize
 
-_WORD_END = f"(?<=[^{SPACE}])(?=[{SPACE}])"
+_WORD_END = r"(?<=\S)(?=\s)"
 
 
 def mix_sources(
@@ -72,7 +72,8 @@ def mixed_documents(decided: DataFrame) -> DataFrame:
     repeated = decided.where("taken > 0").withColumn("epoch", F.explode(epochs))
     words = F.expr("taken - epoch * size")
     opening = F.array_join(F.slice(F.split("text", _WORD_END), 1, words.cast("int")), "")
-    return repeated.withColumn("text", F.when(words < F.col("size"), opening).otherwise(F.col("text")))
+    text = F.when(words < F.col("size"), opening).otherwise(F.col("text"))
+    return repeated.withColumn("text", text)
 
 
 def cyclic_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:

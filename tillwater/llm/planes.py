@@ -86,8 +86,9 @@ class PlaneWriter:
     def finish(self) -> None:
         """Write the last chunk and the index, without which the file can't be read."""
         self._write_chunks(self._pending)
-        layout, index_start = self._layout, self._sink.tell()
-        row = layout.chunk_ids, layout.plane_bits, self._plane_bytes, self.doc_ids, self._doc_lengths
+        index_start = self._sink.tell()
+        chunks = self._layout.chunk_ids, self._layout.plane_bits, self._plane_bytes
+        row = *chunks, self.doc_ids, self._doc_lengths
         with pa.ipc.new_stream(index := pa.BufferOutputStream(), INDEX) as stream:
             stream.write(pa.record_batch([[field] for field in row], schema=INDEX))
         self._sink.write(index.getvalue())
@@ -135,4 +136,5 @@ def _read_index(source: pa.NativeFile) -> pa.RecordBatch:
     if trailer[_OFFSET_BYTES:] != MAGIC:
         raise ValueError("not a complete token file")
     index_start = int.from_bytes(trailer[:_OFFSET_BYTES], "little")
-    return pa.ipc.open_stream(source.read_at(index_end - index_start, index_start)).read_next_batch()
+    index = source.read_at(index_end - index_start, index_start)
+    return pa.ipc.open_stream(index).read_next_batch()

@@ -8,19 +8,19 @@ over its n-grams (Xie et al., "Data Selection for Language Models via Importance
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwater.llm.columns import SPACE, WORD, with_fields
+from tillwater.llm.columns import WORD, let, with_fields
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 _SYMBOL = "[#*$%&|<>]"
 # Runs of punctuation are tokens of their own, and case is kept: both tell prose from junk.
-_TOKEN = rf"[^{SPACE}\p{{Punct}}]+|\p{{Punct}}+"
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Log ratios are whole numbers of this fraction of a nat, so their sums are exact.
 _STEPS_PER_NAT = 10_000
 
@@ -75,18 +75,14 @@ def judge_quality(
         named = (count.cast("long").alias(name) for name, count in counts.items())
         return F.struct(*named, score.alias("score"))
 
-    measured = with_fields(documents, _let(F.regexp_extract_all(text, F.lit(WORD), 0), measures))
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
+    measured = with_fields(documents, let(F.regexp_extract_all(text, F.lit(WORD), 0), measures))
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    failed = (F.col("n_words") < MIN_WORDS) | repetitive
     return measured.withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)}
     )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if a lambda in the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _ngrams(text: Column, buckets: int) -> Column:
     """The buckets of a text's unigrams and bigrams."""
 
@@ -98,7 +94,7 @@ def _ngrams(text: Column, buckets: int) -> Column:
         followers = F.slice(tokens, 2, F.size(tokens))
         return F.concat(unigrams, F.transform(followers, lambda last, at: bucket(tokens[at], last)))
 
-    return _let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), both)
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), both)
 
 
 def _mean_log_ratio(ngrams: Column, table: Column) -> Column:
@@ -106,12 +102,12 @@ def _mean_log_ratio(ngrams: Column, table: Column) -> Column:
         total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, at: so_far + table[at])
         return total / F.greatest(F.size(buckets), F.lit(1)) / _STEPS_PER_NAT
 
-    return _let(ngrams, mean)
+    return let(ngrams, mean)
 
 
 def _duplicate_lines(text: Column) -> Column:
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    return _let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -128,6 +124,6 @@ def _repeated_words(words: Column) -> Column:
 
         return F.filter(ordered, has_twin)["start"]
 
-    starts = _let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), recurring)
+    starts = let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), recurring)
     covered = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
     return F.size(F.array_distinct(F.flatten(covered)))

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from tillwater.llm.chat import chat_digests, format_chats, read_chats
+from tillwater.llm.chat_template import ChatCodec, ChatTemplate
 from tillwater.llm.corpus import Corpus, vocabulary_file
+from tillwater.llm.jaccard import JaccardJoin
+from tillwater.llm.labelled_pages import labelled_pages
 from tillwater.llm.library_tokenizer import LibraryTokenizer
+from tillwater.llm.main_text import extract_main_text, fit_block_tree
 from tillwater.llm.mixing import cyclic_weights, mix_sources
 from tillwater.llm.quality import fit_log_ratios, judge_quality
 from tillwater.llm.samples import labelled_sample
 from tillwater.llm.token_files import read_token_files, write_token_files
+from tillwater.llm.top_k import quantised, top_inner_products
+from tillwater.llm.toxicity import fit_toxicity, score_toxicity
 from tillwater.runtime import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_TRUSTED_DOCUMENTS = 20_000
 END_OF_DOCUMENT = 2
+ONE_QUERY_IN = 50
 
 
 def multilingual_codec(spark: SparkSession) -> BytePairCodec:
@@ -24,6 +32,12 @@ def multilingual_codec(spark: SparkSession) -> BytePairCodec:
     return BytePairCodec.from_ranks(vocabulary_file(spark, "byte_bpe_multi_50k.tiktoken"))
 
 
+def scored_documents(documents: DataFrame, corpus: Corpus) -> DataFrame:
+    """``score_toxicity`` of the ``documents``, by the corpus's labels that aren't held out."""
+    model = fit_toxicity(corpus.documents(), corpus.labels("toxic").where(~_is_held_out()))
+    return score_toxicity(documents, model)
+
+
 def judged_documents(documents: DataFrame, corpus: Corpus) -> DataFrame:
     """``judge_quality`` of the ``documents``, against a sample of the corpus's good ones."""
     good = corpus.labels("quality").where("label = 1")
@@ -31,6 +45,38 @@ def judged_documents(documents: DataFrame, corpus: Corpus) -> DataFrame:
     return judge_quality(documents, fit_log_ratios(documents, trusted))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document: its toxicity, the evidence, and whether its label was held out."""
+    corpus = Corpus(spark, folder)
+    scored = scored_documents(corpus.documents(), corpus).withColumn("held_out", _is_held_out())
+    return scored.select("doc_id", "held_out", "score", "predicted", "terms", "neighbours")
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """One row per conversation, formatted and read back: digests of its turns and learned text."""
+    codec = ChatCodec(multilingual_codec(turns.sparkSession), ChatTemplate(learn_end=False))
+    return chat_digests(read_chats(format_chats(turns, codec), codec))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the greatest integer inner products."""
+    vector = quantised(F.col("embedding")).alias("vector")
+    vectors = Corpus(spark, folder).embeddings().select("vec_id", vector)
+    return top_inner_products(vectors.where(F.col("vec_id") % ONE_QUERY_IN == 0), vectors)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document: its number of shingles, and the smallest id among its near copies."""
+    return JaccardJoin(Corpus(spark, folder).documents()).classes()
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per web page, with its main text."""
+    tree = fit_block_tree(labelled_pages(spark))
+    extracted = extract_main_text(Corpus(spark, folder).pages(), tree)
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: its word, symbol and repetition counts, its score and verdict."""
     corpus = Corpus(spark, folder)
@@ -65,3 +111,8 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

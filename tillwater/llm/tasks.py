@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,11 @@ def shared(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(model)
 
 
+def file_system(address: str) -> tuple[FileSystem, str]:
+    """PyArrow's counterpart of a full Hadoop path."""
+    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def per_batch(
     compute: Callable[[pa.Array], pa.Array],
     values: Column,

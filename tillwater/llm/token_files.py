@@ -10,11 +10,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from tillwater.llm.columns import text_or_empty
 from tillwater.llm.library_tokenizer import LibraryTokenizer
 from tillwater.llm.planes import Layout, PlaneReader, PlaneWriter
 from tillwater.llm.prefix import with_prefix_sums
-from tillwater.llm.tasks import cut_bytes, in_portions, lists_of, shared, ship_package
+from tillwater.llm.tasks import cut_bytes, file_system, in_portions, lists_of, shared, ship_package
 from tillwater.runtime import materialize
 from tillwater.sources.files import Location
 
@@ -59,7 +57,7 @@ def write_token_files(
     address, sent = target.absolute(), shared(spark, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(address)
+        system, root = file_system(address)
         portions = chain.from_iterable(in_portions(rows, _TEXT_BYTES_AT_ONCE) for rows in batches)
         for part, first in enumerate(portions):
             task = first["task"][0].as_py()
@@ -89,7 +87,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     address = source.absolute()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(address)
+        system, root = file_system(address)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{root}/{entry['file']}") as file:
                 yield from _documents(PlaneReader(file), entry["start"], packed)
@@ -153,8 +151,3 @@ def _documents(reader: PlaneReader, file_start: int, packed: bool) -> Iterator[p
                 "ids": lists,
             }
         )
-
-
-def _file_system(address: str) -> tuple[FileSystem, str]:
-    """PyArrow's counterpart of a full Hadoop path."""
-    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
