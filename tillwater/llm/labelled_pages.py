@@ -56,7 +56,8 @@ class _Page:
         form = self.part("form", f"<label>{self.words(2, 12)}</label><input><button>go</button>")
         footer = self.part("footer", f"{self.maybe(self.links())}<p>{self.words(3, 25)}</p>")
         before = header, self.menu(), notice, self.advert()
-        after = self.comments(), self.part("sidebar", teaser), form, self.advert(), footer
+        extras = [self.menu(), self.comments(), self.part("sidebar", teaser), form, self.advert()]
+        after = *self.random.sample(extras, len(extras)), footer
         if self.style == "flat":
             before, after = (header, self.menu()), (self.labelled_links(), self.menu(), footer)
         middle = self.article() + "".join(map(self.maybe, after))
@@ -67,7 +68,7 @@ class _Page:
         title = f"<h1>{self.main(1, 12)}</h1>" if self.random.random() < 0.9 else ""
         pieces = [self.paragraph(self.main(1 if self.style == "elements" else 30, 120))]
         pieces += (self.article_piece() for _ in range(self.random.randint(0, 12)))
-        body = "".join(pieces)
+        body = "".join(pieces) + self.paragraph(self.main(1, self.random.choice([3, 60])))
         if self.random.random() < 0.3:
             title, body = self.part("heading", title), f"<div>{body}</div>"
         return self.part("article", title + body)
