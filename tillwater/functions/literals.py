@@ -10,6 +10,11 @@ def quoted(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def identifier(name: str) -> str:
+    """A column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def timestamp(value: datetime) -> str:
     """A zone-less timestamp literal, which the session's time zone can't shift."""
     return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"

@@ -14,6 +14,7 @@ from tillwater.operators.versions import former
 Columns = dict[str, str]
 
 AUDIT_COLUMNS: Columns = {"_ingested_at": "timestamp_ntz", "_source_file": "string"}
+LOG_COLUMNS: Columns = {"log_position": "bigint", "op": "string", "committed_at": "timestamp_ntz"}
 FORMER_ORDER = former("order_id")
 
 
@@ -72,6 +73,11 @@ class Entity:
     def bronze_columns(self) -> Columns:
         return self.columns | AUDIT_COLUMNS
 
+    @property
+    def log_columns(self) -> Columns:
+        """The columns of the change log. A delete needs no other source column than the key."""
+        return LOG_COLUMNS | self.columns | {"_ingested_at": "timestamp_ntz"}
+
     @property
     def merged_columns(self) -> Columns:
         """The columns of a table with one row per key. An order detail remembers the order of the

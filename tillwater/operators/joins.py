@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.operators.skew import slices_per_key
-from tillwater.runtime import is_small
+from tillwater.runtime import is_small, materialize
 
 HASH = "_hash"
 
+# A sieve has this many 64-bit words at most, however many keys it holds, and sets so many bits each.
+SIEVE_WORDS, _SIEVE_BITS = 1 << 22, 3
+
 
 def hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a hash of the keys, to put in front of them when grouping or joining.
@@ -47,6 +50,33 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
 
 
+def sift(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``narrow_to`` for a batch of any size: the rows that it names, and maybe a few others.
+
+    A large batch is broadcast as a Bloom filter of bounded size. It lets 1% of the other rows
+    through at 20 million keys, and more beyond.
+    """
+    if is_small(table) or is_small(batch):
+        return narrow_to(table, batch, [key])
+    word = f"pmod(xxhash64({key}), {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in range(_SIEVE_BITS))
+    sieve = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return table.join(F.broadcast(sieve), F.expr(f"{word} = _word AND _bits | {bits} = _bits"), "semi")
+
+
+def rows_matching(table: DataFrame, values: DataFrame, unique: bool = False) -> DataFrame:
+    """The rows of ``table`` with one of the distinct ``values``, found without shuffling the rest.
+
+    A column that is ``unique`` needs no salt, and is joined as it lies if the table is bucketed.
+    """
+    (key,) = values.columns
+    if is_small(values):
+        return table.join(F.broadcast(values), key, "left_semi")
+    if unique:
+        return table.join(values.hint("shuffle_hash"), key, "left_semi")
+    return lookup(materialize(sift(table, values, key)), values, key, "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

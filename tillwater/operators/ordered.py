@@ -3,7 +3,7 @@
 A plain window sorts each group in a single task. Here a heavy group is cut into consecutive
 slices at points taken from a sample, and the window runs inside each slice. What a slice needs to
 know about its neighbours is one summary row per slice, which is broadcast back to the rows.
-Light groups are a single slice, and without heavy groups nothing but the plain window remains.
+The heavy groups are split off and stored once; all others get just the plain window.
 """
 
 from __future__ import annotations
@@ -19,19 +19,20 @@ from tillwater.operators.skew import SAMPLED_ROWS_PER_SLICE, load_sample
 from tillwater.runtime import is_small, materialize, union_all
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SLICE = ("_heavy", "_slice")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups and in order, made by ``in_order``. Chained steps share one shuffle.
 
-    ``slices`` lists the slices of the heavy groups, if there are any.
+    ``light`` holds the rows of ordinary groups. If there are others, ``heavy`` holds their rows
+    and ``slices`` lists their slices.
     """
 
-    frame: DataFrame
+    light: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    heavy: DataFrame | None = None
     slices: DataFrame | None = None
 
     def previous(self, value: str, name: str) -> OrderedGroups:
@@ -39,7 +40,7 @@ class OrderedGroups:
         return self._add(
             name,
             inside=f"last({value}, true)",
-            summary=f"max_by({value}, {packed(self.order)})",
+            summary=f"max_by({value}, {packed(self._sliced_order)})",
             outside="last(_summary, true)",
             combine="coalesce(_inside, _outside)",
             frame=_EARLIER_ROWS,
@@ -51,7 +52,7 @@ class OrderedGroups:
         return self._add(
             name,
             inside=f"lead({value})",
-            summary=f"min_by({value}, {packed(self.order)})",
+            summary=f"min_by({value}, {packed(self._sliced_order)})",
             outside="lead(_summary) IGNORE NULLS",
             combine="coalesce(_inside, _outside)",
         )
@@ -80,10 +81,17 @@ class OrderedGroups:
 
     def where(self, condition: str) -> OrderedGroups:
         """Keep some rows; later steps see only those."""
-        return replace(self, frame=self.frame.where(condition))
+        heavy = None if self.heavy is None else self.heavy.where(condition)
+        return replace(self, light=self.light.where(condition), heavy=heavy)
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(*_SLICE, "_copy")
+        if self.heavy is None:
+            return self.light
+        return self.light.unionByName(self.heavy.drop("_slice", "_copy"))
+
+    @property
+    def _sliced_order(self) -> list[str]:
+        return [*self.order, "_copy"]
 
     def _add(
         self,
@@ -96,20 +104,23 @@ class OrderedGroups:
         summarised: str = "true",
     ) -> OrderedGroups:
         """Combine a window function ``inside`` the slice with one over the slices' summaries."""
-        unit = list(self.keys) if self.slices is None else [*self.keys, *_SLICE]
-        rows = self.frame.selectExpr("*", f"{inside} {_over(unit, self.order, frame)} AS _inside")
-        if self.slices is None:
-            rows = rows.selectExpr("*", "NULL AS _outside")
-        else:
-            heavy = self.frame.where(f"_heavy AND {summarised}")
-            summaries = heavy.groupBy(unit).agg(F.expr(f"{summary} AS _summary"))
-            # A slice without a summary of its own still needs those of its neighbours.
-            borders = self.slices.join(summaries, unit, "left").selectExpr(
-                *unit, f"{outside} {_over(self.keys, ['_slice'], frame)} AS _outside"
-            )
-            # One row per slice: the size of the sample bounds this, not the size of the data.
-            rows = rows.join(F.broadcast(borders), unit, "left")
-        return replace(self, frame=rows.selectExpr(*self.frame.columns, f"{combine} AS {name}"))
+        within = f"{inside} {_over(self.keys, self.order, frame)} AS _inside"
+        light = self.light.selectExpr("*", within, "NULL AS _outside")
+        light = light.selectExpr(*self.light.columns, f"{combine} AS {name}")
+        if self.heavy is None:
+            return replace(self, light=light)
+
+        unit = [*self.keys, "_slice"]
+        summaries = self.heavy.where(summarised).groupBy(unit).agg(F.expr(f"{summary} AS _summary"))
+        # A slice without a summary of its own still needs those of its neighbours.
+        borders = self.slices.join(summaries, unit, "left").selectExpr(
+            *unit, f"{outside} {_over(self.keys, ['_slice'], frame)} AS _outside"
+        )
+        within = f"{inside} {_over(unit, self._sliced_order, frame)} AS _inside"
+        # One row per slice, which the sample bounds. Stored, it keeps the plan from doubling.
+        heavy = self.heavy.selectExpr("*", within).join(F.broadcast(materialize(borders)), unit, "left")
+        heavy = heavy.selectExpr(*self.heavy.columns, f"{combine} AS {name}")
+        return replace(self, light=light, heavy=heavy)
 
 
 def in_order(
@@ -117,33 +128,34 @@ def in_order(
 ) -> OrderedGroups:
     """Group ``rows`` by the non-null ``keys`` and sort each group by ``order``, nulls first.
 
-    If ``rows`` is costly to compute, name as ``like`` a plain scan with much the same keys and
-    order values; it is sampled instead.
+    If ``rows`` is costly to compute, name as ``like`` a plain scan with much the same keys; it is
+    sampled instead.
     """
     profile = rows if like is None else like
     if is_small(profile):
         return OrderedGroups(rows, keys, order)
 
-    cuts = materialize(_cut_points(profile, keys, order))
-    most_cuts, repeated = cuts.selectExpr(
-        "max(size(_cuts))", "any(size(array_distinct(_cuts)) < size(_cuts))"
-    ).first()
-    if most_cuts is None:
+    sample = load_sample(profile.select(*keys))
+    weights = materialize(sample.groupBy(*keys).count().where(f"count >= {SAMPLED_ROWS_PER_SLICE}"))
+    if weights.isEmpty():
         return OrderedGroups(rows, keys, order)
-    if repeated:
-        # Rows that tie fill whole slices. Numbering them lets cuts fall between them, and storing
-        # the numbers makes every later pass, and every repeated task, agree on them.
-        numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        return in_order(numbered, keys, [*order, "_copy"])
-
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left")
-    sliced = sliced.selectExpr("*", "_cuts IS NOT NULL AS _heavy", "0 AS _slice")
+
+    hot = F.broadcast(weights.select(*keys))
+    # Numbering lets cuts fall between rows that tie, and storing makes every later pass agree.
+    heavy, full_order = rows.join(hot, list(keys), "left_semi"), [*order, "_copy"]
+    heavy = materialize(heavy.withColumn("_copy", F.monotonically_increasing_id()))
+    points = _cut_points(heavy, keys, full_order)
+    cuts = materialize(weights.select(*keys).join(points, list(keys), "left"))
+    (most_cuts,) = cuts.selectExpr("max(coalesce(array_size(_cuts), 0))").first()
+
+    sliced = heavy.join(F.broadcast(cuts), list(keys)).selectExpr("*", "0 AS _slice")
     # A binary search for the number of cuts at or before the row, one bit per step.
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        passed = f"get(_cuts, _slice + {step - 1}) <= {packed(order)}"
+        passed = f"get(_cuts, _slice + {step - 1}) <= {packed(full_order)}"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-    slices = cuts.selectExpr(*keys, "true AS _heavy", "explode(sequence(0, size(_cuts))) AS _slice")
-    return OrderedGroups(sliced.select(*rows.columns, *_SLICE), keys, order, slices)
+    slices = cuts.selectExpr(*keys, "explode(sequence(0, coalesce(array_size(_cuts), 0))) _slice")
+    light = rows.join(hot, list(keys), "left_anti").select(rows.columns)
+    return OrderedGroups(light, keys, order, sliced.drop("_cuts"), slices)
 
 
 def as_of_join(

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillwater.functions.literals import quoted
-from tillwater.operators.joins import lookup, narrow_to
+from tillwater.operators.joins import lookup
+from tillwater.operators.versions import absent_from
+from tillwater.runtime import is_small, materialize
 
 MISSING = "_missing_parents"
 IS_ORPHAN = f"size({MISSING}) > 0"
@@ -27,9 +29,13 @@ def with_missing_parents(
     flagged, reasons = rows, ["CAST(array() AS array<string>)"]
     for reason, keys in parents.items():
         (key,) = keys.columns
-        known = narrow_to(keys, origin, [key]).selectExpr(key, f"true AS _has_{key}")
-        flagged = lookup(flagged, known, key, like=origin)
-        reasons.append(f"if(_has_{key}, array(), array({quoted(reason)}))")
+        listed, exists = keys, f"_listed_{key}"
+        if not is_small(keys):
+            # The distinct keys meet the parents where those lie, and few of them are missing.
+            listed = materialize(absent_from(origin.select(key), keys, [key]))
+            exists = f"{key} IS NOT NULL AND _listed_{key} IS NULL"
+        flagged = lookup(flagged, listed.selectExpr(key, f"true AS _listed_{key}"), key, like=origin)
+        reasons.append(f"if({exists}, array(), array({quoted(reason)}))")
     return flagged.selectExpr(*rows.columns, f"concat({', '.join(reasons)}) AS {MISSING}")
 
 

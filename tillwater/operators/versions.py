@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.compare import packed
 from tillwater.operators.joins import HASH, hashed, narrow_to
+from tillwater.runtime import is_small, materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -17,7 +18,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     This is an aggregate, not a window: every task sends on one row per key, so a key with a
     billion versions costs the shuffle no more than any other.
     """
-    return _latest(rows, keys, order).drop(HASH)
+    return _latest(hashed(rows, keys), [HASH, *keys], order).drop(HASH)
+
+
+def checked_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` of unknown origin, fit for an upsert. Raises ValueError on a null or repeated key."""
+    rows = materialize(rows)
+    faults = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in keys)])
+    if example := rows.groupBy(*keys).count().where(faults).first():
+        raise ValueError(f"an upsert takes one row per key, but got {example.asDict()}")
+    return rows
 
 
 def former(column: str) -> str:
@@ -31,13 +41,15 @@ def latest_with_stored(
     """Each key's latest incoming row, with the stored row's columns under their ``former`` names.
 
     The incoming rows are shuffled once for both the deduplication and the join, and of the stored
-    rows only those columns are read that the caller goes on to use.
+    rows only those columns are read that the caller goes on to use. A large table is joined on
+    the plain key, by which it is bucketed.
     """
     known = narrow_to(stored, incoming, [key]).selectExpr(
-        key, *(f"{name} AS {former(name)}" for name in incoming.columns)
+        key, *(f"{name} AS {former(name)}" for name in incoming.columns if name in stored.columns)
     )
-    latest = _latest(incoming, [key], order)
-    return latest.join(hashed(known, [key]), [HASH, key], "left").drop(HASH)
+    if is_small(stored):
+        return latest_per_key(incoming, [key], order).join(F.broadcast(known), key, "left")
+    return _latest(incoming, [key], order).join(known, key, "left")
 
 
 def newer_than_stored(
@@ -57,8 +69,5 @@ def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 
 def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    groups = hashed(rows, keys).groupBy(HASH, *keys)
-    winners = groups.agg(F.expr(f"max({packed(ranked)}) AS _latest"))
-    return winners.selectExpr(
-        HASH, *(name if name in keys else f"_latest.{name}" for name in rows.columns)
-    )
+    winners = rows.groupBy(*keys).agg(F.expr(f"max({packed(ranked)}) AS _latest"))
+    return winners.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns))

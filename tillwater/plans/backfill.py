@@ -20,12 +20,14 @@ from tillwater.operators.joins import lookup
 from tillwater.operators.versions import latest_per_key
 from tillwater.plans.lake import Lake
 from tillwater.plans.view import SilverView
-from tillwater.runtime import in_parallel, materialize, union_all
-from tillwater.sources.table import APPEND, UPSERT, Table
+from tillwater.runtime import in_parallel, materialize, small_frame, union_all
+from tillwater.sources.table import APPEND, UPSERT, VERSION, Table
 
 _MONTH = month_of("_ingested_at")
 # An order has at most one row per month in these windows, however many versions it has.
 _BY_MONTH = "PARTITION BY order_id ORDER BY arrived"
+_FIGURES = "inserted_rows", "updated_rows", "table_rows", "error_rows", "total_quantity"
+_FIGURE_COLUMNS = {"run_month": "date"} | dict.fromkeys(_FIGURES, "bigint")
 
 
 def backfill_orders(lake: Lake, view: SilverView, through: date = date.max) -> DataFrame:
@@ -34,21 +36,22 @@ def backfill_orders(lake: Lake, view: SilverView, through: date = date.max) -> D
     The order table and its error table must be empty, or hold an earlier part of this backfill.
     """
     arrivals = union_all(view.feeds[e].select("_ingested_at") for e in with_ancestors(ORDERS))
-    months = arrivals.selectExpr(f"{_MONTH} AS run_month").distinct()
-    months = months.where(F.col("run_month") <= through)
-    versions, listed = in_parallel(
-        lake.spark, [lambda: materialize(_latest_versions_by_month(view)), months.collect]
-    )
-    run_months = sorted(row.run_month for row in listed)
-    writes, errors = _writes(versions), _errors(versions)
-    in_parallel(
-        lake.spark,
-        [
-            partial(_commit_months, lake.silver(ORDERS), UPSERT, writes, run_months),
-            partial(_commit_months, lake.orphans(ORDERS), APPEND, errors, run_months),
-        ],
-    )
-    return _figures(months, writes, errors).where(F.col("run_month") <= through)
+    months = arrivals.selectExpr(f"{_MONTH} AS run_month").where(F.col("run_month") <= through)
+    run_months = sorted(row.run_month for row in months.distinct().collect())
+    figures = lake.table("control/backfill_orders", _FIGURE_COLUMNS)
+    if _unfinished(figures, run_months):
+        versions = materialize(_latest_versions_by_month(view))
+        writes, errors = _writes(versions), _errors(versions)
+        in_parallel(
+            lake.spark,
+            [
+                partial(_commit_months, lake.silver(ORDERS), UPSERT, writes, run_months),
+                partial(_commit_months, lake.orphans(ORDERS), APPEND, errors, run_months),
+            ],
+        )
+        listed = small_frame(lake.spark, list(zip(run_months)), {"run_month": "date"})
+        figures.replace(_figures(listed, writes, errors), {"backfilled": str(run_months[-1])})
+    return figures.read().where(F.col("run_month") <= through)
 
 
 def _latest_versions_by_month(view: SilverView) -> DataFrame:
@@ -101,15 +104,20 @@ def _errors(versions: DataFrame) -> DataFrame:
     return first.selectExpr("*", "'REFERENTIAL_INTEGRITY' AS error_type")
 
 
+def _unfinished(table: Table, months: list[date]) -> list[date]:
+    last = table.snapshot().marks.get("backfilled", "")
+    return [month for month in months if str(month) > last]
+
+
 def _commit_months(table: Table, mode: str, rows: DataFrame, months: list[date]) -> None:
     stored = table.snapshot()
     if stored.segments and "backfilled" not in stored.marks:
         raise ValueError(f"{table.location} already holds rows that no backfill wrote")
-    unfinished = [month for month in months if str(month) > stored.marks.get("backfilled", "")]
-    if not unfinished:
+    if not (unfinished := _unfinished(table, months)):
         return
-    due = rows.where(F.col("run_month").between(unfinished[0], unfinished[-1]))
-    staged = table.stage(due.select(*table.columns, "run_month"), "run_month")
+    place = F.array_position(F.lit(unfinished), F.col("run_month")).cast("int")
+    due = rows.where(place > 0).withColumn(VERSION, stored.version + place)
+    staged = table.stage(due.select(*table.columns, VERSION, "run_month"), "run_month")
     for month in unfinished:
         folder = staged / f"run_month={month}"
         marks = {"backfilled": str(month)}

@@ -6,6 +6,7 @@ Such a file is refused as a whole and recorded in the source's file log; the oth
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tillwater.model import Entity, Run
 from tillwater.operators.joins import lookup
 from tillwater.plans.lake import Lake
 from tillwater.runtime import is_small, reusable
-from tillwater.sources.landing import INCREMENTAL, INITIAL, LandingFolder, typed
+from tillwater.sources.landing import INCREMENTAL, INITIAL, LandingFolder, by_position, typed
 from tillwater.sources.streams import drain
 from tillwater.sources.table import Table
 
@@ -30,8 +31,8 @@ def load_initial(lake: Lake, entity: Entity, run: Run) -> None:
     folder, table, log = lake.landing(entity, INITIAL), lake.bronze(entity), lake.file_log(entity)
     if table.snapshot().marks:
         raise ValueError(f"{table.location} already holds incremental files")
-    _record_verdicts(log, entity, folder.headers())
-    records = lookup(folder.read(entity.columns), _refused(log), "_file", "left_anti")
+    _record_verdicts(log, entity, folder)
+    records = _accepted_records(log, entity)(folder.lines(entity.columns))
     table.replace(_as_bronze(records, entity, run, quoted(initial_file_name(entity))))
 
 
@@ -43,17 +44,27 @@ def ingest_new_files(
     table, log = lake.bronze(entity), lake.file_log(entity)
 
     @cache
-    def verdicts() -> tuple[DataFrame, DataFrame]:
+    def verdicts() -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         # The stream has chosen all its files before the first batch, so one check covers them.
-        return _check_new_files(log, entity, folder), _refused(log)
+        return _check_new_files(log, entity, folder), _accepted_records(log, entity)
 
-    def append(batch: DataFrame, marks: dict) -> None:
-        new_files, refused = verdicts()
-        records = _with_delivery(lookup(batch, refused, "_file", "left_anti"), new_files, folder)
+    def append(lines: DataFrame, marks: dict) -> None:
+        new_files, accepted = verdicts()
+        records = _with_delivery(accepted(lines), new_files, folder)
         table.append(_as_bronze(records, entity, run, "delivery"), marks)
 
     checkpoint = lake.checkpoint(f"bronze_{entity.name}/{folder.path}")
-    drain(folder.stream(entity.columns), table, checkpoint, append)
+    drain(folder.line_stream(entity.columns), table, checkpoint, append)
+    if not (logged := log.snapshot()).has_marks(drained := {folder.path: logged.data_version}):
+        log.mark(drained)
+
+
+def loaded_files(lake: Lake, entity: Entity, folder: LandingFolder) -> DataFrame:
+    """``_file`` and ``delivery`` of the accepted files that a finished stream has put in Bronze."""
+    log = lake.file_log(entity)
+    drained = log.snapshot(log.snapshot().marks.get(folder.path, 0)).read()
+    own = drained.where(f"accepted AND {folder.holds('delivery')}")
+    return own.select("_file", "delivery")
 
 
 def initial_file_name(entity: Entity) -> str:
@@ -74,9 +85,9 @@ def _check_new_files(log: Table, entity: Entity, folder: LandingFolder) -> DataF
         unknown = folder.files().join(known.writes_since(0), "_file", "left_anti")
         (oldest,) = unknown.selectExpr("min(modified)").first()
         if oldest is not None:
-            _record_verdicts(log, entity, folder.headers(modified_from=oldest))
+            _record_verdicts(log, entity, folder, modified_from=oldest)
     else:
-        _record_verdicts(log, entity, folder.headers())
+        _record_verdicts(log, entity, folder)
     return log.snapshot().writes_since(known.version)
 
 
@@ -89,13 +100,23 @@ def _with_delivery(records: DataFrame, logged: DataFrame, folder: LandingFolder)
     return named.withColumn("delivery", F.expr(f"coalesce(delivery, {decoded})"))
 
 
-def _record_verdicts(log: Table, entity: Entity, headers: DataFrame) -> None:
+def _record_verdicts(
+    log: Table, entity: Entity, folder: LandingFolder, modified_from: int = 0
+) -> None:
     accepted = lists_columns(header_names("header"), entity.columns)
-    log.upsert(headers.selectExpr("*", f"{accepted} AS accepted"))
+    log.upsert(folder.headers(entity.columns, modified_from).selectExpr("*", f"{accepted} accepted"))
+
+
+def _accepted_records(log: Table, entity: Entity) -> Callable[[DataFrame], DataFrame]:
+    """A function from landed lines to the records of the files that the log accepts."""
+    unusual = reusable(log.read().where("NOT accepted OR header_lines > 1"))
+    refused, repeats = unusual.where("NOT accepted"), not unusual.where("accepted").isEmpty()
 
+    def records(lines: DataFrame) -> DataFrame:
+        found = by_position(lines, entity.columns, repeats)
+        return lookup(found, refused.select("_file"), "_file", "left_anti")
 
-def _refused(log: Table) -> DataFrame:
-    return reusable(log.read().where("NOT accepted").select("_file"))
+    return records
 
 
 def _as_bronze(records: DataFrame, entity: Entity, run: Run, source_file: str) -> DataFrame:

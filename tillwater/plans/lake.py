@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwater.model import (
     AUDIT_COLUMNS,
@@ -15,7 +17,8 @@ from tillwater.model import (
 from tillwater.operators.history import INTERVAL_COLUMNS
 from tillwater.operators.parents import ORPHAN_COLUMNS
 from tillwater.operators.quality import REJECT_COLUMNS
-from tillwater.runtime import scratch_folder
+from tillwater.runtime import scratch_folder, small_frame
+from tillwater.sources.dataset import WATERMARK_FILE_COLUMNS
 from tillwater.sources.exports import ExportFolder
 from tillwater.sources.files import Journal, Location
 from tillwater.sources.landing import LandingFolder
@@ -28,12 +31,27 @@ FILE_LOG_COLUMNS: Columns = {
     "_file": "string",
     "delivery": "string",
     "header": "string",
+    "header_lines": "bigint",
     "accepted": "boolean",
 }
 
+ARCHIVE_COLUMNS: Columns = {
+    "path": "string",
+    "delivery": "string",
+    "lines": "bigint",
+    "text_bytes": "bigint",
+    "checksum": "bigint",
+    "verified": "boolean",
+}
+
 _WATERMARKS = "control/watermark"
 
 
+def watermark_path(entity: Entity) -> str:
+    """Where an earlier extractor's record of a source lies, below the root."""
+    return f"{_WATERMARKS}/{entity.name}.json"
+
+
 class Lake:
     """The lakehouse under ``root``. It holds no state of its own: all of that is in the folder."""
 
@@ -43,8 +61,11 @@ class Lake:
         self.gold = self.table("gold/fact_sales", SALES_COLUMNS, "order_id")
         self.exports = ExportFolder(self.root, "exports/fact_sales", SALES_COLUMNS)
         self.staging = self.table("serving/staged_sales", SALES_COLUMNS)
-        self.serving = self.table("serving/fact_sales", SALES_COLUMNS, "order_id")
+        self.serving = Table(
+            self.root / "serving/fact_sales", SALES_COLUMNS, key=["order_id"], dated_by="order_date"
+        )
         self.control = self.table("control/run_control", RUN_CONTROL_COLUMNS)
+        self.archived = self.table("control/archived_files", ARCHIVE_COLUMNS, "path")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -55,13 +76,17 @@ class Lake:
         return Table(self.root / path, columns, key)
 
     def tables(self) -> dict[str, Table]:
-        """The tables of the batch jobs, by names that can be used in SQL."""
+        """The tables of the batch jobs and the change log, by names that can be used in SQL."""
         named = {}
         for entity in ENTITIES:
             named[f"files_{entity.name}"] = self.file_log(entity)
             named[f"bronze_{entity.name}"] = self.bronze(entity)
+            named[f"withdrawn_{entity.name}"] = self.withdrawn(entity)
             named[entity.silver_table] = self.silver(entity)
+            named[f"valid_{entity.name}"] = self.valid_rows(entity)
             named[f"rejected_{entity.name}"] = self.rejects(entity)
+            named[f"changes_{entity.name}"] = self.last_changes(entity)
+            named[f"rejected_changes_{entity.name}"] = self.rejected_changes(entity)
             if entity.parents:
                 named[f"orphan_{entity.name}"] = self.orphans(entity)
         return named | {
@@ -69,6 +94,7 @@ class Lake:
             "staged_sales": self.staging,
             "served_sales": self.serving,
             "run_control": self.control,
+            "archived_files": self.archived,
         }
 
     def register_views(self) -> None:
@@ -85,13 +111,18 @@ class Lake:
         return Journal(self.root / f"{_WATERMARKS}/{entity.name}")
 
     def watermark_files(self) -> DataFrame:
-        """The files ``control/watermark/<source>.json``, if an earlier extractor has left any."""
-        folder = (self.root / _WATERMARKS).make_folder()
-        files = self.spark.read.text(
-            str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="[a-z]*.json"
-        )
-        path = f"concat('{_WATERMARKS}/', _metadata.file_name) AS file_path"
-        return files.selectExpr(path, "value AS json_text")
+        """Each source's watermark record in force, as ``control/watermark/<source>.json``.
+
+        That is the last one of its ``extract_log``, or else a file that an earlier extractor left.
+        """
+        records = []
+        for entity in ENTITIES:
+            log, path = self.extract_log(entity), watermark_path(entity)
+            if last := log.last_number():
+                records.append((path, json.dumps(log.read(last))))
+            elif (self.root / path).exists():
+                records.append((path, (self.root / path).read_text()))
+        return small_frame(self.spark, records, WATERMARK_FILE_COLUMNS)
 
     def landing(self, entity: Entity, kind: str) -> LandingFolder:
         return LandingFolder(self.root, f"landing/{entity.name}/{kind}")
@@ -104,6 +135,10 @@ class Lake:
         """Every delivered row: typed, but neither checked nor deduplicated."""
         return self.table(f"bronze/{entity.name}", entity.bronze_columns)
 
+    def withdrawn(self, entity: Entity) -> Table:
+        """The rows that a rebuild took out of Bronze."""
+        return self.table(f"bronze/withdrawn_{entity.name}", entity.bronze_columns)
+
     def valid_rows(self, entity: Entity) -> Table:
         """The Bronze rows that pass the quality rules, for consumers that want every version."""
         return self.table(f"silver/valid_{entity.name}", entity.bronze_columns)
@@ -127,3 +162,12 @@ class Lake:
         key = {entity.key: entity.columns[entity.key]}
         columns = (entity.bronze_columns if entity.is_order_detail else key) | ORPHAN_COLUMNS
         return self.table(f"errors/orphan_{entity.name}", columns, entity.key, "error_reason")
+
+    def last_changes(self, entity: Entity) -> Table:
+        """Each key's last valid log entry. Deletes stay, so that a delayed update can't undo one."""
+        return self.table(f"bronze/changes_{entity.name}", entity.log_columns, entity.key)
+
+    def rejected_changes(self, entity: Entity) -> Table:
+        """Insert-only: the log entries that were malformed or broke a quality rule."""
+        columns = entity.log_columns | REJECT_COLUMNS
+        return self.table(f"errors/rejected_changes_{entity.name}", columns, "dq_record_id")

@@ -1,7 +1,8 @@
 """Silver: checked, deduplicated tables whose rows name only parents that exist.
 
 Each job notes in its table's marks which versions of its inputs it has merged. A run therefore
-starts from the Bronze rows that are new, and a run without anything new writes nothing.
+starts from the Bronze rows that are new, and a run without anything new writes nothing. Once an
+input was replaced, the table is built afresh, whatever it held.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 from tillwater.functions.compare import packed
 from tillwater.model import ENTITIES, FORMER_ORDER, TIERS, Entity, Run, with_ancestors
 from tillwater.operators.history import History
-from tillwater.operators.joins import narrow_to
+from tillwater.operators.joins import rows_matching, sift
 from tillwater.operators.parents import IS_ORPHAN, MISSING, orphan_entries, with_missing_parents
 from tillwater.operators.quality import passes, rejected_rows, valid_rows, with_verdict
 from tillwater.operators.versions import former, latest_with_stored
 from tillwater.plans.lake import Lake
 from tillwater.runtime import in_parallel, is_small, materialize, reusable, union_all
-from tillwater.sources.table import DELETED, MAX_UPSERTS, UPSERT, Snapshot, Table
+from tillwater.sources.table import DELETED, REPLACE, UPSERT, Snapshot, Table
 
 # Per parent source, one row for each key that exists.
 Parents = Mapping[Entity, DataFrame]
@@ -99,17 +100,20 @@ def quarantine_orphans(lake: Lake, entity: Entity) -> None:
 
 
 def repair_history(lake: Lake, entity: Entity, run: Run) -> DataFrame:
-    """Merge new Bronze rows into a history in full: late and intermediate versions too.
+    """Give every valid Bronze row that a history lacks its place in it.
 
-    Use it in place of ``merge_source``, which records only each key's last version. Returns the
-    whole history, with ``row_change`` telling which rows were inserted, updated or kept.
+    These are the new rows, and the late and intermediate ones that ``merge_source`` has skipped.
+    Returns the whole history, with ``row_change`` telling which rows were inserted, updated or kept.
     """
     table, bronze = lake.silver(entity), lake.bronze(entity).snapshot()
     before = table.snapshot()
-    seen = before.marks.get("bronze", 0)
-    if seen != bronze.data_version:
-        versions = valid_rows(bronze.changed_since(seen), entity.rules, run.today)
-        splice_versions(table, entity, versions, {"bronze": bronze.data_version})
+    if _must_rebuild(before, {"bronze": bronze}):
+        merge_source(lake, entity, run)
+    else:
+        stored = before.read().withColumnRenamed("effective_from", entity.version)
+        versions = valid_rows(bronze.read(), entity.rules, run.today)
+        lacking = reusable(versions.exceptAll(stored.select(versions.columns)))
+        splice_versions(table, entity, lacking, {"bronze": bronze.data_version})
 
     after = table.snapshot()
     change = f"if(_load > {before.version}, 'inserted', 'updated') AS _change"
@@ -122,7 +126,7 @@ def splice_versions(table: Table, entity: Entity, versions: DataFrame, marks: di
     """Put valid versions that a stored history doesn't hold yet at their places in it."""
     stored, history = table.snapshot(), history_of(entity)
     rows = history.splice(stored.read(), versions) if stored.segments else history.build(versions)
-    _store_history_rows(stored, rows, marks)
+    table.upsert(with_version_ids(stored, rows), marks)
 
 
 def history_of(entity: Entity) -> History:
@@ -161,38 +165,72 @@ def waiting_orphans(silver: Snapshot) -> DataFrame:
     return _flagged_rows(silver.table, silver.marks.get("orphans", []))
 
 
+def compact_silver(lake: Lake, entity: Entity) -> None:
+    """Compact a Silver table, and gather its waiting orphans in one folder."""
+    stored = lake.silver(entity).compact()
+    if len(stored.marks.get("orphans", [])) > 1:
+        gathered = stored.table.stage(waiting_orphans(stored))
+        stored.table.mark({"orphans": [stored.table.path_of(gathered)]})
+
+
+def commit_judged(
+    stored: Snapshot, judged: DataFrame, waiting: list[str], marks: dict, mode: str = UPSERT
+) -> None:
+    """Store rows by their ``outcome``: the accepted in the table, orphans after those ``waiting``."""
+    table = stored.table
+    staged = table.stage(judged, "outcome", mode=mode)
+    accepted, orphans = staged / "outcome=accepted", staged / "outcome=orphan"
+    if mode == REPLACE:
+        accepted.make_folder()
+    waiting = [*waiting, table.path_of(orphans)] if orphans.exists() else waiting
+    stored.commit(mode, accepted if accepted.exists() else None, marks | {"orphans": waiting})
+
+
+def with_version_ids(stored: Snapshot, rows: DataFrame) -> DataFrame:
+    """History rows that are about to be written, the new ones with their surrogate key."""
+    fresh = {"_load": F.lit(stored.version + 1), "_row": F.monotonically_increasing_id()}
+    ids = {
+        name: F.coalesce(name, value) if name in rows.columns else value
+        for name, value in fresh.items()
+    }
+    return rows.withColumns(ids)
+
+
 def _flagged_rows(silver: Table, folders: Sequence[str]) -> DataFrame:
     """Orphans are upserted like rows, but listed in Silver's marks so that both change together."""
     flagged = Table(silver.location, silver.columns | {MISSING: "array<string>"}, silver.key)
     return flagged.read_upserts(folders)
 
 
+def _must_rebuild(stored: Snapshot, inputs: Mapping[str, Snapshot]) -> bool:
+    """Whether an input, named by its mark, was replaced since the table last merged it."""
+    merged = inputs.keys() & stored.marks.keys()
+    return any(inputs[mark].replaced_since(stored.marks[mark]) for mark in merged)
+
+
 def _merge_latest(lake: Lake, entity: Entity, run: Run, external: Parents) -> None:
     """Insert new keys and replace stored rows by strictly newer ones; orphans wait.
 
     Waiting orphans are judged again with the new rows. That gives the table that rereading all of
     Bronze would give, for the cost of what has changed.
     """
-    table, bronze = lake.silver(entity), lake.bronze(entity).snapshot()
-    stored = table.snapshot()
-    inputs = {parent.entity: lake.silver(parent.entity).snapshot() for parent in entity.parents}
-    marks = {parent.name: snapshot.data_version for parent, snapshot in inputs.items()}
-    marks["bronze"] = bronze.data_version
+    stored, bronze = lake.silver(entity).snapshot(), lake.bronze(entity).snapshot()
+    above = {parent.entity: lake.silver(parent.entity).snapshot() for parent in entity.parents}
+    inputs = {"bronze": bronze} | {parent.name: snapshot for parent, snapshot in above.items()}
+    marks = {mark: snapshot.data_version for mark, snapshot in inputs.items()}
     if stored.has_marks(marks) and not external:
         return
-
-    arrivals = bronze.changed_since(stored.marks.get("bronze", 0))
-    retried, kept = _orphans_to_retry(stored, arrivals, inputs, retry_all=bool(external))
-    parents = {parent: current_rows(parent, now.read()) for parent, now in inputs.items()}
-    judged = _judge(arrivals.unionByName(retried), entity, stored, {**parents, **external}, run)
-    if kept:
+    mode = REPLACE if _must_rebuild(stored, inputs) else UPSERT
+    known = stored.table.snapshot(0) if mode == REPLACE else stored
+
+    arrivals = bronze.changed_since(known.marks.get("bronze", 0))
+    retried, waiting = _orphans_to_retry(known, arrivals, above, retry_all=bool(external))
+    parents = {parent: current_rows(parent, now.read()) for parent, now in above.items()}
+    judged = _judge(arrivals.unionByName(retried), entity, known, {**parents, **external}, run)
+    if waiting:
         released = retried.selectExpr(entity.key, f"true AS {DELETED}", "'orphan' AS outcome")
         judged = union_all([judged, released])
-
-    staged = table.stage(judged, "outcome")
-    accepted, orphans = staged / "outcome=accepted", staged / "outcome=orphan"
-    marks["orphans"] = [*kept, table.path_of(orphans)] if orphans.exists() else kept
-    stored.commit(UPSERT, accepted if accepted.exists() else None, marks)
+    commit_judged(stored, judged, waiting, marks, mode)
 
 
 def _orphans_to_retry(
@@ -200,19 +238,17 @@ def _orphans_to_retry(
 ) -> tuple[DataFrame, list[str]]:
     """The waiting orphans to judge again, and the folders in which the others go on waiting.
 
-    Some parents never come, so orphans pile up. A small batch therefore takes up only those whose
-    own key or parent it names.
+    Some parents never come, so orphans pile up. Once they have, a batch of any size takes up only
+    those whose own key or parent it names.
     """
     folders = stored.marks.get("orphans", [])
     waiting = waiting_orphans(stored).drop(MISSING, FORMER_ORDER)
-    if retry_all or not 0 < len(folders) <= MAX_UPSERTS or is_small(waiting):
+    if retry_all or not folders or is_small(waiting):
         return waiting, []
     news = [arrivals.select(*stored.table.key)]
     for parent, now in parents.items():
         news.append(now.writes_since(stored.marks[parent.name]).select(parent.key))
-    if not all(map(is_small, news)):
-        return waiting, []
-    return materialize(union_all(narrow_to(waiting, keys, keys.columns) for keys in news)), folders
+    return materialize(union_all(sift(waiting, keys, *keys.columns) for keys in news)), folders
 
 
 def _judge(
@@ -234,23 +270,22 @@ def _judge(
 
 
 def _merge_history(lake: Lake, entity: Entity, run: Run) -> None:
-    """Build the whole history on the first run; afterwards record each key's last version.
+    """Build the whole history from a new Bronze table; afterwards record each key's last version.
 
     The last version is taken from all of the key's Bronze rows, because a version that changed no
     attribute isn't stored but still outranks late ones.
     """
-    stored, bronze = lake.silver(entity).snapshot(), lake.bronze(entity).snapshot()
-    marks = {"bronze": bronze.data_version, "today": str(run.today)}
+    table, bronze = lake.silver(entity), lake.bronze(entity).snapshot()
+    stored, marks = table.snapshot(), {"bronze": bronze.data_version, "today": str(run.today)}
     if stored.has_marks(marks):
         return
     history, versions = history_of(entity), valid_rows(bronze.read(), entity.rules, run.today)
-    if stored.version:
-        keys = reusable(_keys_with_news(entity, bronze, stored.marks, run))
-        known = narrow_to(stored.read(), keys, [entity.key])
-        rows = history.advance(known, narrow_to(versions, keys, [entity.key]))
-    else:
-        rows = history.build(versions)
-    _store_history_rows(stored, rows, marks)
+    if not stored.version or _must_rebuild(stored, {"bronze": bronze}):
+        table.replace(with_version_ids(stored, history.build(versions)), marks)
+        return
+    keys = reusable(_keys_with_news(entity, bronze, stored.marks, run))
+    rows = history.advance(sift(stored.read(), keys, entity.key), rows_matching(versions, keys))
+    table.upsert(with_version_ids(stored, rows), marks)
 
 
 def _keys_with_news(entity: Entity, bronze: Snapshot, last: dict, run: Run) -> DataFrame:
@@ -261,13 +296,3 @@ def _keys_with_news(entity: Entity, bronze: Snapshot, last: dict, run: Run) -> D
     if dated and last_day < run.today:
         news = news.unionByName(bronze.read().where(f"NOT {passes(dated, last_day)}"))
     return valid_rows(news, entity.rules, run.today).select(entity.key).distinct()
-
-
-def _store_history_rows(stored: Snapshot, rows: DataFrame, marks: dict) -> None:
-    """Upsert closed and opened rows together, giving the new ones their surrogate key."""
-    fresh = {"_load": F.lit(stored.version + 1), "_row": F.monotonically_increasing_id()}
-    ids = {
-        name: F.coalesce(name, value) if name in rows.columns else value
-        for name, value in fresh.items()
-    }
-    stored.table.upsert(rows.withColumns(ids), marks)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwater.functions.literals import timestamp
-from tillwater.model import ENTITIES, ORDERS, PAYMENTS, SHIPMENTS, Entity
-from tillwater.operators.joins import lookup
+from tillwater.model import DIMENSIONS, ENTITIES, ORDERS, PAYMENTS, SHIPMENTS, Entity
+from tillwater.operators.joins import lookup, rows_matching
 from tillwater.operators.parents import IS_ORPHAN, MISSING
 from tillwater.operators.quality import valid_rows
 from tillwater.operators.versions import latest_per_key
@@ -85,6 +87,16 @@ class SilverView:
             feeds[entity] = reusable(lookup(feeds[entity], keys, entity.key, "left_semi"))
         return SilverView(feeds, self.today)
 
+    def of_orders(self, order_ids: Sequence[str]) -> SilverView:
+        """A view with just what a few orders are built from. Their ids are pushed to the scans."""
+        named, feeds = F.col("order_id").isin(list(order_ids)), {}
+        feeds[ORDERS] = reusable(self.feeds[ORDERS].where(named))
+        for entity in (*DIMENSIONS, PAYMENTS, SHIPMENTS):
+            naming = feeds[ORDERS] if entity in DIMENSIONS else self.feeds[entity].where(named)
+            keys = reusable(naming.select(entity.key).distinct())
+            feeds[entity] = rows_matching(self.feeds[entity], keys)
+        return SilverView(feeds, self.today)
+
     def _since(self, entity: Entity, after: datetime) -> DataFrame:
         return self.feeds[entity].where(f"{entity.version} > {timestamp(after)}")
 

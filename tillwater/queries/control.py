@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.model import ENTITIES, RUN_CONTROL_COLUMNS
+from tillwater.model import ENTITIES, EXTRACT_CONTROL_COLUMNS, RUN_CONTROL_COLUMNS
 from tillwater.plans.control import (
     advance_control,
     backlog,
-    control_report,
+    control_listing,
+    effective_watermarks,
     seed_control,
     serving_watermarks,
 )
-from tillwater.plans.lake import Lake
+from tillwater.plans.extract import extract_changes, plan_extracts
+from tillwater.plans.lake import Lake, watermark_path
 from tillwater.plans.view import SilverView
-from tillwater.queries.replay import FIRST_RUN, view_of
+from tillwater.queries.replay import FIRST_RUN, LAST_RUN, view_of
 from tillwater.runtime import union_all
 from tillwater.sources.dataset import Dataset
 
@@ -48,7 +50,22 @@ def control_advance(spark: SparkSession, folder: str) -> DataFrame:
 def control_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's effective extract and serving watermarks."""
     data = Dataset(spark, folder)
-    return control_report(data.etl_control(), data.watermark_files(), data.run_control())
+    return effective_watermarks(data.etl_control(), data.watermark_files(), data.run_control())
+
+
+def control_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored control rows in source order, with the watermarks that an extract has just left."""
+    data, lake = Dataset(spark, folder), Lake.scratch(spark)
+    sources = lake.table("control/etl_control", EXTRACT_CONTROL_COLUMNS)
+    sources.replace(data.etl_control())
+    lake.control.replace(data.run_control())
+    known = F.col("file_path").isin(list(map(watermark_path, ENTITIES)))
+    for path, text in data.watermark_files().where(known).collect():
+        (lake.root / path).write_text(text)
+
+    extracts = plan_extracts(sources.read(), lake.watermark_files())
+    extract_changes(lake, extracts, data.source, LAST_RUN)
+    return control_listing(sources.read(), lake.watermark_files(), lake.control.read())
 
 
 def changed_since_watermark(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tillwater.plans.silver import merge_silver
 from tillwater.plans.view import SilverView
 from tillwater.runtime import in_parallel
 from tillwater.sources.dataset import Dataset
+from tillwater.sources.landing import INCREMENTAL, LandingFolder
 
 TODAY = date(2026, 1, 1)
 FIRST_RUN = Run(datetime(2025, 11, 1), TODAY)
@@ -65,6 +66,14 @@ def restore_landing(lake: Lake, folder: str, kind: str, entities: Sequence[Entit
     in_parallel(lake.spark, [partial(lake.landing(e, kind).restore, lines) for e in entities])
 
 
+def restore_all(lake: Lake, lines: DataFrame) -> None:
+    """Land all files of ``lines``: the sources' incremental ones in their folders, others aside."""
+    folders = [lake.landing(entity, INCREMENTAL) for entity in ENTITIES]
+    strays = lines.where(" AND ".join(f"NOT {folder.holds('file_path')}" for folder in folders))
+    aside = partial(LandingFolder(lake.root, "landing/other").land_lines, strays)
+    in_parallel(lake.spark, [aside, *(partial(folder.restore, lines) for folder in folders)])
+
+
 def lake_with_silver(spark: SparkSession, folder: str, *entities: Entity) -> Lake:
     """A new lakehouse with the Silver tables of some sources and of their ancestors."""
     lake = Lake.scratch(spark)

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS
+from tillwater.functions.literals import timestamp
+from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Run
 from tillwater.plans.lake import Lake
+from tillwater.plans.runs import transform
+from tillwater.plans.serving import serve
 from tillwater.plans.silver import read_silver
 from tillwater.queries.replay import (
     BEFORE_CUTOFF,
     FROM_CUTOFF,
     LAST_RUN,
+    TODAY,
+    attach_feeds,
     lake_with_silver,
-    restore_landing,
+    restore_all,
 )
 from tillwater.runtime import in_parallel, union_all
 from tillwater.sources.dataset import Dataset
 from tillwater.sources.exports import ExportFolder
-from tillwater.sources.landing import INCREMENTAL
+from tillwater.sources.landing import delivery_time
 from tillwater.sources.streams import drain
-from tillwater.streaming.evolution import ingest_evolving, schema_report
+from tillwater.streaming.change_log import apply_change_log
+from tillwater.streaming.evolution import ingest_evolving, refresh_evolving_silver, schema_report
 from tillwater.streaming.monitor import monitor_quality
 from tillwater.streaming.order_state import (
     maintain_payment_totals,
@@ -30,6 +37,8 @@ from tillwater.streaming.order_state import (
 )
 from tillwater.streaming.silver import maintain_accepted, maintain_history
 
+_MIDYEAR_RUN = Run(datetime(2025, 7, 1), TODAY)
+
 
 def stream_checkpoint_restart(spark: SparkSession, folder: str) -> DataFrame:
     """What an append stream adds when it is restarted with its checkpoint, and without it."""
@@ -92,9 +101,25 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return lake.gold.read()
 
 
+def stream_change_log_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact of a lakehouse that held the feeds and then followed the change logs."""
+    data, lake = Dataset(spark, folder), Lake.scratch(spark)
+    attach_feeds(lake, folder)
+    transform(lake, LAST_RUN)
+    apply_change_log(lake, {entity: data.change_stream(entity) for entity in ENTITIES}, LAST_RUN)
+    serve(lake)
+    return lake.gold.read()
+
+
 def stream_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest all incremental files, whatever their columns; one row per registered schema."""
-    lake = Lake.scratch(spark)
-    restore_landing(lake, folder, INCREMENTAL, ENTITIES)
-    in_parallel(spark, [partial(ingest_evolving, lake, entity, LAST_RUN) for entity in ENTITIES])
+    """Take a year of files with changing columns to Silver; one row per registered schema.
+
+    The files up to midyear are ingested first, so the later ones change tables that exist.
+    """
+    lake, lines = Lake.scratch(spark), Dataset(spark, folder).evolving_lines()
+    early = f"({delivery_time('file_path')} < {timestamp(_MIDYEAR_RUN.time)}) IS TRUE"
+    for run, landed in ((_MIDYEAR_RUN, early), (LAST_RUN, f"NOT ({early})")):
+        restore_all(lake, lines.where(landed))
+        in_parallel(spark, [partial(ingest_evolving, lake, entity, run) for entity in ENTITIES])
+        refresh_evolving_silver(lake, run)
     return union_all(schema_report(lake, entity) for entity in ENTITIES)

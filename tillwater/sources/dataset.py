@@ -24,6 +24,11 @@ LINE_COLUMNS: Columns = {"file_path": "string", "line_no": "bigint", "line_text"
 WATERMARK_FILE_COLUMNS: Columns = {"file_path": "string", "json_text": "string"}
 
 
+def change_table(entity: Entity) -> str:
+    """The name of a source's change log."""
+    return entity.feed.replace("_feed", "_changes")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Reads the tables ``<folder>/<name>.parquet``, each a file or a folder of files.
@@ -46,9 +51,14 @@ class Dataset:
         return {entity: self.feed(entity, before) for entity in ENTITIES}
 
     def feed_stream(self, entity: Entity) -> DataFrame:
-        # As a pattern, the path may name a single file; a plain path would have to be a folder.
-        pattern = f"{self.folder}/{{{entity.feed}.parquet}}"
-        return parquet_stream(self.spark, pattern, entity.bronze_columns)
+        return self._stream(entity.feed, entity.bronze_columns)
+
+    def changes(self, entity: Entity) -> DataFrame:
+        """The entries of the database's change log that came after a feed's last batch."""
+        return self._read(change_table(entity), entity.log_columns)
+
+    def change_stream(self, entity: Entity) -> DataFrame:
+        return self._stream(change_table(entity), entity.log_columns)
 
     def source(self, entity: Entity, where: str = "true") -> DataFrame:
         """A feed without its audit columns, standing for the table in the shop's database."""
@@ -57,6 +67,10 @@ class Dataset:
     def landing_lines(self) -> DataFrame:
         return self._read("landing_lines", LINE_COLUMNS)
 
+    def evolving_lines(self) -> DataFrame:
+        """Like ``landing_lines``, from exporters whose columns change over time."""
+        return self._read("evolving_lines", LINE_COLUMNS)
+
     def etl_control(self) -> DataFrame:
         return self._read("etl_control", EXTRACT_CONTROL_COLUMNS)
 
@@ -68,3 +82,7 @@ class Dataset:
 
     def _read(self, name: str, columns: Columns) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(self.path(name))
+
+    def _stream(self, name: str, columns: Columns) -> DataFrame:
+        # As a pattern, the path may name a single file; a plain path would have to be a folder.
+        return parquet_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", columns)

@@ -10,6 +10,9 @@ from tillwater.model import Columns, ddl
 from tillwater.sources.files import Location
 from tillwater.sources.streams import parquet_stream
 
+# A corrected copy of an export is named like it, with this and a number behind.
+_CORRECTED = ".corrected-"
+
 
 @dataclass(frozen=True)
 class ExportFolder:
@@ -38,10 +41,30 @@ class ExportFolder:
         """Hand a draft to the consumers as the export ``name``."""
         draft.publish_as(self.location / name)
 
+    def correct(self, name: str, rows: DataFrame) -> None:
+        """Supersede an export that all consumers have taken. The stream skips the new copy."""
+        copies = [own for own in self.location.names() if _export_of(own) == name]
+        number = int(copies[-1].partition(_CORRECTED)[2] or 0) + 1
+        self.add(f"{name}{_CORRECTED}{number:06d}", rows)
+
+    def folders(self) -> dict[str, Location]:
+        """Each export's name, with its last copy."""
+        return {_export_of(own): self.location / own for own in self.location.names()}
+
+    def superseded_folders(self) -> list[Location]:
+        """The copies that were corrected since."""
+        current, everything = set(map(str, self.folders().values())), self.location.names()
+        return [self.location / own for own in everything if str(self.location / own) not in current]
+
     def read(self, name: str | None = None) -> DataFrame:
         """The rows of one export, or of all so far."""
-        location = self.location / name if name else self.location.make_folder()
-        return self._reader().schema(ddl(self.columns)).parquet(str(location))
+        folders = [self.folders()[name]] if name else self.folders().values()
+        return self._reader().schema(ddl(self.columns)).parquet(*map(str, folders))
+
+    def read_with_names(self) -> DataFrame:
+        """The rows of all exports, each with the name of its ``_export``."""
+        folder = "url_decode(element_at(split(_metadata.file_path, '/'), -2))"
+        return self.read().selectExpr("*", f"substring_index({folder}, '{_CORRECTED}', 1) _export")
 
     def files(self) -> DataFrame:
         """One row per exported file, with its size and the time it was written."""
@@ -50,7 +73,12 @@ class ExportFolder:
 
     def stream(self) -> DataFrame:
         """The rows of the exports as a stream in which every file appears once."""
-        return parquet_stream(self.root.spark, str(self.location.make_folder()), self.columns)
+        rows = parquet_stream(self.root.spark, str(self.location.make_folder()), self.columns)
+        return rows.where(f"NOT contains(_metadata.file_path, '{_CORRECTED}')").select(*self.columns)
 
     def _reader(self) -> DataFrameReader:
         return self.root.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+
+def _export_of(folder_name: str) -> str:
+    return folder_name.partition(_CORRECTED)[0]

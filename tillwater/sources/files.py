@@ -1,7 +1,8 @@
 """Folders and small control files on whichever file system Spark is configured for.
 
-Nothing here deletes or overwrites. Whatever readers may see is first written under a private
-name and then renamed, so they see all of it or none.
+Nothing here overwrites, and nothing deletes a folder that it didn't itself make in this run.
+Whatever readers may see is first written under a private name and then renamed, so they see all of
+it or none.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ class Location:
         self._path = self._path_class(self._text)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path.getFileSystem(settings)
+        # The paths that ``new_child`` has given out, shared by all locations derived from this one.
+        self._own: set[str] = set()
 
     def __str__(self) -> str:
         return self._text
@@ -35,7 +38,13 @@ class Location:
 
     def new_child(self, prefix: str = "") -> Location:
         """A path in this folder that nobody else will use."""
-        return self / f"{prefix}{uuid.uuid4().hex}"
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(str(child))
+        return child
+
+    def delete_if_own(self) -> bool:
+        """Delete this folder if it came from ``new_child`` in this run, and say whether it did."""
+        return str(self) in self._own and self._system.delete(self._path, True)
 
     def absolute(self) -> str:
         """The full path with its scheme, the same from any working directory."""
@@ -81,6 +90,8 @@ class Location:
             raise FileExistsError(f"{target} was written by someone else")
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+        if str(self) in self._own:
+            self._own.add(str(target))
 
 
 class Journal:

@@ -5,14 +5,17 @@ A *delivery* is a CSV file, or a folder of part files that each begin with the h
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwater.functions.literals import quoted
-from tillwater.functions.parsing import parse
+from tillwater.functions.parsing import field_at, parse, split_fields
 from tillwater.model import Columns, ddl
 from tillwater.runtime import union_all
 from tillwater.sources.files import Location
@@ -27,20 +30,24 @@ _CSV_FORMAT = {
     "header": True,
     "quote": '"',
     "escape": "\\",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_MULTILINE_MARKER = "_multiline"
+_FILE = "_metadata.file_path"
 _MODIFIED = "unix_millis(_metadata.file_modification_time)"
+_PADDED = "-padded"
+_QUOTED = "quoted-records-"
+_IS_QUOTED = f"contains({_FILE}, '/{_QUOTED}')"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
     """The folder ``path`` under ``root`` in which one source's deliveries arrive.
 
-    In files from elsewhere a line is a record: large files are read by many tasks, and a stray
-    quote spoils only its own line. ``write`` keeps line breaks inside quoted values, and leaves
-    an empty subfolder ``_multiline`` so that readers expect them.
+    Each delivery decides its own parser. In files from elsewhere a line is a record: large files
+    are read by many tasks, and a stray quote spoils only its own line. ``write`` keeps line breaks
+    inside quoted values, and says so by a subfolder whose name also stands for the header.
     """
 
     root: Location
@@ -55,78 +62,130 @@ class LandingFolder:
         draft = (self.root / "drafts").new_child()
         texts = rows.selectExpr(*(f"CAST({column} AS string)" for column in rows.columns))
         writer = texts.write.options(**_CSV_FORMAT, maxRecordsPerFile=RECORDS_PER_PART)
-        writer.csv(str(draft), quoteAll=True, lineSep="\n")
-        (self.location / _MULTILINE_MARKER).make_folder()
+        writer.csv(str(draft / _quoted_folder(rows.columns)), quoteAll=True)
         draft.publish_as(self.location / name)
 
     def read(self, columns: Columns, delivery: str | None = None) -> DataFrame:
         """One or all deliveries' records as text, fields by position, with their ``_file``."""
-        location = self.location / delivery if delivery else self.location.make_folder()
-        return self._records(self._reader().schema(_as_text(columns)), location)
+        return by_position(self.lines(columns, delivery), columns, repeated_headers=True)
+
+    def lines(self, columns: Columns, delivery: str | None = None) -> DataFrame:
+        """Every line as ``line_text`` and ``fields``, with its ``_file`` and the ``_block`` of that.
 
-    def stream(self, columns: Columns) -> DataFrame:
-        """Like ``read``, as a stream in which every file appears once."""
-        reader = file_stream(self.root.spark, _as_text(columns))
-        return self._records(reader, self.location.make_folder())
+        What ``write`` has landed with these ``columns`` gives only the fields of its records.
+        """
+        location = self.location / delivery if delivery else self.location.make_folder()
+        return _lines(lambda schema: self._reader().schema(schema), location, columns)
 
-    def line_stream(self) -> DataFrame:
-        """The raw lines of every new file, with its ``_file`` and the ``_block`` they lie in."""
-        reader = file_stream(self.root.spark, "value string")
-        return _with_origin(reader.text(str(self.location.make_folder())))
+    def line_stream(self, columns: Columns) -> DataFrame:
+        """Like ``lines``, as a stream in which every file appears once."""
+        return _lines(partial(file_stream, self.root.spark), self.location.make_folder(), columns)
 
     def files(self) -> DataFrame:
-        """Every ``_file`` and when it was ``modified``, in milliseconds. No file is opened."""
-        listing = self._reader().format("binaryFile").load(str(self.location.make_folder()))
-        return listing.selectExpr("_metadata.file_path AS _file", f"{_MODIFIED} AS modified")
-
-    def headers(self, modified_from: int | None = None) -> DataFrame:
-        """``_file``, ``delivery`` and the first line, ``header``, of all or only recent files."""
-        lines = self._reader().text(str(self.location.make_folder()))
-        if modified_from is not None:
-            lines = lines.where(f"{_MODIFIED} >= {modified_from}")
-        first = first_lines(with_line_order(_with_origin(lines)))
-        return first.selectExpr("_file", f"{self.delivery_name('_file')} AS delivery", "header")
+        """Every ``_file``, its ``delivery`` and when it was ``modified``. No file is opened."""
+        delivery = f"{self.delivery_name(_FILE)} AS delivery"
+        return self._listing().selectExpr(f"{_FILE} AS _file", delivery, f"{_MODIFIED} AS modified")
+
+    def text(self) -> DataFrame:
+        """Every physical line as ``line_text``, with its ``_file`` and ``_block``."""
+        return _with_origin(self._reader().text(str(self.location.make_folder())))
+
+    def headers(self, columns: Columns, modified_from: int = 0) -> DataFrame:
+        """Per ``_file`` changed since then: its ``delivery``, ``header`` and ``header_lines``.
+
+        The last counts the lines that list ``columns``. What ``write`` has landed isn't opened,
+        and its header is null if it has other columns. So is a first line with a date in it.
+        """
+        recent = f"{_MODIFIED} >= {modified_from}"
+        text = self._reader().text(str(self.location.make_folder()))
+        lines = with_line_order(_with_origin(text.where(f"{recent} AND NOT {_IS_QUOTED}")))
+        # Nearly every line has a date, so each task passes on a few rows per file and sorts none.
+        undated = F.expr(r"if(line_text RLIKE r'\d{4}-\d\d-\d\d', NULL, line_text) AS undated")
+        kinds = lines.groupBy("_file", undated).agg(
+            F.expr("min(_line) FILTER (WHERE _block = 0) AS first"), F.expr("count(*) AS lines")
+        )
+        opened = kinds.groupBy("_file").agg(
+            F.expr("min_by(undated, first) AS header"),
+            F.expr(f"sum(lines) FILTER (WHERE {_is_header('undated', columns)}) AS header_lines"),
+        )
+        known = f"if({_has_columns(columns)}, {quoted(','.join(columns))}, NULL) AS header"
+        written = self._listing().where(f"{recent} AND {_IS_QUOTED}")
+        files = union_all([opened, written.selectExpr(f"{_FILE} AS _file", known)])
+        return files.selectExpr("*", f"{self.delivery_name('_file')} AS delivery")
 
     def delivery_name(self, file: str) -> str:
         """SQL for the path, below the root, of the delivery that a file's URI belongs to."""
         archived = f"substring_index(substring_index({file}, '/file_path=', -1), '/', 1)"
-        whole = f"""if(contains({file}, '.csv/part-'),
-                       concat(substring_index({file}, '.csv/part-', 1), '.csv'), {file})"""
+        whole = rf"regexp_replace({file}, r'(?<=\.csv)/({_QUOTED}\w+/)?part-[^/]*$', '')"
         return f"""if(contains({file}, '/file_path='),
-                      {_percent_decoded(_percent_decoded(archived))},
-                      substr({_percent_decoded(whole)}, {len(self.root.absolute()) + 2}))"""
+                      {_percent_decoded(_percent_decoded(archived))}, {self.below_root(whole)})"""
+
+    def below_root(self, file: str) -> str:
+        """SQL for the path, below the root, that a file's URI names."""
+        return f"substr({_percent_decoded(file)}, {len(self.root.absolute()) + 2})"
+
+    def holds(self, path: str) -> str:
+        """SQL for whether a path below the root lies in this folder."""
+        return f"startswith({path}, {quoted(f'{self.path}/')})"
 
     def restore(self, lines: DataFrame) -> None:
-        """Turn this folder's files in an archive of numbered lines back into deliveries.
+        """``land_lines`` for those files whose paths lie in this folder."""
+        self.land_lines(lines.where(self.holds("file_path")))
 
-        ``lines`` has ``file_path``, ``line_no`` and ``line_text``. A file whose line 1 is missing
-        gets an empty one, so that no other line is taken for its header.
+    def land_lines(self, lines: DataFrame) -> None:
+        """Turn numbered ``lines`` (file_path, line_no, line_text) back into deliveries.
+
+        A long file is cut into parts. Any part without line 1 is *padded* with a copy of that, or
+        with an empty line if it is missing, so that no other line is taken for the header.
         """
-        own = lines.where(f"startswith(file_path, {quoted(f'{self.path}/')}) AND line_no >= 1")
-        own = own.selectExpr("*", f"line_no DIV {RECORDS_PER_PART} AS _part")
-        parts = own.groupBy("file_path").agg(
-            F.expr("coalesce(max(line_text) FILTER (WHERE line_no = 1), '') AS line_text"),
+        own = lines.where("line_no >= 1").selectExpr("*", f"line_no DIV {RECORDS_PER_PART} AS _part")
+        files = own.groupBy("file_path").agg(
+            F.expr("max(line_text) FILTER (WHERE line_no = 1) AS header"),
             F.expr("collect_set(_part) AS _parts"),
         )
-        headers = parts.selectExpr(
-            "file_path", "1L AS line_no", "line_text", "explode(_parts) AS _part"
+        headers = files.selectExpr(
+            "file_path", "1L AS line_no", "header AS line_text", "explode(_parts) AS _part"
+        )
+        header = "first(line_text) OVER (PARTITION BY file_path, _part ORDER BY line_no)"
+        parts = union_all([headers, own.where("line_no > 1")]).selectExpr(
+            "file_path",
+            f"concat(_part, if(_part > 0 OR {header} IS NULL, '{_PADDED}', '')) AS _part",
+            "line_no",
+            "coalesce(line_text, '') AS line_text",
         )
-        files = union_all([headers, own.where("line_no > 1")]).repartition("file_path", "_part")
-        ordered = files.sortWithinPartitions("file_path", "_part", "line_no").drop("line_no")
+        ordered = parts.sortWithinPartitions("file_path", "_part", "line_no").drop("line_no")
         draft = (self.root / "drafts").new_child()
         ordered.write.partitionBy("file_path", "_part").text(str(draft))
         draft.publish_as(self.location.new_child("restored-"))
 
-    def _is_multiline(self) -> bool:
-        return (self.location / _MULTILINE_MARKER).exists()
+    def padding(self) -> DataFrame:
+        """The lines among ``text`` that ``land_lines`` has added to what was delivered."""
+        text = self._reader().text(str(self.location.make_folder()))
+        lines = with_line_order(_with_origin(text.where(f"contains({_FILE}, '{_PADDED}/')")))
+        first = F.expr("min_by(line_text, struct(_block, _line)) AS line_text")
+        return lines.groupBy("_file").agg(first)
 
     def _reader(self) -> DataFrameReader:
         return self.root.spark.read.option("recursiveFileLookup", True)
 
-    def _records(self, reader: DataFrameReader | DataStreamReader, location: Location) -> DataFrame:
-        options = {"multiLine": True, "lineSep": "\n"} if self._is_multiline() else {}
-        records = reader.options(**_CSV_FORMAT, **options).csv(str(location))
-        return records.selectExpr("*", "_metadata.file_path AS _file")
+    def _listing(self) -> DataFrame:
+        return self._reader().format("binaryFile").load(str(self.location.make_folder()))
+
+
+def by_position(lines: DataFrame, columns: Columns, repeated_headers: bool) -> DataFrame:
+    """The records among ``LandingFolder.lines``, as text ``columns`` with their ``_file``.
+
+    Empty lines, lines of spaces and each file's header are no records. A later line that repeats
+    the header is one; looking for those takes a second scan, and ``repeated_headers`` asks for it.
+    """
+    is_header = _is_header("line_text", columns)
+    records = lines.where(f"line_text IS NULL OR NOT (trim(line_text) = '' OR {is_header})")
+    if repeated_headers:
+        place = F.expr("row_number() OVER (PARTITION BY _file ORDER BY _block, _line)")
+        headers = with_line_order(lines.where(is_header)).withColumn("_line", place)
+        records = records.unionByName(headers.where("_line > 1").drop("_line"))
+    values = (f"{field_at('fields', at)} AS {name}" for at, name in enumerate(columns, start=1))
+    return records.selectExpr(*values, "_file")
 
 
 def typed(records: DataFrame, columns: Columns, *others: str) -> DataFrame:
@@ -140,23 +199,42 @@ def with_line_order(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "monotonically_increasing_id() AS _line")
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, from lines that went through ``with_line_order``."""
-    starts = lines.where("_block = 0").groupBy("_file")
-    return starts.agg(
-        F.expr("min_by(line_text, _line) AS header"), F.expr("min(_line) AS _header_line")
-    )
+def delivery_time(path: str) -> str:
+    """SQL for the time in a name that ends ``_<yyyyMMddHHmmss>.csv``, maybe with a chunk number."""
+    digits = rf"regexp_extract({path}, r'(?s).*_(\d{{14}})(?:_\d+)?\.csv\z')"
+    spelled = rf"regexp_replace({digits}, '(....)(..)(..)(..)(..)(..)', '$1-$2-$3 $4:$5:$6')"
+    return parse(spelled, "timestamp_ntz")
+
+
+def _lines(
+    reader: Callable[[str], DataFrameReader | DataStreamReader], folder: Location, columns: Columns
+) -> DataFrame:
+    text = reader("value string").text(str(folder)).where(f"NOT {_IS_QUOTED}")
+    plain = _with_origin(text).selectExpr("*", f"{split_fields('line_text')} AS fields")
+    parser = reader(ddl(dict.fromkeys(columns, "string"))).options(**_CSV_FORMAT, multiLine=True)
+    records = parser.csv(str(folder), pathGlobFilter="part-*.csv").where(_has_columns(columns))
+    fields = f"array({', '.join(columns)}) AS fields"
+    return union_all([plain, records.selectExpr(f"{_FILE} AS _file", fields)])
+
+
+def _quoted_folder(columns: Iterable[str]) -> str:
+    return f"{_QUOTED}{crc32(','.join(columns).encode()):08x}"
+
+
+def _has_columns(columns: Columns) -> str:
+    return f"contains({_FILE}, '/{_quoted_folder(columns)}/')"
+
+
+def _is_header(line: str, columns: Columns) -> str:
+    names = ",".join(f'"?{name}"?' for name in columns)
+    return rf"{line} RLIKE r'\A(?i){names}\z'"
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
-        "_metadata.file_path AS _file", "_metadata.file_block_start AS _block", "value AS line_text"
+        f"{_FILE} AS _file", "_metadata.file_block_start AS _block", "value AS line_text"
     )
 
 
-def _as_text(columns: Columns) -> str:
-    return ddl(dict.fromkeys(columns, "string"))
-
-
 def _percent_decoded(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"

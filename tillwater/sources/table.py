@@ -2,7 +2,8 @@
 
 Plain Parquet has no MERGE and can't be overwritten while it is read. So every write goes to a new
 folder, a *segment*, and becomes visible when a small JSON record lists it. An upsert writes only
-the rows that change, and readers let later segments hide the keys of earlier ones.
+the rows that change, and hides the earlier rows of their keys. A large keyed table has all its
+segments in the same Spark buckets, so neither reading it nor merging into it shuffles what is stored.
 
 A record also carries *marks*: how far the writer has got in its own input. Rows and marks become
 visible together, which is what makes every job safe to stop and to repeat. A table has one writer
@@ -11,32 +12,32 @@ at a time; of two that overlap, the second fails and changes nothing.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwater.model import Columns, ddl
 from tillwater.operators.conform import conform
-from tillwater.operators.joins import join_by_key, lookup
+from tillwater.operators.joins import rows_matching
 from tillwater.operators.versions import absent_from
-from tillwater.runtime import materialize, union_all
+from tillwater.runtime import is_small, shuffle_partitions, union_all
+from tillwater.sources.buckets import read_bucketed, write_bucketed
 from tillwater.sources.files import Journal, Location
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 
-# With more upserts than this on top of its base, a table is rewritten to keep reads cheap.
-MAX_UPSERTS = 12
+# A keyed row carries the version that wrote it. With the flag, it only hides its key's older rows.
+VERSION, DELETED = "_version", "_deleted"
+# The date of a table's ``dated_by`` column. Spark skips Parquet data by dates, but not by such times.
+DAY = "_day"
+_BOOKKEEPING: Columns = {VERSION: "int", DELETED: "boolean", DAY: "date"}
 
 # A write that leaves more bytes than this holds more than a Parquet footer.
 _FOOTER_BYTES = 4096
 
-# In an upsert, a row with this flag only takes its key out of the earlier segments.
-DELETED = "_deleted"
-_DELETE_FLAG: Columns = {DELETED: "boolean"}
-
 
 @dataclass(frozen=True)
 class Segment:
@@ -49,13 +50,20 @@ class Segment:
 
 
 class Table:
-    """A table of ``columns`` at ``location``. Merges need a ``key`` that is unique and not null."""
+    """A table of ``columns`` at ``location``. Merges need a ``key`` that is unique and not null.
+
+    A table that is ``dated_by`` a time column is laid out for lookups: bucketed however small, and
+    sorted by day in each file. Filters on the key skip files, and those on ``DAY`` skip pages.
+    """
 
-    def __init__(self, location: Location, columns: Columns, key: Sequence[str] = ()):
+    def __init__(
+        self, location: Location, columns: Columns, key: Sequence[str] = (), dated_by: str = ""
+    ):
         self.spark = location.spark
         self.location = location
         self.columns = columns
         self.key = tuple(key)
+        self.dated_by = dated_by
         self.journal = Journal(location / "versions")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -103,48 +111,45 @@ class Table:
             rows = union_all([rows, delete.selectExpr(*self.key, f"true AS {DELETED}")])
         return self._write(UPSERT, rows, marks)
 
-    def upsert_checked(self, rows: DataFrame) -> Snapshot:
-        """``upsert`` for rows of unknown origin. Raises ValueError on a null or repeated key."""
-        rows = materialize(conform(rows, self.columns))
-        faults = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in self.key)])
-        if example := rows.groupBy(*self.key).count().where(faults).first():
-            raise ValueError(f"{self.location} takes one row per key, but got {example.asDict()}")
-        return self.upsert(rows)
-
     def attach(self, path: str, where: str | None = None) -> Snapshot:
         """Append existing Parquet data, or its rows that meet ``where``, without copying it."""
         if self.key:
             raise ValueError(f"{self.location} has a key, which attached rows might repeat")
         return self.snapshot().commit(APPEND, Location(self.spark, path), where=where)
 
-    def compact(self, *order: str) -> Snapshot:
-        """Rewrite the current rows as one segment. To readers of changes, nothing has changed.
+    def rewrite(self, rows: DataFrame) -> Snapshot:
+        """Store the current ``rows`` anew as one segment. To readers of changes, none has changed."""
+        return self._write(COMPACT, rows, None)
 
-        With ``order``, each file holds a narrow range of those columns, so filters skip the rest.
-        """
+    def compact(self) -> Snapshot:
+        """Make reading a plain scan again, over as many buckets as the session shuffles to."""
         now = self.snapshot()
-        rows, ranks = now.read(), [*order, *self.key]
-        if order:
-            rows = rows.repartitionByRange(*ranks).sortWithinPartitions(*ranks)
-        return now.commit(COMPACT, self.stage(rows)) if order or len(now.segments) > 1 else now
+        return self.rewrite(now.read()) if len(now.segments) > 1 else now
 
-    def unused_folders(self, keep_versions: int) -> list[Location]:
-        """The data folders that neither segments nor marks of the last versions name.
+    def superseded_folders(self) -> list[Location]:
+        """The data folders that the current version doesn't name. Ask while no job is writing."""
+        now, data = self.snapshot(), self.location / "data"
+        return [data / name for name in data.names() if name not in repr((now.segments, now.marks))]
 
-        The folder of a write in progress is among them, so ask while no job is writing.
-        """
-        kept = range(self.journal.last_number(), 0, -1)[: max(keep_versions, 1)]
-        records = json.dumps([self.journal.read(version) for version in kept])
-        data = self.location / "data"
-        return [data / name for name in data.names() if f"data/{name}" not in records]
-
-    def stage(self, rows: DataFrame, *split_by: str) -> Location:
-        """Write rows to a new folder that no reader sees until it is committed.
+    def stage(self, rows: DataFrame, *split_by: str, mode: str = UPSERT) -> Location:
+        """Write rows to a new folder that no reader sees until it is committed with that ``mode``.
 
         With ``split_by``, one pass fills a subfolder ``column=value`` for each value.
         """
-        folder = (self.location / "data").new_child()
-        rows.write.partitionBy(*split_by).parquet(str(folder))
+        now, buckets = self.snapshot(), 0
+        if now.segments and mode in (APPEND, UPSERT):
+            buckets = _buckets_of(now.segments[0].path)
+        elif self.key and (self.dated_by or not is_small(rows)):
+            buckets = shuffle_partitions(self.spark)
+        if self.key and VERSION not in rows.columns:
+            rows = rows.withColumn(VERSION, F.lit(now.version + 1))
+        if self.dated_by:
+            rows = rows.withColumn(DAY, F.col(self.dated_by).cast("date"))
+        folder = (self.location / "data").new_child(f"{buckets}-")
+        if buckets:
+            write_bucketed(rows, folder, buckets, self.key, split_by, DAY if self.dated_by else "")
+        else:
+            rows.write.partitionBy(*split_by).parquet(str(folder))
         return folder
 
     def path_of(self, folder: Location) -> str:
@@ -154,9 +159,15 @@ class Table:
     def read_folders(self, paths: Sequence[str], extra: Columns) -> DataFrame:
         """Folders named as by ``path_of``, read with the table's columns and ``extra`` ones."""
         columns = self.columns | extra
-        if paths:
-            full = (f"{self.location}/{p}" if p.startswith("data/") else p for p in paths)
+
+        def scan(buckets: int, alike: list[str]) -> DataFrame:
+            if buckets:
+                return read_bucketed(self.location, alike, columns, buckets, self.key)
+            full = (f"{self.location}/{p}" if p.startswith("data/") else p for p in alike)
             return self.spark.read.schema(ddl(columns)).parquet(*full)
+
+        if paths:
+            return union_all(scan(n, list(alike)) for n, alike in groupby(paths, _buckets_of))
         nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
@@ -167,8 +178,8 @@ class Table:
 
     def _write(self, mode: str, rows: DataFrame, marks: dict | None) -> Snapshot:
         """Commit ``rows``. If there are none to add, later jobs see no change to react to."""
-        before, folder = self.snapshot(), self.stage(rows)
-        may_be_empty = mode != REPLACE and folder.size() <= _FOOTER_BYTES
+        before, folder = self.snapshot(), self.stage(rows, mode=mode)
+        may_be_empty = mode in (APPEND, UPSERT) and folder.size() <= _FOOTER_BYTES
         if may_be_empty and self.read_folders([self.path_of(folder)], {}).isEmpty():
             return before.commit(mode, None, marks)
         return before.commit(mode, folder, marks)
@@ -185,19 +196,25 @@ class Snapshot:
 
     @property
     def data_version(self) -> int:
-        """The last version that wrote rows, rather than only marks."""
+        """The last version that changed rows, rather than only marks or files."""
         return self.segments[-1].version if self.segments else 0
 
     def has_marks(self, marks: dict) -> bool:
         """Whether the writer had already got exactly this far."""
         return marks.items() <= self.marks.items()
 
-    def read(self) -> DataFrame:
-        return self._visible(self.segments)
+    def attached_folders(self) -> list[Location]:
+        """The data that the table reads from elsewhere."""
+        paths = (segment.path for segment in self.segments)
+        return [Location(self.table.spark, path) for path in paths if not path.startswith("data/")]
+
+    def read(self, where: str = "true") -> DataFrame:
+        """The rows that meet ``where``, which may also name ``DAY``."""
+        return self._visible(self.segments, where)
 
     def matching(self, values: DataFrame) -> DataFrame:
         """The rows that have one of the distinct ``values`` in the column of that name."""
-        return self._visible(self.segments, values)
+        return rows_matching(self.read(), values, unique=tuple(values.columns) == self.table.key)
 
     def changed_since(self, version: int) -> DataFrame:
         """The rows that were added or replaced after ``version``, as they are now."""
@@ -225,55 +242,39 @@ class Snapshot:
         table, version = self.table, self.version + 1
         segments = () if mode in (REPLACE, COMPACT) else self.segments
         if folder:
-            segments += (Segment(version, mode, table.path_of(folder), where),)
+            changed = self.data_version if mode == COMPACT else version
+            segments += (Segment(changed, mode, table.path_of(folder), where),)
         after = Snapshot(table, version, segments, self.marks | (marks or {}))
-        record = {
-            "columns": table.columns,
-            "segments": [asdict(segment) for segment in segments],
-            "marks": after.marks,
-        }
-        table.journal.write(version, record)
-        if sum(segment.mode == UPSERT for segment in segments) > MAX_UPSERTS:
-            table.compact()
+        record = {"segments": list(map(asdict, segments)), "marks": after.marks}
+        table.journal.write(version, {"columns": table.columns} | record)
         return after
 
     def _segments_since(self, version: int) -> tuple[Segment, ...]:
         """The segments added after ``version``, looking behind a compaction if there was one."""
         newer = tuple(segment for segment in self.segments if segment.version > version)
         if version and newer and newer[0].mode == COMPACT:
-            return self.table.snapshot(newer[0].version - 1)._segments_since(version) + newer[1:]
+            return self.table.snapshot(newer[0].version)._segments_since(version) + newer[1:]
         return newer
 
-    def _visible(self, segments: Sequence[Segment], among: DataFrame | None = None) -> DataFrame:
-        """The segments' rows that no later upsert hides: all, or those ``among`` some values."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else lookup(rows, among, among.columns[0], "left_semi")
-
-        upserts = (index for index, segment in enumerate(segments) if segment.mode == UPSERT)
-        split = max(next(upserts, len(segments)), 1)
-        rows, later = wanted(self._scan(segments[:split])), segments[split:]
-        if later:
-            untouched = join_by_key(rows, self._scan(later), self.table.key, "left_anti")
-            rows = untouched.unionByName(wanted(self._last_writes(later)))
-        return rows.where(f"{DELETED} IS NULL").drop(DELETED)
-
-    def _last_writes(self, segments: Sequence[Segment]) -> DataFrame:
-        """Each key's rows in the last of the segments that has any."""
-        if len(segments) == 1:
-            return self._scan(segments)
-        # One scan for all of them, or every join above it would be planned once per segment.
-        cases = " ".join(
-            f"WHEN contains(_metadata.file_path, '{segment.path}/') THEN {segment.version}"
-            for segment in segments
-        )
-        rows = self._scan(segments).selectExpr("*", f"CASE {cases} END AS _version")
-        age = f"rank() OVER (PARTITION BY {', '.join(self.table.key)} ORDER BY _version DESC)"
-        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_version", "_age")
+    def _visible(self, segments: Sequence[Segment], where: str = "true") -> DataFrame:
+        """The segments' rows that no later upsert hides. Filters on them reach the files."""
+        rows, key = self._scan(segments), self.table.key
+        if upserts := [segment for segment in segments[1:] if segment.mode == UPSERT]:
+            later = self._scan(upserts).selectExpr(*(f"{n} AS later_{n}" for n in (*key, VERSION)))
+            hides = [f"{VERSION} < later_{VERSION}", *(f"{name} = later_{name}" for name in key)]
+            # Hashing each bucket's upserted keys spares sorting the table.
+            later = later if is_small(later) else later.hint("shuffle_hash")
+            rows = rows.join(later, F.expr(" AND ".join(hides)), "left_anti")
+        return rows.where(f"{DELETED} IS NULL AND ({where})").drop(*_BOOKKEEPING)
 
     def _scan(self, segments: Sequence[Segment]) -> DataFrame:
         scans = []
         for where, group in groupby(segments, lambda segment: segment.where):
-            rows = self.table.read_folders([segment.path for segment in group], _DELETE_FLAG)
+            rows = self.table.read_folders([segment.path for segment in group], _BOOKKEEPING)
             scans.append(rows.where(where) if where else rows)
-        return union_all(scans or [self.table.read_folders([], _DELETE_FLAG)])
+        return union_all(scans or [self.table.read_folders([], _BOOKKEEPING)])
+
+
+def _buckets_of(path: str) -> int:
+    """A staged folder's name begins with its number of buckets, which is 0 for plain files."""
+    return int(path.removeprefix("data/").partition("-")[0]) if path.startswith("data/") else 0

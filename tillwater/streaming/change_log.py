@@ -1,9 +1,10 @@
 """Applying the source database's change log, in place of watermark extracts.
 
 A log knows what an extract can't see: deletes, and the true order of changes whatever their
-timestamps say. Each source's log has its Bronze columns and two more: ``op``, which is INSERT,
-UPDATE or DELETE, and ``log_position``, which grows with every change to a key. A delete needs no
-other value than the key.
+timestamps say. It takes over a lakehouse where the batch merges left off, or starts an empty one.
+
+Each source's stream only keeps every key's *deciding* entry: the valid one that is last in the
+log. Silver then follows the decisions that are new, parents first, and Gold follows Silver.
 """
 
 from __future__ import annotations
@@ -12,66 +13,132 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-
-from tillwater.model import ENTITIES, Entity, Run
-from tillwater.operators.quality import REJECT_COLUMNS, Rule, rejected_rows, required, valid_rows
-from tillwater.operators.versions import newer_than_stored
-from tillwater.plans.gold import refresh_sales
+from pyspark.sql import functions as F
+
+from tillwater.model import TIERS, Entity, Run
+from tillwater.operators.joins import rows_matching, sift
+from tillwater.operators.parents import IS_ORPHAN, MISSING
+from tillwater.operators.quality import Rule, rejected_rows, required, valid_rows
+from tillwater.operators.versions import (
+    absent_from,
+    former,
+    latest_per_key,
+    latest_with_stored,
+    newer_than_stored,
+)
+from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
-from tillwater.runtime import in_parallel
+from tillwater.plans.silver import (
+    commit_judged,
+    flag_orphans,
+    history_of,
+    quarantine_orphans,
+    stored_parents,
+    waiting_orphans,
+    with_version_ids,
+)
+from tillwater.runtime import in_parallel, materialize, reusable, union_all
 from tillwater.sources.streams import drain
-from tillwater.sources.table import Table
+from tillwater.sources.table import DELETED, Snapshot
 
-LOG_COLUMNS = {"op": "string", "log_position": "bigint"}
+_KNOWN_OP = Rule("unknown op", "(op IN ('INSERT', 'UPDATE', 'DELETE')) IS TRUE")
+_IS_DELETE = "op <=> 'DELETE'"
+_LOG_ORDER = ["log_position", "_ingested_at", "op"]
 
 
 def apply_change_log(lake: Lake, logs: Mapping[Entity, DataFrame], run: Run) -> None:
-    """Apply the available changes to the Silver replicas and to the Gold rows that they affect.
+    """Take the available entries through Silver and the error tables to Gold and its export.
 
-    Changes may arrive repeatedly and in any order. An order is in the fact while it, its customer
-    and its product all exist: it leaves with any of them, and comes back when they do.
+    Entries may arrive repeatedly and in any order. A delete closes a customer's current version
+    and removes any other row. Rows that so lose a parent leave Silver and wait as orphans, and
+    they come back with it.
     """
-    in_parallel(lake.spark, [partial(_replicate, lake, e, log, run) for e, log in logs.items()])
-    replicas = {entity: replica(lake, entity) for entity in ENTITIES}
-    refresh_sales(lake.gold, replicas, run.time, live_rows, orders_can_leave=True)
-
-
-def replica(lake: Lake, entity: Entity) -> Table:
-    """Each key's last change. Deletes are kept, so that a delayed update can't undo one."""
-    columns = entity.merged_columns | LOG_COLUMNS
-    return lake.table(f"silver/replicas/{entity.name}", columns, entity.key)
+    in_parallel(lake.spark, [partial(_decide, lake, e, log, run) for e, log in logs.items()])
+    for tier in TIERS:
+        in_parallel(lake.spark, [partial(_follow, lake, entity) for entity in tier])
+    refresh_gold(lake, run, orders_can_leave=True)
 
 
-def rejected_changes(lake: Lake, entity: Entity) -> Table:
-    """Insert-only: the changes that were malformed or broke a quality rule."""
-    columns = entity.bronze_columns | LOG_COLUMNS | REJECT_COLUMNS
-    return lake.table(f"errors/rejected_{entity.name}_changes", columns, "dq_record_id")
+def deleted_keys(log: DataFrame, entity: Entity) -> DataFrame:
+    """The keys that the source no longer has: their last insert, update or delete is a delete."""
+    entries = log.where(f"{entity.key} IS NOT NULL AND {_KNOWN_OP.condition}")
+    last = latest_per_key(entries.select(entity.key, *_LOG_ORDER), [entity.key], _LOG_ORDER)
+    return last.where(_IS_DELETE).select(entity.key)
 
 
-def live_rows(entity: Entity, changes: DataFrame) -> DataFrame:
-    """The rows of a replica that exist in the source."""
-    return changes.where("op != 'DELETE'").select(*entity.bronze_columns)
-
-
-def _replicate(lake: Lake, entity: Entity, log: DataFrame, run: Run) -> None:
-    table, rules = replica(lake, entity), _log_rules(entity)
-    order = ["log_position", *entity.recency, "op"]
+def _decide(lake: Lake, entity: Entity, log: DataFrame, run: Run) -> None:
+    table, rules = lake.last_changes(entity), _log_rules(entity)
 
     def apply(changes: DataFrame, marks: dict) -> None:
-        rejected_changes(lake, entity).insert_missing(rejected_rows(changes, rules, run.today))
+        lake.rejected_changes(entity).insert_missing(rejected_rows(changes, rules, run.today))
         valid = valid_rows(changes, rules, run.today)
-        table.upsert(newer_than_stored(valid, table.read(), entity.key, order), marks)
+        table.upsert(newer_than_stored(valid, table.read(), entity.key, _LOG_ORDER), marks)
 
     drain(log, table, lake.checkpoint(f"change_log_{entity.name}"), apply)
 
 
 def _log_rules(entity: Entity) -> tuple[Rule, ...]:
     """Every change needs a key, a position and a known operation; deletes need nothing else."""
-    always = required(entity.key, "log_position")
-    known_op = Rule("unknown op", "(op IN ('INSERT', 'UPDATE', 'DELETE')) IS TRUE")
+    always = required(entity.key, "log_position", "committed_at")
     content = (
-        Rule(rule.reason, f"op <=> 'DELETE' OR {rule.condition}")
+        Rule(rule.reason, f"{_IS_DELETE} OR {rule.condition}")
         for rule in entity.rules
         if rule not in always
     )
-    return (*always, known_op, *content)
+    return (*always, _KNOWN_OP, *content)
+
+
+def _follow(lake: Lake, entity: Entity) -> None:
+    """Bring a Silver table in line with the new decisions and with its parents."""
+    stored, log = lake.silver(entity).snapshot(), lake.last_changes(entity).snapshot()
+    marks = {p.entity.name: lake.silver(p.entity).snapshot().data_version for p in entity.parents}
+    marks["log"] = log.data_version
+    if not stored.has_marks(marks):
+        lineage = "concat('log position ', log_position) AS _source_file"
+        decided = log.changed_since(stored.marks.get("log", 0)).selectExpr("*", lineage)
+        if entity.keeps_history:
+            _follow_history(stored, entity, decided, marks)
+        else:
+            _follow_latest(lake, stored, entity, decided, marks)
+    if entity.parents:
+        quarantine_orphans(lake, entity)
+
+
+def _follow_history(stored: Snapshot, entity: Entity, decided: DataFrame, marks: dict) -> None:
+    """Versions begin and end at commit times, but never before the current one began."""
+    history, known = history_of(entity), sift(stored.read(), decided, entity.key)
+    current = reusable(known.where("is_current"))
+    began = current.select(entity.key, "effective_from")
+    time = F.greatest("committed_at", "effective_from")
+    changes = decided.join(began, entity.key, "left").withColumn(entity.version, time)
+    versions = changes.where(f"NOT {_IS_DELETE}").select(*entity.bronze_columns)
+    written = history.advance(current, versions), history.close(current, changes.where(_IS_DELETE))
+    stored.table.upsert(with_version_ids(stored, union_all(written)), marks)
+
+
+def _follow_latest(
+    lake: Lake, stored: Snapshot, entity: Entity, decided: DataFrame, marks: dict
+) -> None:
+    """Judge the decided keys, and the rows whose parent has come or gone, by today's parents."""
+    parents = stored_parents(lake, entity)
+    doubtful = [decided.selectExpr(*entity.bronze_columns, "op", "3 AS priority")]
+    for parent, existing in parents.items():
+        written = lake.silver(parent).snapshot().writes_since(stored.marks.get(parent.name, 0))
+        gone = materialize(absent_from(written.select(parent.key), existing, [parent.key]))
+        waiting = rows_matching(waiting_orphans(stored), written.select(parent.key).distinct())
+        doubtful.append(waiting.selectExpr(*entity.bronze_columns, "2 AS priority"))
+        doubtful.append(stored.matching(gone).selectExpr(*entity.bronze_columns, "1 AS priority"))
+    rows = materialize(union_all(doubtful))
+    latest = latest_with_stored(rows, stored.read(), entity.key, ["priority"])
+
+    # Each key gets a row in one of the table and the waiting orphans, and is taken out of the other.
+    accepted = f"NOT ({_IS_DELETE} OR {IS_ORPHAN})"
+    outcomes = f"""stack(2, 'accepted', nullif(NOT ({accepted}), false),
+                            'orphan', nullif({_IS_DELETE} OR {accepted}, false))"""
+    judged = flag_orphans(latest, entity, parents, drawn_from=rows).selectExpr(
+        "*", f"{outcomes} AS (outcome, {DELETED})"
+    )
+    was_there = f"if(outcome = 'accepted', {former(entity.key)} IS NOT NULL, {bool(parents)})"
+    judged = judged.where(f"{DELETED} IS NULL OR {was_there}")
+    judged = judged.select(*stored.table.columns, MISSING, DELETED, "outcome")
+    commit_judged(stored, judged, stored.marks.get("orphans", []), marks)

@@ -1,41 +1,47 @@
 """Ingesting files whose columns change, where the strict Bronze load would refuse them.
 
-Each file has a *schema*: its header's columns, with the types that its values need. Every distinct
-schema is registered under a version number, the declared one being 1, and every row records the
-version that it came with. The table has the columns of all versions, each with its widest type:
+Each delivery has a *schema*: its header's columns, with the types that its values need. Every
+distinct schema is registered under a version number, the declared one being 1, and every row
+records the version that it came with. The Bronze and Silver tables have the columns of all versions:
 
-* a new column is added as text, and is null in earlier rows;
-* a column that a file lacks is null in its rows;
-* a column is widened when most of a file's values don't fit it, but not for a few dirty ones.
+* a new column, whatever its name, becomes a text field of the struct ``added``;
+* a column that a delivery lacks is null in its rows;
+* a number or date is widened when most of a delivery's readable values need that.
 
-A line with a value that finds no place is also kept whole in ``_rescued_line``, so nothing is lost.
-The registry is part of the table's marks: it changes together with the rows, or not at all.
+Ids keep their types and nothing turns into text, so junk changes no table, and as Parquet readers
+widen by themselves nothing is ever rewritten. A line with a value that isn't stored exactly is also
+kept whole in ``_rescued_line``.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.literals import timestamp
-from tillwater.functions.parsing import field_at, header_names, parse, split_fields
-from tillwater.model import AUDIT_COLUMNS, Columns, Entity, Run
-from tillwater.operators.conform import conform
+from tillwater.functions.literals import identifier, quoted, timestamp
+from tillwater.functions.parsing import field_at, parse
+from tillwater.model import AUDIT_COLUMNS, TIERS, Columns, Entity, Run
 from tillwater.operators.joins import lookup
 from tillwater.plans.lake import Lake
-from tillwater.runtime import materialize, small_frame
-from tillwater.sources.landing import INCREMENTAL, first_lines, with_line_order
+from tillwater.plans.silver import merge_source, quarantine_orphans, quarantine_rejects
+from tillwater.runtime import in_parallel, materialize, small_frame
+from tillwater.sources.landing import INCREMENTAL, LandingFolder, with_line_order
 from tillwater.sources.streams import drain
 from tillwater.sources.table import Table
 
-# The types that a column may move to, from narrow to wide. Any other type can only become text.
+ADDED = "added"
+
+# The types that a column may move to, from narrow to wide.
 _WIDER_TYPES = {
     "int": ("bigint", "decimal(38,6)"),
-    "bigint": ("decimal(38,6)",),
     "decimal(12,2)": ("decimal(38,6)",),
+    "date": ("timestamp_ntz",),
 }
-_USABLE_NAME = r"\A[a-z][a-z0-9_]{0,63}\z"
 _LINEAGE_COLUMNS = AUDIT_COLUMNS | {"_schema_version": "int", "_rescued_line": "string"}
+_SCHEMA = "array<struct<name: string, type: string>>"
 
 
 def ingest_evolving(lake: Lake, entity: Entity, run: Run) -> None:
@@ -45,156 +51,190 @@ def ingest_evolving(lake: Lake, entity: Entity, run: Run) -> None:
     def append(batch: DataFrame, marks: dict) -> None:
         # Line numbers depend on how a batch is read, so they are fixed before being used twice.
         lines = materialize(with_line_order(batch))
-        records = _records(lines, entity)
-        files = materialize(_file_schemas(records, entity, folder.delivery_name("_file")))
-        known = schema_versions(lake, entity)
-        versions, numbers = _register(known, files)
-        records = lookup(records, files.join(numbers, "schema"), "_file", like=lines)
-
-        before, after = _table(lake, entity, known), _table(lake, entity, versions)
-        rows = _typed_by_name(records, _widest(entity, versions), run)
-        if any(after.columns[name] == "string" != was for name, was in before.columns.items()):
-            # Parquet readers widen numbers by themselves, but can't read them as text.
-            stored = conform(before.read(), after.columns, fill_missing=True)
-            after.replace(stored.unionByName(rows), marks | {"schemas": versions})
-        else:
-            after.append(rows, marks | {"schemas": versions})
+        records = _records(lines, entity, folder)
+        deliveries = materialize(_delivery_schemas(records, entity))
+        registry = schema_registry(lake, entity)
+        _register(registry, entity, deliveries)
+        columns = _widened(entity, evolved_columns(lake, entity), deliveries)
+
+        versions = materialize(lookup(deliveries, registry.read(), "schema").drop("schema"))
+        rows = _typed_by_name(lookup(records, versions, "delivery"), entity, columns, run)
+        _table(lake, entity, columns).append(rows, marks | {"columns": columns})
 
     checkpoint = lake.checkpoint(f"evolving_{entity.name}")
-    drain(folder.line_stream(), evolving_table(lake, entity), checkpoint, append)
+    drain(folder.line_stream(entity.columns), evolving_table(lake, entity), checkpoint, append)
+
+
+def refresh_evolving_silver(lake: Lake, run: Run) -> None:
+    """Take the ingested rows of all sources through the usual rules and merges, parents first."""
+
+    def refresh(entity: Entity) -> None:
+        merge_source(lake, entity, run)
+        quarantine_rejects(lake, entity, run)
+        if entity.parents:
+            quarantine_orphans(lake, entity)
+
+    for tier in TIERS:
+        in_parallel(lake.spark, [partial(refresh, evolved(lake, entity)) for entity in tier])
+
+
+def evolved(lake: Lake, entity: Entity) -> Entity:
+    """The source with the columns that it has now. It has Silver and error tables of its own."""
+    return replace(
+        entity,
+        name=f"evolving_{entity.name}",
+        silver_table=f"evolving_{entity.silver_table}",
+        columns=_stored_columns(entity, evolved_columns(lake, entity)),
+        parents=tuple(replace(p, entity=evolved(lake, p.entity)) for p in entity.parents),
+    )
+
+
+def evolved_columns(lake: Lake, entity: Entity) -> Columns:
+    """The declared columns with their widest types so far, and then the added ones."""
+    return _table(lake, entity, entity.columns).snapshot().marks.get("columns", entity.columns)
 
 
 def evolving_table(lake: Lake, entity: Entity) -> Table:
-    """The source's table, with the columns that it has now."""
-    return _table(lake, entity, schema_versions(lake, entity))
+    """The source's Bronze table, with the columns that it has now and the rows' lineage."""
+    return _table(lake, entity, evolved_columns(lake, entity))
 
 
-def schema_versions(lake: Lake, entity: Entity) -> list[Columns]:
-    """The registered schemas, in the order of their version numbers."""
-    declared = [entity.columns]
-    return _table(lake, entity, declared).snapshot().marks.get("schemas", declared)
+def schema_registry(lake: Lake, entity: Entity) -> Table:
+    """Each ``schema`` that was delivered, as a JSON list of names and types, and its version."""
+    return lake.table(f"control/schemas/{entity.name}", {"schema": "string", "version": "int"})
 
 
 def schema_report(lake: Lake, entity: Entity) -> DataFrame:
-    """Per registered version, how it differs from the declared schema and what it has loaded."""
-    declared = entity.columns
-    versions = [
-        (
-            entity.name,
-            number,
-            _spelled(schema),
-            ",".join(name for name in schema if name not in declared),
-            ",".join(name for name in declared if name not in schema),
-            ",".join(name for name in schema if schema[name] != declared.get(name, schema[name])),
-        )
-        for number, schema in enumerate(schema_versions(lake, entity), start=1)
-    ]
-    texts = ("columns", "added_columns", "dropped_columns", "retyped_columns")
-    layout = {"source_name": "string", "schema_version": "int"} | dict.fromkeys(texts, "string")
-    rows = evolving_table(lake, entity).read()
-    loaded = rows.groupBy(F.expr("_schema_version AS schema_version")).agg(
-        F.expr("count(DISTINCT _source_file) AS files"),
-        F.expr("count(*) AS rows_loaded"),
-        F.expr("count(_rescued_line) AS rescued_rows"),
+    """Per registered version: how it differs from the declared one, and how far its rows got."""
+    loaded = evolving_table(lake, entity).read().groupBy("_source_file", "_schema_version")
+    loaded = loaded.agg(F.expr("count(*) AS loaded"), F.expr("count(_rescued_line) AS rescued"))
+    kept = lake.silver(evolved(lake, entity)).read().groupBy("_source_file").count()
+    figures = loaded.join(kept, "_source_file", "left").groupBy(F.expr("_schema_version version"))
+    figures = figures.agg(
+        F.expr("count(*) AS files"),
+        F.expr("sum(loaded) AS rows_loaded"),
+        F.expr("sum(rescued) AS rescued_rows"),
+        F.expr("sum(count) AS silver_rows"),
     )
-    report = small_frame(lake.spark, versions, layout).join(loaded, "schema_version", "left")
-    return report.select(*layout, *loaded.columns[1:]).fillna(0)
+    own, declared = (f"from_json({text}, '{_SCHEMA}')" for text in ("schema", _declared(entity)))
+    changed = f"array_except({own}, {declared}).name"
+    report = schema_registry(lake, entity).read().join(figures, "version", "left")
+    return report.selectExpr(
+        f"'{entity.name}' AS source_name",
+        "version AS schema_version",
+        f"array_join(transform({own}, c -> concat(c.name, ' ', c.type)), '; ') AS columns",
+        f"array_join(array_except({own}.name, {declared}.name), ',') AS added_columns",
+        f"array_join(array_except({declared}.name, {own}.name), ',') AS dropped_columns",
+        f"array_join(array_intersect({changed}, {declared}.name), ',') AS retyped_columns",
+        *figures.columns[1:],
+    ).fillna(0)
 
 
-def _table(lake: Lake, entity: Entity, versions: list[Columns]) -> Table:
-    columns = _widest(entity, versions) | _LINEAGE_COLUMNS
-    return lake.table(f"bronze/evolving_{entity.name}", columns)
+def _table(lake: Lake, entity: Entity, columns: Columns) -> Table:
+    stored = _stored_columns(entity, columns) | _LINEAGE_COLUMNS
+    return lake.table(f"bronze/evolving_{entity.name}", stored)
+
+
+def _stored_columns(entity: Entity, columns: Columns) -> Columns:
+    added = ", ".join(f"{identifier(n)}: string" for n in columns if n not in entity.columns)
+    declared = {name: columns[name] for name in entity.columns}
+    return declared | ({ADDED: f"struct<{added}>"} if added else {})
 
 
 def _type_ladder(declared: str) -> list[str]:
-    return list(dict.fromkeys([declared, *_WIDER_TYPES.get(declared, ()), "string"]))
+    return [declared, *_WIDER_TYPES.get(declared, ())]
 
 
-def _widest(entity: Entity, versions: list[Columns]) -> Columns:
-    columns = dict(entity.columns)
-    for schema in versions:
-        for name, kind in schema.items():
-            ladder = _type_ladder(entity.columns.get(name, "string"))
-            columns[name] = max(kind, columns.get(name, kind), key=ladder.index)
-    return columns
+def _declared(entity: Entity) -> str:
+    """SQL for the declared schema, spelled as in the registry."""
+    fields = (f"struct('{name}' AS name, '{kind}' AS type)" for name, kind in entity.columns.items())
+    return f"to_json(array({', '.join(fields)}))"
 
 
-def _records(lines: DataFrame, entity: Entity) -> DataFrame:
-    """The data lines with their ``fields`` and the ``names`` of those, empty where unusable.
+def _records(lines: DataFrame, entity: Entity, folder: LandingFolder) -> DataFrame:
+    """The data lines with their ``delivery`` and the ``names`` of their fields, empty if unusable.
 
     A first line that doesn't name the business key is no header: its file's lines are all rescued.
     """
-    usable = f"name RLIKE r'{_USABLE_NAME}' AND array_position(listed, name) = place + 1"
-    headers = first_lines(lines).selectExpr("*", f"{header_names('header')} AS listed")
-    layouts = headers.where(f"array_contains(listed, '{entity.key}')").selectExpr(
-        "_file", "_header_line", f"transform(listed, (name, place) -> if({usable}, name, '')) names"
-    )
-    named = lookup(lines, layouts, "_file")
-    data = named.where("NOT _line <=> _header_line AND trim(line_text) != ''")
-    return data.selectExpr(
+    starts = lines.groupBy("_file").agg(F.expr("min(_line) FILTER (WHERE _block = 0) AS _first"))
+    starts = materialize(starts)
+    firsts = lookup(lines, starts.selectExpr("_first AS _line"), "_line", "left_semi")
+    headers = firsts.selectExpr("_file", "transform(fields, name -> lower(trim(name))) AS listed")
+    once = "(name, place) -> if(array_position(listed, name) = place + 1, name, '')"
+    layouts = starts.join(headers.where(f"array_contains(listed, '{entity.key}')"), "_file", "left")
+    layouts = layouts.selectExpr(
         "_file",
-        "line_text",
-        "coalesce(names, array()) AS names",
-        f"{split_fields('line_text')} AS fields",
+        f"{folder.delivery_name('_file')} AS delivery",
+        "if(listed IS NULL, NULL, _first) AS _header_line",
+        # The lakehouse's own extracts come as records, which have the declared columns.
+        f"""CASE WHEN _first IS NULL THEN array({", ".join(map(quoted, entity.columns))})
+                 ELSE coalesce(transform(listed, {once}), array()) END AS names""",
     )
+    named = lookup(lines, materialize(layouts), "_file")
+    data = named.where("NOT _line <=> _header_line AND NOT trim(line_text) <=> ''")
+    return data.select("delivery", "line_text", "names", "fields")
 
 
-def _file_schemas(records: DataFrame, entity: Entity, delivery: str) -> DataFrame:
-    """Each file's ``schema``, spelled as by ``_spelled``."""
+def _delivery_schemas(records: DataFrame, entity: Entity) -> DataFrame:
+    """Each delivery's ``schema``: per column, the narrowest type that holds half of its values."""
     choices = []
     for name, declared in entity.columns.items():
-        text = _field_named(name)
+        text, (*narrower, widest) = _field_named(name), _type_ladder(declared)
         fitting = " ".join(
-            f"""WHEN count({text}) - count({parse(text, kind)}) <= greatest(count({text}) / 2, 2)
-                THEN '{kind}'"""
-            for kind in _type_ladder(declared)[:-1]
+            f"""WHEN 2 * count_if({parse(text, kind)} = {parse(text, widest)})
+                     >= count({parse(text, widest)}) THEN '{kind}'"""
+            for kind in narrower
         )
-        if fitting:
-            choices.append(f"'{name}', CASE {fitting} END")
-    files = records.groupBy("_file", "names").agg(F.expr(f"map({', '.join(choices)}) AS types"))
-    spelled = "name -> concat(name, ' ', coalesce(types[name], 'string'))"
-    return files.selectExpr(
-        "_file",
-        f"{delivery} AS _source_file",
-        f"array_join(transform(array_remove(names, ''), {spelled}), '; ') AS schema",
+        choices += [quoted(name), f"CASE {fitting} ELSE '{widest}' END" if fitting else f"'{widest}'"]
+    typed = records.groupBy("delivery", "names").agg(F.expr(f"map({', '.join(choices)}) AS types"))
+    column = "name -> struct(name, coalesce(types[name], 'string') AS type)"
+    schema = f"to_json(transform(array_remove(names, ''), {column}))"
+    return typed.groupBy("delivery").agg(F.expr(f"max({schema}) AS schema"))
+
+
+def _register(registry: Table, entity: Entity, deliveries: DataFrame) -> None:
+    """Number the new schemas in the order of their first deliveries. A retry finds none."""
+    if not registry.snapshot().version:
+        declared = small_frame(registry.spark, [(1,)], {"version": "int"})
+        registry.append(declared.selectExpr("version", f"{_declared(entity)} AS schema"))
+    known = registry.read()
+    new = deliveries.groupBy("schema").agg(F.min("delivery").alias("first"))
+    number = f"{known.count()} + row_number() OVER (ORDER BY first) AS version"
+    registry.append(new.join(known, "schema", "left_anti").selectExpr("schema", number))
+
+
+def _widened(entity: Entity, columns: Columns, deliveries: DataFrame) -> Columns:
+    """``columns`` with the names and wider types that some ``deliveries`` bring."""
+    widened = dict(columns)
+    brought = deliveries.selectExpr(f"inline(from_json(schema, '{_SCHEMA}'))").distinct()
+    for name, kind in sorted(brought.collect()):
+        ladder = _type_ladder(entity.columns.get(name, "string"))
+        widened[name] = max(kind, widened.get(name, kind), key=ladder.index)
+    return widened
+
+
+def _typed_by_name(records: DataFrame, entity: Entity, columns: Columns, run: Run) -> DataFrame:
+    texts = {name: f"_text_{place}" for place, name in enumerate(columns)}
+    values = {name: parse(texts[name], kind) for name, kind in columns.items()}
+    exact = (
+        f"{values[name]} = {parse(texts[name], _type_ladder(entity.columns.get(name, kind))[-1])}"
+        for name, kind in columns.items()
     )
-
-
-def _register(known: list[Columns], files: DataFrame) -> tuple[list[Columns], DataFrame]:
-    """All versions with the files' new schemas added, and each ``schema`` with its number.
-
-    New schemas are numbered in the order of their first deliveries, so a retry agrees.
-    """
-    first_seen = files.groupBy("schema").agg(F.min("_source_file")).collect()
-    arrived = [schema for schema, _ in sorted(first_seen, key=lambda row: (row[1], row[0]))]
-    spellings = list(dict.fromkeys([*map(_spelled, known), *arrived]))
-    numbered = [(text, number) for number, text in enumerate(spellings, start=1)]
-    numbers = small_frame(files.sparkSession, numbered, {"schema": "string", "_version": "int"})
-    return [_parsed(text) for text in spellings], numbers
-
-
-def _typed_by_name(records: DataFrame, columns: Columns, run: Run) -> DataFrame:
-    texts = ", ".join(f"{_field_named(name)} AS `{name}`" for name in columns)
-    rows = records.selectExpr("*", f"struct({texts}) AS _texts").selectExpr(
-        *(f"{parse(f'_texts.`{name}`', kind)} AS `{name}`" for name, kind in columns.items()),
+    stored = " + ".join(f"int(({test}) IS TRUE)" for test in exact)
+    added = [name for name in columns if name not in entity.columns]
+    fields = ", ".join(f"{texts[name]} AS {identifier(name)}" for name in added)
+    any_added = f"coalesce({', '.join(map(texts.get, added))}) IS NOT NULL"
+
+    named = records.selectExpr("*", *(f"{_field_named(name)} {texts[name]}" for name in columns))
+    return named.selectExpr(
+        *(f"{values[name]} AS {name}" for name in entity.columns),
+        *([f"if({any_added}, struct({fields}), NULL) AS {ADDED}"] if added else []),
         f"{timestamp(run.time)} AS _ingested_at",
-        "_source_file",
-        "_version AS _schema_version",
-        "line_text AS _rescued_line",
-        "size(array_remove(fields, '')) AS _values",
+        "delivery AS _source_file",
+        "version AS _schema_version",
+        f"if({stored} < size(array_remove(fields, '')), line_text, NULL) AS _rescued_line",
     )
-    placed = " + ".join(f"int(`{name}` IS NOT NULL)" for name in columns)
-    rescued = F.expr(f"if({placed} < _values, _rescued_line, NULL)")
-    return rows.withColumn("_rescued_line", rescued).drop("_values")
 
 
 def _field_named(name: str) -> str:
-    return field_at("fields", f"array_position(names, '{name}')")
-
-
-def _spelled(schema: Columns) -> str:
-    return "; ".join(f"{name} {kind}" for name, kind in schema.items())
-
-
-def _parsed(spelling: str) -> Columns:
-    return dict(part.split(" ") for part in spelling.split("; ") if part)
+    return field_at("fields", f"array_position(names, {quoted(name)})")
