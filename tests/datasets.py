@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillwater.model import ENTITIES, EXTRACT_CONTROL_COLUMNS, RUN_CONTROL_COLUMNS
-from tillwater.sources.dataset import LINE_COLUMNS, WATERMARK_FILE_COLUMNS
+from tillwater.sources.dataset import LINE_COLUMNS, WATERMARK_FILE_COLUMNS, change_table
 
 AWKWARD_TEXTS = [
     *("", " ", " padded ", "a,b", 'say "hi"', '"', "back\\slash", "end\\", '\\"', "#1", "null"),
@@ -20,7 +20,9 @@ AWKWARD_TEXTS = [
 ]
 
 _TABLES = {entity.feed: entity.bronze_columns for entity in ENTITIES} | {
+    **{change_table(entity): entity.log_columns for entity in ENTITIES},
     "landing_lines": LINE_COLUMNS,
+    "evolving_lines": LINE_COLUMNS,
     "etl_control": EXTRACT_CONTROL_COLUMNS,
     "watermark_files": WATERMARK_FILE_COLUMNS,
     "run_control": RUN_CONTROL_COLUMNS,
@@ -95,7 +97,8 @@ def awkward_tables(seed=0):
     random = Random(seed)
     tables = {entity.feed: awkward_feed(entity, random) for entity in ENTITIES}
     lines = [line for entity in ENTITIES for line in _landed_lines(entity, random)]
-    return tables | {"landing_lines": lines} | _control_tables()
+    logs = {change_table(entity): _change_log(entity, random) for entity in ENTITIES}
+    return tables | logs | {"landing_lines": lines, "evolving_lines": lines} | _control_tables()
 
 
 def awkward_feed(entity, random):
@@ -117,6 +120,15 @@ def awkward_feed(entity, random):
     return rows + copies + redelivered + touched
 
 
+def _change_log(entity, random):
+    def entry(position, row):
+        op = random.choice([*["UPDATE"] * 5, "INSERT", "DELETE", "DELETE", "delete", None])
+        return row | {"log_position": position, "op": op, "committed_at": random.choice(_TIMES)}
+
+    entries = [entry(*numbered) for numbered in enumerate(awkward_feed(entity, random)[::4])]
+    return entries + entries[::5]
+
+
 def _landed_lines(entity, random):
     names = list(entity.columns)
     folder = f"landing/{entity.name}"
@@ -137,6 +149,8 @@ def _landed_lines(entity, random):
         body += ["", "   ", ",".join(names), body[0], body[1] + ",surplus", "#lonely", ",,"]
         files[path] = dict(enumerate(body, start=2)) | ({1: ",".join(header)} if header else {})
     files[f"{folder}/incremental/resent.csv"] = files[f"{folder}/incremental/plain.csv"]
+    for stamp in ("20251217235959_7", "20251218000000", "20251301000000"):
+        files[f"{folder}/incremental/é_{stamp}.csv"] = {1: ",".join(names), 2: "\t", 3: stamp}
     files[f"{folder}/incremental/header-only.csv"] = {1: ",".join(names)}
     return [
         {"file_path": path, "line_no": number, "line_text": text}

@@ -3,6 +3,7 @@
 import io
 from collections import Counter
 from contextlib import redirect_stdout
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -56,6 +57,26 @@ def busiest_task_share(frame):
     return max(sizes.values()) / sizes.total()
 
 
+def stages_of(spark, job):
+    """Spark's records of the stages that ``job`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        nothing = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        found = context.statusStore().stageList(None, False, False, nothing, None)
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(found)
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    job()
+    return list(takewhile(lambda stage: stage.stageId() > last, stages()))
+
+
+def largest_shuffle(spark, job):
+    """The most rows that one stage of ``job`` writes to a shuffle."""
+    return max(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
+
+
 def assert_matches_sql(frame, sql, folder):
     with duck(folder) as connection:
         expected = connection.sql(sql)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import listed, session_with
-from tests.rows import day, run_on
+from tests.rows import day, feed, run_on
 from tillwater.model import SHIPMENTS
 from tillwater.plans.bronze import ingest_new_files, load_initial, refused_files
 from tillwater.plans.lake import Lake
@@ -108,3 +108,21 @@ def test_the_initial_load_does_not_wipe_out_streamed_rows(lake):
     with pytest.raises(ValueError, match="incremental"):
         load_initial(lake, SHIPMENTS, run_on(21))
     assert loaded(lake) == ["S1"]
+
+
+@pytest.mark.parametrize("kind, load", [("initial", load_initial), ("incremental", ingest_new_files)])
+def test_each_delivery_in_a_mixed_folder_gets_its_own_parser(spark, lake, kind, load):
+    own = feed(spark, SHIPMENTS, {"shipment_event_id": "own", "carrier": "two\nlines"})
+    lake.landing(SHIPMENTS, kind).write(own.select(*SHIPMENTS.columns), "own.csv")
+    land(lake, f"{kind}/stray.csv", '"open', "after")
+    land(lake, f"{kind}/crlf.csv", "crlf", ending="\r\n")
+    land(lake, f"{kind}/tab.csv", header=f"{HEADER}\n\t\n  \n{HEADER}")
+    load(lake, SHIPMENTS, run_on(20))
+    assert loaded(lake, "carrier") == [
+        ("\t", None),
+        ('"open', "Swift"),
+        ("after", "Swift"),
+        ("crlf", "Swift"),
+        ("own", "two\nlines"),
+        ("shipment_event_id", "carrier"),
+    ]

@@ -7,19 +7,20 @@ import pytest
 from tests.helpers import listed
 from tests.inbox import Inbox
 from tests.rows import day, row, run_on
+from tillwater.functions.times import OPEN_END
 from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS
-from tillwater.streaming.change_log import LOG_COLUMNS, apply_change_log, rejected_changes
+from tillwater.streaming.change_log import apply_change_log
 
 
 def change(entity, op, position, **values):
     content = values if op == "DELETE" else row(entity, **values)
-    return entity, content | {"op": op, "log_position": position}
+    return entity, content | {"op": op, "log_position": position, "committed_at": day(position)}
 
 
 @pytest.fixture
 def apply(spark, lake, tmp_path):
     """Applies changes to a lakehouse that starts with one complete order."""
-    inboxes = {e: Inbox(spark, tmp_path / e.name, e.bronze_columns | LOG_COLUMNS) for e in ENTITIES}
+    inboxes = {e: Inbox(spark, tmp_path / e.name, e.log_columns) for e in ENTITIES}
 
     def apply(*changes):
         for entity, values in changes:
@@ -45,6 +46,13 @@ def test_the_log_position_decides_and_a_delayed_update_cannot_undo_a_delete(appl
 def test_an_order_leaves_with_its_customer_and_comes_back_with_a_valid_one(apply, lake):
     malformed = change(CUSTOMERS, "TRUNCATE", 3), change(CUSTOMERS, "INSERT", 4, email="none")
     assert apply(change(CUSTOMERS, "DELETE", 2, customer_id=1), *malformed) == []
-    reasons = listed(rejected_changes(lake, CUSTOMERS).read(), "dq_reason")
+    reasons = listed(lake.rejected_changes(CUSTOMERS).read(), "dq_reason")
     assert reasons == ["invalid email", "unknown op"]
-    assert apply(change(CUSTOMERS, "INSERT", 5)) == [("O1", "PLACED", 20)]
+    for entity in (ORDERS, PAYMENTS):
+        assert lake.silver(entity).read().isEmpty()
+        assert listed(lake.orphans(entity).read(), "order_id") == ["O1"]
+
+    assert apply(change(CUSTOMERS, "INSERT", 5, city="Birch")) == [("O1", "PLACED", 20)]
+    history = listed(lake.silver(CUSTOMERS).read(), "effective_from", "effective_to", "is_current")
+    assert history == [(day(1), day(2), False), (day(5), OPEN_END, True)]
+    assert listed(lake.exports.read(), "city") == ["Aston", "Birch"]

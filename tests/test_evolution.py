@@ -3,14 +3,21 @@
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import awkward_tables, write_dataset
 from tests.helpers import assert_matches_sql, listed
-from tests.rows import run_on
-from tillwater.model import ORDERS
+from tests.rows import feed, run_on
+from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS
 from tillwater.queries.streams import stream_schema_evolution
-from tillwater.streaming.evolution import evolving_table, ingest_evolving, schema_report
+from tillwater.streaming.evolution import (
+    evolved,
+    evolving_table,
+    ingest_evolving,
+    refresh_evolving_silver,
+    schema_report,
+)
 
 HEADER = ",".join(ORDERS.columns)
 
@@ -33,24 +40,36 @@ def ingest(lake):
 def test_added_dropped_and_moved_columns_are_registered_and_matched_by_name(lake, stops):
     land(lake, "a.csv", HEADER, *orders("A"))
     ingest(lake)
-    land(lake, "b.csv", "Quantity,order_id,channel", '5,B,"web, mobile"')
+    odd, long = "unit `weight`.é", "x" * 80
+    land(lake, "b.csv", f"Quantity,order_id,{odd},{long}", '5,B,"1, or so",y')
     stops.run(lake, lambda: ingest(lake))
-    shown = "order_id", "customer_id", "quantity", "channel", "_schema_version"
-    assert listed(ingest(lake), *shown) == [("A", 7, 2, None, 1), ("B", None, 5, "web, mobile", 2)]
+    shown = "order_id", "customer_id", "quantity", "added", "_schema_version"
+    assert listed(ingest(lake), *shown) == [("A", 7, 2, None, 1), ("B", None, 5, ("1, or so", "y"), 2)]
     report = listed(schema_report(lake, ORDERS), "schema_version", "added_columns", "rows_loaded")
-    assert report == [(1, "", 1), (2, "channel", 1)]
+    assert report == [(1, "", 1), (2, f"{odd},{long}", 1)]
 
 
-def test_a_column_is_widened_step_by_step_and_keeps_its_earlier_values(lake):
-    land(lake, "a.csv", HEADER, *orders("A"))
-    ingest(lake)
-    land(lake, "b.csv", HEADER, *orders(*"BBB", quantity="0.25"))
-    assert listed(ingest(lake).distinct(), "quantity") == [Decimal("0.25"), 2]
-    land(lake, "c.csv", HEADER, *orders(*"CCC", customer="guest-1"))
-    rows = ingest(lake).distinct()
-    assert listed(rows, "order_id", "customer_id") == [("A", "7"), ("B", "7"), ("C", "guest-1")]
-    retyped = listed(schema_report(lake, ORDERS), "schema_version", "retyped_columns")
-    assert retyped == [(1, ""), (2, "quantity"), (3, "customer_id")]
+@pytest.mark.parametrize("size", [2, 2000])
+def test_a_widened_column_reaches_silver_whatever_the_size_of_the_file(spark, lake, size):
+    for entity in (CUSTOMERS, PRODUCTS):
+        own = feed(spark, entity, {list(entity.columns)[1]: "two\nlines"}).replace(1, 7)
+        lake.landing(entity, "incremental").write(own.select(*entity.columns), "own.csv")
+        ingest_evolving(lake, entity, run_on(20))
+    for name, lines in (("a.csv", orders("A")), ("b.csv", orders(*"B" * size, quantity="1.5"))):
+        land(lake, name, HEADER, *lines)
+        ingest(lake)
+        refresh_evolving_silver(lake, run_on(20))
+    assert listed(lake.silver(evolved(lake, ORDERS)).read(), "quantity") == [Decimal("1.5"), 2]
+    assert listed(lake.silver(evolved(lake, CUSTOMERS)).read(), "customer_name") == ["two\nlines"]
+    report = listed(schema_report(lake, ORDERS), "schema_version", "retyped_columns", "silver_rows")
+    assert report == [(1, "", 1), (2, "quantity", 1)]
+
+
+def test_a_junk_file_turns_no_key_or_time_into_text(lake):
+    junk = ["J,guest,P1,some,soon,later,PLACED"] * 3
+    land(lake, "junk.csv", HEADER, *junk)
+    assert listed(ingest(lake), "_rescued_line") == junk
+    assert evolved(lake, ORDERS).columns == ORDERS.columns
 
 
 def test_a_dirty_value_changes_no_type_and_its_line_is_rescued(lake):
@@ -70,7 +89,7 @@ def test_every_data_line_of_every_file_is_loaded_once(large_spark, tmp_path):
     counted = """
         SELECT split_part(file_path, '/', 2) AS source_name, count(DISTINCT file_path) AS files,
                count(*) AS rows_loaded
-        FROM landing_lines
+        FROM evolving_lines
         WHERE file_path LIKE 'landing/%/incremental/%' AND line_no > 1 AND trim(line_text) != ''
         GROUP BY ALL"""
     assert_matches_sql(totals, counted, folder)

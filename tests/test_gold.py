@@ -84,6 +84,19 @@ def test_exactly_the_affected_orders_are_rebuilt_and_exported(lake):
     assert bag(lake.gold.read(), *content) == bag(rebuilt, *content)
 
 
+def test_an_order_is_not_rebuilt_for_a_customer_that_it_only_used_to_name(lake):
+    deliver(lake, CUSTOMERS, {}, {"customer_id": 2})
+    deliver(lake, PRODUCTS, {})
+    deliver(lake, ORDERS, {}, {"order_id": "moved"})
+    refresh(lake, on=20)
+    deliver(lake, ORDERS, {"order_id": "moved", "customer_id": 2, "updated_at": day(8)})
+    refresh(lake, on=21)
+    deliver(lake, CUSTOMERS, {"city": "Birch", "updated_at": day(9)})
+    refresh(lake, on=22)
+    for rows in (lake.gold.read(), lake.exports.read().where("day(_ingested_at) > 20")):
+        assert listed(rows, "order_id", "_ingested_at") == [("O1", day(22)), ("moved", day(21))]
+
+
 def test_a_traced_change_reaches_all_orders_of_its_product(spark):
     view = view_with(spark, orders=[{}, {"order_id": "O2", "quantity": 5}])
     repriced = feed(spark, PRODUCTS, {"price": Decimal(3), "updated_at": day(9)})

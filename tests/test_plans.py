@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import plan_of
-from tests.rows import day
-from tillwater.model import ENTITIES, ORDERS, PAYMENTS
+from tests.helpers import largest_shuffle, plan_of
+from tests.rows import day, deliver, feed, run_on
+from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS
 from tillwater.operators.versions import newer_than_stored
-from tillwater.queries import analytics
+from tillwater.plans.lake import Lake
+from tillwater.plans.runs import transform
+from tillwater.queries import analytics, gold, silver
 from tillwater.queries.replay import last_fact, view_of
 from tillwater.sources.dataset import Dataset
 
@@ -53,3 +56,54 @@ def test_a_merge_shuffles_each_side_once_and_reads_only_keys_and_times_of_the_st
     written = newer_than_stored(feed, feed, "order_id", ["updated_at"]).select(feed.columns)
     assert steps(written).count("Exchange") == 2
     assert "struct<order_id:string,updated_at:timestamp_ntz>" in scans(written, "ReadSchema")
+
+
+def upserted(session, folder):
+    """A table of 40,000 orders, of which 1,500 were then replaced in two upserts."""
+    table = Lake(session, str(folder)).silver(ORDERS)
+    for count, changed in ((40_000, 2), (1000, 3), (1500, 4)):
+        table.upsert(many(session, ORDERS, count, updated_at=day(changed)))
+    return table
+
+
+def many(session, entity, count, **values):
+    """Valid rows with distinct keys, the nth of which belongs to the nth order."""
+    rows = feed(session, entity, values).selectExpr("*", f"explode(sequence(1, {count})) AS number")
+    ids = dict.fromkeys({entity.key, "order_id"}, F.md5(F.col("number").cast("string")))
+    return rows.withColumns(ids).drop("number")
+
+
+def test_reading_or_merging_into_an_upserted_table_shuffles_nothing_stored(large_spark, tmp_path):
+    stored = upserted(large_spark, tmp_path).read()
+    assert not {"Exchange", "Sort"} & set(steps(stored))
+    batch = many(large_spark, ORDERS, 2000, updated_at=day(4))
+    merged = newer_than_stored(batch, stored, "order_id", ["updated_at"])
+    assert steps(merged).count("Exchange") == 1
+    assert (stored.count(), merged.count()) == (40_000, 500)
+
+
+def test_a_run_above_the_broadcast_threshold_shuffles_no_whole_fact(large_spark, tmp_path):
+    lake = Lake(large_spark, str(tmp_path))
+    deliver(lake, PRODUCTS, {})
+
+    def run(count, number):
+        deliver(lake, CUSTOMERS, {"customer_id": number - 19})
+        for entity in (ORDERS, PAYMENTS, SHIPMENTS):
+            lake.bronze(entity).append(many(large_spark, entity, count, **{entity.version: day(number)}))
+        return largest_shuffle(large_spark, lambda: transform(lake, run_on(number)))
+
+    assert run(20_000, 20) >= 20_000
+    assert run(100, 21) < 1000
+    assert lake.gold.read().where("day(_ingested_at) = 21").count() == 100
+
+
+@pytest.mark.parametrize(
+    "query, most", [(silver.customer_history_collapsed, 7), (analytics.orders_customer_as_of, 9)]
+)
+def test_a_hot_key_adds_few_scans_to_ordered_steps(large_spark, sample_folder, query, most):
+    assert steps(query(large_spark, sample_folder)).count("Scan") <= most
+
+
+def test_an_order_lookup_pushes_its_ids_to_the_scans(spark, sample_folder):
+    pushed = scans(gold.order_lookup(spark, sample_folder), "PushedFilters")
+    assert sum("In(order_id" in filters for filters in pushed) >= 3

@@ -76,14 +76,16 @@ def test_the_command_line_sets_up_runs_and_validates_a_lakehouse(lake, tmp_path,
 
     command(22, "run", "--dataset", shop_with(tmp_path / "b", shipped, misdated))
     assert listed(lake.serving.read(), "order_status") == ["PLACED", "SHIPPED"]
-    command(23, "rebuild")
+    assert len(command(23, "rebuild")[1].splitlines()) == 1
     command(23, "serve")
-    command(23, "compact", "served_sales", "--order-by", "order_date")
+    assert "serving/fact_sales/data/" in command(23, "compact", "served_sales", "fact_orders")[1]
     assert command(23, "validate")[0] == 0
     traced = command(23, "trace", "order_id", "O1")[1].replace(" ", "")
     assert all(line in traced for line in ("bronze_orders|2", "orphan_orders|0", "served_sales|1"))
     assert "Kitchen" in command(23, "report", "revenue")[1]
-    assert "gold/fact_sales/data/" in command(23, "unused", "--keep-versions", "1")[1]
+    assert "O1|SHIPPED" in command(23, "lookup", "O1")[1]
+    control = command(23, "control", "--dataset", str(tmp_path / "b"))[1]
+    assert f"2|orders|updated_at|2028-01-01 00:00:00|SUCCESS|{day(21)}" in control
     assert "shipments" in command(23, "status")[1]
     assert "SHIPPED" in command(23, "sql", "SELECT * FROM served_sales WHERE order_id = 'O1'")[1]
 

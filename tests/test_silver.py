@@ -127,6 +127,24 @@ def test_a_repair_puts_a_late_version_between_its_neighbours(lake):
     assert listed(repair_history(lake, CUSTOMERS, run_on(21)), "row_change") == ["kept"] * 3
 
 
+def test_a_repair_restores_the_versions_that_plain_merges_have_skipped(lake):
+    merge(lake, CUSTOMERS, {}, {})
+    merge(lake, CUSTOMERS, *({"city": f"City {n}", "updated_at": day(n)} for n in (5, 9)))
+    assert merge(lake, CUSTOMERS, {"city": "Late", "updated_at": day(3)}, {}).count() == 3
+    whole = history_of(CUSTOMERS).build(lake.bronze(CUSTOMERS).read())
+    assert intervals(repair_history(lake, CUSTOMERS, run_on(21))) == intervals(whole)
+
+
+def test_a_replaced_bronze_table_is_followed_by_its_silver_table_and_the_children(spark, lake):
+    for entity in (CUSTOMERS, PRODUCTS, ORDERS):
+        merge(lake, entity, {})
+    mended = ({"customer_id": 2, "updated_at": day(number)} for number in (1, 2, 3))
+    lake.bronze(CUSTOMERS).replace(feed(spark, CUSTOMERS, *mended))
+    refresh_silver(lake, run_on(21), [ORDERS])
+    assert listed(read_silver(lake, CUSTOMERS), "customer_id") == [2, 2, 2]
+    assert (read_silver(lake, ORDERS).count(), lake.orphans(ORDERS).read().count()) == (0, 1)
+
+
 def test_the_audit_finds_each_kind_of_broken_history(spark):
     history = history_of(CUSTOMERS)
     versions = ({"customer_id": key, "updated_at": day(n)} for key in range(4) for n in (1, 2, 3))
@@ -137,10 +155,13 @@ def test_the_audit_finds_each_kind_of_broken_history(spark):
     assert tuple(history.audit(broken).first()) == (4, 11, 1, 1, 1, 1)
 
 
-def test_an_interrupted_backfill_ends_like_real_monthly_runs(spark, lake, tmp_path):
+def test_an_interrupted_backfill_ends_like_real_monthly_runs(spark, lake, tmp_path, monkeypatch):
     folder = write_dataset(tmp_path / "data", **awkward_tables(seed=5))
     backfill_orders(lake, view_of(spark, folder), through=date(2025, 9, 1))
-    figures = backfill_orders(lake, view_of(spark, folder))
+    backfill_orders(lake, view_of(spark, folder))
+    with monkeypatch.context() as finished:
+        finished.delattr("tillwater.plans.backfill._latest_versions_by_month")
+        figures = backfill_orders(lake, view_of(spark, folder))
 
     monthly, sizes = Lake(spark, str(tmp_path / "monthly")), []
     for month in (9, 10, 11):

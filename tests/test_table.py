@@ -5,10 +5,11 @@ from random import Random
 
 import pytest
 
-from tests.helpers import bag, listed, session_with
+from tests.helpers import bag, listed
+from tillwater.operators.versions import checked_unique
 from tillwater.plans.lake import Lake
 from tillwater.runtime import small_frame
-from tillwater.sources.table import APPEND, MAX_UPSERTS
+from tillwater.sources.table import APPEND
 
 COLUMNS = {"id": "int", "text": "string"}
 
@@ -49,13 +50,17 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(table, rows):
     assert table.snapshot().replaced_since(1)
 
 
-def test_upserts_and_deletes_act_like_a_dictionary_across_a_compaction(table, rows):
-    random, expected = Random(2), {}
-    for version in range(1, MAX_UPSERTS + 4):
+def test_upserts_and_deletes_act_like_a_dictionary_across_a_compaction(either_spark, tmp_path):
+    table = Lake(either_spark, str(tmp_path / "a lake")).table("things", COLUMNS, "id")
+    random, expected, rows = Random(2), {}, partial(small_frame, either_spark, columns=COLUMNS)
+    for version in range(1, 16):
         written = dict.fromkeys(random.sample(range(30), 5), f"{version:02}")
         deleted = random.sample(range(30), 3)
         table.upsert(rows(list(written.items())), delete=rows([(key, None) for key in deleted]))
         expected = {key: text for key, text in expected.items() if key not in deleted} | written
+        if version == 13:
+            assert len(table.snapshot().segments) == 13
+            table.compact()
 
     now = table.snapshot()
     assert len(now.segments) == 3
@@ -116,27 +121,15 @@ def test_a_write_without_rows_moves_only_the_marks_unless_it_replaces(table, row
     assert table.replace(rows([])).replaced_since(3)
 
 
-def test_only_folders_that_no_kept_version_or_mark_names_are_unused(table, rows):
+def test_only_folders_that_no_segment_or_mark_names_are_superseded(table, rows):
     (replaced,) = table.append(rows([(1, "a")])).segments
     waiting = table.stage(rows([(2, "b")]), "text") / "text=b"
     table.replace(rows([(3, "c")]), {"waiting": table.path_of(waiting)})
-    assert table.unused_folders(keep_versions=2) == []
-    for kept in (1, 0):
-        assert list(map(table.path_of, table.unused_folders(kept))) == [replaced.path]
+    assert list(map(table.path_of, table.superseded_folders())) == [replaced.path]
 
 
-def test_a_checked_upsert_refuses_null_and_repeated_keys(table, rows):
+def test_rows_with_null_or_repeated_keys_fail_the_check_for_an_upsert(rows):
     for ambiguous in ([(1, "a"), (1, "b")], [(None, "a")]):
         with pytest.raises(ValueError, match="one row per key"):
-            table.upsert_checked(rows(ambiguous))
-    assert bag(table.upsert_checked(rows([(1, "c")])).read()) == {(1, "c"): 1}
-
-
-def test_an_ordered_compaction_gives_each_file_its_own_range(spark, tmp_path):
-    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    table = Lake(session, str(tmp_path)).table("things", COLUMNS, "id")
-    table.append(session.range(800).selectExpr("id", "string(id * 37 % 800) AS text"))
-    located = table.compact("text").read().selectExpr("input_file_name() AS file", "text")
-    files, texts = zip(*listed(located, "file", "text"), strict=True)
-    assert len(set(files)) > 1
-    assert list(texts) == sorted(map(str, range(800)))
+            checked_unique(rows(ambiguous), ["id"])
+    assert bag(checked_unique(rows([(1, "c")]), ["id"])) == {(1, "c"): 1}

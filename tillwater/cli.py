@@ -5,19 +5,24 @@ Every command resumes from what is stored under --lake, so after a failure it ca
 
 from __future__ import annotations
 
+import csv
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tillwater.model import CUSTOMERS, ENTITIES, Run
 from tillwater.plans import runs, serving
+from tillwater.plans.archive import RETENTION, archive_loaded_files
 from tillwater.plans.bronze import refused_files
+from tillwater.plans.control import control_listing
+from tillwater.plans.erasure import erase_customers
 from tillwater.plans.extract import (
     ALL_SOURCES,
     Extract,
@@ -28,16 +33,16 @@ from tillwater.plans.extract import (
 )
 from tillwater.plans.gold import refresh_gold, stored_shop
 from tillwater.plans.lake import Lake
+from tillwater.plans.rebuild import rebuild_lakehouse
 from tillwater.plans.sales import sales_fact
-from tillwater.plans.silver import history_of, read_silver
+from tillwater.plans.silver import compact_silver, history_of, read_silver
 from tillwater.reports.catalog import REPORT_NAMES, run_report
+from tillwater.reports.sales import look_up_orders
 from tillwater.reports.status import lake_status, trace_key
 from tillwater.runtime import build_session, union_all
 from tillwater.sources.database import Database
 from tillwater.sources.dataset import Dataset
 
-SHOWN_ROWS = 100
-
 # The figures of the validation that are zero in a sound lakehouse.
 _FAULTS = (
     "missing_orders",
@@ -63,9 +68,9 @@ def _extract(lake: Lake, run: Run, args: Namespace) -> None:
     """Copy the active sources to the landing zone."""
     extracts, read = _open_source(lake, args)
     if args.full:
-        _show(extract_in_full(lake, extracts, read, run.time))
+        _put(extract_in_full(lake, extracts, read, run.time), args)
     else:
-        _show(extract_changes(lake, extracts, read, run))
+        _put(extract_changes(lake, extracts, read, run), args)
 
 
 def _setup(lake: Lake, run: Run, args: Namespace) -> None:
@@ -92,14 +97,29 @@ def _run(lake: Lake, run: Run, args: Namespace) -> None:
 
 
 def _status(lake: Lake, run: Run, args: Namespace) -> None:
-    """Show each source's watermark and size, and the files that were refused."""
-    _show(lake_status(lake).orderBy("source_name"))
-    _show(union_all(refused_files(lake, entity) for entity in ENTITIES).orderBy("delivery"))
+    """Show each source's watermark and size."""
+    _put(lake_status(lake).orderBy("source_name"), args)
+
+
+def _control(lake: Lake, run: Run, args: Namespace) -> None:
+    """List the control table in source order, with where each source's next extract starts."""
+    sources = _source(lake, args).etl_control()
+    _put(control_listing(sources, lake.watermark_files(), lake.control.read()), args)
+
+
+def _refused(lake: Lake, run: Run, args: Namespace) -> None:
+    """List the files that were refused for their header."""
+    _put(union_all(refused_files(lake, entity) for entity in ENTITIES).orderBy("delivery"), args)
+
+
+def _lookup(lake: Lake, run: Run, args: Namespace) -> None:
+    """Show the status, payments and tracking of some orders, from the serving fact."""
+    _put(look_up_orders(lake.serving.read(), args.order_ids), args)
 
 
 def _trace(lake: Lake, run: Run, args: Namespace) -> None:
     """Count the rows of one customer, product, order, payment or event in every table."""
-    _show(trace_key(lake, args.key, args.value))
+    _put(trace_key(lake, args.key, args.value), args)
 
 
 def _validate(lake: Lake, run: Run, args: Namespace) -> int:
@@ -112,55 +132,71 @@ def _validate(lake: Lake, run: Run, args: Namespace) -> int:
 
 
 def _rebuild(lake: Lake, run: Run, args: Namespace) -> None:
-    """Build all of Gold again from Silver and export it."""
-    refresh_gold(lake, run, in_full=True)
+    """Build Silver and Gold afresh, without the loads of some days, and list the changed keys."""
+    if args.gold_only:
+        refresh_gold(lake, run, in_full=True)
+    else:
+        _put(rebuild_lakehouse(lake, run, args.withdraw), args)
+
+
+def _archive(lake: Lake, run: Run, args: Namespace) -> None:
+    """Move the loaded files that are past their retention from the landing zone to the archive."""
+    archive_loaded_files(lake, run, timedelta(days=args.retention_days))
+
+
+def _erase(lake: Lake, run: Run, args: Namespace) -> None:
+    """Erase customers' personal data, and list the old folders that you must then delete."""
+    for folder in erase_customers(lake, lake.spark.read.parquet(args.customers)):
+        print(folder)
 
 
 def _compact(lake: Lake, run: Run, args: Namespace) -> None:
-    """Rewrite tables so that reading them is a plain scan again."""
-    tables = lake.tables()
+    """Rewrite tables so that reading them is a plain scan, and list the folders that this frees."""
+    tables, silver = lake.tables(), {entity.silver_table: entity for entity in ENTITIES}
     if unknown := set(args.tables) - set(tables):
         raise SystemExit(f"unknown tables {sorted(unknown)}; choose from {sorted(tables)}")
     for name in args.tables:
-        tables[name].compact(*args.order_by)
-
-
-def _unused(lake: Lake, run: Run, args: Namespace) -> None:
-    """List the data folders that no recent version needs. Ask after a complete run."""
-    for table in lake.tables().values():
-        for folder in table.unused_folders(args.keep_versions):
+        if name in silver:
+            compact_silver(lake, silver[name])
+        else:
+            tables[name].compact()
+        for folder in tables[name].superseded_folders():
             print(folder)
 
 
 def _report(lake: Lake, run: Run, args: Namespace) -> None:
-    """Show the start of a report on the lakehouse, or write all of it as Parquet."""
-    rows = run_report(lake, args.name, run.today)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    """Run a report on the lakehouse."""
+    _put(run_report(lake, args.name, run.today), args)
 
 
 def _sql(lake: Lake, run: Run, args: Namespace) -> None:
-    """Show the result of a Spark SQL query over the lakehouse's tables."""
+    """Run a Spark SQL query over the lakehouse's tables."""
     lake.register_views()
-    _show(lake.spark.sql(args.query))
+    _put(lake.spark.sql(args.query), args)
+
+
+def _source(lake: Lake, args: Namespace) -> Dataset | Database:
+    if args.dataset:
+        return Dataset(lake.spark, args.dataset)
+    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    return Database(lake.spark, args.jdbc_url, options)
 
 
 def _open_source(lake: Lake, args: Namespace) -> tuple[list[Extract], SourceReader]:
     """The extracts that the source's control table asks for, and the way to read its rows."""
-    if args.dataset:
-        source = Dataset(lake.spark, args.dataset)
-    else:
-        options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-        source = Database(lake.spark, args.jdbc_url, options)
-    lookback = timedelta(hours=args.lookback_hours)
+    source, lookback = _source(lake, args), timedelta(hours=args.lookback_hours)
     planned = plan_extracts(source.etl_control(), lake.watermark_files())
     return [replace(extract, lookback=lookback) for extract in planned], source.source
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _put(rows: DataFrame, args: Namespace) -> None:
+    """Write a command's whole result as Parquet, or else print it, a partition at a time."""
+    if args.output:
+        rows.write.parquet(args.output)
+        return
+    printer = csv.writer(sys.stdout, delimiter="|", lineterminator="\n")
+    printer.writerow(rows.columns)
+    printer.writerows(rows.toLocalIterator())
 
 
 def _utc_time(text: str) -> datetime:
@@ -172,6 +208,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwater", description=__doc__)
     parser.add_argument("--lake", required=True, help="the lakehouse's root folder")
     parser.add_argument("--time", type=_utc_time, default="now", help="the run time, ISO 8601")
+    parser.add_argument("--output", help="a new folder for the result, instead of printing it")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable[[Lake, Run, Namespace], int | None]) -> ArgumentParser:
@@ -180,7 +217,7 @@ def _parser() -> ArgumentParser:
         return subparser
 
     extract, load, run = add("extract", _extract), add("load", _load), add("run", _run)
-    for reading in (extract, load, run):
+    for reading in (extract, load, run, add("control", _control)):
         source = reading.add_mutually_exclusive_group(required=reading is not load)
         source.add_argument("--jdbc-url", help="the shop's database")
         source.add_argument("--dataset", help="a folder of Parquet feeds to use in its place")
@@ -195,13 +232,14 @@ def _parser() -> ArgumentParser:
     trace.add_argument("key", choices=[entity.key for entity in ENTITIES])
     trace.add_argument("value")
     add("validate", _validate)
-    add("rebuild", _rebuild)
-    compact = add("compact", _compact)
-    compact.add_argument("tables", nargs="+")
-    compact.add_argument("--order-by", nargs="+", default=(), help="columns that users filter by")
-    add("unused", _unused).add_argument("--keep-versions", type=int, default=30)
-    report = add("report", _report)
-    report.add_argument("name", choices=REPORT_NAMES)
-    report.add_argument("--output", help="a folder that doesn't exist yet")
+    add("refused", _refused)
+    add("lookup", _lookup).add_argument("order_ids", nargs="+")
+    scope = add("rebuild", _rebuild).add_mutually_exclusive_group()
+    scope.add_argument("--withdraw", nargs="+", type=date.fromisoformat, default=(), metavar="DAY")
+    scope.add_argument("--gold-only", action="store_true", help="keep Bronze and Silver")
+    add("archive", _archive).add_argument("--retention-days", type=float, default=RETENTION.days)
+    add("erase", _erase).add_argument("customers", help="Parquet data with a column customer_id")
+    add("compact", _compact).add_argument("tables", nargs="+")
+    add("report", _report).add_argument("name", choices=REPORT_NAMES)
     add("sql", _sql).add_argument("query")
     return parser

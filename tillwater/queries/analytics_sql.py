@@ -115,14 +115,17 @@ REPEATED_CHARGES = f"""
     WINDOW series AS (PARTITION BY order_id, amount, payment_mode ORDER BY payment_ts, payment_id)
     QUALIFY payment_ts <= previous_payment_ts + INTERVAL 600 SECOND"""
 
-_REFUNDS = """
-    FROM payment_feed WHERE payment_status = 'REFUNDED' AND amount < 0 AND COLUMNS(*) IS NOT NULL"""
+_PAYMENTS_AND_REFUNDS = """
+    FROM payment_feed
+    WHERE (amount > 0 OR payment_status = 'REFUNDED' AND amount < 0) AND COLUMNS(*) IS NOT NULL"""
 
 NET_PAYMENTS = f"""
-    SELECT order_id, order_status, success_paid, (-sum(amount))::DECIMAL(22,2) AS refunded,
+    SELECT order_id, order_status,
+           sum(if(payment_status = 'SUCCESS', amount, 0))::DECIMAL(22,2) AS success_paid,
+           (-sum(least(amount, 0)))::DECIMAL(22,2) AS refunded,
            (success_paid - refunded)::DECIMAL(23,2) AS net_paid
-    FROM ({SETTLEMENT}) JOIN ({latest("payments", _REFUNDS)}) USING (order_id)
-    GROUP BY order_id, order_status, success_paid"""
+    FROM ({SALES_FACT}) JOIN ({latest("payments", _PAYMENTS_AND_REFUNDS)}) USING (order_id)
+    GROUP BY order_id, order_status HAVING min(amount) < 0"""
 
 PARCELS = f"""
     WITH tracked AS ({LATEST["shipments"]}),
@@ -152,13 +155,20 @@ PRICE_HISTORY = f"""
                   lag(price) OVER (PARTITION BY product_id ORDER BY updated_at))
     WINDOW in_time AS (PARTITION BY product_id ORDER BY updated_at)"""
 
+_MOVING = "'picked_up', 'in_transit', 'out_for_delivery', 'delivery_failed'"
+
 STATUS_CONFLICTS = f"WITH fact AS MATERIALIZED ({SALES_FACT}) " + " UNION ALL ".join(
     f"""SELECT order_id, order_status, shipment_status, latest_shipment_ts, '{name}' AS conflict
-        FROM fact WHERE order_status IN ({statuses}) AND shipment_status {tracking}"""
+        FROM fact WHERE lower(trim(order_status, ' ')) IN ({statuses})
+                    AND lower(trim(coalesce(shipment_status, '-'), ' ')) IN ({tracking})"""
     for name, statuses, tracking in (
-        ("cancelled but delivered", "'CANCELLED'", "= 'DELIVERED'"),
-        ("delivered but still open", "'PLACED', 'CONFIRMED', 'SHIPPED'", "= 'DELIVERED'"),
-        ("shipped without tracking", "'SHIPPED', 'DELIVERED'", "IS NULL"),
-        ("delivery not confirmed", "'DELIVERED'", "!= 'DELIVERED'"),
+        ("under way but not shipped", "'placed', 'confirmed'", _MOVING),
+        ("delivered but still open", "'placed', 'confirmed', 'shipped'", "'delivered'"),
+        ("returned but still open", "'placed', 'confirmed', 'shipped'", "'returned'"),
+        ("shipped without tracking", "'shipped', 'delivered', 'returned'", "'-'"),
+        ("delivery not confirmed", "'delivered'", f"{_MOVING}, 'returned'"),
+        ("cancelled but under way", "'cancelled'", _MOVING),
+        ("cancelled but delivered", "'cancelled'", "'delivered'"),
+        ("return not confirmed", "'returned'", f"{_MOVING}, 'delivered'"),
     )
 )

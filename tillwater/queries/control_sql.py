@@ -1,6 +1,6 @@
 """The control state in DuckDB's SQL."""
 
-from tillwater.queries.ingest_sql import EXTRACT_STATE
+from tillwater.queries.ingest_sql import EXTRACT_STATE, WINDOW_EXTRACTS
 from tillwater.queries.silver_sql import (
     FEEDS,
     SILVER,
@@ -58,6 +58,15 @@ _SERVED = for_sources(
 
 EFFECTIVE_WATERMARKS = f"FROM ({EXTRACT_STATE}) JOIN ({_SERVED}) USING (source_name)"
 
+CONTROL_AFTER_EXTRACT = f"""
+    SELECT (row_number() OVER (
+               ORDER BY c.source_name NULLS FIRST, c.watermark_column NULLS FIRST,
+                        last_watermark NULLS FIRST, status NULLS FIRST))::INT AS report_row,
+           c.*, coalesce(new_watermark, s.extract_watermark) AS extract_watermark
+    FROM run_control c
+    LEFT JOIN ({WINDOW_EXTRACTS}) ON source_table = c.source_name
+    LEFT JOIN ({EXTRACT_STATE}) s ON s.source_name = c.source_name"""
+
 BACKLOG = for_sources(
     """SELECT '{source}' AS source_name, {served} AS last_watermark, count(*) AS changed_rows,
               max({time}) AS new_watermark FROM ({table}) WHERE {time} > {served}""",

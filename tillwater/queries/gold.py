@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.model import PAYMENTS, SHIPMENTS, Run
+from tillwater.model import CUSTOMERS, PAYMENTS, SHIPMENTS, Run
 from tillwater.plans.control import serving_watermarks
+from tillwater.plans.erasure import erase_customers, personal_values
 from tillwater.plans.gold import affected_since, export_newer_than, rebuild_gold, refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.sales import payment_totals, sales_fact, tracking_state
-from tillwater.plans.serving import serve, stage_exports, validate_serving
-from tillwater.plans.silver import merge_silver
+from tillwater.plans.serving import (
+    serve,
+    served_orders,
+    served_period,
+    stage_exports,
+    validate_serving,
+)
+from tillwater.plans.silver import merge_silver, refresh_silver
 from tillwater.queries.replay import LAST_RUN, first_fact, last_fact, run_twice, shop_of, view_of
 from tillwater.reports.sales import fact_differences, look_up_orders
-from tillwater.runtime import in_parallel, small_frame
+from tillwater.runtime import in_parallel, union_all
 from tillwater.sources.dataset import Dataset
+from tillwater.streaming.change_log import deleted_keys
 
 WATCHED_ORDERS = ("ORD-1000000000", "ORD-1000000002", "ORD-0")
+WATCHED_PERIOD = (datetime(2025, 10, 20), datetime(2025, 11, 10))
 
+_ANSWER = """order_id order_date order_status gross_revenue total_paid latest_payment_ts
+    shipment_status shipment_carrier""".split()
 _FULL_EXPORTS = ("full-at-cutoff", "full-at-end")
 
 
@@ -73,8 +85,7 @@ def order_lookup(
     spark: SparkSession, folder: str, order_ids: tuple[str, ...] = WATCHED_ORDERS
 ) -> DataFrame:
     """The status, payment total and tracking state of the given orders."""
-    wanted = small_frame(spark, [(order,) for order in set(order_ids)], {"order_id": "string"})
-    shop = view_of(spark, folder).around_orders(wanted).shop()
+    shop = view_of(spark, folder).of_orders(order_ids).shop()
     return look_up_orders(sales_fact(shop, LAST_RUN.time), order_ids)
 
 
@@ -96,6 +107,30 @@ def serving_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validate_serving(lake, lake.exports.read(_FULL_EXPORTS[-1]))
 
 
+def serving_fact_lookup(
+    spark: SparkSession,
+    folder: str,
+    order_ids: tuple[str, ...] = WATCHED_ORDERS,
+    period: tuple[datetime, datetime] = WATCHED_PERIOD,
+) -> DataFrame:
+    """The served orders that a request by ids and a request by order period each find."""
+    lake = _after_two_exports(spark, folder, serve)
+    answers = {"ids": served_orders(lake, order_ids), "period": served_period(lake, *period)}
+    return union_all(
+        rows.selectExpr(f"'{request}' AS request", *_ANSWER) for request, rows in answers.items()
+    )
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal values left in each layer once the customers deleted at the source are erased."""
+    data, lake = Dataset(spark, folder), _after_two_exports(spark, folder, serve)
+    lake.gold.replace(lake.exports.read(_FULL_EXPORTS[-1]))
+    lake.bronze(CUSTOMERS).append(data.feed(CUSTOMERS))
+    refresh_silver(lake, LAST_RUN, [CUSTOMERS])
+    erase_customers(lake, deleted_keys(data.changes(CUSTOMERS), CUSTOMERS))
+    return personal_values(lake)
+
+
 def _after_two_exports(spark: SparkSession, folder: str, load: Callable[[Lake], None]) -> Lake:
     """Export full builds of the cutoff and of the end, and ``load`` after each."""
     lake = Lake.scratch(spark)

@@ -2,7 +2,16 @@
 
 from tillwater.model import SALES_CONTENT
 from tillwater.queries.control_sql import SERVED_UNTIL
-from tillwater.queries.silver_sql import LATEST, MERGED, SILVER, at_first_run, over, split_at_cutoff
+from tillwater.queries.silver_sql import (
+    BROKEN_WHEN,
+    LATEST,
+    MERGED,
+    REJECTED_CUSTOMERS,
+    SILVER,
+    at_first_run,
+    over,
+    split_at_cutoff,
+)
 
 _PAYMENT_TOTALS = """
     SELECT order_id, count(*) AS payment_count, sum(amount)::DECIMAL(22,2) AS total_paid,
@@ -116,3 +125,37 @@ SERVING_COUNTS = f"""
            count(*) FILTER (change_type = 'removed') AS extra_orders,
            count(*) FILTER (change_type = 'changed') AS differing_orders
     FROM ({_differences("FROM served", "FROM gold")})"""
+
+REQUESTED_ORDERS = f"""
+    SELECT request, order_id, order_date, order_status, gross_revenue, total_paid, latest_payment_ts,
+           shipment_status, shipment_carrier
+    FROM ({SERVED_FACT}) JOIN unnest(['ids', 'period']) requests(request)
+      ON if(request = 'ids', order_id IN ('ORD-1000000000', 'ORD-1000000002', 'ORD-0'),
+            order_date >= '2025-10-20' AND order_date < '2025-11-10')"""
+
+_LAYERS = {
+    "bronze": "FROM customer_feed",
+    "dimension": SILVER["customers"],
+    "errors": REJECTED_CUSTOMERS,
+    "gold": SALES_FACT,
+    "staging": STAGED_ROWS,
+    "serving": SERVED_FACT,
+}
+_ALL_LAYERS = " UNION ALL BY NAME ".join(
+    f"(SELECT '{name}' AS table_name, * FROM ({rows}))" for name, rows in _LAYERS.items()
+)
+
+PERSONAL_VALUES_AFTER_ERASURE = f"""
+    WITH gone AS (
+        SELECT customer_id, op = 'DELETE' AS erased FROM customer_changes
+        WHERE op IN ('INSERT', 'UPDATE', 'DELETE')
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY customer_id ORDER BY log_position DESC, _ingested_at DESC, op DESC))
+    SELECT table_name, customer_id,
+           if(erased AND customer_name NOTNULL, 'ERASED', customer_name) AS customer_name,
+           if(erased AND email NOTNULL,
+              if({BROKEN_WHEN["customers"]["invalid email"]}, 'ERASED', 'erased@erased.invalid'),
+              email) AS email,
+           if(erased AND phone NOTNULL, 'ERASED', phone) AS phone,
+           if(erased AND city NOTNULL, 'ERASED', city) AS city, count(*) AS row_count
+    FROM ({_ALL_LAYERS}) LEFT JOIN gone USING (customer_id) GROUP BY 1, 2, 3, 4, 5, 6"""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity
+from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity
+from tillwater.plans.archive import archive_loaded_files, archive_report
 from tillwater.plans.bronze import ingest_new_files, load_initial
 from tillwater.plans.extract import delivery_name, extract_changes, extract_in_full, plan_extracts
 from tillwater.plans.lake import Lake
-from tillwater.queries.replay import LAST_RUN, restore_landing
+from tillwater.queries.replay import LAST_RUN, restore_all, restore_landing
 from tillwater.reports.landing import audit_files, cast_failures, load_by_name, repeated_files
+from tillwater.runtime import in_parallel
 from tillwater.sources.dataset import Dataset
 from tillwater.sources.landing import INCREMENTAL, INITIAL, typed
 
@@ -104,6 +108,15 @@ def landing_load_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return load_by_name(Dataset(spark, folder).landing_lines(), ORDERS)
 
 
+def landing_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each landed file's lines are after the loaded, expired files were archived."""
+    lake = Lake.scratch(spark)
+    restore_all(lake, Dataset(spark, folder).landing_lines())
+    in_parallel(spark, [partial(ingest_new_files, lake, entity, LAST_RUN) for entity in ENTITIES])
+    archive_loaded_files(lake, LAST_RUN)
+    return archive_report(lake, LAST_RUN)
+
+
 def _loaded(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     lake = Lake.scratch(spark)
     restore_landing(lake, folder, INITIAL, [entity])

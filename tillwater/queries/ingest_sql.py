@@ -79,13 +79,31 @@ FILE_AUDIT = f"""
       ON starts_with(file_path, 'landing/' || source_name || '/')
     GROUP BY ALL"""
 
+_LANDED_AT = r"""try_strptime(coalesce(
+    nullif(regexp_extract(file_path, '_(\d{14})\.csv$', 1), ''),
+    regexp_extract(file_path, '_(\d{14})_\d+\.csv$', 1)), '%Y%m%d%H%M%S')"""
+
 REPEATED_FILES = f"""
-    SELECT file_path, repeats_file, count(*) AS repeated_lines, distinct_lines
-    FROM (SELECT file_path, min(file_path) OVER (PARTITION BY line_text) AS repeats_file,
-                 count(*) OVER (PARTITION BY file_path) AS distinct_lines
-          FROM (SELECT DISTINCT file_path, line_text FROM ({_LINES}) WHERE is_data))
-    WHERE file_path != repeats_file
-    GROUP BY ALL HAVING repeated_lines >= 0.9 * distinct_lines"""
+    WITH held AS (
+        SELECT *, count(*) OVER (PARTITION BY file_path) AS distinct_lines,
+               dense_rank() OVER (ORDER BY {_LANDED_AT} NULLS FIRST, file_path) AS arrival
+        FROM (SELECT DISTINCT file_path, line_text FROM ({_LINES}) WHERE is_data))
+    SELECT b.file_path, a.file_path AS repeats_file, count(*) AS repeated_lines, b.distinct_lines
+    FROM held a JOIN held b ON a.line_text = b.line_text AND a.arrival < b.arrival
+    GROUP BY b.file_path, a.file_path, a.arrival, b.distinct_lines
+    HAVING repeated_lines >= 0.9 * b.distinct_lines
+    QUALIFY 1 = row_number() OVER (PARTITION BY b.file_path ORDER BY count(*) DESC, a.arrival)"""
+
+ARCHIVED_FILES = f"""
+    SELECT file_path, landed_at, action, if(action = 'archived', 0, lines) AS lines_in_landing,
+           lines - lines_in_landing AS lines_in_archive, text_bytes
+    FROM (SELECT *, {_LANDED_AT} AS landed_at,
+                 CASE WHEN NOT (header_ok AND split_part(file_path, '/', 3) = 'incremental')
+                      THEN 'not_loaded' WHEN landed_at IS NULL THEN 'undated'
+                      WHEN landed_at < '2025-12-18' THEN 'archived' ELSE 'recent' END AS action
+          FROM ({FILE_AUDIT}))
+    JOIN (SELECT file_path, count(*) AS lines, sum(strlen(line_text))::BIGINT AS text_bytes
+          FROM landing_lines GROUP BY file_path) USING (file_path)"""
 
 CAST_FAILURES = " UNION ALL ".join(
     f"""SELECT '{entity.name}' AS source_name, '{name}' AS column_name,

@@ -56,7 +56,7 @@ def extract_lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a source delivered nothing, or far more or less than usual."""
-    return arrivals.volume_alerts(Dataset(spark, folder).feeds())
+    return arrivals.volume_alerts(Dataset(spark, folder).feeds(), TODAY)
 
 
 def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,15 +95,25 @@ LATE_ROWS_CAUGHT = f"""
     GROUP BY ALL"""
 
 UNUSUAL_DAYS = f"""
-    WITH loads AS MATERIALIZED ({DAILY_FRESHNESS})
+    WITH loads AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY source_name ORDER BY ingest_date) AS load_no
+        FROM ({DAILY_FRESHNESS}) WHERE rows_ingested > 0),
+    days AS (
+        SELECT source_name, ingest_date, coalesce(rows_ingested, 0) AS rows_ingested,
+               (SELECT count(*) FROM loads e WHERE e.source_name = sources.source_name
+                AND e.ingest_date < calendar.ingest_date) AS earlier
+        FROM unnest({list(FEEDS)}) sources(source_name)
+        JOIN (SELECT unnest(generate_series(min(ingest_date),
+                  greatest(max(ingest_date), DATE '2025-12-31'), INTERVAL 1 DAY))::DATE AS ingest_date
+              FROM loads) calendar ON true
+        LEFT JOIN loads USING (source_name, ingest_date))
     SELECT d.source_name, d.ingest_date, d.rows_ingested, median(e.rows_ingested) AS usual_rows,
            CASE WHEN d.rows_ingested = 0 THEN 'no load'
                 WHEN d.rows_ingested < usual_rows THEN 'low volume' ELSE 'high volume' END AS alert
-    FROM loads d JOIN loads e
-      ON e.source_name = d.source_name AND d.ingest_date - e.ingest_date BETWEEN 1 AND 28
+    FROM days d LEFT JOIN loads e
+      ON e.source_name = d.source_name AND load_no BETWEEN greatest(earlier - 27, 2) AND earlier
     GROUP BY d.source_name, d.ingest_date, d.rows_ingested
-    HAVING count(*) >= 7 AND usual_rows > 0
-           AND d.rows_ingested NOT BETWEEN usual_rows / 2 AND usual_rows * 2"""
+    HAVING d.rows_ingested = 0 OR d.rows_ingested NOT BETWEEN usual_rows / 2 AND usual_rows * 2"""
 
 
 def _plain(value: str) -> str:

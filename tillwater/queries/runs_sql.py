@@ -4,7 +4,15 @@ from tillwater.model import ENTITIES, Entity
 from tillwater.queries.control_sql import newest_times
 from tillwater.queries.gold_sql import FIRST_RUN_FACT, SALES_FACT, refreshed_fact
 from tillwater.queries.ingest_sql import after_csv, bronze
-from tillwater.queries.silver_sql import MERGED, SILVER, at_first_run, for_sources, over
+from tillwater.queries.silver_sql import (
+    KEYS,
+    MERGED,
+    SILVER,
+    at_first_run,
+    for_sources,
+    over,
+    split_at_cutoff,
+)
 
 FACT_FROM_INITIAL_FILES = over(SALES_FACT, {e.feed: bronze(e, "initial") for e in ENTITIES})
 
@@ -56,3 +64,32 @@ RECOVERY_PHASES = _after_two_extracts(
         ]
     )
 )
+
+_REMAINING = {
+    e.feed: f"FROM {e.feed} WHERE _ingested_at::DATE NOT IN ('2025-06-10', '2025-12-01')"
+    for e in ENTITIES
+}
+
+
+def _rebuilt_keys(name: str, before: str, after: str) -> str:
+    def per_key(rows: str) -> str:
+        return f"""SELECT {KEYS.get(name, "order_id")}::VARCHAR AS business_key,
+                          list_sort(list(content::VARCHAR)) AS contents
+                   FROM (SELECT COLUMNS('^[^_].*') FROM ({rows})) content GROUP BY ALL"""
+
+    return f"""
+        SELECT '{name}' AS table_name, business_key,
+               CASE WHEN a.contents IS NULL THEN 'added' WHEN b.contents IS NULL THEN 'removed'
+                    ELSE 'changed' END AS change_type,
+               coalesce(len(a.contents), 0) AS rows_before, coalesce(len(b.contents), 0) AS rows_after
+        FROM ({per_key(split_at_cutoff(before))}) a
+        FULL JOIN ({per_key(over(after, _REMAINING))}) b USING (business_key)
+        WHERE a.contents IS DISTINCT FROM b.contents"""
+
+
+KEYS_CHANGED_BY_REBUILD = " UNION ALL ".join(
+    [
+        *(_rebuilt_keys(source, MERGED[source], SILVER[source]) for source in SILVER),
+        _rebuilt_keys("sales", refreshed_fact("2025-11-01"), SALES_FACT),
+    ]
+)

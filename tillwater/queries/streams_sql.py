@@ -1,6 +1,17 @@
 """The final state of the streaming jobs in DuckDB's SQL, where no batch job has the same."""
 
-from tillwater.queries.silver_sql import BROKEN_WHEN, HAS_PARENTS, VALID, latest
+from tillwater.queries.gold_sql import SALES_FACT
+from tillwater.queries.silver_sql import (
+    ATTRIBUTES,
+    BROKEN_WHEN,
+    FEEDS,
+    HAS_PARENTS,
+    KEYS,
+    LATEST,
+    VALID,
+    latest,
+    over,
+)
 
 RESTART_PHASES = """
     WITH early AS (FROM payment_feed WHERE _ingested_at < '2025-11-01'),
@@ -24,3 +35,28 @@ DAILY_ORDER_QUALITY = f"""
            count(*) FILTER (updated_at > _ingested_at) AS future_rows,
            invalid_rows / total_rows AS invalid_share
     FROM order_feed GROUP BY ingest_date"""
+
+
+def _after_the_log(source: str) -> str:
+    """One row per key that exists at the end: the log's deciding entry, or else the feed's latest."""
+    key, own = KEYS[source], ATTRIBUTES[source]
+    deciding = f"""
+        SELECT unnest(max(entry)) FROM (
+            SELECT log_position, _ingested_at, op, * EXCLUDE (log_position, _ingested_at, op)
+            FROM {FEEDS[source].replace("_feed", "_changes")}
+            WHERE {key} IS NOT NULL AND (op = 'DELETE' OR op IN ('INSERT', 'UPDATE')
+                  AND ({" OR ".join(BROKEN_WHEN[source].values())}) IS NOT TRUE)) entry
+        GROUP BY {key}"""
+    logged = "FROM deciding WHERE op != 'DELETE'"
+    if source == "customers":
+        same = " AND ".join(f"n.{name} IS NOT DISTINCT FROM o.{name}" for name in own.split(", "))
+        since = f"if({same}, o.updated_at, greatest(committed_at, o.updated_at))"
+        logged = f"""SELECT n.* REPLACE ({since} AS updated_at)
+                     FROM ({logged}) n LEFT JOIN fed o ON o.{key} = n.{key}"""
+    return f"""
+        WITH deciding AS ({deciding}), fed AS ({LATEST[source]})
+        FROM fed ANTI JOIN deciding USING ({key}) UNION ALL BY NAME
+        SELECT * EXCLUDE (log_position, op, committed_at) FROM ({logged})"""
+
+
+FACT_AFTER_CHANGE_LOG = over(SALES_FACT, {FEEDS[source]: _after_the_log(source) for source in FEEDS})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,24 +66,33 @@ def daily_freshness(feeds: Feeds) -> DataFrame:
     )
 
 
-def volume_alerts(
-    feeds: Feeds, factor: int = 2, history_days: int = 28, warm_up_days: int = 7
-) -> DataFrame:
+def volume_alerts(feeds: Feeds, today: date, factor: int = 2, history_days: int = 28) -> DataFrame:
     """The days on which a source loaded nothing, or ``factor`` times more or less than usual.
 
-    Usual is the median of the days before, which neither a first load nor an outage distorts.
+    Every day counts, from the first load of any source until yesterday. Usual is the median of the
+    last ``history_days`` earlier days with a load, without the first, which is a full copy.
     """
-    before = f"""OVER (PARTITION BY source_name ORDER BY ingest_date
-                       ROWS BETWEEN {history_days} PRECEDING AND 1 PRECEDING)"""
-    days = daily_freshness(feeds).selectExpr(
+
+    def loaded_days(entity: Entity, feed: DataFrame) -> DataFrame:
+        return feed.groupBy(F.expr("CAST(_ingested_at AS date) AS ingest_date")).count()
+
+    by_day = "PARTITION BY source_name ORDER BY ingest_date"
+    loads = reusable(per_source(feeds, loaded_days))
+    typical = loads.selectExpr("*", f"if(row_number() OVER ({by_day}) > 1, count, NULL) AS regular")
+    typical = typical.selectExpr(
+        "*", f"percentile(regular, 0.5) OVER ({by_day} ROWS {history_days - 1} PRECEDING) AS median"
+    )
+    last_day = f"greatest(max(ingest_date), date_sub(DATE '{today}', 1))"
+    calendar = loads.selectExpr(f"explode(sequence(min(ingest_date), {last_day})) AS ingest_date")
+    calendar = calendar.withColumn("source_name", F.explode(F.lit([e.name for e in feeds])))
+    days = calendar.join(typical, ["source_name", "ingest_date"], "left").selectExpr(
         "source_name",
         "ingest_date",
-        "rows_ingested",
-        f"percentile(rows_ingested, 0.5) {before} AS usual_rows",
-        f"count(*) {before} AS known_days",
+        "coalesce(count, 0) AS rows_ingested",
+        f"lag(median) IGNORE NULLS OVER ({by_day}) AS usual_rows",
     )
-    judged = days.where(f"known_days >= {warm_up_days} AND usual_rows > 0").selectExpr(
-        "* EXCEPT (known_days)",
+    judged = days.selectExpr(
+        "*",
         f"""CASE WHEN rows_ingested = 0 THEN 'no load'
                  WHEN {factor} * rows_ingested < usual_rows THEN 'low volume'
                  WHEN rows_ingested > {factor} * usual_rows THEN 'high volume' END AS alert""",

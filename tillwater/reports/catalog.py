@@ -22,7 +22,7 @@ _ON_BRONZE = {
     "profile": lambda view: feeds.column_profile(view.feeds),
     "spellings": lambda view: feeds.spelling_variants(view.feeds),
     "freshness": lambda view: arrivals.daily_freshness(view.feeds),
-    "volume-alerts": lambda view: arrivals.volume_alerts(view.feeds),
+    "volume-alerts": lambda view: arrivals.volume_alerts(view.feeds, view.today),
     "lag": lambda view: arrivals.ingest_lag(view.feeds),
     "layers": feeds.reconcile_layers,
     "orphan-causes": errors.orphan_causes,

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillwater.functions.parsing import field_at, header_names, lists_columns, parse, split_fields
 from tillwater.model import ENTITIES, ENTITY_BY_NAME, Entity
 from tillwater.operators.joins import lookup
-from tillwater.runtime import reusable, union_all
-from tillwater.sources.landing import INCREMENTAL, INITIAL, typed
+from tillwater.runtime import materialize, reusable, union_all
+from tillwater.sources.landing import INCREMENTAL, INITIAL, delivery_time, typed
 
 _SOURCE_NAME = f"nullif(regexp_extract(file_path, '^landing/({'|'.join(ENTITY_BY_NAME)})/'), '')"
 _IS_DATA = "line_no > 1 AND trim(line_text) != ''"
@@ -52,20 +52,36 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def repeated_files(lines: DataFrame, percent: int = 90) -> DataFrame:
-    """The files of whose distinct data lines at least ``percent`` came first in one other file.
+    """The files of whose distinct data lines one earlier file has ``percent`` or more.
 
-    Files count as arriving in the order of their paths, which hold the delivery time. Each line is
-    traced to the first file that has it, so files are never compared pair by pair.
+    Of several such files, the one with most is named, then the earliest. Undated files, such as the
+    initial ones, count as earlier than dated ones. Files aren't compared pair by pair: the suspects
+    are the first file with just the same lines, and those that first brought a twentieth of them.
     """
+    file = f"struct({delivery_time('file_path')} AS landed_at, file_path AS path)"
     digests = lines.where(_IS_DATA).selectExpr("file_path", "unhex(md5(line_text)) AS line")
-    distinct = reusable(digests.distinct())
-    origins = distinct.groupBy("line").agg(F.expr("min(file_path) AS repeats_file"))
-    shared = lookup(distinct, origins, "line", "inner").groupBy("file_path", "repeats_file")
-    counts = shared.agg(F.expr("count(*) AS repeated_lines")).selectExpr(
-        "*", "sum(repeated_lines) OVER (PARTITION BY file_path) AS distinct_lines"
+    distinct = materialize(digests.distinct())
+    contents = distinct.groupBy("file_path").agg(
+        F.expr("count(*) AS distinct_lines"), F.expr("bit_xor(xxhash64(line)) AS content")
     )
-    return counts.where(
-        f"file_path != repeats_file AND 100 * repeated_lines >= {percent} * distinct_lines"
+
+    def first_with(rows: DataFrame, column: str) -> DataFrame:
+        firsts = rows.groupBy(column).agg(F.expr(f"min({file}).path AS suspect"))
+        return lookup(rows, firsts, column, "inner").where("suspect != file_path")
+
+    brought = first_with(distinct, "line").groupBy("file_path", "suspect").count()
+    major = brought.join(contents, "file_path").where("20 * count >= distinct_lines")
+    pair = "file_path", "suspect", "distinct_lines"
+    suspects = materialize(union_all([major, first_with(contents, "content")]).select(*pair).distinct())
+
+    theirs = distinct.withColumnRenamed("file_path", "suspect")
+    shared = lookup(distinct, suspects, "file_path", "inner").join(theirs, ["suspect", "line"])
+    overlaps = shared.groupBy(*pair).count().where(f"100 * count >= {percent} * distinct_lines")
+    best = f"min(struct(-count AS lacking, {delivery_time('suspect')} AS landed_at, suspect))"
+    return overlaps.groupBy("file_path").agg(
+        F.expr(f"{best}.suspect AS repeats_file"),
+        F.expr("max(count) AS repeated_lines"),
+        F.expr("max(distinct_lines) AS distinct_lines"),
     )
 
 

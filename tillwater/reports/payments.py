@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.literals import timestamp
-from tillwater.model import PAYMENTS
+from tillwater.model import ORDERS, PAYMENTS
 from tillwater.operators.joins import lookup
 from tillwater.operators.ordered import in_order
 from tillwater.operators.versions import latest_per_key
-from tillwater.plans.sales import order_details
 from tillwater.plans.view import SilverView
 from tillwater.runtime import materialize, reusable
 
@@ -47,16 +46,18 @@ def repeated_charges(view: SilverView, within_seconds: int = 600) -> DataFrame:
 def net_of_refunds(view: SilverView) -> DataFrame:
     """The orders with refunds, and what is left of their successful payments.
 
-    A refund has a negative amount, so the quality rules keep it out of Silver and of the fact.
+    A refund has a negative amount, so the quality rules keep it out of Silver and of the fact. Here
+    it is a version like any other, and only each payment's latest version counts.
     """
     is_refund = "payment_status = 'REFUNDED' AND amount < 0"
-    refunds = view.feeds[PAYMENTS].where(is_refund).dropna(subset=list(PAYMENTS.columns))
-    latest = latest_per_key(refunds, [PAYMENTS.key], PAYMENTS.recency)
-    refunded = reusable(latest.groupBy("order_id").agg(F.expr("sum(-amount) AS refunded")))
-    orders = order_details(view.around_orders(refunded.select("order_id")).shop())
-    amounts = orders.join(refunded, "order_id").selectExpr(
-        "order_id", "order_status", "coalesce(success_paid, 0) AS success_paid", "refunded"
+    complete = view.feeds[PAYMENTS].dropna(subset=list(PAYMENTS.columns))
+    versions = complete.where(f"amount > 0 OR {is_refund}")
+    totals = latest_per_key(versions, [PAYMENTS.key], PAYMENTS.recency).groupBy("order_id").agg(
+        F.expr("sum(if(payment_status = 'SUCCESS', amount, 0)) AS success_paid"),
+        F.expr(f"sum(-amount) FILTER (WHERE {is_refund}) AS refunded"),
     )
+    orders = view.accepted(ORDERS).select("order_id", "order_status")
+    amounts = orders.join(totals.where("refunded > 0"), "order_id")
     return amounts.selectExpr("*", "success_paid - refunded AS net_paid")
 
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.compare import changed_columns, packed
+from tillwater.functions.compare import changed_columns, packed, plain_spelling
 from tillwater.functions.times import month_of
 from tillwater.model import SALES_CONTENT
 from tillwater.operators.joins import join_by_key
@@ -17,6 +17,21 @@ from tillwater.plans.sales import GROSS_REVENUE, Shop, order_details
 from tillwater.reports.feeds import SKETCH_BITS
 from tillwater.runtime import reusable, union_all
 
+_NO_EVENT = "(none)"
+_UNSHIPPED = ("placed", "confirmed")
+_UNDER_WAY = ("picked_up", "in_transit", "out_for_delivery", "delivery_failed")
+# Each conflict with the order statuses and newest events that make it. All other pairs agree.
+_STATUS_CONFLICTS = {
+    "under way but not shipped": (_UNSHIPPED, _UNDER_WAY),
+    "delivered but still open": ((*_UNSHIPPED, "shipped"), ("delivered",)),
+    "returned but still open": ((*_UNSHIPPED, "shipped"), ("returned",)),
+    "shipped without tracking": (("shipped", "delivered", "returned"), (_NO_EVENT,)),
+    "delivery not confirmed": (("delivered",), (*_UNDER_WAY, "returned")),
+    "cancelled but under way": (("cancelled",), _UNDER_WAY),
+    "cancelled but delivered": (("cancelled",), ("delivered",)),
+    "return not confirmed": (("returned",), (*_UNDER_WAY, "delivered")),
+}
+
 
 def look_up_orders(fact: DataFrame, order_ids: Sequence[str]) -> DataFrame:
     """The status, payment total and tracking state of some orders."""
@@ -47,23 +62,17 @@ def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def status_conflicts(fact: DataFrame) -> DataFrame:
-    """The orders about which the shop and the carrier's newest event tell different stories."""
-    judged = fact.selectExpr(
-        "order_id",
-        "order_status",
-        "shipment_status",
-        "latest_shipment_ts",
-        """CASE WHEN shipment_status = 'DELIVERED' AND order_status = 'CANCELLED'
-                     THEN 'cancelled but delivered'
-                WHEN shipment_status = 'DELIVERED'
-                     AND order_status IN ('PLACED', 'CONFIRMED', 'SHIPPED')
-                     THEN 'delivered but still open'
-                WHEN shipment_status IS NULL AND order_status IN ('SHIPPED', 'DELIVERED')
-                     THEN 'shipped without tracking'
-                WHEN shipment_status != 'DELIVERED' AND order_status = 'DELIVERED'
-                     THEN 'delivery not confirmed' END AS conflict""",
-    )
-    return judged.where("conflict IS NOT NULL")
+    """The orders about which the shop and the carrier's newest event tell different stories.
+
+    Statuses are compared without regard to case or surrounding spaces; unknown ones never conflict.
+    """
+    order, event = map(plain_spelling, ("order_status", f"coalesce(shipment_status, '{_NO_EVENT}')"))
+    cases = (
+        F.when(F.expr(order).isin(*orders) & F.expr(event).isin(*events), conflict)
+        for conflict, (orders, events) in _STATUS_CONFLICTS.items()
+    )
+    shown = "order_id", "order_status", "shipment_status", "latest_shipment_ts"
+    return fact.select(*shown, F.coalesce(*cases).alias("conflict")).dropna(subset="conflict")
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
