@@ -68,7 +68,7 @@ def test_unseen_texts_are_told_apart_and_the_evidence_is_the_nearest(spark, mode
     for row in score_toxicity(documents(spark, texts), model).collect():
         assert row.predicted == row.doc_id % 2 == round(row.score)
         cosines = (known @ dense(row.text)).round(12)
-        nearest = [n for n in np.argsort(-cosines, kind="stable")[:15] if cosines[n]]
+        nearest = np.argsort(-cosines, kind="stable")[: 15 if row.terms else 0].tolist()
         assert [neighbour.doc_id for neighbour in row.neighbours] == nearest
 
 

@@ -5,7 +5,8 @@ cosine. Near examples count more than far ones, and a logistic curve fitted on h
 turns the vote into a probability. The neighbours are returned as evidence.
 
 Over all words, two texts are near when they share a topic, and the few toxic words drown. So the
-vocabulary is the words and word stems that the labels show to be commoner in toxic texts.
+vocabulary is the *telling* words and word stems, which the labels show to be commoner in toxic
+texts, and one term that every word counts for, so that it matters how dense the others are.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ from tillwater.llm.tasks import per_batch, shared, ship_package
 from tillwater.runtime import materialize
 
 STEM_LETTERS = 4
+ANY_WORD = "*"
 
 _WORD = re.compile(r"\w+")
+# The count of ``ANY_WORD`` levels off towards this, so that no padding can hide a toxic passage.
+_SATURATION = 1000
 _HELD_BACK_ONE_IN = 4
 _COPY_SHINGLE_WORDS = 5
 # The slope and intercept that calibration starts from, and how firmly it is drawn back to them.
@@ -57,48 +61,51 @@ class Limits:
 
 
 def term_counts(text: str) -> Counter[str]:
-    """A text's words in lower case, and as stems the beginnings of the longer ones."""
+    """A text's words in lower case, as stems the beginnings of the longer ones, and ``ANY_WORD``."""
     words = _WORD.findall(text.lower())
-    return Counter(words + [f"{w[:STEM_LETTERS]}*" for w in words if len(w) > STEM_LETTERS])
+    counts = Counter(words + [w[:STEM_LETTERS] + "*" for w in words if len(w) > STEM_LETTERS])
+    counts[ANY_WORD] = 1 + len(words) * _SATURATION // (len(words) + _SATURATION)
+    return counts
 
 
 class Vocabulary:
-    """``terms`` with their inverse document frequencies."""
+    """``ANY_WORD`` and then the telling ``terms``, with their inverse document frequencies."""
 
     def __init__(self, terms: list[str], idf: np.ndarray):
-        self.terms, self._idf = terms, idf
-        self._numbers = {term: number for number, term in enumerate(terms)}
+        self.terms, self._idf = [ANY_WORD, *terms], np.append(1.0, idf)
+        self._numbers = {term: number for number, term in enumerate(self.terms)}
 
     def vector(self, text: str) -> Vector:
         """The unit TF-IDF vector of a whole text, with logarithmic term frequencies."""
         counts = term_counts(text)
         known = sorted(map(self._numbers.get, counts.keys() & self._numbers.keys()))
-        frequencies = np.array([counts[self.terms[number]] for number in known], float)
-        weights = (1 + np.log(frequencies)) * self._idf[known]
-        return np.array(known, np.int64), weights / (np.linalg.norm(weights) or 1.0)
+        weights = [(1 + math.log(counts[self.terms[n]])) * self._idf[n] for n in known]
+        return np.array(known), np.array(weights) / math.hypot(*weights)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples' ``doc_ids`` and ``labels``, and how their votes become a score."""
+    """The indexed examples' ``doc_ids`` and ``labels``, and how their votes become a score.
+
+    Texts without a telling term all lie at one point, where all examples there cast ``plain_vote``.
+    """
 
     vocabulary: Vocabulary
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
+    plain_vote: float
     neighbours: int
     curve: tuple[float, float] = _DEFAULT_CURVE
 
     def judge(self, text: str) -> tuple[float, float, list[str], list[tuple]]:
-        """The score, the vote, the text's known terms and its nearest examples."""
-        vector = self.vocabulary.vector(text)
-        nearest, cosines = self.index.top(vector, self.neighbours)
-        labels, weights = self.labels[nearest], cosines**2
-        # One more vote, for "clean" from no distance, keeps a few far examples from deciding.
-        vote = float(weights @ labels / (weights.sum() + 1))
+        """The score, the vote, the text's telling terms and its nearest examples."""
+        vector, vote, evidence = self.vocabulary.vector(text), self.plain_vote, ()
+        if terms := [self.vocabulary.terms[number] for number in vector[0][1:]]:
+            nearest, cosines = self.index.top(vector, self.neighbours)
+            vote = _vote(self.labels[nearest], cosines)
+            evidence = self.doc_ids[nearest].tolist(), cosines.tolist(), self.labels[nearest].tolist()
         score = 1 / (1 + math.exp(-self.curve[0] * vote - self.curve[1]))
-        terms = [self.vocabulary.terms[number] for number in vector[0]]
-        evidence = self.doc_ids[nearest].tolist(), cosines.tolist(), labels.tolist()
         return score, vote, terms, list(zip(*evidence, strict=True))
 
 
@@ -126,7 +133,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     * ``vote``, the weighted share of toxic neighbours from which the score was calibrated;
     * ``terms`` and ``neighbours`` (doc_id, similarity, label), nearest first, ties by doc_id.
 
-    A null or empty text, or one without known terms, has no neighbours and the lowest score. Rows
+    A null or empty text scores like any other without telling terms, and lists no neighbours. Rows
     are scored one by one, so repeated rows fare alike and no rows give no rows. Other columns are
     kept, nulls included, unless a result has their name.
     """
@@ -171,11 +178,19 @@ def _index_examples(examples: DataFrame, neighbours: int, limits: Limits) -> Tox
         return pa.array(map(sent.value.vector, texts.to_pylist()), sparse)
 
     vector = per_batch(vectorise, F.col("text"), from_arrow_type(sparse).simpleString())
-    indexed = with_fields(examples, vector).where("size(terms) > 0")
+    indexed = with_fields(examples, vector)
     table = indexed.select("doc_id", "label", "terms", "weights").toArrow().sort_by("doc_id")
     doc_ids, labels, terms, weights = (column.to_numpy() for column in table.columns)
     index = BlockMaxIndex(list(zip(terms, weights, strict=True)), len(vocabulary.terms))
-    return ToxicityModel(vocabulary, index, doc_ids, labels, neighbours)
+    plain = labels[[len(own) == 1 for own in terms]]
+    plain_vote = _vote(plain, np.ones(len(plain)))
+    return ToxicityModel(vocabulary, index, doc_ids, labels, plain_vote, neighbours)
+
+
+def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
+    """One more vote, for "clean" from no distance, keeps a few far examples from deciding."""
+    weights = cosines**2
+    return float(weights @ labels / (weights.sum() + 1))
 
 
 def _telling_terms(examples: DataFrame, limits: Limits) -> Vocabulary:
