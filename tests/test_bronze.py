@@ -110,7 +110,9 @@ def test_the_initial_load_does_not_wipe_out_streamed_rows(lake):
     assert loaded(lake) == ["S1"]
 
 
-@pytest.mark.parametrize("kind, load", [("initial", load_initial), ("incremental", ingest_new_files)])
+@pytest.mark.parametrize(
+    "kind, load", [("initial", load_initial), ("incremental", ingest_new_files)]
+)
 def test_each_delivery_in_a_mixed_folder_gets_its_own_parser(spark, lake, kind, load):
     own = feed(spark, SHIPMENTS, {"shipment_event_id": "own", "carrier": "two\nlines"})
     lake.landing(SHIPMENTS, kind).write(own.select(*SHIPMENTS.columns), "own.csv")

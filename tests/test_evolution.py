@@ -44,7 +44,10 @@ def test_added_dropped_and_moved_columns_are_registered_and_matched_by_name(lake
     land(lake, "b.csv", f"Quantity,order_id,{odd},{long}", '5,B,"1, or so",y')
     stops.run(lake, lambda: ingest(lake))
     shown = "order_id", "customer_id", "quantity", "added", "_schema_version"
-    assert listed(ingest(lake), *shown) == [("A", 7, 2, None, 1), ("B", None, 5, ("1, or so", "y"), 2)]
+    assert listed(ingest(lake), *shown) == [
+        ("A", 7, 2, None, 1),
+        ("B", None, 5, ("1, or so", "y"), 2),
+    ]
     report = listed(schema_report(lake, ORDERS), "schema_version", "added_columns", "rows_loaded")
     assert report == [(1, "", 1), (2, f"{odd},{long}", 1)]
 

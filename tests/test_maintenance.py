@@ -17,7 +17,7 @@ from tillwater.plans.erasure import erase_customers, personal_values
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
 from tillwater.plans.runs import initial_load, transform
-from tillwater.plans.serving import serve, served_orders, served_period
+from tillwater.plans.serving import served_orders, served_period
 from tillwater.plans.silver import read_silver
 
 
@@ -51,7 +51,8 @@ def test_a_stopped_rebuild_withdraws_a_load_once_and_later_runs_go_on(lake, stop
     assert listed(lake.orphans(ORDERS).read(), "order_id") == ["O2"]
     deliver(lake, CUSTOMERS, {"customer_id": 2})
     transform(lake, run_on(22))
-    assert listed(lake.gold.read(), "order_id", "_ingested_at") == [("O1", day(21)), ("O2", day(22))]
+    stamps = listed(lake.gold.read(), "order_id", "_ingested_at")
+    assert stamps == [("O1", day(21)), ("O2", day(22))]
 
 
 def test_erasure_leaves_no_copy_of_its_own_and_deletes_nothing_from_another_run(spark, lake):
@@ -88,7 +89,8 @@ def test_only_loaded_expired_files_are_archived_and_none_is_loaded_again(lake, s
     land(lake, "incremental/s_20250101000000_3.csv", "waiting")
     stops.run(lake, lambda: archive_loaded_files(lake, run_on(20)))
 
-    assert listed(archive_report(lake, run_on(20)), "action", "lines_in_landing", "lines_in_archive") == [
+    report = archive_report(lake, run_on(20))
+    assert listed(report, "action", "lines_in_landing", "lines_in_archive") == [
         ("archived", 0, 3),
         *[("not_loaded", 2, 0)] * 2,
         ("recent", 2, 0),
@@ -118,7 +120,7 @@ def test_lookups_in_the_serving_fact_skip_most_of_it_even_after_a_merge(spark, l
     dated = "timestamp_ntz'2025-01-01' + make_dt_interval(id % 400) AS order_date"
     orders = lake.spark.range(40_000).selectExpr("string(id) AS order_id", dated)
     lake.serving.upsert(conform(orders, SALES_COLUMNS, fill_missing=True))
-    lake.serving.upsert(frame(lake.spark, SALES_COLUMNS, [{"order_id": "0", "order_date": day(99)}]))
+    lake.serving.upsert(frame(spark, SALES_COLUMNS, [{"order_id": "0", "order_date": day(99)}]))
 
     by_id, by_period = served_orders(lake, ["0"]), served_period(lake, day(1), day(3))
     assert (listed(by_id, "order_date"), by_period.count()) == ([day(99)], 199)

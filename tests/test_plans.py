@@ -89,7 +89,8 @@ def test_a_run_above_the_broadcast_threshold_shuffles_no_whole_fact(large_spark,
     def run(count, number):
         deliver(lake, CUSTOMERS, {"customer_id": number - 19})
         for entity in (ORDERS, PAYMENTS, SHIPMENTS):
-            lake.bronze(entity).append(many(large_spark, entity, count, **{entity.version: day(number)}))
+            rows = many(large_spark, entity, count, **{entity.version: day(number)})
+            lake.bronze(entity).append(rows)
         return largest_shuffle(large_spark, lambda: transform(lake, run_on(number)))
 
     assert run(20_000, 20) >= 20_000

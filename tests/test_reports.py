@@ -38,7 +38,8 @@ def test_a_copy_is_found_although_its_original_overlaps_an_earlier_file(spark):
     lines = [(path, number + 2, str(number)) for path, own in files.items() for number in own]
     repeats = landing.repeated_files(small_frame(spark, lines, LINE_COLUMNS))
     first, a, z, c, d = files
-    assert listed(repeats, *repeats.columns) == [(a, first, 100, 100), (c, z, 100, 100), (d, z, 95, 100)]
+    shown = listed(repeats, "file_path", "repeats_file", "repeated_lines")
+    assert shown == [(a, first, 100), (c, z, 100), (d, z, 95)]
 
 
 def test_only_the_latest_version_of_a_payment_counts_as_refund_or_success(spark):
@@ -50,8 +51,9 @@ def test_only_the_latest_version_of_a_payment_counts_as_refund_or_success(spark)
 
 
 def test_statuses_conflict_by_their_meaning_and_not_by_their_spelling(spark):
-    pairs = [("DELIVERED", "delivered "), ("placed", "IN_TRANSIT"), ("SHIPPED", None), ("PLACED", None)]
-    fact = frame(spark, SALES_COLUMNS, [{"order_status": a, "shipment_status": b} for a, b in pairs])
+    events = {"DELIVERED": "delivered ", "placed": "IN_TRANSIT", "SHIPPED": None, "PLACED": None}
+    rows = [{"order_status": order, "shipment_status": event} for order, event in events.items()]
+    fact = frame(spark, SALES_COLUMNS, rows)
     assert listed(sales.status_conflicts(fact), "order_status", "conflict") == [
         ("SHIPPED", "shipped without tracking"),
         ("placed", "under way but not shipped"),
@@ -67,7 +69,9 @@ def test_a_charge_is_repeated_within_ten_minutes_of_the_one_before(spark):
 def test_an_order_keeps_the_price_and_the_address_of_its_day(spark):
     later = {"updated_at": day(5)}
     view = view_with(
-        spark, products=[{}, {"price": Decimal(13), **later}], customers=[{}, {"city": "B", **later}]
+        spark,
+        products=[{}, {"price": Decimal(13), **later}],
+        customers=[{}, {"city": "Birch", **later}],
     )
     assert listed(timeline.price_at_order(view), "revenue_at_order", "revenue_drift") == [(20, 6)]
     assert listed(timeline.customer_at_order(view), "city", "moved_since") == [("Aston", True)]

@@ -85,7 +85,7 @@ class History:
         return changed.selectExpr(f"inline(array({both}))").where(f"{self.key} IS NOT NULL")
 
     def close(self, history: DataFrame, ends: DataFrame) -> DataFrame:
-        """The rows to write so that each key in ``ends`` has no version in force from its time on."""
+        """The rows to write so that each key in ``ends`` has no version from its time on."""
         ended = history.where("is_current").join(ends.select(self.key, self.time), self.key)
         closed = {"effective_to": F.col(self.time), "is_current": F.lit(False)}
         return ended.withColumns(closed).select(history.columns)

@@ -12,7 +12,7 @@ from tillwater.runtime import is_small, materialize
 
 HASH = "_hash"
 
-# A sieve has this many 64-bit words at most, however many keys it holds, and sets so many bits each.
+# A sieve has this many 64-bit words at most, however many keys it holds; each sets so many bits.
 SIEVE_WORDS, _SIEVE_BITS = 1 << 22, 3
 
 
@@ -61,7 +61,8 @@ def sift(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     word = f"pmod(xxhash64({key}), {SIEVE_WORDS})"
     bits = " | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in range(_SIEVE_BITS))
     sieve = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return table.join(F.broadcast(sieve), F.expr(f"{word} = _word AND _bits | {bits} = _bits"), "semi")
+    may_match = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+    return table.join(F.broadcast(sieve), may_match, "left_semi")
 
 
 def rows_matching(table: DataFrame, values: DataFrame, unique: bool = False) -> DataFrame:

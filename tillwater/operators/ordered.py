@@ -118,7 +118,8 @@ class OrderedGroups:
         )
         within = f"{inside} {_over(unit, self._sliced_order, frame)} AS _inside"
         # One row per slice, which the sample bounds. Stored, it keeps the plan from doubling.
-        heavy = self.heavy.selectExpr("*", within).join(F.broadcast(materialize(borders)), unit, "left")
+        borders = F.broadcast(materialize(borders))
+        heavy = self.heavy.selectExpr("*", within).join(borders, unit, "left")
         heavy = heavy.selectExpr(*self.heavy.columns, f"{combine} AS {name}")
         return replace(self, light=light, heavy=heavy)
 

@@ -34,7 +34,8 @@ def with_missing_parents(
             # The distinct keys meet the parents where those lie, and few of them are missing.
             listed = materialize(absent_from(origin.select(key), keys, [key]))
             exists = f"{key} IS NOT NULL AND _listed_{key} IS NULL"
-        flagged = lookup(flagged, listed.selectExpr(key, f"true AS _listed_{key}"), key, like=origin)
+        listed = listed.selectExpr(key, f"true AS _listed_{key}")
+        flagged = lookup(flagged, listed, key, like=origin)
         reasons.append(f"if({exists}, array(), array({quoted(reason)}))")
     return flagged.selectExpr(*rows.columns, f"concat({', '.join(reasons)}) AS {MISSING}")
 

@@ -22,7 +22,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def checked_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` of unknown origin, fit for an upsert. Raises ValueError on a null or repeated key."""
+    """``rows`` of unknown origin, fit to upsert. Raises ValueError on a null or repeated key."""
     rows = materialize(rows)
     faults = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in keys)])
     if example := rows.groupBy(*keys).count().where(faults).first():
@@ -70,4 +70,5 @@ def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     winners = rows.groupBy(*keys).agg(F.expr(f"max({packed(ranked)}) AS _latest"))
-    return winners.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
+    values = (name if name in keys else f"_latest.{name}" for name in rows.columns)
+    return winners.selectExpr(*values)

@@ -44,7 +44,8 @@ def archive_loaded_files(lake: Lake, run: Run, retention: timedelta = RETENTION)
     move_files(listed, landing, archive)
     arrived = archive.files().selectExpr("_file", f"{archive.below_root('_file')} AS path")
     arrived = materialize(arrived.join(listed, "path", "left_semi").select("_file"))
-    damaged = materialize(listed.exceptAll(_measures(archive, rows_matching(archive.text(), arrived))))
+    found = _measures(archive, rows_matching(archive.text(), arrived))
+    damaged = materialize(listed.exceptAll(found))
     if example := damaged.first():
         move_files(damaged, archive, landing)
         raise ValueError(f"{example.path} differs in the archive from what had landed")
@@ -74,7 +75,7 @@ def archive_report(lake: Lake, run: Run, retention: timedelta = RETENTION) -> Da
 
     def delivered(zone: LandingFolder, name: str) -> DataFrame:
         added = _measures(zone, zone.padding()).selectExpr("delivery", "-lines", "-text_bytes")
-        found = _measures(zone, zone.text()).selectExpr("delivery", f"lines AS {name}", "text_bytes")
+        found = _measures(zone, zone.text()).selectExpr("delivery", f"lines {name}", "text_bytes")
         return found.union(added)
 
     places = map(delivered, zones(lake), ("landed", "archived"))

@@ -104,7 +104,8 @@ def _record_verdicts(
     log: Table, entity: Entity, folder: LandingFolder, modified_from: int = 0
 ) -> None:
     accepted = lists_columns(header_names("header"), entity.columns)
-    log.upsert(folder.headers(entity.columns, modified_from).selectExpr("*", f"{accepted} accepted"))
+    headers = folder.headers(entity.columns, modified_from)
+    log.upsert(headers.selectExpr("*", f"{accepted} AS accepted"))
 
 
 def _accepted_records(log: Table, entity: Entity) -> Callable[[DataFrame], DataFrame]:

@@ -164,7 +164,7 @@ class Lake:
         return self.table(f"errors/orphan_{entity.name}", columns, entity.key, "error_reason")
 
     def last_changes(self, entity: Entity) -> Table:
-        """Each key's last valid log entry. Deletes stay, so that a delayed update can't undo one."""
+        """Each key's last valid log entry. Deletes stay, so a delayed update can't undo one."""
         return self.table(f"bronze/changes_{entity.name}", entity.log_columns, entity.key)
 
     def rejected_changes(self, entity: Entity) -> Table:

@@ -103,7 +103,7 @@ def repair_history(lake: Lake, entity: Entity, run: Run) -> DataFrame:
     """Give every valid Bronze row that a history lacks its place in it.
 
     These are the new rows, and the late and intermediate ones that ``merge_source`` has skipped.
-    Returns the whole history, with ``row_change`` telling which rows were inserted, updated or kept.
+    Returns the whole history, with ``row_change`` telling if a row was inserted, updated or kept.
     """
     table, bronze = lake.silver(entity), lake.bronze(entity).snapshot()
     before = table.snapshot()
@@ -176,7 +176,7 @@ def compact_silver(lake: Lake, entity: Entity) -> None:
 def commit_judged(
     stored: Snapshot, judged: DataFrame, waiting: list[str], marks: dict, mode: str = UPSERT
 ) -> None:
-    """Store rows by their ``outcome``: the accepted in the table, orphans after those ``waiting``."""
+    """Store rows by ``outcome``: the accepted in the table, orphans after those ``waiting``."""
     table = stored.table
     staged = table.stage(judged, "outcome", mode=mode)
     accepted, orphans = staged / "outcome=accepted", staged / "outcome=orphan"

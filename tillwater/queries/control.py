@@ -54,7 +54,7 @@ def control_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored control rows in source order, with the watermarks that an extract has just left."""
+    """The stored control rows in source order, with the watermarks that an extract just left."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark)
     sources = lake.table("control/etl_control", EXTRACT_CONTROL_COLUMNS)
     sources.replace(data.etl_control())

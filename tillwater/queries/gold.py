@@ -122,7 +122,7 @@ def serving_fact_lookup(
 
 
 def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
-    """The personal values left in each layer once the customers deleted at the source are erased."""
+    """The personal values left in each layer after erasing the customers deleted at the source."""
     data, lake = Dataset(spark, folder), _after_two_exports(spark, folder, serve)
     lake.gold.replace(lake.exports.read(_FULL_EXPORTS[-1]))
     lake.bronze(CUSTOMERS).append(data.feed(CUSTOMERS))

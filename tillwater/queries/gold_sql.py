@@ -127,8 +127,8 @@ SERVING_COUNTS = f"""
     FROM ({_differences("FROM served", "FROM gold")})"""
 
 REQUESTED_ORDERS = f"""
-    SELECT request, order_id, order_date, order_status, gross_revenue, total_paid, latest_payment_ts,
-           shipment_status, shipment_carrier
+    SELECT request, order_id, order_date, order_status, gross_revenue, total_paid,
+           latest_payment_ts, shipment_status, shipment_carrier
     FROM ({SERVED_FACT}) JOIN unnest(['ids', 'period']) requests(request)
       ON if(request = 'ids', order_id IN ('ORD-1000000000', 'ORD-1000000002', 'ORD-0'),
             order_date >= '2025-10-20' AND order_date < '2025-11-10')"""

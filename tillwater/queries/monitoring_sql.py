@@ -104,7 +104,7 @@ UNUSUAL_DAYS = f"""
                 AND e.ingest_date < calendar.ingest_date) AS earlier
         FROM unnest({list(FEEDS)}) sources(source_name)
         JOIN (SELECT unnest(generate_series(min(ingest_date),
-                  greatest(max(ingest_date), DATE '2025-12-31'), INTERVAL 1 DAY))::DATE AS ingest_date
+                  greatest(max(ingest_date), DATE '2025-12-31'), INTERVAL 1 DAY))::DATE ingest_date
               FROM loads) calendar ON true
         LEFT JOIN loads USING (source_name, ingest_date))
     SELECT d.source_name, d.ingest_date, d.rows_ingested, median(e.rows_ingested) AS usual_rows,

@@ -81,7 +81,8 @@ def _rebuilt_keys(name: str, before: str, after: str) -> str:
         SELECT '{name}' AS table_name, business_key,
                CASE WHEN a.contents IS NULL THEN 'added' WHEN b.contents IS NULL THEN 'removed'
                     ELSE 'changed' END AS change_type,
-               coalesce(len(a.contents), 0) AS rows_before, coalesce(len(b.contents), 0) AS rows_after
+               coalesce(len(a.contents), 0) AS rows_before,
+               coalesce(len(b.contents), 0) AS rows_after
         FROM ({per_key(split_at_cutoff(before))}) a
         FULL JOIN ({per_key(over(after, _REMAINING))}) b USING (business_key)
         WHERE a.contents IS DISTINCT FROM b.contents"""

@@ -38,7 +38,7 @@ DAILY_ORDER_QUALITY = f"""
 
 
 def _after_the_log(source: str) -> str:
-    """One row per key that exists at the end: the log's deciding entry, or else the feed's latest."""
+    """One row per key that exists at the end: the log's deciding entry, else the feed's latest."""
     key, own = KEYS[source], ATTRIBUTES[source]
     deciding = f"""
         SELECT unnest(max(entry)) FROM (
@@ -59,4 +59,4 @@ def _after_the_log(source: str) -> str:
         SELECT * EXCLUDE (log_position, op, committed_at) FROM ({logged})"""
 
 
-FACT_AFTER_CHANGE_LOG = over(SALES_FACT, {FEEDS[source]: _after_the_log(source) for source in FEEDS})
+FACT_AFTER_CHANGE_LOG = over(SALES_FACT, {FEEDS[name]: _after_the_log(name) for name in FEEDS})

@@ -72,7 +72,8 @@ def repeated_files(lines: DataFrame, percent: int = 90) -> DataFrame:
     brought = first_with(distinct, "line").groupBy("file_path", "suspect").count()
     major = brought.join(contents, "file_path").where("20 * count >= distinct_lines")
     pair = "file_path", "suspect", "distinct_lines"
-    suspects = materialize(union_all([major, first_with(contents, "content")]).select(*pair).distinct())
+    suspects = union_all([major, first_with(contents, "content")]).select(*pair)
+    suspects = materialize(suspects.distinct())
 
     theirs = distinct.withColumnRenamed("file_path", "suspect")
     shared = lookup(distinct, suspects, "file_path", "inner").join(theirs, ["suspect", "line"])

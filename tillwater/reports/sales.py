@@ -66,9 +66,10 @@ def status_conflicts(fact: DataFrame) -> DataFrame:
 
     Statuses are compared without regard to case or surrounding spaces; unknown ones never conflict.
     """
-    order, event = map(plain_spelling, ("order_status", f"coalesce(shipment_status, '{_NO_EVENT}')"))
+    order = F.expr(plain_spelling("order_status"))
+    event = F.coalesce(F.expr(plain_spelling("shipment_status")), F.lit(_NO_EVENT))
     cases = (
-        F.when(F.expr(order).isin(*orders) & F.expr(event).isin(*events), conflict)
+        F.when(order.isin(*orders) & event.isin(*events), conflict)
         for conflict, (orders, events) in _STATUS_CONFLICTS.items()
     )
     shown = "order_id", "order_status", "shipment_status", "latest_shipment_ts"

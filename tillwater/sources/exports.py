@@ -53,8 +53,9 @@ class ExportFolder:
 
     def superseded_folders(self) -> list[Location]:
         """The copies that were corrected since."""
-        current, everything = set(map(str, self.folders().values())), self.location.names()
-        return [self.location / own for own in everything if str(self.location / own) not in current]
+        current = set(map(str, self.folders().values()))
+        copies = (self.location / name for name in self.location.names())
+        return [folder for folder in copies if str(folder) not in current]
 
     def read(self, name: str | None = None) -> DataFrame:
         """The rows of one export, or of all so far."""
@@ -74,7 +75,8 @@ class ExportFolder:
     def stream(self) -> DataFrame:
         """The rows of the exports as a stream in which every file appears once."""
         rows = parquet_stream(self.root.spark, str(self.location.make_folder()), self.columns)
-        return rows.where(f"NOT contains(_metadata.file_path, '{_CORRECTED}')").select(*self.columns)
+        originals = rows.where(f"NOT contains(_metadata.file_path, '{_CORRECTED}')")
+        return originals.select(*self.columns)
 
     def _reader(self) -> DataFrameReader:
         return self.root.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")

@@ -70,7 +70,7 @@ class LandingFolder:
         return by_position(self.lines(columns, delivery), columns, repeated_headers=True)
 
     def lines(self, columns: Columns, delivery: str | None = None) -> DataFrame:
-        """Every line as ``line_text`` and ``fields``, with its ``_file`` and the ``_block`` of that.
+        """Every line as ``line_text`` and ``fields``, with its ``_file`` and ``_block`` in that.
 
         What ``write`` has landed with these ``columns`` gives only the fields of its records.
         """
@@ -138,7 +138,7 @@ class LandingFolder:
         A long file is cut into parts. Any part without line 1 is *padded* with a copy of that, or
         with an empty line if it is missing, so that no other line is taken for the header.
         """
-        own = lines.where("line_no >= 1").selectExpr("*", f"line_no DIV {RECORDS_PER_PART} AS _part")
+        own = lines.where("line_no >= 1").selectExpr("*", f"line_no DIV {RECORDS_PER_PART} _part")
         files = own.groupBy("file_path").agg(
             F.expr("max(line_text) FILTER (WHERE line_no = 1) AS header"),
             F.expr("collect_set(_part) AS _parts"),

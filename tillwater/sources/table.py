@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE and can't be overwritten while it is read. So every write goes to a new
 folder, a *segment*, and becomes visible when a small JSON record lists it. An upsert writes only
 the rows that change, and hides the earlier rows of their keys. A large keyed table has all its
-segments in the same Spark buckets, so neither reading it nor merging into it shuffles what is stored.
+segments in the same Spark buckets, so neither a read nor a merge shuffles what is stored.
 
 A record also carries *marks*: how far the writer has got in its own input. Rows and marks become
 visible together, which is what makes every job safe to stop and to repeat. A table has one writer
@@ -31,7 +31,7 @@ REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
 
 # A keyed row carries the version that wrote it. With the flag, it only hides its key's older rows.
 VERSION, DELETED = "_version", "_deleted"
-# The date of a table's ``dated_by`` column. Spark skips Parquet data by dates, but not by such times.
+# The date of a table's ``dated_by`` column. Spark skips Parquet pages by dates, not zoneless times.
 DAY = "_day"
 _BOOKKEEPING: Columns = {VERSION: "int", DELETED: "boolean", DAY: "date"}
 
@@ -118,7 +118,7 @@ class Table:
         return self.snapshot().commit(APPEND, Location(self.spark, path), where=where)
 
     def rewrite(self, rows: DataFrame) -> Snapshot:
-        """Store the current ``rows`` anew as one segment. To readers of changes, none has changed."""
+        """Store the current ``rows`` anew as one segment. Readers of changes see no change."""
         return self._write(COMPACT, rows, None)
 
     def compact(self) -> Snapshot:

@@ -131,7 +131,7 @@ def _follow_latest(
     rows = materialize(union_all(doubtful))
     latest = latest_with_stored(rows, stored.read(), entity.key, ["priority"])
 
-    # Each key gets a row in one of the table and the waiting orphans, and is taken out of the other.
+    # A key that exists goes into either the table or the waiting orphans, and leaves the other.
     accepted = f"NOT ({_IS_DELETE} OR {IS_ORPHAN})"
     outcomes = f"""stack(2, 'accepted', nullif(NOT ({accepted}), false),
                             'orphan', nullif({_IS_DELETE} OR {accepted}, false))"""

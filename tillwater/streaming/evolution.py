@@ -2,7 +2,7 @@
 
 Each delivery has a *schema*: its header's columns, with the types that its values need. Every
 distinct schema is registered under a version number, the declared one being 1, and every row
-records the version that it came with. The Bronze and Silver tables have the columns of all versions:
+records the version that it came with. Bronze and Silver have the columns of all versions:
 
 * a new column, whatever its name, becomes a text field of the struct ``added``;
 * a column that a delivery lacks is null in its rows;
@@ -147,7 +147,7 @@ def _type_ladder(declared: str) -> list[str]:
 
 def _declared(entity: Entity) -> str:
     """SQL for the declared schema, spelled as in the registry."""
-    fields = (f"struct('{name}' AS name, '{kind}' AS type)" for name, kind in entity.columns.items())
+    fields = (f"struct('{name}' name, '{kind}' type)" for name, kind in entity.columns.items())
     return f"to_json(array({', '.join(fields)}))"
 
 
@@ -185,7 +185,8 @@ def _delivery_schemas(records: DataFrame, entity: Entity) -> DataFrame:
                      >= count({parse(text, widest)}) THEN '{kind}'"""
             for kind in narrower
         )
-        choices += [quoted(name), f"CASE {fitting} ELSE '{widest}' END" if fitting else f"'{widest}'"]
+        choice = f"CASE {fitting} ELSE '{widest}' END" if fitting else f"'{widest}'"
+        choices += [quoted(name), choice]
     typed = records.groupBy("delivery", "names").agg(F.expr(f"map({', '.join(choices)}) AS types"))
     column = "name -> struct(name, coalesce(types[name], 'string') AS type)"
     schema = f"to_json(transform(array_remove(names, ''), {column}))"
