@@ -22,7 +22,7 @@ BYTES = [bytes([byte]) for byte in range(256)]
 def expected_ids(spark):
     lines = map(str.split, vocabulary_file(spark, "byte_bpe_multi_50k.tiktoken").splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding("x", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: library.encode_ordinary(text or "")
 
 

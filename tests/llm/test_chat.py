@@ -27,7 +27,8 @@ def read_back(chat_codec, turns):
 def digests(turns):
     said = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    return len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    said_sum, loss_sum = (sha256(text.encode()).hexdigest() for text in (said, loss))
+    return len(turns), said_sum, len(loss), loss_sum
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -69,7 +70,8 @@ def test_odd_rows_and_a_conversation_with_most_of_the_turns(cluster, codec):
         3: [("assistant", "very long " * 50_000)],
     }
     rows = [(c, n, *turn) for c in (None, 2, 3) for n, turn in enumerate(chats[c])]
-    rows += [(1, 0, None, None), *((1, 7, *turn) for turn in chats[1][1:4]), (1, None, *chats[1][4])]
+    rows += [(1, 0, None, None), (1, None, *chats[1][4])]
+    rows += [(1, 7, *turn) for turn in chats[1][1:4]]
     turns = table(cluster, TURNS, [(*row, "clash") for row in reversed(rows)])
     sequences = format_chats(turns, ChatCodec(codec), max_bytes=2000)
 

@@ -23,7 +23,8 @@ BODY = f"<p>{PROSE}<p>No.</p><h2>Later</h2><p>See <a href=x>the timetable</a>.</
 TEXT = f"Ferry\n{PROSE}\nNo.\nLater\nSee the timetable.\nEnd."
 LAYOUTS = {
     "elements": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>Ferry</h1>
-        </header>{BODY}<aside>{PROSE}</aside></article><section id="comments"><article><p>{PROSE * 9}
+        </header>{BODY}<aside>{PROSE}</aside></article>
+        <section id="comments"><article><p>{PROSE * 9}
         </article></section></main><form><p>{PROSE}</p></form><footer>{PROSE}</footer>""",
     "classes": f"""<div class="page with-sidebar"><div id="cookieBar"><p>{PROSE}</div>{LINKS}
         <div class="post"><h1>Ferry</h1><div class="ad-slot">{PROSE}</div>{BODY}</div>
@@ -59,11 +60,12 @@ def test_a_tree_learns_nested_rules():
     labels = (features[:, 0] > 1) & (features[:, 1] < 5)
     tree = grow_tree(features, labels, max_depth=3, min_leaf=1)
     assert (predict(tree, features) == labels).all()
-    assert describe(tree, "xy").splitlines()[:4] == ["if x <= 1.5:", "  no", "else:", "  if y <= 4.5:"]
+    assert describe(tree, "xy").startswith("if x <= 1.5:\n  no\nelse:\n  if y <= 4.5:")
 
 
 def test_held_out_blocks_are_classified_by_their_neighbours_too(spark, tree):
-    features, is_main = zip(*labelled_blocks(labelled_pages(spark, seed=5000)).collect(), strict=True)
+    held_out = labelled_blocks(labelled_pages(spark, seed=5000))
+    features, is_main = zip(*held_out.collect(), strict=True)
     assert np.mean(predict(tree, np.array(features)) == is_main) > 0.98
     assert "next_link_density" in describe(tree, FEATURES)
 

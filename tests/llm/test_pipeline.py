@@ -18,7 +18,7 @@ def outputs(spark, sample_folder):
     """The rows before and after each stage, for a sample with some made-up documents."""
     corpus = Corpus(spark, sample_folder)
     good, toxic = (corpus.labels(name).where("label = 1") for name in ("quality", "toxic"))
-    english = corpus.documents().where("lang = 'en' AND n_chars > 1500").join(good, "doc_id", "semi")
+    english = corpus.documents().join(good, "doc_id").where("lang = 'en' AND n_chars > 1500")
     insulting, clean = (english.join(toxic, "doc_id", how).collect() for how in ("semi", "anti"))
     planted = [
         (TOXIC, f"{insulting[0].text} {insulting[1].text}"),
@@ -40,7 +40,8 @@ def outputs(spark, sample_folder):
 
 def test_each_filter_drops_what_it_is_meant_to_and_little_else(outputs):
     before = {row.doc_id for row in outputs["input"]}
-    for name, dropped in (("toxicity", TOXIC), ("quality_rules", JUNK), ("near_duplicates", NEAR_COPY)):
+    planted = {"toxicity": TOXIC, "quality_rules": JUNK, "near_duplicates": NEAR_COPY}
+    for name, dropped in planted.items():
         after = {row.doc_id for row in outputs[name]}
         assert dropped in before - after and {LONG, REPEATED} <= after <= before
         assert len(after) > 0.75 * len(before)
@@ -55,7 +56,8 @@ def test_all_stages_but_the_last_keep_the_columns(outputs):
 
 def test_the_mix_has_half_as_many_words_again_and_is_encoded_whole(outputs, codec):
     mix = outputs["source_mix"]
-    words = [sum(len(words_of(row.text)) for row in own) for own in (outputs["near_duplicates"], mix)]
+    stages = outputs["near_duplicates"], mix
+    words = [sum(len(words_of(row.text)) for row in rows) for rows in stages]
     assert words[1] == pytest.approx(1.5 * words[0], abs=20)
     ids = codec.encode([row.text for row in mix]).to_pylist()
     expected = Counter((row.doc_id, *own) for row, own in zip(mix, ids, strict=True))

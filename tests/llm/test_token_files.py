@@ -72,7 +72,7 @@ def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     assert ours.encode(pa.array(ODD_TEXTS[1:])).to_pylist() == list(map(plain, ODD_TEXTS[1:]))
 
 
-def test_odd_rows_are_stored_in_order_although_each_task_is_lost_once(cluster, tokenizers, tmp_path):
+def test_odd_rows_are_stored_in_order_although_tasks_are_lost(cluster, tokenizers, tmp_path):
     ours, plain = tokenizers
 
     class FailingLayout:

@@ -59,7 +59,7 @@ def format_chats(turns: DataFrame, codec: ChatCodec, max_bytes: int = 1 << 20) -
 
 
 def read_chats(sequences: DataFrame, codec: ChatCodec) -> DataFrame:
-    """Add what the ids and mask of ``format_chats`` hold: ``turns``, ``loss_text``, ``formatted``."""
+    """Add what the ids and mask of each sequence hold: ``turns``, ``loss_text``, ``formatted``."""
     sent = shared(sequences.sparkSession, codec)
 
     def read(batch: pa.StructArray) -> pa.Array:

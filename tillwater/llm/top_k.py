@@ -99,7 +99,7 @@ class SortedLists:
 
 
 def best_rows(lists: SortedLists, queries: np.ndarray, k: int) -> np.ndarray:
-    """Each query's ``k`` best rows, in no order, from as little of the ``lists`` as settles them."""
+    """Each query's ``k`` best rows, unordered, from as little of the ``lists`` as settles them."""
     n_rows = len(lists.seen)
     # Scores are scaled to leave room for a bonus that is larger for earlier rows, so none tie.
     weights, bonus = queries * n_rows, np.arange(n_rows)[::-1].astype(queries.dtype)

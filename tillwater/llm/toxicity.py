@@ -61,7 +61,7 @@ class Limits:
 
 
 def term_counts(text: str) -> Counter[str]:
-    """A text's words in lower case, as stems the beginnings of the longer ones, and ``ANY_WORD``."""
+    """A text's words in lower case, the beginnings of longer ones as stems, and ``ANY_WORD``."""
     words = _WORD.findall(text.lower())
     counts = Counter(words + [w[:STEM_LETTERS] + "*" for w in words if len(w) > STEM_LETTERS])
     counts[ANY_WORD] = 1 + len(words) * _SATURATION // (len(words) + _SATURATION)
@@ -103,8 +103,9 @@ class ToxicityModel:
         vector, vote, evidence = self.vocabulary.vector(text), self.plain_vote, ()
         if terms := [self.vocabulary.terms[number] for number in vector[0][1:]]:
             nearest, cosines = self.index.top(vector, self.neighbours)
-            vote = _vote(self.labels[nearest], cosines)
-            evidence = self.doc_ids[nearest].tolist(), cosines.tolist(), self.labels[nearest].tolist()
+            labels = self.labels[nearest]
+            vote = _vote(labels, cosines)
+            evidence = self.doc_ids[nearest].tolist(), cosines.tolist(), labels.tolist()
         score = 1 / (1 + math.exp(-self.curve[0] * vote - self.curve[1]))
         return score, vote, terms, list(zip(*evidence, strict=True))
 
