@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import listed, session_with
+from tests.helpers import listed, session_with, stages_of
 from tests.rows import day, feed, run_on
 from tillwater.model import SHIPMENTS
 from tillwater.plans.bronze import ingest_new_files, load_initial, refused_files
 from tillwater.plans.lake import Lake
 from tillwater.sources import streams
-from tillwater.sources.table import Table
+from tillwater.sources.table import Snapshot
 
 HEADER = "shipment_event_id,order_id,event_ts,status,carrier"
 SWAPPED = "order_id,shipment_event_id,event_ts,status,carrier"
@@ -87,15 +87,17 @@ def test_a_stop_inside_a_batch_loses_and_repeats_nothing(lake, monkeypatch, stor
     monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
     for event in ("S1", "S2", "S3"):
         land(lake, f"incremental/{event}.csv", event)
-    append = Table.append
+    commit = Snapshot.commit
 
-    def stop(table, rows, marks):
+    def stop(snapshot, mode, folder, marks=None):
+        if not marks:
+            return commit(snapshot, mode, folder)
         if stored:
-            append(table, rows, marks)
+            commit(snapshot, mode, folder, marks)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Table, "append", stop)
+        patch.setattr(Snapshot, "commit", stop)
         ingest_new_files(lake, SHIPMENTS, run_on(20))
     assert len(loaded(lake)) == stored
     ingest_new_files(lake, SHIPMENTS, run_on(20))
@@ -128,3 +130,9 @@ def test_each_delivery_in_a_mixed_folder_gets_its_own_parser(spark, lake, kind,
         ("own", "two\nlines"),
         ("shipment_event_id", "carrier"),
     ]
+
+
+def test_a_load_reads_each_landed_byte_once(spark, lake):
+    size = land(lake, "initial/a.csv", *["S" * 200] * 5000).stat().st_size
+    stages = stages_of(spark, lambda: load_initial(lake, SHIPMENTS, run_on(20)))
+    assert size <= sum(stage.inputBytes() for stage in stages) < 1.5 * size

@@ -2,25 +2,41 @@
 
 Fields are read by position, so a file with another header would put values into wrong columns.
 Such a file is refused as a whole and recorded in the source's file log; the others still load.
+Landed bytes are read once: headers are judged from what that one pass has staged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.literals import quoted, timestamp
+from tillwater.functions.literals import timestamp
 from tillwater.functions.parsing import header_names, lists_columns
-from tillwater.model import Entity, Run
+from tillwater.model import Columns, Entity, Run
 from tillwater.operators.joins import lookup
 from tillwater.plans.lake import Lake
-from tillwater.runtime import is_small, reusable
-from tillwater.sources.landing import INCREMENTAL, INITIAL, LandingFolder, by_position, typed
+from tillwater.runtime import is_small, materialize, reusable
+from tillwater.sources.landing import (
+    INCREMENTAL,
+    INITIAL,
+    LandingFolder,
+    by_position,
+    typed,
+    with_line_order,
+)
 from tillwater.sources.streams import drain
-from tillwater.sources.table import Table
+from tillwater.sources.table import APPEND, REPLACE
+
+# What a staged line tells about its file. Nearly every record has a date, and then no ``_undated``.
+_LINE_COLUMNS: Columns = {
+    "_file": "string",
+    "_block": "bigint",
+    "_line": "bigint",
+    "_undated": "string",
+    "_kind": "string",
+}
 
 
 def load_initial(lake: Lake, entity: Entity, run: Run) -> None:
@@ -28,98 +44,104 @@ def load_initial(lake: Lake, entity: Entity, run: Run) -> None:
 
     Raises ValueError once incremental files were loaded: their rows would be lost for good.
     """
-    folder, table, log = lake.landing(entity, INITIAL), lake.bronze(entity), lake.file_log(entity)
+    table = lake.bronze(entity)
     if table.snapshot().marks:
         raise ValueError(f"{table.location} already holds incremental files")
-    _record_verdicts(log, entity, folder)
-    records = _accepted_records(log, entity)(folder.lines(entity.columns))
-    table.replace(_as_bronze(records, entity, run, quoted(initial_file_name(entity))))
+    lines = lake.landing(entity, INITIAL).lines(entity.columns)
+    lines = lines.withColumn("delivery", F.lit(initial_file_name(entity)))
+    _load(lake, entity, lines, run, REPLACE)
 
 
 def ingest_new_files(
     lake: Lake, entity: Entity, run: Run, folder: LandingFolder | None = None
 ) -> None:
     """Append the files that have landed since the last call, each exactly once, then stop."""
-    folder = folder or lake.landing(entity, INCREMENTAL)
-    table, log = lake.bronze(entity), lake.file_log(entity)
-
-    @cache
-    def verdicts() -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-        # The stream has chosen all its files before the first batch, so one check covers them.
-        return _check_new_files(log, entity, folder), _accepted_records(log, entity)
+    folder, log = folder or lake.landing(entity, INCREMENTAL), lake.file_log(entity)
+    # The stream has chosen all its files before the first batch, so one listing covers them.
+    listing = cache(lambda: materialize(folder.files()))
 
     def append(lines: DataFrame, marks: dict) -> None:
-        new_files, accepted = verdicts()
-        records = _with_delivery(accepted(lines), new_files, folder)
-        table.append(_as_bronze(records, entity, run, "delivery"), marks)
+        _load(lake, entity, _with_delivery(lines, listing(), folder), run, APPEND, marks)
 
     checkpoint = lake.checkpoint(f"bronze_{entity.name}/{folder.path}")
-    drain(folder.line_stream(entity.columns), table, checkpoint, append)
+    drain(folder.line_stream(entity.columns), lake.bronze(entity), checkpoint, append)
     if not (logged := log.snapshot()).has_marks(drained := {folder.path: logged.data_version}):
         log.mark(drained)
 
 
+def initial_file_name(entity: Entity) -> str:
+    """The name of a source's full copy, and the lineage of the rows loaded from it."""
+    return f"{entity.name}_initial.csv"
+
+
 def loaded_files(lake: Lake, entity: Entity, folder: LandingFolder) -> DataFrame:
     """``_file`` and ``delivery`` of the accepted files that a finished stream has put in Bronze."""
     log = lake.file_log(entity)
     drained = log.snapshot(log.snapshot().marks.get(folder.path, 0)).read()
-    own = drained.where(f"accepted AND {folder.holds('delivery')}")
-    return own.select("_file", "delivery")
-
-
-def initial_file_name(entity: Entity) -> str:
-    """The name of a source's full copy, and the lineage of the rows loaded from it."""
-    return f"{entity.name}_initial.csv"
+    return drained.where(f"accepted AND {folder.holds('delivery')}").select("_file", "delivery")
 
 
 def refused_files(lake: Lake, entity: Entity) -> DataFrame:
-    """The deliveries that were not loaded, with the header for which they were refused."""
+    """The deliveries that were not loaded, with their header: null if line 1 has a date in it."""
     refused = lake.file_log(entity).read().where("NOT accepted")
     return refused.select("delivery", "header").distinct()
 
 
-def _check_new_files(log: Table, entity: Entity, folder: LandingFolder) -> DataFrame:
-    """Log and return a verdict on the files that have none. Older files stay unopened."""
-    known = log.snapshot()
-    if known.version:
-        unknown = folder.files().join(known.writes_since(0), "_file", "left_anti")
-        (oldest,) = unknown.selectExpr("min(modified)").first()
-        if oldest is not None:
-            _record_verdicts(log, entity, folder, modified_from=oldest)
-    else:
-        _record_verdicts(log, entity, folder)
-    return log.snapshot().writes_since(known.version)
-
-
-def _with_delivery(records: DataFrame, logged: DataFrame, folder: LandingFolder) -> DataFrame:
-    """Add ``delivery``. Looking it up is much cheaper than decoding a path for every record."""
-    decoded = folder.delivery_name("_file")
-    if not is_small(logged):
-        return records.withColumn("delivery", F.expr(decoded))
-    named = lookup(records, logged.select("_file", "delivery"), "_file")
-    return named.withColumn("delivery", F.expr(f"coalesce(delivery, {decoded})"))
-
-
-def _record_verdicts(
-    log: Table, entity: Entity, folder: LandingFolder, modified_from: int = 0
+def _load(
+    lake: Lake, entity: Entity, lines: DataFrame, run: Run, mode: str, marks: dict | None = None
 ) -> None:
+    """Stage all ``lines``, log a verdict on their files, and commit the accepted files' records."""
+    table, log = lake.bronze(entity), lake.file_log(entity)
+    before, rows = table.snapshot(), _typed_lines(lines, entity, run)
+    staged = table.stage(rows, "_kind")
+    rows = table.read_folders([table.path_of(staged)], _LINE_COLUMNS)
+    logged = log.upsert(_verdicts(rows, entity, lake.landing(entity, INCREMENTAL)))
+
+    unusual = logged.changed_since(logged.version - 1).where("NOT accepted OR header_lines > 1")
+    if unusual.isEmpty():
+        records = staged / "_kind=record"
+    else:
+        records = table.stage(_accepted_records(rows, reusable(unusual)).select(*table.columns))
+        staged.delete_if_own()
+    changes = records.exists() or mode == REPLACE
+    before.commit(mode, records.make_folder() if changes else None, marks)
+
+
+def _typed_lines(lines: DataFrame, entity: Entity, run: Run) -> DataFrame:
+    return typed(
+        by_position(with_line_order(lines), entity.columns),
+        entity.columns,
+        f"{timestamp(run.time)} AS _ingested_at",
+        "delivery AS _source_file",
+        r"if(line_text RLIKE r'\d{4}-\d\d-\d\d', NULL, line_text) AS _undated",
+        *(name for name in _LINE_COLUMNS if name != "_undated"),
+    )
+
+
+def _verdicts(rows: DataFrame, entity: Entity, landing: LandingFolder) -> DataFrame:
+    # Grouped by their undated text first, each task passes on a few rows per file and sorts none.
+    texts = rows.groupBy("_file", "_undated").agg(
+        F.expr("min(_line) FILTER (WHERE _block = 0) AS first"),
+        F.expr("count_if(_kind = 'header') AS header_lines"),
+    )
+    files = texts.groupBy("_file").agg(
+        F.expr("min_by(_undated, first) AS header"), F.expr("sum(header_lines) AS header_lines")
+    )
     accepted = lists_columns(header_names("header"), entity.columns)
-    headers = folder.headers(entity.columns, modified_from)
-    log.upsert(headers.selectExpr("*", f"{accepted} AS accepted"))
-
-
-def _accepted_records(log: Table, entity: Entity) -> Callable[[DataFrame], DataFrame]:
-    """A function from landed lines to the records of the files that the log accepts."""
-    unusual = reusable(log.read().where("NOT accepted OR header_lines > 1"))
-    refused, repeats = unusual.where("NOT accepted"), not unusual.where("accepted").isEmpty()
+    delivery = landing.delivery_name("_file")
+    return files.selectExpr("*", f"{delivery} AS delivery", f"{accepted} AS accepted")
 
-    def records(lines: DataFrame) -> DataFrame:
-        found = by_position(lines, entity.columns, repeats)
-        return lookup(found, refused.select("_file"), "_file", "left_anti")
 
-    return records
+def _accepted_records(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Without the refused files, and with every line that only repeats its file's header."""
+    place = F.expr("row_number() OVER (PARTITION BY _file ORDER BY _block, _line)")
+    repeats = rows.where("_kind = 'header'").withColumn("_line", place).where("_line > 1")
+    refused = verdicts.where("NOT accepted").select("_file")
+    return lookup(rows.where("_kind = 'record'").union(repeats), refused, "_file", "left_anti")
 
 
-def _as_bronze(records: DataFrame, entity: Entity, run: Run, source_file: str) -> DataFrame:
-    audit = f"{timestamp(run.time)} AS _ingested_at", f"{source_file} AS _source_file"
-    return typed(records, entity.columns, *audit)
+def _with_delivery(lines: DataFrame, listing: DataFrame, folder: LandingFolder) -> DataFrame:
+    """Add ``delivery``, keeping the lines in order. Looking it up beats decoding every path."""
+    if is_small(listing):
+        return lookup(lines, listing, "_file")
+    return lines.withColumn("delivery", F.expr(folder.delivery_name("_file")))

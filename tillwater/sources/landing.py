@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwater.functions.literals import quoted
-from tillwater.functions.parsing import field_at, parse, split_fields
+from tillwater.functions.parsing import field_at, lists_columns, parse, split_fields
 from tillwater.model import Columns, ddl
 from tillwater.runtime import union_all
 from tillwater.sources.files import Location
@@ -27,7 +27,6 @@ INITIAL, INCREMENTAL = "initial", "incremental"
 RECORDS_PER_PART = 500_000
 
 _CSV_FORMAT = {
-    "header": True,
     "quote": '"',
     "escape": "\\",
     "lineSep": "\n",
@@ -35,10 +34,8 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _FILE = "_metadata.file_path"
-_MODIFIED = "unix_millis(_metadata.file_modification_time)"
 _PADDED = "-padded"
 _QUOTED = "quoted-records-"
-_IS_QUOTED = f"contains({_FILE}, '/{_QUOTED}')"
 
 
 @dataclass(frozen=True)
@@ -62,17 +59,18 @@ class LandingFolder:
         draft = (self.root / "drafts").new_child()
         texts = rows.selectExpr(*(f"CAST({column} AS string)" for column in rows.columns))
         writer = texts.write.options(**_CSV_FORMAT, maxRecordsPerFile=RECORDS_PER_PART)
-        writer.csv(str(draft / _quoted_folder(rows.columns)), quoteAll=True)
+        writer.csv(str(draft / _quoted_folder(rows.columns)), header=True, quoteAll=True)
         draft.publish_as(self.location / name)
 
     def read(self, columns: Columns, delivery: str | None = None) -> DataFrame:
-        """One or all deliveries' records as text, fields by position, with their ``_file``."""
-        return by_position(self.lines(columns, delivery), columns, repeated_headers=True)
+        """One or all deliveries' records as text ``columns``, whatever their headers say."""
+        lines = by_position(self.lines(columns, delivery), columns)
+        return lines.where("_kind = 'record'").select(*columns)
 
     def lines(self, columns: Columns, delivery: str | None = None) -> DataFrame:
         """Every line as ``line_text`` and ``fields``, with its ``_file`` and ``_block`` in that.
 
-        What ``write`` has landed with these ``columns`` gives only the fields of its records.
+        The records that ``write`` has landed with these ``columns`` have fields but no text.
         """
         location = self.location / delivery if delivery else self.location.make_folder()
         return _lines(lambda schema: self._reader().schema(schema), location, columns)
@@ -82,37 +80,14 @@ class LandingFolder:
         return _lines(partial(file_stream, self.root.spark), self.location.make_folder(), columns)
 
     def files(self) -> DataFrame:
-        """Every ``_file``, its ``delivery`` and when it was ``modified``. No file is opened."""
-        delivery = f"{self.delivery_name(_FILE)} AS delivery"
-        return self._listing().selectExpr(f"{_FILE} AS _file", delivery, f"{_MODIFIED} AS modified")
+        """Every ``_file`` with its ``delivery``. No file is opened."""
+        listing = self._reader().format("binaryFile").load(str(self.location.make_folder()))
+        return listing.selectExpr(f"{_FILE} AS _file", f"{self.delivery_name(_FILE)} AS delivery")
 
     def text(self) -> DataFrame:
         """Every physical line as ``line_text``, with its ``_file`` and ``_block``."""
         return _with_origin(self._reader().text(str(self.location.make_folder())))
 
-    def headers(self, columns: Columns, modified_from: int = 0) -> DataFrame:
-        """Per ``_file`` changed since then: its ``delivery``, ``header`` and ``header_lines``.
-
-        The last counts the lines that list ``columns``. What ``write`` has landed isn't opened,
-        and its header is null if it has other columns. So is a first line with a date in it.
-        """
-        recent = f"{_MODIFIED} >= {modified_from}"
-        text = self._reader().text(str(self.location.make_folder()))
-        lines = with_line_order(_with_origin(text.where(f"{recent} AND NOT {_IS_QUOTED}")))
-        # Nearly every line has a date, so each task passes on a few rows per file and sorts none.
-        undated = F.expr(r"if(line_text RLIKE r'\d{4}-\d\d-\d\d', NULL, line_text) AS undated")
-        kinds = lines.groupBy("_file", undated).agg(
-            F.expr("min(_line) FILTER (WHERE _block = 0) AS first"), F.expr("count(*) AS lines")
-        )
-        opened = kinds.groupBy("_file").agg(
-            F.expr("min_by(undated, first) AS header"),
-            F.expr(f"sum(lines) FILTER (WHERE {_is_header('undated', columns)}) AS header_lines"),
-        )
-        known = f"if({_has_columns(columns)}, {quoted(','.join(columns))}, NULL) AS header"
-        written = self._listing().where(f"{recent} AND {_IS_QUOTED}")
-        files = union_all([opened, written.selectExpr(f"{_FILE} AS _file", known)])
-        return files.selectExpr("*", f"{self.delivery_name('_file')} AS delivery")
-
     def delivery_name(self, file: str) -> str:
         """SQL for the path, below the root, of the delivery that a file's URI belongs to."""
         archived = f"substring_index(substring_index({file}, '/file_path=', -1), '/', 1)"
@@ -168,24 +143,17 @@ class LandingFolder:
     def _reader(self) -> DataFrameReader:
         return self.root.spark.read.option("recursiveFileLookup", True)
 
-    def _listing(self) -> DataFrame:
-        return self._reader().format("binaryFile").load(str(self.location.make_folder()))
-
 
-def by_position(lines: DataFrame, columns: Columns, repeated_headers: bool) -> DataFrame:
-    """The records among ``LandingFolder.lines``, as text ``columns`` with their ``_file``.
+def by_position(lines: DataFrame, columns: Columns) -> DataFrame:
+    """Add each line's fields as text ``columns``, and its ``_kind``: header, blank or record.
 
-    Empty lines, lines of spaces and each file's header are no records. A later line that repeats
-    the header is one; looking for those takes a second scan, and ``repeated_headers`` asks for it.
+    Only an empty line or one of spaces is blank, and any line that lists the columns is a header.
     """
-    is_header = _is_header("line_text", columns)
-    records = lines.where(f"line_text IS NULL OR NOT (trim(line_text) = '' OR {is_header})")
-    if repeated_headers:
-        place = F.expr("row_number() OVER (PARTITION BY _file ORDER BY _block, _line)")
-        headers = with_line_order(lines.where(is_header)).withColumn("_line", place)
-        records = records.unionByName(headers.where("_line > 1").drop("_line"))
+    names = ",".join(f'"?{name}"?' for name in columns)
+    kind = rf"""CASE WHEN line_text RLIKE r'\A(?i){names}\z' THEN 'header'
+                     WHEN trim(line_text) = '' THEN 'blank' ELSE 'record' END AS _kind"""
     values = (f"{field_at('fields', at)} AS {name}" for at, name in enumerate(columns, start=1))
-    return records.selectExpr(*values, "_file")
+    return lines.selectExpr("*", kind, *values)
 
 
 def typed(records: DataFrame, columns: Columns, *others: str) -> DataFrame:
@@ -209,27 +177,21 @@ def delivery_time(path: str) -> str:
 def _lines(
     reader: Callable[[str], DataFrameReader | DataStreamReader], folder: Location, columns: Columns
 ) -> DataFrame:
-    text = reader("value string").text(str(folder)).where(f"NOT {_IS_QUOTED}")
+    is_quoted = f"contains({_FILE}, '/{_quoted_folder(columns)}/')"
+    text = reader("value string").text(str(folder)).where(f"NOT {is_quoted}")
     plain = _with_origin(text).selectExpr("*", f"{split_fields('line_text')} AS fields")
+
     parser = reader(ddl(dict.fromkeys(columns, "string"))).options(**_CSV_FORMAT, multiLine=True)
-    records = parser.csv(str(folder), pathGlobFilter="part-*.csv").where(_has_columns(columns))
-    fields = f"array({', '.join(columns)}) AS fields"
-    return union_all([plain, records.selectExpr(f"{_FILE} AS _file", fields)])
+    records = parser.csv(str(folder), pathGlobFilter="part-*.csv").where(is_quoted)
+    fields = f"array({', '.join(columns)})"
+    header = f"if({lists_columns(fields, columns)}, {quoted(','.join(columns))}, NULL)"
+    return plain.union(records.selectExpr(_FILE, "0L", header, fields))
 
 
 def _quoted_folder(columns: Iterable[str]) -> str:
     return f"{_QUOTED}{crc32(','.join(columns).encode()):08x}"
 
 
-def _has_columns(columns: Columns) -> str:
-    return f"contains({_FILE}, '/{_quoted_folder(columns)}/')"
-
-
-def _is_header(line: str, columns: Columns) -> str:
-    names = ",".join(f'"?{name}"?' for name in columns)
-    return rf"{line} RLIKE r'\A(?i){names}\z'"
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         f"{_FILE} AS _file", "_metadata.file_block_start AS _block", "value AS line_text"

@@ -166,9 +166,7 @@ def _records(lines: DataFrame, entity: Entity, folder: LandingFolder) -> DataFra
         "_file",
         f"{folder.delivery_name('_file')} AS delivery",
         "if(listed IS NULL, NULL, _first) AS _header_line",
-        # The lakehouse's own extracts come as records, which have the declared columns.
-        f"""CASE WHEN _first IS NULL THEN array({", ".join(map(quoted, entity.columns))})
-                 ELSE coalesce(transform(listed, {once}), array()) END AS names""",
+        f"coalesce(transform(listed, {once}), array()) AS names",
     )
     named = lookup(lines, materialize(layouts), "_file")
     data = named.where("NOT _line <=> _header_line AND NOT trim(line_text) <=> ''")
