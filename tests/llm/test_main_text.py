@@ -31,6 +31,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{PROSE}</p></div></div>""",
     "nameless": f"""<div>{LINKS}</div><div><p>{PROSE}</p></div><div><h1>Ferry</h1>{BODY}</div>
         <div><div><b>Ana</b><p>{PROSE * 3}</p></div></div><div>All rights reserved</div>""",
+    "pieces": f"""{LINKS}<div><h1>Ferry</h1></div><div class="t"><p>{PROSE}<p>No.</div>
+        <div>Buy</div><div class="t">{BODY[BODY.index("<h2>") :]}</div><div>{PROSE}</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>Ferry</h1>{BODY}<td>{PROSE}</table>",
 }
 

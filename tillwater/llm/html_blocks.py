@@ -76,6 +76,7 @@ class _Element:
     parent: _Element | None
     furniture: bool = False
     article: bool = False
+    style_class: str | None = None
     words: int = 0
     has_title: bool = False
     prose: float = 0.0
@@ -139,7 +140,7 @@ class _BlockParser(HTMLParser):
         if tag in _BLOCKS or furniture and not self._unseen:
             self._end_block()
             article = tag == "article" or named.get("itemprop") == "articleBody"
-            element = _Element(tag, self._element, furniture, article)
+            element = _Element(tag, self._element, furniture, article, named.get("class"))
             element.container = self._element.container if tag in _PARAGRAPHS else element
             self.elements.append(element)
             self._element = element
@@ -202,7 +203,7 @@ def _mark_furniture(elements: list[_Element]) -> None:
 
 
 def _mark_core(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Mark the container that holds most of the prose, widened to its article and its title."""
+    """Mark the title, the container with most of the prose, and its siblings of the same class."""
     candidates = [block for block in blocks if not block.element.furniture]
     titles = [at for at, block in enumerate(candidates) if block.element.tag == "h1"]
     title = min(titles, key=lambda at: _title_rank(candidates[at]), default=None)
@@ -216,15 +217,24 @@ def _mark_core(elements: list[_Element], blocks: list[_Block]) -> None:
         _body_behind(candidates[title:]).prose += _TITLE_WORDS
     has_article = any(block.element.article and block.link_density < 1 for block in candidates)
     core = max((own for own in elements if own.article == has_article), key=lambda own: own.prose)
-    while core.parent and (core.parent.article or core.tag == "section"):
-        core = core.parent
-    core.in_core = True
+    core = _widened(core, None if title is None else candidates[title].element.container)
+    for element in elements:
+        continues = element.parent is core.parent and element.style_class == core.style_class
+        element.in_core = element is core or bool(continues and core.style_class)
     for element in elements[1:]:
         element.in_core |= element.parent.in_core
     if title is not None:
         candidates[title].element.in_core = True
 
 
+def _widened(core: _Element, titled: _Element | None) -> _Element:
+    """The whole of which ``core`` is a part: its article, or the close container with the title."""
+    while core.parent and (core.parent.article or core.tag == "section"):
+        core = core.parent
+    above = core.parent, core.parent and core.parent.parent
+    return titled if titled and titled.tag not in ("", "body") and titled in above else core
+
+
 def _title_rank(block: _Block) -> tuple[bool, float]:
     return not block.element.article, block.link_density
 

@@ -115,7 +115,8 @@ class _Page:
             return inner
         if self.style == "elements":
             return f"<{element}>{inner}</{element}>"
-        return f'<div class="{name if self.style == "classes" else "x"}">{inner}</div>'
+        name = name if self.style == "classes" else f"c{self.random.getrandbits(20)}"
+        return f'<div class="{name}">{inner}</div>'
 
     def labelled_links(self) -> str:
         return f"<h4>{self.words(1, 3)}</h4>{self.links()}"

@@ -3,15 +3,15 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +21,18 @@ from tillwater.sources.files import Location
 
 BATCH_BYTES = 2 << 20
 
+_shipping = Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in tasks, so that executors needn't have it installed."""
     context = spark.sparkContext
-    if not _has_package(context):
-        archive = Location(spark, scratch_folder(spark, "code")) / _archive_name(context)
-        archive.write_bytes(_zipped_package())
-        context.addPyFile(archive.absolute())
+    name = f"tillwater-{context.applicationId}.zip"
+    with _shipping:
+        if not any(path.endswith(name) for path in context.listFiles):
+            archive = Location(spark, scratch_folder(spark, "code")) / name
+            archive.write_bytes(_zipped_package())
+            context.addPyFile(archive.absolute())
 
 
 def shared(spark: SparkSession, model: object) -> Broadcast:
@@ -100,15 +104,6 @@ def spans(count: int, step: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*range(0, count, step), count]))
 
 
-def _archive_name(context: SparkContext) -> str:
-    return f"tillwater-{context.applicationId}.zip"
-
-
-def _has_package(context: SparkContext) -> bool:
-    return any(path.endswith(_archive_name(context)) for path in context.listFiles)
-
-
-@cache
 def _zipped_package() -> bytes:
     package, content = Path(tillwater.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
