@@ -8,6 +8,7 @@ from tillwater.queries.silver_sql import (
     HAS_PARENTS,
     KEYS,
     LATEST,
+    TIMES,
     VALID,
     latest,
     over,
@@ -40,13 +41,13 @@ DAILY_ORDER_QUALITY = f"""
 def _after_the_log(source: str) -> str:
     """One row per key that exists at the end: the log's deciding entry, else the feed's latest."""
     key, own = KEYS[source], ATTRIBUTES[source]
+    ranks = f"log_position, _ingested_at, op, committed_at, {TIMES[source]}, {own}".split(", ")
     deciding = f"""
-        SELECT unnest(max(entry)) FROM (
-            SELECT log_position, _ingested_at, op, * EXCLUDE (log_position, _ingested_at, op)
-            FROM {FEEDS[source].replace("_feed", "_changes")}
-            WHERE {key} IS NOT NULL AND (op = 'DELETE' OR op IN ('INSERT', 'UPDATE')
-                  AND ({" OR ".join(BROKEN_WHEN[source].values())}) IS NOT TRUE)) entry
-        GROUP BY {key}"""
+        FROM {FEEDS[source].replace("_feed", "_changes")}
+        WHERE {key} IS NOT NULL AND (op = 'DELETE' OR op IN ('INSERT', 'UPDATE')
+              AND ({" OR ".join(BROKEN_WHEN[source].values())}) IS NOT TRUE)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY {key} ORDER BY {", ".join(f"{rank} DESC NULLS LAST" for rank in ranks)})"""
     logged = "FROM deciding WHERE op != 'DELETE'"
     if source == "customers":
         same = " AND ".join(f"n.{name} IS NOT DISTINCT FROM o.{name}" for name in own.split(", "))

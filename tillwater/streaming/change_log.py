@@ -68,11 +68,12 @@ def deleted_keys(log: DataFrame, entity: Entity) -> DataFrame:
 
 def _decide(lake: Lake, entity: Entity, log: DataFrame, run: Run) -> None:
     table, rules = lake.last_changes(entity), _log_rules(entity)
+    order = [*_LOG_ORDER, "committed_at", entity.version, *entity.attributes]
 
     def apply(changes: DataFrame, marks: dict) -> None:
         lake.rejected_changes(entity).insert_missing(rejected_rows(changes, rules, run.today))
         valid = valid_rows(changes, rules, run.today)
-        table.upsert(newer_than_stored(valid, table.read(), entity.key, _LOG_ORDER), marks)
+        table.upsert(newer_than_stored(valid, table.read(), entity.key, order), marks)
 
     drain(log, table, lake.checkpoint(f"change_log_{entity.name}"), apply)
 
