@@ -40,8 +40,8 @@ class JaccardJoin:
     commonest ones are kept out of prefixes where possible; that saves work and changes no result.
 
     A null text, or one without words, has the empty set and links with nothing; nor does a row
-    without id. Rows that share an id are one document, linked by any of their texts. Exactly
-    ``percent`` is enough. Other columns are ignored, and no rows give no rows.
+    without id. Repeated rows each get a result, and if an id has several texts, any of them can
+    link it. Exactly ``percent`` is enough. Other columns are ignored, and no rows give no rows.
     """
 
     def __init__(
@@ -83,28 +83,29 @@ class JaccardJoin:
         return self._per_document(classes, "component_id")
 
     def _signatures(self, texts: DataFrame, order: ShingleOrder) -> DataFrame:
-        """Each text's set as a ``fingerprint``, ``size``, ``prefix`` and count of ``rare`` ones."""
+        """Each text's set as a ``fingerprint``, its ``size``, and what ``order.prefix`` tells."""
         sent, percent, width = shared(texts.sparkSession, order), self._percent, self._width
 
         def sign(batch: pa.Array) -> pa.Array:
             sets = [shingle_set(text, width) for text in batch.to_pylist()]
-            ordered, rare = zip(*map(sent.value.arrange, sets), strict=True)
-            prefixes = [own[: len(own) * (100 - percent) // 100 + 1] for own in ordered]
+            lengths = [len(own) * (100 - percent) // 100 + 1 for own in sets]
+            prefixes, rare, centrality = zip(*map(sent.value.prefix, sets, lengths), strict=True)
             fields = {
                 "fingerprint": pa.array(map(xxh3_128_digest, sets), pa.binary()),
                 "size": pa.array(map(len, sets), pa.int64()),
                 "rare": pa.array(rare, pa.int64()),
+                "centrality": pa.array(centrality, pa.float64()),
                 "prefix": lists_of(np.concatenate(prefixes), offsets_of(list(map(len, prefixes)))),
             }
             return pa.record_batch(fields).to_struct_array()
 
-        fields = "fingerprint binary, size long, rare long, prefix array<long>"
+        fields = "fingerprint binary, size long, rare long, centrality double, prefix array<long>"
         signed = texts.select("doc_id", per_batch(sign, F.col("text"), fields).alias("signature"))
         return signed.select("doc_id", "signature.*")
 
     def _sets(self) -> DataFrame:
         named = self._signed.where("size > 0 AND doc_id IS NOT NULL")
-        same = (F.first(name).alias(name) for name in ("size", "rare", "prefix"))
+        same = (F.first(name).alias(name) for name in ("size", "rare", "centrality", "prefix"))
         return named.groupBy("fingerprint").agg(F.min("doc_id").alias("set_id"), *same)
 
     def _per_document(self, sets: DataFrame, label: str) -> DataFrame:
@@ -116,10 +117,11 @@ class JaccardJoin:
     def _nearest_anchors(self) -> DataFrame:
         """For each set ``a`` with a frequent shingle in its prefix, the set ``b`` to try first.
 
-        That is the one with the least share of rare shingles among those that it may link with.
+        That is the most central one among those that it may link with.
         """
-        members = self._members.withColumn("group", F.xxhash64("size", "prefix"))
-        rank = F.expr("struct(rare / size AS oddness, set_id)")
+        crowded = self._members.where("array_max(prefix.position) >= rare")
+        members = crowded.withColumn("group", F.xxhash64("size", "prefix"))
+        rank = F.expr("struct(-centrality AS oddness, set_id)")
         groups = members.groupBy("group", "size", "rare", "prefix").agg(F.min(rank).alias("rank"))
         postings = _postings(groups, "group", "rank", "rare").where("own.position >= own.rare")
         central = postings.groupBy("shingle", F.floor(F.log(_SIZE_BAND, "own.size"))).agg(
@@ -204,14 +206,13 @@ def _with_shared_prefixes(sets: DataFrame) -> DataFrame:
 
     Frequent shingles count as shared unseen, so that no task has to gather one's holders.
     """
-    postings = sets.select(
-        "set_id", "size", "rare", F.posexplode("prefix").alias("position", "shingle")
-    )
+    traits = "set_id", "size", "rare", "centrality"
+    postings = sets.select(*traits, F.posexplode("prefix").alias("position", "shingle"))
     frequent = F.col("position") >= F.col("rare")
     holders = F.count("*").over(Window.partitionBy("shingle", F.when(frequent, F.col("set_id"))))
     useful = postings.withColumn("holders", holders).where(frequent | (F.col("holders") > 1))
     prefix = F.sort_array(F.collect_list(F.struct("position", "shingle")))
-    return useful.groupBy("set_id", "size", "rare").agg(prefix.alias("prefix"))
+    return useful.groupBy(*traits).agg(prefix.alias("prefix"))
 
 
 def _postings(groups: DataFrame, *carried: str) -> DataFrame:

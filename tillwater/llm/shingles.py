@@ -31,7 +31,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
 
 class ShingleOrder:
-    """A total order: shingles by their hashes, and then the ``frequent`` ones as they are listed."""
+    """A total order: shingles by their hashes, and then the ``frequent`` ones as listed."""
 
     def __init__(self, frequent: np.ndarray):
         self._frequent = pd.Index(frequent)
@@ -57,11 +57,15 @@ class ShingleOrder:
         commonest = frequent.orderBy(F.desc("count"), "shingle").limit(max_frequent).toArrow()
         return cls(commonest["shingle"].to_numpy()[::-1])
 
-    def arrange(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        """A set in this order, and how many of its shingles are not frequent."""
+    def prefix(self, shingles: np.ndarray, length: int) -> tuple[np.ndarray, int, float]:
+        """A set's first ``length`` shingles, how many aren't frequent, and their mean place.
+
+        Among near copies, the text with the greatest mean has least that the others lack.
+        """
         places = self._frequent.get_indexer(shingles)
-        rare = shingles[places < 0]
-        return np.append(rare, self._frequent.values[np.sort(places[places >= 0])]), len(rare)
+        rare = shingles[places < 0][:length]
+        frequent = np.sort(places[places >= 0])[: length - len(rare)]
+        return np.append(rare, self._frequent.values[frequent]), len(rare), frequent.sum() / length
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
