@@ -44,7 +44,7 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     trusted, raw = ["a b a c", "b a"], ["a b a c", "b a", "x ! x ! a", "c", None]
 
     def grams(*texts):
-        return [g for text in texts for g in (*words_of(text), *pairwise(words_of(text)))]
+        return [g for own in map(words_of, texts) for g in (*own, *pairwise([*own, None]))]
 
     def score(text):
         good, every = grams(*trusted), grams(*raw)
@@ -71,7 +71,7 @@ def test_scoring_needs_neither_python_nor_a_shuffle(spark, sample_folder):
 
 def test_empty_tables_give_a_neutral_model_and_clashing_columns_are_replaced(spark):
     nothing = documents(spark, [])
-    log_ratios = fit_log_ratios(nothing, nothing, buckets=4)
+    log_ratios = fit_log_ratios(nothing, nothing, bucket_bits=2)
     assert (log_ratios, judge_quality(nothing, log_ratios).count()) == ([0] * 4, 0)
     rows = table(spark, "text string, SCORE string, words string", [("a", "old", None)])
     assert listed(judge_quality(rows, log_ratios), "score", "words") == [(0.0, None)]

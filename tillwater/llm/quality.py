@@ -25,14 +25,19 @@ _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _STEPS_PER_NAT = 10_000
 
 
-def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 15) -> list[int]:
+def fit_log_ratios(raw: DataFrame, trusted: DataFrame, bucket_bits: int = 15) -> list[int]:
     """Per bucket, how much likelier its n-grams are in the ``trusted`` texts than in ``raw`` ones.
 
     Both tables are counted in full. The raw counts are scaled to the trusted total before one is
     added to either, so a bucket with little evidence stays near 0; without trusted text all do.
     """
     texts = raw.selectExpr("text", "false AS trusted").union(trusted.selectExpr("text", "true"))
-    grams = texts.select("trusted", F.explode(_ngrams(F.col("text"), buckets)).alias("bucket"))
+    # Unlike lambdas, generators are compiled, and so is all that follows them up to the shuffle.
+    tokens, buckets = F.col("tokens"), 1 << bucket_bits
+    tokenised = texts.select("trusted", _tokens(F.col("text")).alias("tokens"))
+    pairs = F.inline(F.arrays_zip(tokens, _tail(tokens))).alias("token", "following")
+    both = _buckets(F.hash("token"), F.hash("following"), buckets)
+    grams = tokenised.select("trusted", pairs).withColumn("bucket", F.explode(F.array(*both)))
     counts = grams.groupBy("bucket").agg(
         F.count_if("trusted").alias("seen"), F.count_if(~F.col("trusted")).alias("raw")
     )
@@ -61,7 +66,7 @@ def judge_quality(
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     # One string is far quicker to hand to Spark than thousands of literals; it folds to a constant.
-    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<int>")
+    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<long>")
 
     def measures(words: Column) -> Column:
         counts = {
@@ -71,7 +76,7 @@ def judge_quality(
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(words),
         }
-        score = _mean_log_ratio(_ngrams(text, len(log_ratios)), table)
+        score = _mean_log_ratio(text, table, len(log_ratios))
         named = (count.cast("long").alias(name) for name, count in counts.items())
         return F.struct(*named, score.alias("score"))
 
@@ -83,26 +88,31 @@ def judge_quality(
     )
 
 
-def _ngrams(text: Column, buckets: int) -> Column:
-    """The buckets of a text's unigrams and bigrams."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
 
-    def both(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: bucket(token))
-        followers = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(unigrams, F.transform(followers, lambda last, at: bucket(tokens[at], last)))
+def _tail(items: Column, skipped: int = 1) -> Column:
+    return F.slice(items, skipped + 1, F.size(items))
 
-    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), both)
 
+def _buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """From the hashes of a token and the next, or of null at the end: its unigram and bigram."""
+    bigram = F.shiftrightunsigned(token, 16).bitwiseXOR(following)
+    return token.bitwiseAND(buckets - 1), bigram.bitwiseAND(buckets - 1)
 
-def _mean_log_ratio(ngrams: Column, table: Column) -> Column:
-    def mean(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, at: so_far + table[at])
-        return total / F.greatest(F.size(buckets), F.lit(1)) / _STEPS_PER_NAT
 
-    return let(ngrams, mean)
+def _mean_log_ratio(text: Column, table: Column, buckets: int) -> Column:
+    def of_both(token: Column, following: Column) -> Column:
+        unigram, bigram = _buckets(token, following, buckets)
+        return table[unigram] + table[bigram]
+
+    def mean(hashes: Column) -> Column:
+        ratios = F.zip_with(hashes, F.concat(_tail(hashes), F.array(F.hash(F.lit(None)))), of_both)
+        total = F.aggregate(ratios, F.lit(0).cast("long"), lambda so_far, ratio: so_far + ratio)
+        return F.coalesce(F.try_divide(total, 2.0 * _STEPS_PER_NAT * F.size(hashes)), F.lit(0.0))
+
+    return let(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -111,19 +121,21 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorted by their 64-bit hashes, the windows that recur lie next to an equal one."""
+    """Each window becomes one number, its hash above its place. Sorted, equal windows adjoin."""
 
-    def window(third: Column, start: Column) -> Column:
-        content = F.xxhash64(words[start], words[start + 1], third)
-        return F.struct(content.alias("content"), start.alias("start"))
+    def covered(hash_bits: Column) -> Column:
+        def numbered(third: Column, start: Column) -> Column:
+            return F.xxhash64(words[start], words[start + 1], third).bitwiseAND(hash_bits) + start
 
-    def recurring(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["content"] for step in (-1, 1))
-            return (own["content"] == before) | (own["content"] == after)
+        def of_twins(one: Column, other: Column) -> Column:
+            starts = [own.bitwiseAND(F.bitwise_not(hash_bits)).cast("int") for own in (one, other)]
+            alike = one.bitwiseXOR(other).bitwiseAND(hash_bits) == 0
+            equal = F.slice(words, starts[0] + 1, 3) == F.slice(words, starts[1] + 1, 3)
+            places = F.concat(*(F.sequence(start, start + 2) for start in starts))
+            return F.when(alike & equal, places)
 
-        return F.filter(ordered, has_twin)["start"]
+        windows = F.sort_array(F.transform(_tail(words, 2), numbered))
+        return let(windows, lambda ordered: F.zip_with(ordered, _tail(ordered), of_twins))
 
-    starts = let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), recurring)
-    covered = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    room_for_places = F.pow(2, F.ceil(F.log2(F.size(words) + 1))).cast("long")
+    return F.size(F.array_distinct(F.flatten(F.array_compact(let(-room_for_places, covered)))))
