@@ -153,19 +153,28 @@ class JaccardJoin:
         ends = "least(own.group, other.group) AS a", "greatest(own.group, other.group) AS b"
         pairs = like = _stored(met.where(self._may_link()).selectExpr(*ends).distinct())
 
+        member = "struct(set_id AS id, size, prefix.shingle AS shared)"
         for end in ("a", "b"):
-            sets = members.selectExpr(f"group AS {end}", f"set_id AS set_{end}")
+            sets = members.selectExpr(f"group AS {end}", f"{member} AS set_{end}")
             pairs = lookup(pairs, sets, end, "inner", like)
-        expanded = pairs.where("set_a < set_b OR (set_a > set_b AND a != b)")
-        return _stored(
-            expanded.selectExpr("least(set_a, set_b) AS a", "greatest(set_a, set_b) AS b")
-        )
+        expanded = pairs.where("set_a.id < set_b.id OR (set_a.id > set_b.id AND a != b)")
+        ends = "least(set_a.id, set_b.id) AS a", "greatest(set_a.id, set_b.id) AS b"
+        return _stored(expanded.where(self._prefixes_overlap()).selectExpr(*ends))
 
     def _may_link(self) -> Column:
         """The length and position filter, for the first shingle that two prefixes share."""
-        most_shared = "least(own.size - own.position, other.size - other.position)"
-        needed = f"{self._percent} * (own.size + other.size)"
-        return F.expr(f"{100 + self._percent} * {most_shared} >= {needed}")
+        return self._is_enough("least(own.size - own.position, other.size - other.position)")
+
+    def _prefixes_overlap(self) -> Column:
+        """The count filter: all that two sets share is in both prefixes, or behind one of them."""
+        common = "size(array_intersect(set_a.shared, set_b.shared))"
+        larger = "greatest(set_a.size, set_b.size)"
+        behind = f"{larger} - ({larger} * {100 - self._percent}) DIV 100 - 1"
+        return self._is_enough(f"{common} + {behind}", "set_a", "set_b")
+
+    def _is_enough(self, overlap: str, one: str = "own", other: str = "other") -> Column:
+        needed = f"{self._percent} * ({one}.size + {other}.size)"
+        return F.expr(f"{100 + self._percent} * ({overlap}) >= {needed}")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` that link, by their whole sets. Texts are smaller to ship than sets."""
