@@ -41,19 +41,24 @@ _MEMO_ENTRIES, _MEMO_PIECE_BYTES = 500_000, 32
 _POSITION_BITS = 32
 
 
-def encode_texts(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode_texts(documents: DataFrame, codec: BytePairCodec, decoded: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``. Special tokens' names are ordinary text.
 
+    With ``decoded``, also add that column of ``decode_ids``, without a second Python worker.
+
     A null text is empty and has no ids. Rows are encoded one by one, so repeated rows stay and no
-    rows give no rows. Other columns are kept, nulls included, unless they are named ``ids``.
+    rows give no rows. Other columns are kept, nulls included, unless a result has their name.
     """
     sent = shared(documents.sparkSession, codec)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return sent.value.encode(texts.to_pylist())
+        fields = {"ids": sent.value.encode(texts.to_pylist())}
+        if decoded:
+            fields["decoded"] = sent.value.spelling.decode(fields["ids"])
+        return pa.record_batch(fields).to_struct_array()
 
-    ids = per_batch(encode, text_or_empty("text"), "array<int>")
-    return with_fields(documents, F.struct(ids.alias("ids")))
+    sql_type = "ids array<int>, decoded binary" if decoded else "ids array<int>"
+    return with_fields(documents, per_batch(encode, text_or_empty("text"), sql_type))
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

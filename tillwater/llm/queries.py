@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from tillwater.llm.bpe import BytePairCodec, encode_texts
 from tillwater.llm.chat import chat_digests, format_chats, read_chats
 from tillwater.llm.chat_template import ChatCodec, ChatTemplate
 from tillwater.llm.corpus import Corpus, vocabulary_file
@@ -104,8 +104,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: its number of tokens, and digests of their ids and decoded bytes."""
     codec = multilingual_codec(spark)
-    encoded = encode_texts(Corpus(spark, folder).documents(), codec)
-    return decode_ids(encoded, codec).select(
+    encoded = encode_texts(Corpus(spark, folder).documents(), codec, decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
