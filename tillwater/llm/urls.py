@@ -11,6 +11,7 @@ from tillwater.llm.columns import let
 _PARTS = (
     r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#@]*@)?(\[[^\]]*\]|[^:/?#]*):?([^/?#]*)([^?#]*)\??([^#]*)"
 )
+_DEFAULT_PORTS = ("http:80", "https:443")
 # Query parameters that only tell where a visitor came from.
 _TRACKING = "(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)"
 # The escapes of letters, digits, "-", ".", "_" and "~", which mean the same unescaped.
@@ -29,15 +30,17 @@ def canonical_url(url: Column) -> Column:
 
 
 def _rebuilt(url: Column) -> Column:
-    def joined(escaped: Column) -> Column:
-        parts = (F.regexp_extract(escaped, _PARTS, group) for group in range(1, 7))
-        scheme, user, host, port, path, query = parts
-        site = F.concat(F.lower(scheme), F.lit("://"), user, F.lower(host), F.lit(":"), port)
-        site = F.regexp_replace(site, "^(http:.*):80$|^(https:.*):443$|^(.*):$", "$1$2$3")
-        address = F.concat(site, let(path, _without_dot_segments))
+    def joined(parts: Column) -> Column:
+        scheme, user, host, port, path, query = (parts[place] for place in range(6))
+        origin = F.concat(F.lower(scheme), F.lit("://"), user, F.lower(host))
+        is_default = (port == "") | F.lower(F.concat_ws(":", scheme, port)).isin(*_DEFAULT_PORTS)
+        site = F.concat_ws(":", origin, F.when(~is_default, port))
+        address = F.concat(site, _without_dot_segments(path))
         return F.concat_ws("?", address, F.nullif(_sorted_parameters(query), F.lit("")))
 
-    return let(F.when(url.contains("%"), _uniform_escapes(url)).otherwise(url), joined)
+    # No part holds a "#", so one match can hand over all of them.
+    escaped = F.when(url.contains("%"), _uniform_escapes(url)).otherwise(url)
+    return let(F.split(F.regexp_replace(escaped, _PARTS, "$1#$2#$3#$4#$5#$6"), "#"), joined)
 
 
 def _uniform_escapes(url: Column) -> Column:

@@ -62,23 +62,26 @@ def parse_records(records: DataFrame) -> DataFrame:
     messages = blocks.withColumn("head", head)
     head = F.make_valid_utf8("head")
     payload_start = F.coalesce(F.octet_length("head") + len(_BLANK_LINE), F.lit(0)) + 1
-    parts = F.struct(
-        _field("WARC-Record-ID").alias("record_id"),
+    # Records are picked by these, so they are worked out once; the others only if they are used.
+    traits = F.struct(
         F.lower(_field("WARC-Type")).alias("warc_type"),
-        _field("WARC-Target-URI").alias("target_uri"),
-        _field("WARC-Date").try_cast("timestamp_ntz").alias("warc_date"),
         _field("WARC-Profile").alias("profile"),
         _field("WARC-Truncated").isNotNull().alias("truncated"),
         F.regexp_extract(head, r"^\S+ +(\d{3})", 1).try_cast("int").alias("http_status"),
-        _header_list(head).alias("http_headers"),
         F.substr("block", payload_start).alias("payload"),
     )
-    return with_fields(messages, parts).drop(*messages.columns)
+    others = {
+        "record_id": _field("WARC-Record-ID"),
+        "target_uri": _field("WARC-Target-URI"),
+        "warc_date": _field("WARC-Date").try_cast("timestamp_ntz"),
+        "http_headers": _header_list(head),
+    }
+    return with_fields(messages, traits).withColumns(others).drop(*messages.columns)
 
 
 def _field(name: str) -> Column:
-    value = F.regexp_extract_all("header", F.lit(rf"(?i)\n{name}:[ \t]*([^\r\n]*[^\s])"), 1)
-    return F.get(value, 0)
+    value = F.regexp_extract("header", rf"\n(?i){name}:[ \t]*([^\r\n]*\S)", 1)
+    return F.nullif(value, F.lit(""))
 
 
 def _header_list(head: Column) -> Column:
