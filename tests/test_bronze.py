@@ -136,3 +136,10 @@ def test_a_load_reads_each_landed_byte_once(spark, lake):
     size = land(lake, "initial/a.csv", *["S" * 200] * 5000).stat().st_size
     stages = stages_of(spark, lambda: load_initial(lake, SHIPMENTS, run_on(20)))
     assert size <= sum(stage.inputBytes() for stage in stages) < 1.5 * size
+
+
+def test_a_batch_above_the_broadcast_threshold_gets_its_lineage_from_a_listing(spark, tmp_path):
+    lake = Lake(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "9k"}), str(tmp_path))
+    land(lake, "incremental/a b.csv", *["S1"] * 1000)
+    ingest_new_files(lake, SHIPMENTS, run_on(20))
+    assert loaded(lake, "_source_file") == [("S1", "landing/shipments/incremental/a b.csv")] * 1000

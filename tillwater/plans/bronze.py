@@ -61,7 +61,7 @@ def ingest_new_files(
     listing = cache(lambda: materialize(folder.files()))
 
     def append(lines: DataFrame, marks: dict) -> None:
-        _load(lake, entity, _with_delivery(lines, listing(), folder), run, APPEND, marks)
+        _load(lake, entity, _with_delivery(lines, listing, folder), run, APPEND, marks)
 
     checkpoint = lake.checkpoint(f"bronze_{entity.name}/{folder.path}")
     drain(folder.line_stream(entity.columns), lake.bronze(entity), checkpoint, append)
@@ -140,8 +140,10 @@ def _accepted_records(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lookup(rows.where("_kind = 'record'").union(repeats), refused, "_file", "left_anti")
 
 
-def _with_delivery(lines: DataFrame, listing: DataFrame, folder: LandingFolder) -> DataFrame:
-    """Add ``delivery``, keeping the lines in order. Looking it up beats decoding every path."""
-    if is_small(listing):
-        return lookup(lines, listing, "_file")
+def _with_delivery(
+    lines: DataFrame, listing: Callable[[], DataFrame], folder: LandingFolder
+) -> DataFrame:
+    """Add ``delivery``, keeping the lines in order. For many, a lookup beats decoding each path."""
+    if not is_small(lines) and is_small(listing()):
+        return lookup(lines, listing(), "_file")
     return lines.withColumn("delivery", F.expr(folder.delivery_name("_file")))

@@ -132,16 +132,13 @@ def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _after_two_exports(spark: SparkSession, folder: str, load: Callable[[Lake], None]) -> Lake:
-    """Export full builds of the cutoff and of the end, and ``load`` after each."""
-    lake = Lake.scratch(spark)
-    drafts = in_parallel(
-        spark,
-        [
-            lambda: lake.exports.draft(first_fact(spark, folder)),
-            lambda: lake.exports.draft(last_fact(spark, folder)),
-        ],
-    )
-    for name, draft in zip(_FULL_EXPORTS, drafts, strict=True):
-        lake.exports.publish(name, draft)
-        load(lake)
+    """Export full builds of the cutoff and of the end, and ``load`` after each.
+
+    The second is built while the first is loaded, and published only afterwards.
+    """
+    lake, (first, last) = Lake.scratch(spark), _FULL_EXPORTS
+    lake.exports.add(first, first_fact(spark, folder))
+    steps = lambda: lake.exports.draft(last_fact(spark, folder)), lambda: load(lake)
+    lake.exports.publish(last, in_parallel(spark, steps)[0])
+    load(lake)
     return lake
