@@ -3,7 +3,8 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Run
+from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Run
+from tillwater.plans.view import SilverView
 from tillwater.runtime import small_frame
 
 
@@ -43,6 +44,12 @@ def feed(spark, entity, *changes):
     return frame(spark, entity.bronze_columns, [row(entity, **values) for values in changes])
 
 
+def view_with(spark, **rows):
+    """Silver over feeds given by source name as for ``feed``. The others have one valid row."""
+    feeds = {entity: feed(spark, entity, *rows.get(entity.name, [{}])) for entity in ENTITIES}
+    return SilverView(feeds, day(20).date())
+
+
 def deliver(lake, entity, *changes):
     """Append rows, given as for ``feed``, to a Bronze table."""
     lake.bronze(entity).append(feed(lake.spark, entity, *changes))

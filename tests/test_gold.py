@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import bag, listed
-from tests.rows import day, deliver, feed, frame, run_on
+from tests.rows import day, deliver, feed, frame, run_on, view_with
 from tillwater.model import (
     CUSTOMERS,
-    ENTITIES,
     ORDERS,
     PAYMENTS,
     PRODUCTS,
@@ -21,7 +20,6 @@ from tillwater.plans.gold import refresh_gold, stored_shop
 from tillwater.plans.sales import sales_fact
 from tillwater.plans.serving import merge_staged, serve, stage_exports
 from tillwater.plans.silver import merge_silver
-from tillwater.plans.view import SilverView
 from tillwater.reports.propagation import trace_changes
 
 
@@ -30,11 +28,6 @@ def refresh(lake, on):
     refresh_gold(lake, run_on(on))
 
 
-def view_with(spark, **rows):
-    feeds = {entity: feed(spark, entity, *rows.get(entity.name, [{}])) for entity in ENTITIES}
-    return SilverView(feeds, day(20).date())
-
-
 def export(lake, name, *rows):
     lake.exports.add(name, frame(lake.spark, SALES_COLUMNS, rows))
 

@@ -3,8 +3,7 @@
 from decimal import Decimal
 
 from tests.helpers import listed
-from tests.rows import day, feed, frame
-from tests.test_gold import view_with
+from tests.rows import day, feed, frame, view_with
 from tillwater.model import ORDERS, PAYMENTS, SALES_COLUMNS
 from tillwater.reports import arrivals, landing, payments, sales, timeline
 from tillwater.runtime import small_frame
