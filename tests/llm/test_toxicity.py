@@ -10,6 +10,7 @@ from tests.llm.texts import ODD_TEXTS, documents, prose, table
 from tillwater.llm.block_max import BlockMaxIndex
 from tillwater.llm.corpus import Corpus
 from tillwater.llm.queries import toxicity_scores
+from tillwater.llm.tasks import Memo
 from tillwater.llm.toxicity import Limits, fit_toxicity, score_toxicity
 
 INSULTS = ["blorp", "snargle", "vexwit", "grumpot"]
@@ -79,6 +80,25 @@ def test_odd_texts_score_low_and_the_end_of_a_long_text_counts(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_the_labels_decide_where_a_stem_ends(spark):
+    def text(number):
+        ending = "".join(random.choices("abcdefghij", k=5))
+        last = f"grumble{ending}" if number % 6 == 0 else f"grumble grumbly{ending}"
+        return f"{prose(random, 40)} {last}"
+
+    random = Random(3)
+    known = labels(spark, [(number, int(number % 6 == 0)) for number in range(300)])
+    model = fit_toxicity(documents(spark, list(map(text, range(300)))), known)
+    assert [term for term in model.vocabulary.terms if "gru" in term] == ["grumble*"]
+    unseen = "Grumblezork", "grumble", "grumblyzork"
+    assert [round(model.judge("calm " * 40 + word)[0]) for word in unseen] == [1, 0, 0]
+
+
+def test_a_full_memo_starts_afresh_and_still_answers():
+    memo = Memo(str.upper, size=2)
+    assert [(memo[key], len(memo)) for key in "abac"] == [("A", 1), ("B", 2), ("A", 2), ("C", 1)]
+
+
 def test_the_limits_bound_the_model_down_to_one_without_evidence(spark, examples):
     rows = documents(spark, examples)
     empty = fit_toxicity(rows, labels(spark, [(0, 1), (1, 0)]), limits=Limits(examples=0))

@@ -24,6 +24,23 @@ BATCH_BYTES = 2 << 20
 _shipping = Lock()
 
 
+class Memo[Key, Value](dict):
+    """Remembers what ``compute`` gave for up to ``size`` keys, and starts afresh when it is full.
+
+    Unlike a cached function it can be sent to executors, and a hit runs no Python code.
+    """
+
+    def __init__(self, compute: Callable[[Key], Value], size: int = 200_000):
+        super().__init__()
+        self._compute, self._size = compute, size
+
+    def __missing__(self, key: Key) -> Value:
+        if len(self) >= self._size:
+            self.clear()
+        self[key] = value = self._compute(key)
+        return value
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in tasks, so that executors needn't have it installed."""
     context = spark.sparkContext

@@ -6,7 +6,8 @@ turns the vote into a probability. The neighbours are returned as evidence.
 
 Over all words, two texts are near when they share a topic, and the few toxic words drown. So the
 vocabulary is the *telling* words and word stems, which the labels show to be commoner in toxic
-texts, and one term that every word counts for, so that it matters how dense the others are.
+texts, and one term that every word counts for, so that it matters how dense the others are. The
+labels also decide where a stem ends, so no language needs a stemmer.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -27,19 +30,26 @@ from tillwater.llm.block_max import BlockMaxIndex, Vector
 from tillwater.llm.columns import text_or_empty, with_fields
 from tillwater.llm.samples import labelled_sample
 from tillwater.llm.shingles import shingle_set
-from tillwater.llm.tasks import per_batch, shared, ship_package
+from tillwater.llm.tasks import BATCH_BYTES, Memo, in_portions, per_batch, shared, ship_package
 from tillwater.runtime import materialize
 
-STEM_LETTERS = 4
+MIN_STEM_LETTERS, MAX_STEM_LETTERS = 3, 12
 ANY_WORD = "*"
 
 _WORD = re.compile(r"\w+")
 # The count of ``ANY_WORD`` levels off towards this, so that no padding can hide a toxic passage.
 _SATURATION = 1000
+# What stands in for its inverse document frequency; that of a telling term is 1 or more.
+_ANY_WORD_WEIGHT = math.sqrt(0.5)
+# A telling term is more than this many times as common in toxic texts as in clean ones.
+_MIN_LIFT = 2
 _HELD_BACK_ONE_IN = 4
 _COPY_SHINGLE_WORDS = 5
 # The slope and intercept that calibration starts from, and how firmly it is drawn back to them.
 _DEFAULT_CURVE, _CURVE_STIFFNESS = (8.0, -4.0), 0.1
+_TERM_USES = pa.struct(
+    {"term": pa.string(), "label": pa.int32(), "holders": pa.int64(), "uses": pa.int64()}
+)
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "label": pa.int32()})
 _VERDICT = pa.struct(
     {
@@ -60,28 +70,40 @@ class Limits:
     postings: int = 2_000_000
 
 
-def term_counts(text: str) -> Counter[str]:
-    """A text's words in lower case, the beginnings of longer ones as stems, and ``ANY_WORD``."""
-    words = _WORD.findall(text.lower())
-    counts = Counter(words + [w[:STEM_LETTERS] + "*" for w in words if len(w) > STEM_LETTERS])
-    counts[ANY_WORD] = 1 + len(words) * _SATURATION // (len(words) + _SATURATION)
-    return counts
+def words_of(text: str) -> list[str]:
+    """A text's runs of letters and digits, in lower case."""
+    return _WORD.findall(text.lower())
+
+
+def terms_of(word: str) -> list[str]:
+    """The terms that a word can count for: its shorter beginnings, like ``beg*``, and itself."""
+    lengths = range(MIN_STEM_LETTERS, min(len(word), MAX_STEM_LETTERS + 1))
+    return [*(word[:length] + "*" for length in lengths), word]
 
 
 class Vocabulary:
-    """``ANY_WORD`` and then the telling ``terms``, with their inverse document frequencies."""
+    """``ANY_WORD`` and then the telling ``terms``, with their inverse document frequencies.
+
+    No word may count for two of the ``terms``.
+    """
 
     def __init__(self, terms: list[str], idf: np.ndarray):
-        self.terms, self._idf = [ANY_WORD, *terms], np.append(1.0, idf)
+        self.terms, self._idf = [ANY_WORD, *terms], np.append(_ANY_WORD_WEIGHT, idf)
         self._numbers = {term: number for number, term in enumerate(self.terms)}
+        self._word_numbers = Memo(self._number_of)
 
     def vector(self, text: str) -> Vector:
         """The unit TF-IDF vector of a whole text, with logarithmic term frequencies."""
-        counts = term_counts(text)
-        known = sorted(map(self._numbers.get, counts.keys() & self._numbers.keys()))
-        weights = [(1 + math.log(counts[self.terms[n]])) * self._idf[n] for n in known]
+        words = words_of(text)
+        counts = Counter(filter(None, map(self._word_numbers.__getitem__, words)))
+        counts[0] = 1 + len(words) * _SATURATION // (len(words) + _SATURATION)
+        known = sorted(counts)
+        weights = [(1 + math.log(counts[number])) * self._idf[number] for number in known]
         return np.array(known), np.array(weights) / math.hypot(*weights)
 
+    def _number_of(self, word: str) -> int | None:
+        return next(filter(None, map(self._numbers.get, terms_of(word))), None)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -195,28 +217,58 @@ def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
 
 
 def _telling_terms(examples: DataFrame, limits: Limits) -> Vocabulary:
-    """The terms that a G-test finds commoner in toxic examples, most significant first."""
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if not 0 < toxic < total:
-        return Vocabulary([], np.empty(0))
+    """The terms that a G-test finds commoner in toxic examples, most significant first.
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        return pa.array(map(list, map(term_counts, texts.to_pylist())), pa.list_(pa.string()))
+    It counts each text's distinct words. So a long clean text doesn't clear a stem that it holds
+    by chance, and a repeated line doesn't make its words telling.
+    """
+    partial = examples.select("label", "text").mapInArrow(_term_uses, from_arrow_type(_TERM_USES))
+    sums = "sum(holders) AS holders", "sum(uses) AS uses", "sum(uses * label) AS toxic"
+    counts = materialize(partial.groupBy("term").agg(*map(F.expr, sums)).where("toxic > 0"))
+    if (total := counts.where(F.col("term") == ANY_WORD).first()) is None:
+        return Vocabulary([], np.empty(0))
 
-    term = F.explode(per_batch(distinct_terms, F.col("text"), "array<string>")).alias("term")
-    holders = examples.select("label", term).groupBy("term")
-    counts = holders.agg(F.count("*").alias("holders"), F.sum("label").alias("toxic"))
-    within = _log_likelihood(F.col("toxic"), F.col("holders"))
-    without = _log_likelihood(toxic - F.col("toxic"), total - F.col("holders"))
-    g = 2 * (within + without - _log_likelihood(F.lit(toxic), F.lit(total)))
+    toxic, uses = F.col("toxic"), F.col("uses")
+    apart = _log_likelihood(toxic, uses) + _log_likelihood(total.toxic - toxic, total.uses - uses)
+    g = 2 * (apart - _log_likelihood(F.lit(total.toxic), F.lit(total.uses)))
+    commoner = toxic / total.toxic * (total.uses - total.toxic) > _MIN_LIFT * (uses - toxic)
     # More examples bring more terms that could pass by chance, so the bar rises with them.
-    telling = (F.col("toxic") * total > F.col("holders") * toxic) & (g >= 2.5 * math.log(total))
-    best = counts.where(telling).orderBy(g.desc(), "term").limit(limits.terms).collect()
-
-    postings = accumulate(row.holders for row in best)
-    best = best[: sum(size <= limits.postings for size in postings)]
-    idf = 1 + np.log(total / np.array([row.holders for row in best], float))
-    return Vocabulary([row.term for row in best], idf)
+    telling = commoner & (g >= 2.5 * math.log(total.holders))
+    # Of terms that cover the same words, the longest claims least about words not seen yet.
+    ranked = counts.where(telling).orderBy(g.desc(), F.length("term").desc(), F.desc("term"))
+    holders = dict(ranked.limit(limits.terms).select("term", "holders").collect())
+
+    terms = list(_without_overlaps(holders))
+    postings = accumulate(map(holders.get, terms))
+    terms = terms[: sum(size <= limits.postings for size in postings)]
+    return Vocabulary(terms, 1 + np.log([total.holders / holders[term] for term in terms]))
+
+
+def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per portion of examples, term and label: the texts with the term, and its distinct words."""
+    terms = Memo(terms_of)
+    for portion in chain.from_iterable(in_portions(batch, BATCH_BYTES) for batch in batches):
+        for label in (0, 1):
+            holders, uses = Counter(), Counter()
+            for text in portion["text"].filter(pc.equal(portion["label"], label)).to_pylist():
+                words = set(words_of(text))
+                used = [ANY_WORD, *chain.from_iterable(map(terms.__getitem__, words))]
+                holders.update(set(used))
+                uses.update(used)
+                uses[ANY_WORD] += len(words)
+            rows = [(term, label, holders[term], count) for term, count in uses.items()]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _TERM_USES))
+
+
+def _without_overlaps(terms: Iterable[str]) -> Iterator[str]:
+    """Leave out each term that would share a word with one that was taken before it."""
+    taken, wider = set(), set()
+    for term in terms:
+        stems = terms_of(term)[:-1]
+        if term not in wider and taken.isdisjoint(stems):
+            taken.add(term)
+            wider.update(stems)
+            yield term
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
