@@ -21,7 +21,6 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -90,12 +89,14 @@ class Vocabulary:
     def __init__(self, terms: list[str], idf: np.ndarray):
         self.terms, self._idf = [ANY_WORD, *terms], np.append(_ANY_WORD_WEIGHT, idf)
         self._numbers = {term: number for number, term in enumerate(self.terms)}
+        self._openings = {term[:MIN_STEM_LETTERS] for term in terms}
         self._word_numbers = Memo(self._number_of)
 
     def vector(self, text: str) -> Vector:
         """The unit TF-IDF vector of a whole text, with logarithmic term frequencies."""
         words = words_of(text)
-        counts = Counter(filter(None, map(self._word_numbers.__getitem__, words)))
+        likely = [word for word in words if word[:MIN_STEM_LETTERS] in self._openings]
+        counts = Counter(filter(None, map(self._word_numbers.__getitem__, likely)))
         counts[0] = 1 + len(words) * _SATURATION // (len(words) + _SATURATION)
         known = sorted(counts)
         weights = [(1 + math.log(counts[number])) * self._idf[number] for number in known]
@@ -224,7 +225,8 @@ def _telling_terms(examples: DataFrame, limits: Limits) -> Vocabulary:
     """
     partial = examples.select("label", "text").mapInArrow(_term_uses, from_arrow_type(_TERM_USES))
     sums = "sum(holders) AS holders", "sum(uses) AS uses", "sum(uses * label) AS toxic"
-    counts = materialize(partial.groupBy("term").agg(*map(F.expr, sums)).where("toxic > 0"))
+    counts = partial.where("term != ''").groupBy("term").agg(*map(F.expr, sums))
+    counts = materialize(counts.where("toxic > 0"))
     if (total := counts.where(F.col("term") == ANY_WORD).first()) is None:
         return Vocabulary([], np.empty(0))
 
@@ -246,18 +248,18 @@ def _telling_terms(examples: DataFrame, limits: Limits) -> Vocabulary:
 
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per portion of examples, term and label: the texts with the term, and its distinct words."""
-    terms = Memo(terms_of)
     for portion in chain.from_iterable(in_portions(batch, BATCH_BYTES) for batch in batches):
-        for label in (0, 1):
-            holders, uses = Counter(), Counter()
-            for text in portion["text"].filter(pc.equal(portion["label"], label)).to_pylist():
-                words = set(words_of(text))
-                used = [ANY_WORD, *chain.from_iterable(map(terms.__getitem__, words))]
-                holders.update(set(used))
-                uses.update(used)
-                uses[ANY_WORD] += len(words)
-            rows = [(term, label, holders[term], count) for term, count in uses.items()]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _TERM_USES))
+        # Every text also gets the empty word, so that one without words holds ``ANY_WORD`` too.
+        distinct = [["", *set(words_of(text))] for text in portion["text"].to_pylist()]
+        words = pa.array(distinct, pa.list_(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        spelled = [[ANY_WORD, *terms_of(word)] for word in coded.dictionary.to_pylist()]
+        terms = pa.array(spelled, pa.list_(pa.string())).take(coded.indices)
+        texts = words.value_parent_indices().take(terms.value_parent_indices())
+        uses = pa.table({"term": terms.flatten(), "label": portion["label"].take(texts)})
+        grouped = uses.append_column("text", texts).group_by(["term", "label"], use_threads=False)
+        counts = grouped.aggregate([("text", "count_distinct"), ("text", "count")])
+        yield from counts.rename_columns(_TERM_USES.names).to_batches()
 
 
 def _without_overlaps(terms: Iterable[str]) -> Iterator[str]:
