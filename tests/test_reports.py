@@ -1,10 +1,12 @@
 """Reports against rows that were worked out by hand. All files and orders are made up."""
 
 from decimal import Decimal
+from random import Random
 
-from tests.helpers import listed
+from tests.helpers import assert_matches_sql, listed
 from tests.rows import day, feed, frame, view_with
 from tillwater.model import ORDERS, PAYMENTS, SALES_COLUMNS
+from tillwater.queries.ingest_sql import REPEATED_FILES
 from tillwater.reports import arrivals, landing, payments, sales, timeline
 from tillwater.runtime import small_frame
 from tillwater.sources.dataset import LINE_COLUMNS
@@ -41,6 +43,37 @@ def test_a_copy_is_found_although_its_original_overlaps_an_earlier_file(spark):
     assert shown == [(a, first, 100), (c, z, 100), (d, z, 95)]
 
 
+def test_a_damaged_copy_is_found_although_its_original_brought_no_new_line(spark):
+    files = {
+        "incremental/a_20250101000000.csv": range(50),
+        "incremental/a_20250102000000.csv": range(50, 100),
+        "incremental/b_20250103000000.csv": range(100),
+        # The damage is made up for the test.
+        "incremental/c_20250104000000.csv": [*range(99), "9#"],
+    }
+    lines = [(path, n, str(text)) for path, own in files.items() for n, text in enumerate(own, 2)]
+    repeats = landing.repeated_files(small_frame(spark, lines, LINE_COLUMNS))
+    *_, b, c = files
+    assert listed(repeats, *repeats.columns) == [(c, b, 99, 100)]
+
+
+def test_repeats_are_those_that_comparing_all_pairs_finds(large_spark, tmp_path):
+    random, contents = Random(5), [list(range(hour, hour + 24)) for hour in range(30)]
+    contents += [[7], list(range(100, 110)), list(range(100, 400))]
+    # Made-up redeliveries: whole, cut short, or with about a tenth of their lines damaged.
+    for _ in range(120):
+        original = random.choice(contents)
+        lost = random.choice([0, 0, 1, len(original) // 10, len(original) // 10 + 1])
+        damaged = random.sample(range(10**6), random.choice([0, lost]))
+        contents.append(random.sample(original, max(len(original) - lost, 1)) + damaged)
+    times = ["", *(f"_202501{number:02}000000" for number in range(1, 20))]
+    files = {f"s{n}{random.choice(times)}.csv": own for n, own in enumerate(contents)}
+    lines = [(path, n, str(text)) for path, own in files.items() for n, text in enumerate(own, 2)]
+    landed = small_frame(large_spark, lines, LINE_COLUMNS)
+    landed.write.parquet(str(tmp_path / "landing_lines.parquet"))
+    assert_matches_sql(landing.repeated_files(landed), REPEATED_FILES, tmp_path)
+
+
 def test_only_the_latest_version_of_a_payment_counts_as_refund_or_success(spark):
     refund = {"amount": Decimal(-5), "payment_status": "REFUNDED"}
     corrected = {"payment_id": "T3", "amount": Decimal(5), "payment_ts": day(9)}

@@ -16,6 +16,11 @@ from tillwater.sources.landing import INCREMENTAL, INITIAL, delivery_time, typed
 
 _SOURCE_NAME = f"nullif(regexp_extract(file_path, '^landing/({'|'.join(ENTITY_BY_NAME)})/'), '')"
 _IS_DATA = "line_no > 1 AND trim(line_text) != ''"
+_IS_WHOLE = "repeated_lines = distinct_lines"
+_PAIR = "file_path", "suspect", "distinct_lines"
+
+# Equally rare lines are dealt over this many ranks. That decides only the work, never a result.
+_RANKS_PER_TIE = 256
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -55,35 +60,30 @@ def repeated_files(lines: DataFrame, percent: int = 90) -> DataFrame:
     """The files of whose distinct data lines one earlier file has ``percent`` or more.
 
     Of several such files, the one with most is named, then the earliest. Undated files, such as the
-    initial ones, count as earlier than dated ones. Files aren't compared pair by pair: the suspects
-    are the first file with just the same lines, and those that first brought a twentieth of them.
+    initial ones, count as earlier than dated ones. Of files with just the same lines only the first
+    takes part in the search, and it is compared with every earlier file that could have enough.
     """
-    file = f"struct({delivery_time('file_path')} AS landed_at, file_path AS path)"
     digests = lines.where(_IS_DATA).selectExpr("file_path", "unhex(md5(line_text)) AS line")
     distinct = materialize(digests.distinct())
-    contents = distinct.groupBy("file_path").agg(
-        F.expr("count(*) AS distinct_lines"), F.expr("bit_xor(xxhash64(line)) AS content")
-    )
-
-    def first_with(rows: DataFrame, column: str) -> DataFrame:
-        firsts = rows.groupBy(column).agg(F.expr(f"min({file}).path AS suspect"))
-        return lookup(rows, firsts, column, "inner").where("suspect != file_path")
-
-    brought = first_with(distinct, "line").groupBy("file_path", "suspect").count()
-    major = brought.join(contents, "file_path").where("20 * count >= distinct_lines")
-    pair = "file_path", "suspect", "distinct_lines"
-    suspects = union_all([major, first_with(contents, "content")]).select(*pair)
-    suspects = materialize(suspects.distinct())
-
-    theirs = distinct.withColumnRenamed("file_path", "suspect")
-    shared = lookup(distinct, suspects, "file_path", "inner").join(theirs, ["suspect", "line"])
-    overlaps = shared.groupBy(*pair).count().where(f"100 * count >= {percent} * distinct_lines")
-    best = f"min(struct(-count AS lacking, {delivery_time('suspect')} AS landed_at, suspect))"
-    return overlaps.groupBy("file_path").agg(
-        F.expr(f"{best}.suspect AS repeats_file"),
-        F.expr("max(count) AS repeated_lines"),
+    copies = materialize(_overlaps(distinct, _look_alikes(distinct)).where(_IS_WHOLE))
+    originals = lookup(distinct, copies.select("file_path"), "file_path", "left_anti")
+    originals = reusable(originals)
+
+    overlaps = _overlaps(originals, _suspects(originals, percent))
+    enough = overlaps.where(f"100 * repeated_lines >= {percent} * distinct_lines")
+    best = f"min(struct(-repeated_lines AS lacking, {_arrival('suspect')} AS file))"
+    repeats = enough.groupBy("file_path").agg(
+        F.expr(f"{best}.file.path AS repeats_file"),
+        F.expr("max(repeated_lines) AS repeated_lines"),
         F.expr("max(distinct_lines) AS distinct_lines"),
     )
+    repeats = materialize(repeats)
+
+    # A copy repeats its original, unless a still earlier file has all of their lines.
+    contained = repeats.where(_IS_WHOLE).selectExpr("file_path AS suspect", "repeats_file")
+    named = lookup(copies, contained, "suspect")
+    named = named.withColumn("repeats_file", F.coalesce("repeats_file", "suspect"))
+    return union_all([repeats, named.select(repeats.columns)])
 
 
 def cast_failures(lines: DataFrame) -> DataFrame:
@@ -131,6 +131,54 @@ def load_by_name(lines: DataFrame, entity: Entity) -> DataFrame:
     return loaded.select("file_path", "line_no", *entity.columns, "header_drift")
 
 
+def _arrival(path: str) -> str:
+    return f"struct({delivery_time(path)} AS landed_at, {path} AS path)"
+
+
+def _look_alikes(held: DataFrame) -> DataFrame:
+    """Pair each file with the first one whose lines have the same count and checksum."""
+    contents = held.groupBy("file_path").agg(
+        F.expr("count(*) AS distinct_lines"),
+        F.expr("concat(count(*), ':', bit_xor(xxhash64(line))) AS content"),
+    )
+    firsts = contents.groupBy("content").agg(F.expr(f"min({_arrival('file_path')}).path suspect"))
+    return lookup(contents, firsts, "content", "inner").where("suspect != file_path")
+
+
+def _suspects(held: DataFrame, percent: int) -> DataFrame:
+    """Pair each file with all earlier ones that could have ``percent`` of its lines.
+
+    A file that lacks k of the lines at most has one of any k + 1, so none is missed. The rarest
+    are taken, led by those that no earlier file has. Only the counts per rank are put in order, so
+    no task has to sort a whole file.
+    """
+    spread = held.groupBy("line").agg(
+        F.expr("count(*) AS holders"), F.expr(f"min({_arrival('file_path')}).path AS first_holder")
+    )
+    rank = f"{_RANKS_PER_TIE} * holders + pmod(xxhash64(line), {_RANKS_PER_TIE})"
+    ranked = lookup(held, spread, "line", "inner").selectExpr(
+        "file_path", "line", f"if(first_holder = file_path, 0, {rank}) AS rank"
+    )
+    ranked = materialize(ranked)
+    ranks = ranked.groupBy("file_path", "rank").count().selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY file_path ORDER BY rank) - count AS rarer_lines",
+        "sum(count) OVER (PARTITION BY file_path) AS distinct_lines",
+    )
+    needed = ranks.where(f"rank > 0 AND 100 * rarer_lines <= {100 - percent} * distinct_lines")
+    ends = needed.groupBy("file_path", "distinct_lines").agg(F.expr("max(rank) AS last_rank"))
+    rarest = lookup(ranked.where("rank > 0"), ends, "file_path", "inner").where("rank <= last_rank")
+    pairs = rarest.join(held.withColumnRenamed("file_path", "suspect"), "line").select(*_PAIR)
+    return pairs.distinct().where(f"{_arrival('suspect')} < {_arrival('file_path')}")
+
+
+def _overlaps(held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Count the ``repeated_lines`` that each pair of files shares."""
+    ours = lookup(held, materialize(pairs.select(*_PAIR)), "file_path", "inner")
+    shared = ours.join(held.withColumnRenamed("file_path", "suspect"), ["suspect", "line"])
+    return shared.groupBy(*_PAIR).agg(F.expr("count(*) AS repeated_lines"))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     first = lines.where("line_no = 1")
     return reusable(first.selectExpr("file_path", f"{header_names('line_text')} AS names"))
