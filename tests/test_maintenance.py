@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import bag, listed, stages_of
+from tests.helpers import bag, listed, session_with, stages_of
 from tests.rows import day, deliver, feed, frame, run_on
 from tests.test_bronze import SWAPPED, land, loaded
 from tillwater.model import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, SALES_COLUMNS, SHIPMENTS
@@ -19,6 +19,8 @@ from tillwater.plans.rebuild import rebuild_lakehouse
 from tillwater.plans.runs import initial_load, transform
 from tillwater.plans.serving import served_orders, served_period
 from tillwater.plans.silver import read_silver
+from tillwater.runtime import small_frame
+from tillwater.sources.files import Location
 
 
 def test_a_setup_that_is_repeated_with_a_mended_file_builds_the_whole_history(lake):
@@ -116,6 +118,33 @@ def test_a_file_that_changes_on_its_way_to_the_archive_is_put_back(lake, monkeyp
     assert path.exists()
 
 
+@pytest.mark.parametrize("mounted", [False, True])
+def test_tasks_move_files_repeatably_on_any_file_system(spark, tmp_path, monkeypatch, mounted):
+    session = session_with(spark, {"fs.viewfs.mounttable.moves.link./lake": tmp_path.as_uri()})
+    lake = Lake(session, "viewfs://moves/lake" if mounted else str(tmp_path))
+    paths = [f"landing/{number % 3}/é %41 {number}.csv" for number in range(40)]
+    for path in paths:
+        (lake.root / path).write_text(path)
+    files = small_frame(session, [(path,) for path in paths], {"path": "string"})
+
+    monkeypatch.setattr(Location, "publish_as", lambda *_: pytest.fail("renamed outside a task"))
+    archive.move_files(files.limit(5), *archive.zones(lake))
+    stages = stages_of(spark, lambda: archive.move_files(files, *archive.zones(lake)))
+    assert any(s.shuffleReadRecords() == len(paths) and s.numTasks() > 1 for s in stages)
+    assert [(tmp_path / "archive" / path).read_text() for path in paths] == paths
+    assert not any(left.is_file() for left in (tmp_path / "landing").rglob("*"))
+
+
+def test_a_move_never_overwrites_an_archived_file(spark, lake):
+    path = "landing/s.csv"
+    landed, archived = lake.root / path, lake.root / "archive" / path
+    landed.write_text("new")
+    archived.write_text("old")
+    with pytest.raises(FileExistsError, match=path):
+        archive.move_files(small_frame(spark, [(path,)], {"path": "string"}), *archive.zones(lake))
+    assert (landed.read_text(), archived.read_text()) == ("new", "old")
+
+
 def test_lookups_in_the_serving_fact_skip_most_of_it_even_after_a_merge(spark, lake):
     dated = "timestamp_ntz'2025-01-01' + make_dt_interval(id % 400) AS order_date"
     orders = lake.spark.range(40_000).selectExpr("string(id) AS order_id", dated)

@@ -6,9 +6,7 @@ the two places, no byte is rewritten or deleted, and renaming it back restores i
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +18,10 @@ from tillwater.plans.bronze import loaded_files
 from tillwater.plans.lake import Lake
 from tillwater.runtime import materialize, union_all
 from tillwater.sources.landing import INCREMENTAL, LandingFolder, delivery_time
+from tillwater.sources.renames import rename_all
 
 RETENTION = timedelta(days=14)
 
-_RENAMES_AT_ONCE = 16
-
 
 def archive_loaded_files(lake: Lake, run: Run, retention: timedelta = RETENTION) -> None:
     """Archive the files that Bronze has loaded and whose names date them before the ``retention``.
@@ -59,15 +56,11 @@ def zones(lake: Lake) -> tuple[LandingFolder, LandingFolder]:
 
 def move_files(files: DataFrame, source: LandingFolder, target: LandingFolder) -> None:
     """Rename each file ``path`` from one zone to the other, unless it has left already."""
-
-    def move(path: str) -> None:
-        if (source.root / path).exists():
-            (source.root / path).publish_as(target.root / path)
-
-    paths = (row.path for row in files.select("path").toLocalIterator())
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        for some in batched(paths, 100 * _RENAMES_AT_ONCE):
-            list(pool.map(move, some))
+    if failure := rename_all(files, source.root, target.root).first():
+        old, new = source.root / failure.path, target.root / failure.path
+        if failure.taken:
+            raise FileExistsError(f"{new} was written by someone else")
+        raise OSError(f"could not rename {old} to {new}")
 
 
 def archive_report(lake: Lake, run: Run, retention: timedelta = RETENTION) -> DataFrame:
