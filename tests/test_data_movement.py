@@ -1,11 +1,15 @@
 """How much the jobs shuffle, sort and write when nothing is small enough to broadcast."""
 
+import gzip
+
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, largest_shuffle, listed, stages_of
-from tests.rows import deliver, run_on
+from tests.rows import deliver, feed, run_on
 from tests.test_plans import many
 from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS
+from tillwater.plans.bronze import ingest_new_files
+from tillwater.plans.extract import ALL_SOURCES, extract_changes
 from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
@@ -44,3 +48,18 @@ def test_a_rebuild_compares_keyed_tables_in_their_buckets(large_spark, tmp_path)
         ("sales", altered, "changed", 1, 1): 1,
         ("sales", "stray", "removed", 1, 0): 1,
     }
+
+
+def extract_customers(lake, rows):
+    extracts = [extract for extract in ALL_SOURCES if extract.entity is CUSTOMERS]
+    return extract_changes(lake, extracts, lambda _, window: rows.where(window), run_on(20))
+
+
+def test_a_run_lands_compressed_csv_from_which_every_value_returns(spark, lake, tmp_path):
+    # The awkward name is made up for the test.
+    rows = feed(spark, CUSTOMERS, {"customer_name": 'Two\nlines, "quoted"'})
+    extract_customers(lake, rows)
+    ingest_new_files(lake, CUSTOMERS, run_on(20))
+    (part,) = tmp_path.glob("lake/landing/**/part-*")
+    assert gzip.decompress(part.read_bytes()).startswith(b'"customer_id",')
+    assert bag(lake.bronze(CUSTOMERS).read(), *CUSTOMERS.columns) == bag(rows, *CUSTOMERS.columns)
