@@ -5,7 +5,7 @@ import gzip
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, largest_shuffle, listed, stages_of
-from tests.rows import deliver, feed, run_on
+from tests.rows import day, deliver, feed, run_on
 from tests.test_plans import many
 from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS
 from tillwater.plans.bronze import ingest_new_files
@@ -63,3 +63,10 @@ def test_a_run_lands_compressed_csv_from_which_every_value_returns(spark, lake,
     (part,) = tmp_path.glob("lake/landing/**/part-*")
     assert gzip.decompress(part.read_bytes()).startswith(b'"customer_id",')
     assert bag(lake.bronze(CUSTOMERS).read(), *CUSTOMERS.columns) == bag(rows, *CUSTOMERS.columns)
+
+
+def test_a_retry_finds_its_compressed_delivery_and_lands_no_other(spark, lake, tmp_path, stops):
+    rows = feed(spark, CUSTOMERS, {"updated_at": day(7)})
+    assert stops.run(lake, lambda: extract_customers(lake, rows)) == 2
+    assert [part.suffix for part in tmp_path.glob("lake/**/part-*")] == [".gz"]
+    assert lake.extract_log(CUSTOMERS).read(1)["watermark"] == str(day(7))
