@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, largest_shuffle, listed, stages_of
 from tests.rows import day, deliver, feed, run_on
 from tests.test_plans import many
-from tillwater.model import CUSTOMERS, ORDERS, PRODUCTS
+from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
+from tillwater.operators.versions import latest_in_place, latest_per_key
 from tillwater.plans.bronze import ingest_new_files
 from tillwater.plans.extract import ALL_SOURCES, extract_changes
 from tillwater.plans.gold import refresh_gold
@@ -70,3 +71,18 @@ def test_a_retry_finds_its_compressed_delivery_and_lands_no_other(spark, lake, t
     assert stops.run(lake, lambda: extract_customers(lake, rows)) == 2
     assert [part.suffix for part in tmp_path.glob("lake/**/part-*")] == [".gz"]
     assert lake.extract_log(CUSTOMERS).read(1)["watermark"] == str(day(7))
+
+
+def test_only_rows_with_repeated_keys_are_shuffled_to_find_the_latest(large_spark):
+    moved = many(large_spark, PAYMENTS, 20, payment_ts=day(9)).withColumn("order_id", F.lit("O2"))
+    keyless = feed(large_spark, PAYMENTS, {"payment_id": None}, {"payment_id": None})
+    rows = many(large_spark, PAYMENTS, 4000).union(moved).union(moved).union(keyless)
+    in_place = latest_in_place(rows, [PAYMENTS.key], PAYMENTS.recency)
+    plain = latest_per_key(rows, [PAYMENTS.key], PAYMENTS.recency)
+    few, every = (shuffled_bytes(large_spark, latest.collect) for latest in (in_place, plain))
+    assert few < every / 3
+    assert bag(in_place) == bag(plain)
+
+
+def shuffled_bytes(spark, job):
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, job))

@@ -58,11 +58,17 @@ def sift(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     if is_small(table) or is_small(batch):
         return narrow_to(table, batch, [key])
+    return split_by_sieve(table, batch, key)[0]
+
+
+def split_by_sieve(table: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``batch`` may name, and those that it surely doesn't. Neither is shuffled."""
     word = f"pmod(xxhash64({key}), {SIEVE_WORDS})"
     bits = " | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in range(_SIEVE_BITS))
     sieve = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     may_match = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
-    return table.join(F.broadcast(sieve), may_match, "left_semi")
+    named = table.join(F.broadcast(sieve), may_match, "left_semi")
+    return named, table.join(F.broadcast(sieve), may_match, "left_anti")
 
 
 def rows_matching(table: DataFrame, values: DataFrame, unique: bool = False) -> DataFrame:

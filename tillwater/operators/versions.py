@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.compare import packed
-from tillwater.operators.joins import HASH, hashed, narrow_to
+from tillwater.operators.joins import HASH, hashed, narrow_to, split_by_sieve
 from tillwater.operators.skew import rarely_repeats
 from tillwater.runtime import is_small, materialize, shuffle_partitions
 
+_TAG = "_key_tag"
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], in_buckets: bool = False
@@ -32,6 +34,20 @@ def latest_per_key(
     return _latest(hashed(rows, keys), [HASH, *keys], order).drop(HASH)
 
 
+def latest_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` for rows that are grouped by something else next, and seldom revised.
+
+    Short hashes of the keys are counted first. A row whose hash occurs once is its key's only
+    version and stays where it is; all the others are shuffled and compared by their true keys.
+    """
+    if is_small(rows):
+        return latest_per_key(rows, keys, order)
+    tagged = rows.withColumn(_TAG, F.hash(*keys))
+    repeated = tagged.groupBy(_TAG).count().where("count > 1")
+    doubtful, single = split_by_sieve(tagged, repeated, _TAG)
+    return single.drop(_TAG).unionByName(latest_per_key(doubtful.drop(_TAG), keys, order))
+
+
 def checked_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` of unknown origin, fit to upsert. Raises ValueError on a null or repeated key."""
     rows = materialize(rows)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from tillwater.model import DIMENSIONS, ENTITIES, ORDERS, PAYMENTS, SHIPMENTS, E
 from tillwater.operators.joins import lookup, rows_matching
 from tillwater.operators.parents import IS_ORPHAN, MISSING
 from tillwater.operators.quality import valid_rows
-from tillwater.operators.versions import latest_per_key
-from tillwater.plans.sales import Shop
+from tillwater.operators.versions import latest_in_place, latest_per_key
+from tillwater.plans.sales import ORDER_LINKS, Shop
 from tillwater.plans.silver import flag_orphans
 from tillwater.runtime import reusable
 from tillwater.sources.dataset import Feeds
@@ -73,6 +74,12 @@ class SilverView:
         latest = {entity.name: self.latest(entity) for entity in ENTITIES}
         return Shop(**latest, order_profile=self.feeds[ORDERS])
 
+    def bulk_shop(self) -> Shop:
+        """``shop`` for building every column of the whole fact: more scans, far less shuffled."""
+        details = {e.name: self._latest(e, [e.key], latest_in_place) for e in (PAYMENTS, SHIPMENTS)}
+        shop = self.shop()
+        return replace(shop, **details, order_links=shop.orders.select(*ORDER_LINKS))
+
     def around_orders(self, order_ids: DataFrame) -> SilverView:
         """A view that agrees with this one on some orders, without deduplicating all the others.
 
@@ -104,7 +111,7 @@ class SilverView:
         parents = {parent.entity: self.keys(parent.entity) for parent in entity.parents}
         return flag_orphans(rows, entity, parents, drawn_from)
 
-    def _latest(self, entity: Entity, per: list[str]) -> DataFrame:
+    def _latest(self, entity: Entity, per: list[str], pick: Callable = latest_per_key) -> DataFrame:
         # The file name breaks only the very last ties, and would be a third of the shuffled bytes.
         order = [name for name in entity.recency if name not in (*per, "_source_file")]
-        return latest_per_key(self.valid(entity).drop("_source_file"), per, order)
+        return pick(self.valid(entity).drop("_source_file"), per, order)

@@ -21,10 +21,19 @@ from tillwater.plans.serving import (
     validate_serving,
 )
 from tillwater.plans.silver import merge_silver, refresh_silver
-from tillwater.queries.replay import LAST_RUN, first_fact, last_fact, run_twice, shop_of, view_of
+from tillwater.queries.replay import (
+    FIRST_RUN,
+    LAST_RUN,
+    first_fact,
+    last_fact,
+    run_twice,
+    shop_of,
+    view_of,
+)
 from tillwater.reports.sales import fact_differences, look_up_orders
 from tillwater.runtime import in_parallel, union_all
 from tillwater.sources.dataset import Dataset
+from tillwater.sources.files import Location
 from tillwater.streaming.change_log import deleted_keys
 
 WATCHED_ORDERS = ("ORD-1000000000", "ORD-1000000002", "ORD-0")
@@ -123,22 +132,29 @@ def serving_fact_lookup(
 
 def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """The personal values left in each layer after erasing the customers deleted at the source."""
-    data, lake = Dataset(spark, folder), _after_two_exports(spark, folder, serve)
-    lake.gold.replace(lake.exports.read(_FULL_EXPORTS[-1]))
+    data, lake = Dataset(spark, folder), _after_two_exports(spark, folder, serve, keep_gold=True)
     lake.bronze(CUSTOMERS).append(data.feed(CUSTOMERS))
     refresh_silver(lake, LAST_RUN, [CUSTOMERS])
     erase_customers(lake, deleted_keys(data.changes(CUSTOMERS), CUSTOMERS))
     return personal_values(lake)
 
 
-def _after_two_exports(spark: SparkSession, folder: str, load: Callable[[Lake], None]) -> Lake:
+def _after_two_exports(
+    spark: SparkSession, folder: str, load: Callable[[Lake], None], keep_gold: bool = False
+) -> Lake:
     """Export full builds of the cutoff and of the end, and ``load`` after each.
 
-    The second is built while the first is loaded, and published only afterwards.
+    The second is built while the first is loaded, and published only afterwards. With
+    ``keep_gold``, it is stored as the Gold table and exported from there.
     """
     lake, (first, last) = Lake.scratch(spark), _FULL_EXPORTS
-    lake.exports.add(first, first_fact(spark, folder))
-    steps = lambda: lake.exports.draft(last_fact(spark, folder)), lambda: load(lake)
-    lake.exports.publish(last, in_parallel(spark, steps)[0])
+
+    def draft_last() -> Location:
+        fact = sales_fact(view_of(spark, folder).bulk_shop(), LAST_RUN.time)
+        return lake.exports.draft(lake.gold.replace(fact).read() if keep_gold else fact)
+
+    at_cutoff = view_of(spark, folder, FIRST_RUN.time).bulk_shop()
+    lake.exports.add(first, sales_fact(at_cutoff, FIRST_RUN.time))
+    lake.exports.publish(last, in_parallel(spark, [draft_last, lambda: load(lake)])[0])
     load(lake)
     return lake
