@@ -5,9 +5,9 @@ import gzip
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, largest_shuffle, listed, stages_of
-from tests.rows import day, deliver, feed, run_on
-from tests.test_plans import many
-from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS
+from tests.rows import day, deliver, feed, frame, run_on
+from tests.test_plans import many, steps
+from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SALES_COLUMNS
 from tillwater.operators.versions import latest_in_place, latest_per_key
 from tillwater.plans.bronze import ingest_new_files
 from tillwater.plans.extract import ALL_SOURCES, extract_changes
@@ -86,3 +86,19 @@ def test_only_rows_with_repeated_keys_are_shuffled_to_find_the_latest(large_spar
 
 def shuffled_bytes(spark, job):
     return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, job))
+
+
+def sales(session, count, **values):
+    rows = frame(session, SALES_COLUMNS, [values])
+    rows = rows.withColumn("order_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    return rows.withColumn("order_id", F.col("order_id").cast("string"))
+
+
+def test_staging_keeps_the_buckets_that_rows_arrive_in_and_forces_none(large_spark, tmp_path):
+    for name, keys, shuffles in (("bucketed", ["order_id"], 0), ("scattered", [], 1)):
+        staging = Lake(large_spark, str(tmp_path / name)).staging
+        staging.append(sales(large_spark, 2000).repartition(8, *keys))
+        counted = staging.read().groupBy("order_id").count()
+        assert steps(counted).count("Exchange") == shuffles
+        assert bag(counted, "count") == {(1,): 2000}
+        assert len(list(tmp_path.glob(f"{name}/**/part-*"))) == 8

@@ -60,7 +60,9 @@ class Lake:
         self.root = Location(spark, root)
         self.gold = self.table("gold/fact_sales", SALES_COLUMNS, "order_id")
         self.exports = ExportFolder(self.root, "exports/fact_sales", SALES_COLUMNS)
-        self.staging = self.table("serving/staged_sales", SALES_COLUMNS)
+        self.staging = Table(
+            self.root / "serving/staged_sales", SALES_COLUMNS, merged_by=["order_id"]
+        )
         self.serving = Table(
             self.root / "serving/fact_sales", SALES_COLUMNS, key=["order_id"], dated_by="order_date"
         )

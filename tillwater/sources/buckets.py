@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tillwater.functions.literals import quoted
 from tillwater.model import Columns, ddl
@@ -20,6 +21,11 @@ from tillwater.sources.files import Location
 _SORTED_PAGE_ROWS = 1000
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of compact Parquet: its second version stores ids and times as differences."""
+    return rows.write.option("compression", "zstd").option("parquet.writer.version", "v2")
+
+
 def write_bucketed(
     rows: DataFrame,
     folder: Location,
@@ -27,15 +33,26 @@ def write_bucketed(
     key: Sequence[str],
     split_by: Sequence[str] = (),
     sort_by: str = "",
+    small_pages: bool = False,
 ) -> None:
-    """Write one file per bucket of ``key`` and value of ``split_by``, optionally sorted."""
-    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).partitionBy(*split_by)
+    """Write one file per task, bucket of ``key`` and value of ``split_by``, optionally sorted."""
+    writer = table_writer(rows).bucketBy(buckets, *key).partitionBy(*split_by)
     if sort_by:
-        writer = writer.sortBy(sort_by).option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
+        writer = writer.sortBy(sort_by)
+    if small_pages:
+        writer = writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
     with _passing_name(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=folder.absolute())
 
 
+def lies_in_buckets(rows: DataFrame, buckets: int, key: Sequence[str]) -> bool:
+    """Whether each task holds so few buckets that writing them unshuffled makes few files."""
+    bucket = F.pmod(F.hash(*key), F.lit(buckets))
+    pieces = rows.select(F.spark_partition_id().alias("task"), bucket).distinct()
+    files, tasks = pieces.agg(F.count("*"), F.count_distinct("task")).first()
+    return files <= 2 * (tasks + buckets)
+
+
 def read_bucketed(
     parent: Location, folders: Sequence[str], columns: Columns, buckets: int, key: Sequence[str]
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from tillwater.operators.conform import conform
 from tillwater.operators.joins import rows_matching
 from tillwater.operators.versions import absent_from
 from tillwater.runtime import is_small, shuffle_partitions, union_all
-from tillwater.sources.buckets import read_bucketed, write_bucketed
+from tillwater.sources.buckets import lies_in_buckets, read_bucketed, table_writer, write_bucketed
 from tillwater.sources.files import Journal, Location
 
 REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
@@ -54,16 +54,25 @@ class Table:
 
     A table that is ``dated_by`` a time column is laid out for lookups: bucketed however small, and
     sorted by day in each file. Filters on the key skip files, and those on ``DAY`` skip pages.
+
+    A table without a key is never shuffled. But if it is later ``merged_by`` some columns, rows
+    that arrive in the buckets of those are stored that way, and spare the merge its shuffle.
     """
 
     def __init__(
-        self, location: Location, columns: Columns, key: Sequence[str] = (), dated_by: str = ""
+        self,
+        location: Location,
+        columns: Columns,
+        key: Sequence[str] = (),
+        dated_by: str = "",
+        merged_by: Sequence[str] = (),
     ):
         self.spark = location.spark
         self.location = location
         self.columns = columns
         self.key = tuple(key)
         self.dated_by = dated_by
+        self.bucket_key = self.key or tuple(merged_by)
         self.journal = Journal(location / "versions")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -131,15 +140,20 @@ class Table:
         now, data = self.snapshot(), self.location / "data"
         return [data / name for name in data.names() if name not in repr((now.segments, now.marks))]
 
-    def stage(self, rows: DataFrame, *split_by: str, mode: str = UPSERT) -> Location:
+    def stage(
+        self, rows: DataFrame, *split_by: str, mode: str = UPSERT, sort_by: str = ""
+    ) -> Location:
         """Write rows to a new folder that no reader sees until it is committed with that ``mode``.
 
-        With ``split_by``, one pass fills a subfolder ``column=value`` for each value.
+        With ``split_by``, one pass fills a subfolder ``column=value`` for each value. Buckets are
+        written in the order of ``sort_by``, unless the table is dated.
         """
         now, buckets = self.snapshot(), 0
-        if now.segments and mode in (APPEND, UPSERT):
+        if not self.key:
+            buckets = self._buckets_on_arrival(rows)
+        elif now.segments and mode in (APPEND, UPSERT):
             buckets = _buckets_of(now.segments[0].path)
-        elif self.key and (self.dated_by or not is_small(rows)):
+        elif self.dated_by or not is_small(rows):
             buckets = shuffle_partitions(self.spark)
         if self.key and VERSION not in rows.columns:
             rows = rows.withColumn(VERSION, F.lit(now.version + 1))
@@ -147,9 +161,12 @@ class Table:
             rows = rows.withColumn(DAY, F.col(self.dated_by).cast("date"))
         folder = (self.location / "data").new_child(f"{buckets}-")
         if buckets:
-            write_bucketed(rows, folder, buckets, self.key, split_by, DAY if self.dated_by else "")
+            # Spark leaves this shuffle out if the rows are already partitioned by exactly the key.
+            rows = rows.repartition(buckets, *self.key) if self.key else rows
+            order = {"sort_by": DAY, "small_pages": True} if self.dated_by else {"sort_by": sort_by}
+            write_bucketed(rows, folder, buckets, self.bucket_key, split_by, **order)
         else:
-            rows.write.partitionBy(*split_by).parquet(str(folder))
+            table_writer(rows).partitionBy(*split_by).parquet(str(folder))
         return folder
 
     def path_of(self, folder: Location) -> str:
@@ -162,7 +179,7 @@ class Table:
 
         def scan(buckets: int, alike: list[str]) -> DataFrame:
             if buckets:
-                return read_bucketed(self.location, alike, columns, buckets, self.key)
+                return read_bucketed(self.location, alike, columns, buckets, self.bucket_key)
             full = (f"{self.location}/{p}" if p.startswith("data/") else p for p in alike)
             return self.spark.read.schema(ddl(columns)).parquet(*full)
 
@@ -176,6 +193,13 @@ class Table:
         segments = tuple(Segment(number, UPSERT, path) for number, path in enumerate(paths))
         return Snapshot(self, len(segments), segments, {}).read()
 
+    def _buckets_on_arrival(self, rows: DataFrame) -> int:
+        """The number of buckets in which ``rows`` can be stored as they lie; 0 for plain files."""
+        if not self.bucket_key or is_small(rows):
+            return 0
+        buckets = shuffle_partitions(self.spark)
+        return buckets if lies_in_buckets(rows, buckets, self.bucket_key) else 0
+
     def _write(self, mode: str, rows: DataFrame, marks: dict | None) -> Snapshot:
         """Commit ``rows``. If there are none to add, later jobs see no change to react to."""
         before, folder = self.snapshot(), self.stage(rows, mode=mode)
