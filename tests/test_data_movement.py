@@ -14,7 +14,8 @@ from tillwater.plans.extract import ALL_SOURCES, extract_changes
 from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
-from tillwater.plans.silver import merge_silver
+from tillwater.plans.silver import merge_silver, merge_source, quarantine_orphans
+from tillwater.reports.errors import orphan_resolution
 
 
 def shuffled_rows(spark, job):
@@ -102,3 +103,18 @@ def test_staging_keeps_the_buckets_that_rows_arrive_in_and_forces_none(large_spa
         assert steps(counted).count("Exchange") == shuffles
         assert bag(counted, "count") == {(1,): 2000}
         assert len(list(tmp_path.glob(f"{name}/**/part-*"))) == 8
+
+
+def test_resolving_orphans_sorts_no_table(large_spark, tmp_path):
+    lake = Lake(large_spark, str(tmp_path))
+    deliver(lake, PAYMENTS, {}, {"payment_id": "T2", "order_id": "O2"})
+    for known in ("O1", "O2"):
+        orders = feed(large_spark, ORDERS, {"order_id": known})
+        merge_source(lake, PAYMENTS, run_on(20), {ORDERS: orders})
+        quarantine_orphans(lake, PAYMENTS)
+        lost = {"order_id": "O3", "payment_ts": day(9)}
+        deliver(lake, PAYMENTS, lost, lost | {"payment_id": "T3"})
+    resolved = orphan_resolution(lake)
+    assert "Sort" not in steps(resolved)
+    expected = [("T1", True, True), ("T2", True, False), ("T3", False, True)]
+    assert listed(resolved, "business_key", "in_silver", "still_orphan") == expected

@@ -15,7 +15,7 @@ from tillwater.operators.quality import passes
 from tillwater.plans.lake import Lake
 from tillwater.plans.silver import waiting_orphans
 from tillwater.plans.view import SilverView
-from tillwater.runtime import reusable, union_all
+from tillwater.runtime import is_small, reusable, union_all
 
 
 def rule_failures(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -35,25 +35,30 @@ def rule_failures(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> DataFram
 
 
 def orphan_resolution(lake: Lake) -> DataFrame:
-    """For every orphan entry, whether its key has reached Silver and whether the error persists."""
+    """For every orphan entry, whether its key has reached Silver and whether the error persists.
 
-    def resolve(entity: Entity) -> DataFrame:
+    Silver only streams past the hashed entries, so no task holds or sorts its share of a table.
+    """
+
+    def sightings(entity: Entity) -> DataFrame:
         key, silver = entity.key, lake.silver(entity).snapshot()
         entries = lake.orphans(entity).read().select(key, "error_reason")
-        # The entries are the small side, and only a semi join lets Spark broadcast that one.
-        accepted = silver.read().join(entries, key, "left_semi").selectExpr(key, "true AS accepted")
-        waiting = orphan_entries(waiting_orphans(silver))
-        waiting = waiting.selectExpr(key, "error_reason", "true AS waiting")
-        judged = entries.join(accepted, key, "left").join(waiting, [key, "error_reason"], "left")
-        return judged.selectExpr(
-            f"'{entity.name}' AS source_name",
-            f"{key} AS business_key",
-            "error_reason",
-            "accepted IS NOT NULL AS in_silver",
-            "waiting IS NOT NULL AS still_orphan",
-        )
-
-    return union_all(resolve(entity) for entity in ENTITIES if entity.parents)
+        sought = entries.hint("broadcast" if is_small(entries) else "shuffle_hash")
+        places = {
+            "errors": entries,
+            "silver": silver.read().join(sought, key),
+            "waiting": orphan_entries(waiting_orphans(silver)),
+        }
+        entry = f"'{entity.name}' AS source_name", f"{key} AS business_key", "error_reason"
+        return union_all(rows.selectExpr(*entry, f"'{at}' AS place") for at, rows in places.items())
+
+    seen = union_all(sightings(entity) for entity in ENTITIES if entity.parents)
+    judged = seen.groupBy("source_name", "business_key", "error_reason").agg(
+        F.expr("count_if(place = 'errors') > 0 AS logged"),
+        F.expr("count_if(place = 'silver') > 0 AS in_silver"),
+        F.expr("count_if(place = 'waiting') > 0 AS still_orphan"),
+    )
+    return judged.where("logged").drop("logged")
 
 
 def orphan_causes(view: SilverView) -> DataFrame:
