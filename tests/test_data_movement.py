@@ -14,6 +14,7 @@ from tillwater.plans.extract import ALL_SOURCES, extract_changes
 from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
+from tillwater.plans.serving import validate_serving
 from tillwater.plans.silver import merge_silver, merge_source, quarantine_orphans
 from tillwater.reports.errors import orphan_resolution
 
@@ -118,3 +119,11 @@ def test_resolving_orphans_sorts_no_table(large_spark, tmp_path):
     assert "Sort" not in steps(resolved)
     expected = [("T1", True, True), ("T2", True, False), ("T3", False, True)]
     assert listed(resolved, "business_key", "in_silver", "still_orphan") == expected
+
+
+def test_validation_leaves_the_served_rows_in_their_buckets(large_spark, tmp_path):
+    lake = Lake(large_spark, str(tmp_path))
+    lake.serving.replace(sales(large_spark, 2000))
+    counts = validate_serving(lake, sales(large_spark, 50, quantity=1))
+    assert largest_shuffle(large_spark, counts.collect) == 50
+    assert bag(counts) == {(2000, 0, 50, 0, 1950, 50): 1}
