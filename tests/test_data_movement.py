@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, largest_shuffle, listed, stages_of
 from tests.rows import day, deliver, feed, frame, run_on
 from tests.test_plans import many, steps
-from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SALES_COLUMNS
+from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SALES_COLUMNS, SHIPMENTS
 from tillwater.operators.versions import latest_in_place, latest_per_key
 from tillwater.plans.bronze import ingest_new_files
 from tillwater.plans.extract import ALL_SOURCES, extract_changes
@@ -127,3 +127,14 @@ def test_validation_leaves_the_served_rows_in_their_buckets(large_spark, tmp_pat
     counts = validate_serving(lake, sales(large_spark, 50, quantity=1))
     assert largest_shuffle(large_spark, counts.collect) == 50
     assert bag(counts) == {(2000, 0, 50, 0, 1950, 50): 1}
+
+
+def test_a_refresh_shuffles_the_details_of_affected_orders_once(large_spark, tmp_path):
+    lake = with_silver(large_spark, tmp_path, 1)
+    (order,) = listed(lake.silver(ORDERS).read(), "order_id")
+    refresh_gold(lake, run_on(20))
+    events = many(large_spark, SHIPMENTS, 3000).withColumn("order_id", F.lit(order))
+    lake.bronze(SHIPMENTS).append(events)
+    merge_source(lake, SHIPMENTS, run_on(21))
+    assert largest_shuffle(large_spark, lambda: refresh_gold(lake, run_on(21))) < 100
+    assert listed(lake.gold.read(), "shipment_status") == ["PICKED_UP"]
