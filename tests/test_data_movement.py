@@ -14,7 +14,7 @@ from tillwater.plans.extract import ALL_SOURCES, extract_changes
 from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
-from tillwater.plans.serving import validate_serving
+from tillwater.plans.serving import serve, validate_serving
 from tillwater.plans.silver import merge_silver, merge_source, quarantine_orphans
 from tillwater.reports.errors import orphan_resolution
 
@@ -138,3 +138,12 @@ def test_a_refresh_shuffles_the_details_of_affected_orders_once(large_spark, tmp
     merge_source(lake, SHIPMENTS, run_on(21))
     assert largest_shuffle(large_spark, lambda: refresh_gold(lake, run_on(21))) < 100
     assert listed(lake.gold.read(), "shipment_status") == ["PICKED_UP"]
+
+
+def test_serving_an_export_that_lies_in_buckets_shuffles_none_of_its_rows(large_spark, tmp_path):
+    lake = Lake(large_spark, str(tmp_path))
+    for number, count in ((1, 20_000), (2, 15_000)):
+        rows = sales(large_spark, count, _ingested_at=day(number))
+        lake.exports.add(f"export-{number}", rows.repartition(8, "order_id"))
+        assert shuffled_rows(large_spark, lambda: serve(lake)) < 2000
+    assert bag(lake.serving.read(), "_ingested_at") == {(day(1),): 5000, (day(2),): 15_000}
