@@ -15,7 +15,7 @@ from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
 from tillwater.plans.serving import serve, validate_serving
-from tillwater.plans.silver import merge_silver, merge_source, quarantine_orphans
+from tillwater.plans.silver import merge_silver, merge_source, quarantine_orphans, waiting_orphans
 from tillwater.reports.errors import orphan_resolution
 
 
@@ -147,3 +147,16 @@ def test_serving_an_export_that_lies_in_buckets_shuffles_none_of_its_rows(large_
         lake.exports.add(f"export-{number}", rows.repartition(8, "order_id"))
         assert shuffled_rows(large_spark, lambda: serve(lake)) < 2000
     assert bag(lake.serving.read(), "_ingested_at") == {(day(1),): 5000, (day(2),): 15_000}
+
+
+def test_a_merge_shuffles_its_batch_once_also_when_it_releases_orphans(large_spark, tmp_path):
+    lake = with_silver(large_spark, tmp_path, 1)
+    deliver(lake, ORDERS, {"customer_id": 2}, {"order_id": "O2", "customer_id": 3})
+    merge_source(lake, ORDERS, run_on(20))
+    deliver(lake, CUSTOMERS, {"customer_id": 2})
+    merge_source(lake, CUSTOMERS, run_on(21))
+    lake.bronze(ORDERS).append(many(large_spark, ORDERS, 20_000))
+    # The rows travel once, and their keys once more, for the sieve that picks the orphans.
+    assert shuffled_rows(large_spark, lambda: merge_source(lake, ORDERS, run_on(21))) < 50_000
+    assert lake.silver(ORDERS).read().count() == 20_001
+    assert listed(waiting_orphans(lake.silver(ORDERS).snapshot()), "order_id") == ["O2"]
