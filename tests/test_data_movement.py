@@ -2,6 +2,7 @@
 
 import gzip
 
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, largest_shuffle, listed, stages_of
@@ -14,7 +15,7 @@ from tillwater.plans.extract import ALL_SOURCES, extract_changes
 from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
-from tillwater.plans.serving import serve, validate_serving
+from tillwater.plans.serving import serve, served_orders, served_period, validate_serving
 from tillwater.plans.silver import merge_silver, merge_source, quarantine_orphans, waiting_orphans
 from tillwater.reports.errors import orphan_resolution
 
@@ -160,3 +161,16 @@ def test_a_merge_shuffles_its_batch_once_also_when_it_releases_orphans(large_spa
     assert shuffled_rows(large_spark, lambda: merge_source(lake, ORDERS, run_on(21))) < 50_000
     assert lake.silver(ORDERS).read().count() == 20_001
     assert listed(waiting_orphans(lake.silver(ORDERS).snapshot()), "order_id") == ["O2"]
+
+
+def codecs(folder):
+    footers = (parquet.read_metadata(file) for file in folder.glob("**/part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_lookups_are_answered_from_a_compactly_stored_fact(spark, lake, tmp_path):
+    lake.serving.upsert(sales(spark, 100, order_date=day(1)))
+    lake.serving.upsert(sales(spark, 2, order_date=day(5)))
+    assert codecs(tmp_path) == {"ZSTD"}
+    assert listed(served_orders(lake, ["2", "3"]), "order_date") == [day(1), day(5)]
+    assert listed(served_period(lake, day(4), day(6)), "order_id") == ["1", "2"]
