@@ -1,6 +1,7 @@
 """How much the jobs shuffle, sort and write when nothing is small enough to broadcast."""
 
 import gzip
+from random import Random
 
 from pyarrow import parquet
 from pyspark.sql import functions as F
@@ -174,3 +175,12 @@ def test_lookups_are_answered_from_a_compactly_stored_fact(spark, lake, tmp_path
     assert codecs(tmp_path) == {"ZSTD"}
     assert listed(served_orders(lake, ["2", "3"]), "order_date") == [day(1), day(5)]
     assert listed(served_period(lake, day(4), day(6)), "order_id") == ["1", "2"]
+
+
+def test_the_fact_is_stored_without_shuffling_its_finished_rows(large_spark, tmp_path):
+    # The name is made up so that it can't be compressed, and outweighs all else in a row.
+    name = Random(0).randbytes(40_000).hex()
+    lake = with_silver(large_spark, tmp_path, 200, customer_name=name)
+    stages = stages_of(large_spark, lambda: refresh_gold(lake, run_on(20)))
+    assert sum(stage.shuffleWriteBytes() > 150 * len(name) for stage in stages) == 1
+    assert lake.gold.read().where(F.col("customer_name") == name).count() == 200
