@@ -16,7 +16,13 @@ from tillwater.plans.extract import ALL_SOURCES, extract_changes
 from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
-from tillwater.plans.serving import serve, served_orders, served_period, validate_serving
+from tillwater.plans.serving import (
+    serve,
+    served_orders,
+    served_period,
+    stage_exports,
+    validate_serving,
+)
 from tillwater.plans.silver import merge_silver, merge_source, quarantine_orphans, waiting_orphans
 from tillwater.reports.errors import orphan_resolution
 
@@ -184,3 +190,10 @@ def test_the_fact_is_stored_without_shuffling_its_finished_rows(large_spark, tmp
     stages = stages_of(large_spark, lambda: refresh_gold(lake, run_on(20)))
     assert sum(stage.shuffleWriteBytes() > 150 * len(name) for stage in stages) == 1
     assert lake.gold.read().where(F.col("customer_name") == name).count() == 200
+
+
+def test_exports_and_staging_are_stored_compactly(spark, lake, tmp_path):
+    lake.exports.add("first", sales(spark, 100))
+    stage_exports(lake)
+    assert codecs(tmp_path / "lake/exports") == codecs(tmp_path / "lake/serving") == {"ZSTD"}
+    assert bag(lake.staging.read()) == bag(sales(spark, 100))

@@ -34,7 +34,7 @@ class ExportFolder:
     def draft(self, rows: DataFrame) -> Location:
         """Write the files of an export where no consumer sees them yet."""
         draft = (self.root / "drafts").new_child()
-        rows.write.parquet(str(draft))
+        rows.write.parquet(str(draft), compression="zstd")
         return draft
 
     def publish(self, name: str, draft: Location) -> None:
