@@ -7,7 +7,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, largest_shuffle, listed, stages_of
-from tests.rows import day, deliver, feed, frame, run_on
+from tests.rows import day, deliver, feed, frame, run_on, view_with
 from tests.test_plans import many, steps
 from tillwater.model import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SALES_COLUMNS, SHIPMENTS
 from tillwater.operators.versions import latest_in_place, latest_per_key
@@ -16,6 +16,7 @@ from tillwater.plans.extract import ALL_SOURCES, extract_changes
 from tillwater.plans.gold import refresh_gold
 from tillwater.plans.lake import Lake
 from tillwater.plans.rebuild import rebuild_lakehouse
+from tillwater.plans.sales import sales_fact
 from tillwater.plans.serving import (
     serve,
     served_orders,
@@ -212,3 +213,15 @@ def test_landed_lines_reach_bronze_unsorted_and_their_headers_stay_hidden(spark,
     folder.write(rows.limit(0), "only_a_header.csv")
     ingest_new_files(lake, ORDERS, run_on(21))
     assert bronze.snapshot().data_version == loaded.data_version
+
+
+def test_a_full_build_from_the_feeds_shuffles_whole_orders_once(large_spark):
+    # The status is made up so that it can't be compressed, and outweighs all else in a row.
+    status = Random(0).randbytes(40_000).hex()
+    view, first = view_with(large_spark), many(large_spark, ORDERS, 200)
+    last = many(large_spark, ORDERS, 200, order_status=status, updated_at=day(3))
+    view.feeds[ORDERS] = first.union(last)
+    fact = sales_fact(view.bulk_shop(), day(20))
+    stages = stages_of(large_spark, fact.collect)
+    assert sum(stage.shuffleWriteBytes() > 150 * len(status) for stage in stages) == 1
+    assert bag(fact, "order_status") == {(status,): 200}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,8 +78,9 @@ class SilverView:
     def bulk_shop(self) -> Shop:
         """``shop`` for building every column of the whole fact: more scans, far less shuffled."""
         details = {e.name: self._latest(e, [e.key], latest_in_place) for e in (PAYMENTS, SHIPMENTS)}
-        shop = self.shop()
-        return replace(shop, **details, order_links=shop.orders.select(*ORDER_LINKS))
+        orders = self._latest(ORDERS, [ORDERS.key], partial(latest_per_key, in_buckets=True))
+        links = orders.select(*ORDER_LINKS)
+        return replace(self.shop(), **details, orders=orders, order_links=links)
 
     def around_orders(self, order_ids: DataFrame) -> SilverView:
         """A view that agrees with this one on some orders, without deduplicating all the others.

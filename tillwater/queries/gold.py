@@ -31,7 +31,7 @@ from tillwater.queries.replay import (
     view_of,
 )
 from tillwater.reports.sales import fact_differences, look_up_orders
-from tillwater.runtime import in_parallel, union_all
+from tillwater.runtime import in_parallel, small_splits, union_all
 from tillwater.sources.dataset import Dataset
 from tillwater.sources.files import Location
 from tillwater.streaming.change_log import deleted_keys
@@ -153,8 +153,9 @@ def _after_two_exports(
         fact = sales_fact(view_of(spark, folder).bulk_shop(), LAST_RUN.time)
         return lake.exports.draft(lake.gold.replace(fact).read() if keep_gold else fact)
 
-    at_cutoff = view_of(spark, folder, FIRST_RUN.time).bulk_shop()
-    lake.exports.add(first, sales_fact(at_cutoff, FIRST_RUN.time))
-    lake.exports.publish(last, in_parallel(spark, [draft_last, lambda: load(lake)])[0])
+    with small_splits(spark):
+        at_cutoff = view_of(spark, folder, FIRST_RUN.time).bulk_shop()
+        lake.exports.add(first, sales_fact(at_cutoff, FIRST_RUN.time))
+        lake.exports.publish(last, in_parallel(spark, [draft_last, lambda: load(lake)])[0])
     load(lake)
     return lake

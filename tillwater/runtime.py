@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import reduce
 from typing import TypeVar
 
@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "3000",
 }
 
+# Unpacked, rows take ten times their bytes in Parquet or more. So many can be sorted in memory.
+SPLIT_BYTES = 32 << 20
+
 
 def build_session(name: str = "tillwater", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and partition counts are left to ``spark-submit``."""
@@ -41,6 +44,13 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, deal files to tasks in pieces that they can sort without spilling."""
+    if spark._jconf.filesMaxPartitionBytes() <= SPLIT_BYTES:
+        return nullcontext()
+    return session_setting(spark, "spark.sql.files.maxPartitionBytes", str(SPLIT_BYTES))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the storage that all executors share."""
     context = spark.sparkContext
