@@ -225,3 +225,16 @@ def test_a_full_build_from_the_feeds_shuffles_whole_orders_once(large_spark):
     stages = stages_of(large_spark, fact.collect)
     assert sum(stage.shuffleWriteBytes() > 150 * len(status) for stage in stages) == 1
     assert bag(fact, "order_status") == {(status,): 200}
+
+
+def test_a_large_export_file_is_staged_in_small_pieces(spark, lake, tmp_path, monkeypatch):
+    for module in ("sources.exports", "runtime"):
+        monkeypatch.setattr(f"tillwater.{module}.SPLIT_BYTES", 1 << 16, raising=False)
+    rows = sales(spark, 20_000).withColumn("order_id", F.md5("order_id"))
+    lake.exports.add("first", rows.coalesce(1))
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    stage_exports(lake)
+    files = tmp_path.glob("lake/serving/**/part-*.parquet")
+    assert max(parquet.read_metadata(file).num_rows for file in files) < 10_000
+    assert bag(lake.staging.read()) == bag(rows)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
