@@ -238,3 +238,15 @@ def test_a_large_export_file_is_staged_in_small_pieces(spark, lake, tmp_path, mo
     assert max(parquet.read_metadata(file).num_rows for file in files) < 10_000
     assert bag(lake.staging.read()) == bag(rows)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_a_merge_sorts_a_large_file_in_small_pieces(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwater.runtime.SPLIT_BYTES", 1 << 16, raising=False)
+    rows = many(spark, ORDERS, 10_000).union(many(spark, ORDERS, 10_000, updated_at=day(3)))
+    rows.coalesce(1).write.option("parquet.block.size", 1 << 16).parquet(str(tmp_path / "orders"))
+    deliver(lake, CUSTOMERS, {})
+    deliver(lake, PRODUCTS, {})
+    lake.bronze(ORDERS).attach(str(tmp_path / "orders"))
+    stages = stages_of(spark, lambda: merge_silver(lake, run_on(20), [ORDERS]))
+    assert max(stages, key=lambda stage: stage.shuffleWriteRecords()).numTasks() > 4
+    assert bag(lake.silver(ORDERS).read(), "updated_at") == {(day(3),): 10_000}

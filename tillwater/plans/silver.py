@@ -28,6 +28,7 @@ from tillwater.runtime import (
     materialize,
     reusable,
     shuffle_partitions,
+    small_splits,
     union_all,
 )
 from tillwater.sources.table import DELETED, REPLACE, UPSERT, Snapshot, Table
@@ -66,9 +67,11 @@ def merge_silver(
     Ancestors whose keys are given in ``external`` are kept outside this lakehouse and not merged.
     """
     due = set(with_ancestors(*entities)).difference(external or ())
-    for tier in TIERS:
-        merges = [partial(merge_source, lake, e, run, external) for e in tier if e in due]
-        in_parallel(lake.spark, merges)
+    # Each task sorts what it reads, to pass on only one version of a key.
+    with small_splits(lake.spark):
+        for tier in TIERS:
+            merges = [partial(merge_source, lake, e, run, external) for e in tier if e in due]
+            in_parallel(lake.spark, merges)
 
 
 def merge_source(lake: Lake, entity: Entity, run: Run, external: Parents | None = None) -> None:
